@@ -1,0 +1,203 @@
+"""Stored tables of labelled messages, and the ways in which they are brought up to date."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatlens.operators.enrichment import ENRICHED_FIELDS, Enricher
+from chatlens.operators.envelopes import envelope_json
+from chatlens.operators.joins import rows_with_keys
+from chatlens.operators.sentiment import SentimentModel, sentiment_of
+from chatlens.operators.updates import message_versions
+from chatlens.sources.stored import AppendTable, KeyedTable
+
+
+def backfill(
+    messages: DataFrame, enrich: Enricher, path: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Label the archive, or an inclusive range of its days, into a table with a folder per ``archive_day``.
+
+    The days written replace their folders, and all other days stay. Returns the whole table, after
+    checking that it holds as many rows for the range as the archive does.
+    """
+    archived_at, day = F.col("archived_at"), F.col("archive_day")
+    in_range = F.lit(True)
+    if first_day:
+        messages = messages.where(archived_at >= F.lit(first_day).cast("timestamp_ntz"))
+        in_range &= day >= first_day
+    if last_day:
+        messages = messages.where(archived_at < F.lit(last_day + timedelta(days=1)).cast("timestamp_ntz"))
+        in_range &= day <= last_day
+
+    # Rebalancing gathers a day's rows into few files, but still splits a day that is too large for a task.
+    by_day = messages.withColumn("archive_day", archived_at.cast("date")).hint("rebalance", "archive_day")
+    labelled = enrich(by_day).select("archive_id", "archive_day", *ENRICHED_FIELDS)
+    labelled.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "archive_day")
+
+    table = messages.sparkSession.read.schema(labelled.schema).parquet(path).select(labelled.columns)
+    read, written = messages.count(), table.where(in_range).count()
+    if read != written:
+        raise RuntimeError(f"Read {read:,} messages, but {path} holds {written:,} for their range of days.")
+    return table
+
+
+class EnvelopeTable:
+    """One labelled row per distinct envelope, with the number of its copies."""
+
+    SCHEMA = (
+        "digest binary, first_archive_id bigint, copies bigint, last_archive_day date, text string,"
+        " chat_id string, lang string, sentiment double"
+    )
+
+    def __init__(self, spark: SparkSession, path: str, enrich: Enricher):
+        self._table = KeyedTable(spark, path, self.SCHEMA, ["digest"])
+        self._enrich = enrich
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("digest")
+
+    def add(self, load_id: str | int, messages: DataFrame) -> None:
+        """Merge a load of archive rows, scoring only envelopes that are new. A known load is skipped."""
+        digest = F.unhex(F.sha2(envelope_json(), 256))
+        envelopes = messages.groupBy(digest.alias("digest"), "message", "chat_id").agg(
+            F.min("archive_id").alias("first_archive_id"),
+            F.count("*").alias("copies"),
+            F.max("archived_at").cast("date").alias("last_archive_day"),
+        )
+        self._table.merge(load_id, envelopes, self._combine)
+
+    def _combine(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        matched = incoming.alias("new").join(stored.alias("old"), "digest", "left")
+        merged = matched.select(
+            "digest",
+            "new.chat_id",
+            F.least("new.first_archive_id", "old.first_archive_id").alias("first_archive_id"),
+            (F.col("new.copies") + F.coalesce("old.copies", F.lit(0))).alias("copies"),
+            F.greatest("new.last_archive_day", "old.last_archive_day").alias("last_archive_day"),
+            F.struct("new.message", "old.lang", "old.sentiment").alias("kept"),
+            # A known envelope goes through the labelling without its text, which costs nothing.
+            F.when(F.col("old.copies").isNull(), F.col("new.message")).alias("message"),
+        )
+        return self._enrich(merged).withColumns(
+            {
+                "text": F.col("kept.message"),
+                "lang": F.coalesce("kept.lang", "lang"),
+                "sentiment": F.coalesce("kept.sentiment", "sentiment"),
+            }
+        )
+
+
+class ScoredArchive:
+    """The archive's texts with the sentiment of one model, and a log of what each new model changed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._editions = AppendTable(spark, f"{path}/messages")
+        self._changes = AppendTable(spark, f"{path}/changes")
+
+    @property
+    def model_name(self) -> str:
+        """The model that the table reflects. It changes in the same commit as the rows."""
+        return self._editions.loads[-1].name.partition("-")[2]
+
+    def read(self) -> DataFrame:
+        return self._latest().drop("old_sentiment")
+
+    def create(self, messages: DataFrame, model: SentimentModel) -> None:
+        if self._editions.loads:
+            raise FileExistsError(f"{self._editions.path} already holds a scored archive.")
+        unscored = messages.select("archive_id", "chat_id", "message", F.lit(None).cast("double").alias("sentiment"))
+        self._write_edition(unscored, model)
+
+    def update(self, model: SentimentModel) -> DataFrame:
+        """Bring every row up to ``model`` and return the changes logged by this call."""
+        if model.name != self.model_name:
+            self._log_changes()
+            self._write_edition(self.read(), model)
+        return self._log_changes()
+
+    def _latest(self) -> DataFrame:
+        return self._editions.read(self._editions.loads[-1].name)
+
+    def _write_edition(self, rows: DataFrame, model: SentimentModel) -> None:
+        scored = rows.withColumnRenamed("sentiment", "old_sentiment").withColumn("margin", model.margin("message"))
+        edition = f"{len(self._editions.loads) + 1}-{model.name}"
+        self._editions.append(edition, scored.withColumn("sentiment", sentiment_of("margin")))
+
+    def _log_changes(self) -> DataFrame:
+        """Log the latest edition's changes unless they are logged, so an interrupted update can be finished."""
+        edition = self._editions.loads[-1].name
+        changed = (
+            self._latest()
+            .where(F.col("sentiment") != F.col("old_sentiment"))
+            .withColumnsRenamed({"sentiment": "new_sentiment", "margin": "new_margin"})
+            .select("archive_id", "chat_id", "old_sentiment", "new_sentiment", "new_margin")
+        )
+        if len(self._editions.loads) == 1 or self._changes.has(edition):
+            return changed.limit(0)
+        self._changes.append(edition, changed)
+        return self._changes.read(edition)
+
+
+class MessageTable:
+    """Each chat message's latest text and sentiment, whatever the order in which its versions arrive."""
+
+    KEYS = ("chat_id", "message_id")
+    SCHEMA = (
+        "chat_id bigint, message_id bigint, latest struct<update_id: bigint, text: string, sentiment: double>,"
+        " original struct<update_id: bigint, sentiment: double>, edits bigint"
+    )
+
+    def __init__(self, spark: SparkSession, path: str, model: SentimentModel):
+        self._table = KeyedTable(spark, f"{path}/messages", self.SCHEMA, self.KEYS)
+        self._edit_ids = AppendTable(spark, f"{path}/edit_ids")
+        self._model = model
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(
+            *self.KEYS,
+            F.col("latest.update_id").alias("last_update_id"),
+            "latest.text",
+            "latest.sentiment",
+            "edits",
+            F.col("original.sentiment").alias("original_sentiment"),
+        )
+
+    def apply(self, load_id: str | int, updates: DataFrame) -> None:
+        """Merge a load of raw updates. Edits are counted by id, so one delivered in two loads counts once."""
+        versions = message_versions(updates)
+        self._edit_ids.append(load_id, versions.where("is_edit").select(*self.KEYS, "update_id").distinct())
+
+        version = F.struct("update_id", "text")
+        ends = versions.groupBy(*self.KEYS).agg(
+            F.max(version).alias("latest"), F.min(F.when(~F.col("is_edit"), version)).alias("original")
+        )
+        # Most messages are never edited, and their one text is scored once.
+        replaced = F.col("original.update_id") != F.col("latest.update_id")
+        scored = ends.withColumns(
+            {
+                "now": self._model.sentiment("latest.text"),
+                "then": self._model.sentiment(F.when(replaced, F.col("original.text"))),
+            }
+        )
+        at_first = F.when(replaced, F.col("then")).otherwise(F.col("now"))
+        incoming = scored.select(
+            *self.KEYS,
+            F.col("latest").withField("sentiment", F.col("now")).alias("latest"),
+            F.col("original").dropFields("text").withField("sentiment", at_first).alias("original"),
+        )
+        self._table.merge(load_id, incoming, self._combine)
+
+    def _combine(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        edit_ids = rows_with_keys(self._edit_ids.read(), incoming.select(*self.KEYS)).distinct()
+        return (
+            stored.drop("edits")
+            .unionByName(incoming)
+            .unionByName(edit_ids, allowMissingColumns=True)
+            .groupBy(*self.KEYS)
+            .agg(
+                F.max("latest").alias("latest"),
+                F.min("original").alias("original"),
+                F.count("update_id").alias("edits"),
+            )
+        )

@@ -1,0 +1,72 @@
+"""Keeping language profiles up to date, from tagged samples and from untagged chat text."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatlens.functions.columns import once, total
+from chatlens.operators import profiles
+from chatlens.operators.language import UNKNOWN, LanguageDetector
+from chatlens.sources.stored import DELETED, KeyedTable
+from chatlens.workspace import materialize
+
+
+class ProfileStore:
+    """A stored copy of a set of profiles, which deliveries of tagged samples add to."""
+
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame):
+        self._table = KeyedTable(spark, path, "lang string, gram string, gram_count bigint", ["lang", "gram"])
+        self._table.upsert("initial", initial)
+
+    def read(self) -> DataFrame:
+        return profiles.with_totals(self._table.read())
+
+    def add_samples(self, delivery_id: str, samples: DataFrame) -> None:
+        """Add the samples' grams and prune the languages that gained any. A known delivery is skipped."""
+        gained = profiles.count_grams(profiles.tagged(samples), ["lang"], "text")
+        self._table.merge(f"samples-{delivery_id}", gained, self._changes, on=["lang"])
+
+    @staticmethod
+    def _changes(stored: DataFrame, gained: DataFrame) -> DataFrame:
+        both = stored.withColumn("old_count", F.col("gram_count")).unionByName(gained, allowMissingColumns=True)
+        merged = both.groupBy("lang", "gram").agg(
+            F.sum("gram_count").alias("gram_count"), total("old_count").alias("old_count")
+        )
+        frequent, old_count = F.col("frequent"), F.col("old_count")
+        changed = F.when(frequent, F.col("gram_count") != old_count).otherwise(old_count > 0)
+        return profiles.mark_frequent(merged).where(changed).withColumn(DELETED, ~frequent)
+
+
+class Adaptation(NamedTuple):
+    profiles: DataFrame
+    report: DataFrame
+
+
+def adapt_profiles(messages: DataFrame, initial: DataFrame, steps: int = 3) -> Adaptation:
+    """Rebuild the profiles ``steps`` times from the messages as the profiles before label them.
+
+    A language that is given no message keeps its profile. The report counts, per ``round_no`` and
+    ``lang``, the messages and those that had another label before. Only profiles are stored between
+    steps, since detecting a text again costs less than writing it out.
+    """
+    texts = messages.where(F.col("message").isNotNull()).select("archive_id", F.col("message").alias("text"))
+    current, detectors = initial, [LanguageDetector(initial)]
+    for _ in range(steps):
+        labelled = detectors[-1].label(texts, "text").withColumn("lang", once(F.col("lang")))
+        rebuilt = materialize(profiles.build_profiles(labelled.where(F.col("lang") != UNKNOWN)))
+        renewed = [row.lang for row in rebuilt.select("lang").distinct().collect()]
+        current = rebuilt.unionByName(current.where(F.col("lang").isin(set(detectors[-1].languages) - set(renewed))))
+        detectors.append(LanguageDetector(current))
+
+    names = [f"lang_{step}" for step in range(steps + 1)]
+    for detector, name in zip(detectors, names):
+        texts = detector.label(texts, "text", name)
+    histories = texts.groupBy(F.array(*names).alias("history")).count()
+    moved = F.col("lang") != F.get("history", F.col("round_no") - 1)
+    report = (
+        histories.select("*", F.posexplode_outer("history").alias("round_no", "lang"))
+        .groupBy("round_no", "lang")
+        .agg(F.sum("count").alias("messages"), total(F.when(moved, F.col("count"))).alias("gained"))
+    )
+    return Adaptation(current, report)

@@ -1,0 +1,130 @@
+"""Plain Parquet tables that take their rows load by load, each load at most once.
+
+A load is one folder, ``load_no=<n>/load_id=<name>``, and counts from the moment Spark marks it with
+``_SUCCESS``. Nothing is overwritten or removed: an interrupted load leaves the table as it was, and a
+repeated one is skipped. A table has one writer at a time.
+"""
+
+import re
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chatlens.operators.joins import rows_with_keys
+from chatlens.operators.ordering import top_rows
+from chatlens.sources import files
+from chatlens.workspace import cached
+
+DELETED = "deleted"
+_SNAPSHOT = "+snapshot"
+_LOAD_FOLDER = re.compile(r".*/load_no=(\d+)/load_id=([^/]+)")
+
+
+class Load(NamedTuple):
+    number: int
+    name: str
+    path: str
+
+
+class AppendTable:
+    """A table that only gains rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.refresh()
+
+    def refresh(self) -> None:
+        """List the folder again, to see what another process has added."""
+        begun = files.matching(self.spark, f"{self.path}/load_no=*")
+        self._next_number = 1 + max((int(path.rpartition("=")[2]) for path in begun), default=0)
+        marks = files.matching(self.spark, f"{self.path}/load_no=*/load_id=*/_SUCCESS") if begun else []
+        folders = [_LOAD_FOLDER.match(mark) for mark in marks]
+        self.loads = sorted(Load(int(folder[1]), unquote(folder[2]), folder[0]) for folder in folders)
+
+    def has(self, load_id: str | int) -> bool:
+        return any(load.name == str(load_id) for load in self.loads)
+
+    def append(self, load_id: str | int, rows: DataFrame) -> None:
+        """Add the rows, unless a load with this id is in the table already."""
+        if not self.has(load_id):
+            self._write(str(load_id), rows)
+
+    def read(self, load_id: str | int | None = None) -> DataFrame:
+        """The rows of all finished loads, or of one."""
+        loads = [load for load in self.loads if load_id is None or load.name == str(load_id)]
+        if not loads:
+            raise LookupError(f"Nothing has been loaded into {self.path}.")
+        return self.spark.read.parquet(*(load.path for load in loads))
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        number = self._next_number
+        self._next_number += 1
+        path = f"{self.path}/load_no={number}/load_id={quote(name, safe='+')}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self.loads.append(Load(number, name, path))
+
+
+class KeyedTable:
+    """A table with one current row per key, whose columns are never null.
+
+    A load holds only the rows that it changed, and reading picks each key's latest. After
+    ``snapshot_every`` loads the current rows are written out whole, and reading starts from there.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32
+    ):
+        self.spark = spark
+        self.keys = list(keys)
+        self._schema = StructType.fromDDL(schema)
+        self._change_schema = f"{schema}, {DELETED} boolean, version int"
+        self._changes = AppendTable(spark, path)
+        self._snapshot_every = snapshot_every
+
+    def has(self, load_id: str | int) -> bool:
+        return self._changes.has(load_id)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match ``keys``, which holds some or all of the key columns."""
+        loads = self._live_loads()
+        changes = self.spark.read.schema(self._change_schema).parquet(*(load.path for load in loads))
+        if loads and keys is not None:
+            changes = rows_with_keys(changes, keys)
+        if len(loads) > 1:
+            changes = top_rows(changes, self.keys, [F.desc("version")], 1)
+        return changes.where(~F.col(DELETED)).select(self._schema.names)
+
+    def upsert(self, load_id: str | int, rows: DataFrame) -> None:
+        """Insert or replace one row per key. A row whose ``deleted`` column is true removes its key."""
+        self._write(load_id, rows)
+        if len(self._live_loads()) > self._snapshot_every:
+            self._write(f"{_SNAPSHOT}-{len(self._changes.loads)}", self.read())
+
+    def merge(
+        self,
+        load_id: str | int,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        on: Sequence[str] | None = None,
+    ) -> None:
+        """Upsert ``combine(stored, incoming)``, given the stored rows that match ``incoming`` on the keys."""
+        if not self.has(load_id):
+            with cached(incoming):
+                self.upsert(load_id, combine(self.read(incoming.select(*(on or self.keys))), incoming))
+
+    def _live_loads(self) -> list[Load]:
+        loads = self._changes.loads
+        snapshots = [at for at, load in enumerate(loads) if load.name.startswith(_SNAPSHOT)]
+        return loads[max(snapshots, default=0) :]
+
+    def _write(self, load_id: str | int, rows: DataFrame) -> None:
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        version = self._changes.loads[-1].number if self._changes.loads else 0
+        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        changes = rows.select(*columns, deleted.alias(DELETED), F.lit(version).alias("version"))
+        self._changes.append(load_id, changes)

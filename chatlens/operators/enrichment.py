@@ -10,6 +10,7 @@ from chatlens.operators.language import LanguageDetector
 from chatlens.operators.sentiment import SentimentModel
 
 ENRICHED_FIELDS = ("text", *ENVELOPE_FIELDS[1:], "lang", "sentiment")
+ENRICHED_SCHEMA = ", ".join(f"{name} {'double' if name == 'sentiment' else 'string'}" for name in ENRICHED_FIELDS)
 
 
 @dataclass(frozen=True)

@@ -31,11 +31,12 @@ class Load(NamedTuple):
 
 
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows. With a declared ``schema`` it can be read before its first load."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path
+        self._schema: StructType | str | None = schema
         self.refresh()
 
     def refresh(self) -> None:
@@ -57,9 +58,10 @@ class AppendTable:
     def read(self, load_id: str | int | None = None) -> DataFrame:
         """The rows of all finished loads, or of one."""
         loads = [load for load in self.loads if load_id is None or load.name == str(load_id)]
-        if not loads:
+        if not (loads or self._schema):
             raise LookupError(f"Nothing has been loaded into {self.path}.")
-        return self.spark.read.parquet(*(load.path for load in loads))
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*(load.path for load in loads))
 
     def _write(self, name: str, rows: DataFrame) -> None:
         number = self._next_number
@@ -67,6 +69,7 @@ class AppendTable:
         path = f"{self.path}/load_no={number}/load_id={quote(name, safe='+')}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self.loads.append(Load(number, name, path))
+        self._schema = self._schema or rows.schema
 
 
 class KeyedTable:

@@ -58,7 +58,7 @@ def updates_to_enriched_stream(spark: SparkSession, data_dir: str, output: str |
     output = output or new_folder(spark, "service")
     landed = ingest.read_updates(spark, _land_updates(spark, data_dir, output))
     service.drain_service(landed, FolderTopic(f"{output}/topic"), shipped_enricher(spark, data_dir), output)
-    return scorer.messages_table(spark, service.scorer_output(output)).read().select(*ENRICHED_FIELDS)
+    return service.read_labelled(spark, output)
 
 
 def live_broker_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def live_broker_scoring(spark: SparkSession, data_dir: str, output: str | None =
     finally:
         for stream in streams:
             stream.stop()
-    return scorer.messages_table(spark, service.scorer_output(output)).read().select(*ENRICHED_FIELDS)
+    return service.read_labelled(spark, output)
 
 
 def score_stream_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,11 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators import envelopes
 from chatlens.streaming.running import start
-from chatlens.streaming.scorer import POSITION, Labeller, messages_table, quarantine_table, usable_envelopes
+from chatlens.streaming.scorer import (
+    POSITION,
+    BatchHandler,
+    Labeller,
+    messages_table,
+    quarantine_table,
+    usable_envelopes,
+)
 from chatlens.workspace import cached
 
 
-def start_first_sends(records: DataFrame, label: Labeller, output: str, follow: bool = False) -> StreamingQuery:
+def start_first_sends(
+    records: DataFrame, label: Labeller, output: str, on_batch: BatchHandler | None = None, follow: bool = False
+) -> StreamingQuery:
     """Like the scorer, but keep only each key's first usable record. Records without a key are all kept.
 
     ``dropDuplicates`` would keep any one of a batch's records, and send all copies of a key to one task.
@@ -40,6 +49,8 @@ def start_first_sends(records: DataFrame, label: Labeller, output: str, follow:
             kept = kept.unionByName(arrived.where(F.col("key").isNull()))
             quarantine.append(batch_id, envelopes.unusable(arrived))
             messages.append(batch_id, label(usable_envelopes(kept)))
+        if on_batch:
+            on_batch(messages.read(batch_id), batch_id)
 
     both = decoded.unionByName(firsts, allowMissingColumns=True)
     return start(both.writeStream.outputMode("update").foreachBatch(keep_firsts), output, follow)

@@ -1,11 +1,12 @@
 """The whole service: ingest and scorer, which share nothing but the topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chatlens.operators.enrichment import ENRICHED_SCHEMA
 from chatlens.sources.topics import Topic
 from chatlens.streaming.ingest import start_ingest
-from chatlens.streaming.scorer import BatchHandler, Labeller, start_scorer
+from chatlens.streaming.scorer import BatchHandler, Labeller, messages_table, start_scorer
 
 
 def ingest_output(output: str) -> str:
@@ -18,6 +19,11 @@ def scorer_output(output: str) -> str:
     return f"{output}/scorer"
 
 
+def read_labelled(spark: SparkSession, output: str) -> DataFrame:
+    """The messages that the service has labelled so far."""
+    return messages_table(spark, scorer_output(output), ENRICHED_SCHEMA).read()
+
+
 def drain_service(
     landed: DataFrame, topic: Topic, label: Labeller, output: str, on_batch: BatchHandler | None = None
 ) -> None:

@@ -1,6 +1,5 @@
 """The trainer, and jobs that study how the sentiment model should be trained."""
 
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from chatlens.sources.tables import read_spread, read_table, small_table, write_
 from chatlens.workspace import materialize, new_folder
 
 MALFORMED_LINE = "malformed_line"
+LONGEST_BOOSTING = Boosting(trees=60)
 
 
 class Training(NamedTuple):
@@ -79,30 +79,37 @@ def train_model(
     )
 
 
-def train_on_corpus_lines(spark: SparkSession, data_dir: str, output: str) -> Training:
+def train_on_corpus_lines(spark: SparkSession, data_dir: str, output: str, boosting: Boosting) -> Training:
     """Run the trainer on the data folder's corpus, with ``model`` and ``report`` below ``output``."""
-    return train_model(spark, corpus_as_files(spark, data_dir), f"{output}/model", f"{output}/report")
+    corpus_path = corpus_as_files(spark, data_dir)
+    return train_model(spark, corpus_path, f"{output}/model", f"{output}/report", boosting=boosting)
 
 
-def train_sentiment_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_sentiment_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Train and save a model, and report its accuracy per split and label."""
-    return train_on_corpus_lines(spark, data_dir, output or new_folder(spark, "training")).accuracy
+    return train_on_corpus_lines(spark, data_dir, output or new_folder(spark, "training"), boosting).accuracy
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fit_boosted_trees(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Fit and save a model on all examples, unbalanced, and list its nodes."""
     output = output or new_folder(spark, "model")
     examples = corpus.examples(read_table(spark, data_dir, "labelled_posts"))
     require_both_labels(examples)
-    save_model(spark, fit(examples).export(spark, "all examples"), output)
+    save_model(spark, fit(examples, boosting).export(spark, "all examples"), output)
     nodes = spark.read.schema(MODEL_SCHEMA).parquet(output).select("tree_no", "weight", F.inline("nodes"))
     return nodes.select("tree_no", "node_id", "weight", "bucket", "threshold", "prediction", "examples")
 
 
-def model_save_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_save_reload(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Each archived message's class from a model as MLlib fitted it, and as loaded from its saved files."""
     output = output or new_folder(spark, "model")
-    fitted = fit(corpus.train_part(_balanced(spark, data_dir)))
+    fitted = fit(corpus.train_part(_balanced(spark, data_dir, boosting)), boosting)
     save_model(spark, fitted.export(spark, "trained"), output)
     loaded = load_model(spark, output)
     messages = read_spread(spark, data_dir, "chat_messages").select("archive_id", "message")
@@ -110,29 +117,36 @@ def model_save_reload(spark: SparkSession, data_dir: str, output: str | None = N
     return scored.withColumn("loaded_sentiment", loaded.sentiment("message")).drop("message")
 
 
-def cross_validate_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cross_validate_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Predict each example by a model that never saw it; write the ``predictions`` and a report of ``folds``."""
     output = output or new_folder(spark, "cross-validation")
     examples = corpus.examples(read_spread(spark, data_dir, "labelled_posts"))
-    predicted = write_and_read(experiments.cross_validate(examples), f"{output}/predictions")
+    predicted = write_and_read(experiments.cross_validate(examples, boosting=boosting), f"{output}/predictions")
     folds = evaluation.recall_report(predicted, "fold", range(1, experiments.FOLDS + 1), "fold_error")
     folds.write.parquet(f"{output}/folds")
     return predicted
 
 
-def tune_depth_and_width(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tune_depth_and_width(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Choose the hash width and tree depth that suit the corpus, and save the chosen model."""
-    tuning = experiments.tune(_balanced(spark, data_dir))
+    tuning = experiments.tune(_balanced(spark, data_dir, boosting), boosting=boosting)
     save_model(spark, tuning.chosen, output or new_folder(spark, "model"))
     return tuning.report
 
 
 def boosting_early_stop(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_trees: int = 60, min_gain: float = 0.001
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    boosting: Boosting = LONGEST_BOOSTING,
+    min_gain: float = 0.001,
 ) -> DataFrame:
     """Add trees only while they help on held-out posts, save those up to the best, and list the losses."""
-    examples = materialize(_balanced(spark, data_dir))
-    boosting = replace(STANDARD_BOOSTING, trees=max_trees)
+    examples = materialize(_balanced(spark, data_dir, boosting))
     model, losses = fit_while_improving(examples, "stopped early", boosting, min_gain)
     best = 1 + min(range(len(losses)), key=lambda at: losses[at].validation)
     save_model(spark, model.first_trees(best), output or new_folder(spark, "model"))
@@ -140,15 +154,15 @@ def boosting_early_stop(
     return small_table(spark, rows, "round_no int, train_loss double, validation_loss double, is_best boolean")
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """Errors with 10%, 30% and all of the training examples, to show whether more posts would help."""
-    return experiments.learning_curve(_balanced(spark, data_dir))
+    return experiments.learning_curve(_balanced(spark, data_dir, boosting), boosting=boosting)
 
 
-def label_word_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_word_ablation(spark: SparkSession, data_dir: str, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """How much accuracy would be faked by leaving the label words in the training text."""
-    return experiments.label_word_ablation(_balanced(spark, data_dir))
+    return experiments.label_word_ablation(_balanced(spark, data_dir, boosting), boosting=boosting)
 
 
-def _balanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.balanced_examples(read_table(spark, data_dir, "labelled_posts"))
+def _balanced(spark: SparkSession, data_dir: str, boosting: Boosting) -> DataFrame:
+    return corpus.balanced_examples(read_table(spark, data_dir, "labelled_posts"), boosting.seed)

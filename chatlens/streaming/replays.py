@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators import envelopes
+from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting
 from chatlens.operators.enrichment import ENRICHED_FIELDS, Enricher
 from chatlens.plans.shipped import CURRENT, PREVIOUS, shipped_detector, shipped_enricher, shipped_model
 from chatlens.plans.training import train_on_corpus_lines
@@ -47,10 +48,12 @@ def score_stream_saved_model(spark: SparkSession, data_dir: str, output: str | N
     return _score_topic(spark, data_dir, shipped_enricher(spark, data_dir), output or new_folder(spark, "scorer"))
 
 
-def train_then_score_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_then_score_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Train a model at start-up, then label the topic with it from its earliest record on."""
     output = output or new_folder(spark, "scorer")
-    return _score_topic(spark, data_dir, _trained_enricher(spark, data_dir, output), output)
+    return _score_topic(spark, data_dir, _trained_enricher(spark, data_dir, output, boosting), output)
 
 
 def updates_to_enriched_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +64,9 @@ def updates_to_enriched_stream(spark: SparkSession, data_dir: str, output: str |
     return service.read_labelled(spark, output)
 
 
-def live_broker_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_broker_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Train, run ingest and scorer side by side while the updates land, and stop once both have caught up.
 
     The broker is the one named in ``spark.chatlens.broker``, subscribed to from its latest offsets.
@@ -69,7 +74,7 @@ def live_broker_scoring(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or new_folder(spark, "service")
     topic = open_topic(spark.conf.get(BROKER_SETTING, f"{output}/topic"), from_latest=True)
-    enrich = _trained_enricher(spark, data_dir, output)
+    enrich = _trained_enricher(spark, data_dir, output, boosting)
     landed = ingest.read_updates(spark, _landing(output))
     streams = service.start_service(landed, topic, enrich, output, scorer.show_batch)
     try:
@@ -133,7 +138,9 @@ def stream_model_rollover(
     return scorer.messages_table(spark, output).read().select(*scorer.POSITION, "model_name", "sentiment")
 
 
-def stream_retrain_while_serving(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_retrain_while_serving(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
+) -> DataFrame:
     """Serve a model of the corpus's first half, and retrain on all of it while the scorer keeps running.
 
     The topic's first half is scored during the retraining, and its second half by whichever model
@@ -147,7 +154,7 @@ def stream_retrain_while_serving(spark: SparkSession, data_dir: str, output: str
 
     def retrain_with(lines: DataFrame) -> None:
         export_corpus(lines, corpus_path)
-        retraining.start_retraining(spark, corpus_path, registry_path, f"{output}/trainer").awaitTermination()
+        retraining.start_retraining(spark, corpus_path, registry_path, f"{output}/trainer", boosting).awaitTermination()
 
     retrain_with(early_lines)
     label = retraining.latest_model_labeller(ModelRegistry(spark, registry_path), shipped_detector(spark, data_dir))
@@ -239,8 +246,8 @@ def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_backlog(spark, "chat_messages", table_backlog(spark, data_dir, "chat_messages", BATCHES))
 
 
-def _trained_enricher(spark: SparkSession, data_dir: str, output: str) -> Enricher:
-    training = train_on_corpus_lines(spark, data_dir, f"{output}/training")
+def _trained_enricher(spark: SparkSession, data_dir: str, output: str, boosting: Boosting) -> Enricher:
+    training = train_on_corpus_lines(spark, data_dir, f"{output}/training", boosting)
     training.accuracy.show()
     return Enricher(training.model, shipped_detector(spark, data_dir))
 

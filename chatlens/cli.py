@@ -28,6 +28,7 @@ from chatlens.sources.tables import SCHEMAS
 from chatlens.sources.topics import MESSAGE_TOPIC, Topic, open_topic
 from chatlens.streaming import aggregates, ingest, retraining, scorer, service, sessions
 from chatlens.streaming.resends import start_first_sends
+from chatlens.streaming.running import running
 from chatlens.workspace import new_folder
 
 Arguments = argparse.Namespace
@@ -252,9 +253,6 @@ def _console(args: Arguments) -> scorer.BatchHandler | None:
 
 def _wait(*streams: StreamingQuery) -> None:
     """Block until one of the streams ends, raising its error if it failed, and then stop them all."""
-    try:
+    with running(*streams):
         while not any(stream.awaitTermination(timeout=1) for stream in streams):
             pass
-    finally:
-        for stream in streams:
-            stream.stop()

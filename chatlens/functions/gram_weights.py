@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.functions.words import SCRIPT_FOLDS
+
 # A code point has 21 bits, so a gram of up to three fits one 64-bit integer.
 _BITS = 21
 _SPACE = ord(" ")
@@ -27,7 +29,8 @@ def _as_matrix(weights: pa.Table, languages: Sequence[str]) -> tuple[np.ndarray,
     An extra last row marks the known grams, and an extra last column of zeros stands for all others.
     """
     grams = weights["gram"].combine_chunks().dictionary_encode()
-    points = np.array(grams.dictionary.to_pylist(), dtype="<U3").view("<u4").reshape(-1, 3).astype(np.int64)
+    padded = grams.dictionary.to_numpy(zero_copy_only=False).astype("<U3")
+    points = padded.view("<u4").reshape(-1, 3).astype(np.int64)
     rows = pc.index_in(weights["lang"], pa.array(languages, pa.string())).to_numpy()
     matrix = np.zeros((len(languages) + 1, len(points) + 1), np.int32)
     matrix[rows, grams.indices.to_numpy()] = weights["weight"].to_numpy()
@@ -51,8 +54,10 @@ def gram_scorer(spark: SparkSession, weights: pa.Table, languages: Sequence[str]
         words = texts.flatten().dictionary_encode()
         if len(words):
             # Grams that reach over a space into the next word are in no profile, and so weigh nothing.
-            line = f" {' '.join(words.dictionary.to_pylist())}  "
+            line = f" {' '.join(words.dictionary.to_numpy(zero_copy_only=False))}  "
             points = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.int64)
+            for first, last, stand_in in SCRIPT_FOLDS:
+                points[(first <= points) & (points <= last)] = ord(stand_in)
             singles = points[:-2]
             pairs = singles | points[1:-1] << _BITS
             grams = np.column_stack([singles, pairs, pairs | points[2:] << 2 * _BITS]).ravel()

@@ -9,6 +9,8 @@ from chatlens.functions.text import tokenize
 # Possessive quantifiers keep the match linear and off the stack, however long the line is.
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _LINE = rf"\A(?!\z)(?:{_NUMBER}(?: |\z))*+ *+\z"
+# Only a number with a very long exponent or very many digits can be too large for a double.
+_HUGE = r"[eE][+]?+[0-9]{3}|[0-9]{200}"
 
 
 def parse_numbers(line: ColumnOrName) -> Column:
@@ -20,3 +22,10 @@ def parse_numbers(line: ColumnOrName) -> Column:
     infinities = F.array(F.lit(float("inf")), F.lit(float("-inf")))
     entries = F.when(line.rlike(_LINE), tokenize(line)).cast("array<double>")
     return let(entries, lambda parsed: F.when(~F.arrays_overlap(parsed, infinities), parsed))
+
+
+def has_only_numbers(line: ColumnOrName) -> Column:
+    """Whether ``parse_numbers`` accepts the line, nearly always without converting its numbers."""
+    line = as_column(line)
+    finite = F.when(line.rlike(_HUGE), parse_numbers(line).isNotNull()).otherwise(True)
+    return F.coalesce(line.rlike(_LINE), F.lit(False)) & finite

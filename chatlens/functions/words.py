@@ -5,26 +5,31 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.columns import ColumnOrName, as_column
 
-# Character ranges that profiles hold as one stand-in letter.
-SCRIPT_FOLDS = {
-    r"\x{3040}-\x{309F}": "\N{HIRAGANA LETTER A}",
-    r"\x{30A0}-\x{30FF}": "\N{KATAKANA LETTER A}",
-    r"\x{AC00}-\x{D7AF}": "\N{HANGUL SYLLABLE GA}",
-    r"\x{1EA0}-\x{1EFF}": "\N{LATIN SMALL LETTER E WITH CIRCUMFLEX AND HOOK ABOVE}",
-    r"\x{06CC}": "\N{ARABIC LETTER YEH}",
-}
-WORD = r"[\p{L}\p{M}]+"
-
-
-def fold_scripts(text: ColumnOrName) -> Column:
-    """Replace the letters of folded scripts. Most texts have none and get away with one search."""
-    text = as_column(text)
-    folded = text
-    for letters, stand_in in SCRIPT_FOLDS.items():
-        folded = F.regexp_replace(folded, f"[{letters}]", stand_in)
-    return F.when(text.rlike(f"[{''.join(SCRIPT_FOLDS)}]"), folded).otherwise(text)
+# First and last code point of each range that profiles hold as one stand-in letter, and that letter.
+SCRIPT_FOLDS = (
+    (0x06CC, 0x06CC, "\N{ARABIC LETTER YEH}"),
+    (0x1EA0, 0x1EFF, "\N{LATIN SMALL LETTER E WITH CIRCUMFLEX AND HOOK ABOVE}"),
+    (0x3040, 0x309F, "\N{HIRAGANA LETTER A}"),
+    (0x30A0, 0x30FF, "\N{KATAKANA LETTER A}"),
+    (0xAC00, 0xD7AF, "\N{HANGUL SYLLABLE GA}"),
+)
+_FOLD_PATTERNS = {rf"\x{{{first:X}}}-\x{{{last:X}}}": stand_in for first, last, stand_in in SCRIPT_FOLDS}
+_FOLDED = "".join(_FOLD_PATTERNS)
+WORD = rf"[\p{{L}}\p{{M}}{_FOLDED}]+"
 
 
 def words(text: ColumnOrName) -> Column:
-    """The whole text's runs of letters and marks after folding, with their case."""
-    return F.regexp_extract_all(fold_scripts(text), F.lit(WORD), 0)
+    """The whole text's runs of letters, marks and characters that fold to a letter, as they are written.
+
+    Folding is left to whoever cuts them into grams, which needs to be done only once per distinct word.
+    """
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def fold_scripts(word: ColumnOrName) -> Column:
+    """Replace the characters of folded scripts. Most words have none and get away with one search."""
+    word = as_column(word)
+    folded = word
+    for letters, stand_in in _FOLD_PATTERNS.items():
+        folded = F.regexp_replace(folded, f"[{letters}]", stand_in)
+    return F.when(word.rlike(f"[{_FOLDED}]"), folded).otherwise(word)

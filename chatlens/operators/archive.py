@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from chatlens.operators.enrichment import ENRICHED_FIELDS, Enricher
 from chatlens.operators.envelopes import envelope_json
-from chatlens.operators.joins import rows_with_keys
+from chatlens.operators.joins import join_keys
 from chatlens.operators.sentiment import SentimentModel, sentiment_of
 from chatlens.operators.updates import message_versions
 from chatlens.sources.stored import AppendTable, KeyedTable
+from chatlens.workspace import cached
 
 
 def backfill(
@@ -30,10 +31,10 @@ def backfill(
         messages = messages.where(archived_at < F.lit(last_day + timedelta(days=1)).cast("timestamp_ntz"))
         in_range &= day <= last_day
 
+    labelled = enrich(messages).select("archive_id", archived_at.cast("date").alias("archive_day"), *ENRICHED_FIELDS)
     # Rebalancing gathers a day's rows into few files, but still splits a day that is too large for a task.
-    by_day = messages.withColumn("archive_day", archived_at.cast("date")).hint("rebalance", "archive_day")
-    labelled = enrich(by_day).select("archive_id", "archive_day", *ENRICHED_FIELDS)
-    labelled.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "archive_day")
+    writer = labelled.hint("rebalance", "archive_day").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", partitionBy="archive_day")
 
     table = messages.sparkSession.read.schema(labelled.schema).parquet(path).select(labelled.columns)
     read, written = messages.count(), table.where(in_range).count()
@@ -165,9 +166,31 @@ class MessageTable:
 
     def apply(self, load_id: str | int, updates: DataFrame) -> None:
         """Merge a load of raw updates. Edits are counted by id, so one delivered in two loads counts once."""
+        if self._table.has(load_id):
+            return
         versions = message_versions(updates)
-        self._edit_ids.append(load_id, versions.where("is_edit").select(*self.KEYS, "update_id").distinct())
+        self._edit_ids.append(load_id, versions.where("is_edit").select(*self.KEYS, "update_id"))
+        with cached(self._scored_ends(versions)) as incoming:
+            keys = join_keys(incoming.select(*self.KEYS))
+
+            def touched(rows: DataFrame) -> DataFrame:
+                return rows.join(keys, list(self.KEYS), "left_semi")
+
+            stored, edit_ids = self._table.read(touched).drop("edits"), touched(self._edit_ids.read()).distinct()
+            merged = (
+                stored.unionByName(incoming)
+                .unionByName(edit_ids, allowMissingColumns=True)
+                .groupBy(*self.KEYS)
+                .agg(
+                    F.max("latest").alias("latest"),
+                    F.min("original").alias("original"),
+                    F.count("update_id").alias("edits"),
+                )
+            )
+            self._table.upsert(load_id, merged)
 
+    def _scored_ends(self, versions: DataFrame) -> DataFrame:
+        """Each message's ``latest`` version and its ``original``, if the load holds that."""
         version = F.struct("update_id", "text")
         ends = versions.groupBy(*self.KEYS).agg(
             F.max(version).alias("latest"), F.min(F.when(~F.col("is_edit"), version)).alias("original")
@@ -181,23 +204,8 @@ class MessageTable:
             }
         )
         at_first = F.when(replaced, F.col("then")).otherwise(F.col("now"))
-        incoming = scored.select(
+        return scored.select(
             *self.KEYS,
             F.col("latest").withField("sentiment", F.col("now")).alias("latest"),
             F.col("original").dropFields("text").withField("sentiment", at_first).alias("original"),
         )
-        self._table.merge(load_id, incoming, self._combine)
-
-    def _combine(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        edit_ids = rows_with_keys(self._edit_ids.read(), incoming.select(*self.KEYS)).distinct()
-        return (
-            stored.drop("edits")
-            .unionByName(incoming)
-            .unionByName(edit_ids, allowMissingColumns=True)
-            .groupBy(*self.KEYS)
-            .agg(
-                F.max("latest").alias("latest"),
-                F.min("original").alias("original"),
-                F.count("update_id").alias("edits"),
-            )
-        )

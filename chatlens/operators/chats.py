@@ -166,6 +166,7 @@ def daily_reach(scored: DataFrame) -> DataFrame:
         distinct_sketch("chat_id").alias("chats"),
         distinct_sketch(negative_sender).alias("negative_senders"),
     )
+    # This window sees one row of sketches per calendar day, however many messages there are.
     week = Window.orderBy(F.unix_date("archive_day")).rangeBetween(1 - TREND_DAYS, 0)
     sketches = days.withColumn("week_senders", F.hll_union_agg("senders").over(week))
     estimated = ("senders", "chats", "negative_senders", "week_senders")

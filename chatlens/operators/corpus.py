@@ -25,8 +25,8 @@ def in_any_class() -> Column:
 
 
 def encoded_label() -> Column:
-    """1 if the label is ``true`` in any case, else 0. So ``untrue`` is in the positive class with label 0."""
-    return (F.lower("is_positive") == "true").cast("int")
+    """A class member's label: 1 for ``true``, else 0. So ``untrue`` is in the positive class with label 0."""
+    return (F.col("is_positive") == "true").cast("int")
 
 
 def class_members(posts: DataFrame) -> DataFrame:

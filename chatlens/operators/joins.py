@@ -24,10 +24,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(total(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] <= broadcast_limit(rows)
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of ``keys`` in its columns. Few keys filter the rows without a shuffle."""
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return rows.join(keys, keys.columns, "left_semi")
+def join_keys(keys: DataFrame) -> DataFrame:
+    """Keys to filter a large table by, in a semi join. If they are few, the table needn't be shuffled."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
@@ -38,8 +37,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column
     """
     salts = shuffle_partitions(rows.sparkSession) * 4
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    wanted = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salts"))
-    copies = table.join(wanted.hint("merge"), key).withColumn("_salt", F.explode("_salts")).drop("_salts")
+    copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.columns import once, total
+from chatlens.functions.columns import total
 from chatlens.functions.draws import SEED, uniform
 from chatlens.functions.words import WORD, fold_scripts, words
 from chatlens.operators import profiles
@@ -77,12 +77,12 @@ def cross_validate(samples: DataFrame, folds: int = 5) -> DataFrame:
 def unknown_reasons(messages: DataFrame, detector: LanguageDetector) -> DataFrame:
     """Why messages get no language. Those in a script without a profile are told apart by first letter."""
     unknown = detector.label(messages).where(F.col("lang") == UNKNOWN)
-    first_letter = F.substring(F.regexp_extract(fold_scripts("message"), WORD, 0), 1, 1)
+    first_letter = F.substring(F.regexp_extract("message", WORD, 0), 1, 1)
     letter = F.col("letter")
     reason = F.when(letter.isNull(), "no_text").when(letter == "", "no_words").otherwise("no_known_gram")
     return (
         unknown.withColumn("letter", first_letter)
-        .groupBy(reason.alias("reason"), F.coalesce(letter, F.lit("")).alias("first_letter"))
+        .groupBy(reason.alias("reason"), F.coalesce(fold_scripts(letter), F.lit("")).alias("first_letter"))
         .agg(F.count("*").alias("messages"), F.count_distinct("chat_id").alias("chats"))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import ColumnOrName, total
-from chatlens.functions.words import words
+from chatlens.functions.words import fold_scripts, words
 
 # A profile keeps a gram that occurs at least once per this many letters of its language. A word of k
 # letters has 3k + 1 grams, so a profile holds at most four times this many.
@@ -14,12 +14,12 @@ LETTERS_PER_KEPT_GRAM = 10_000
 
 
 def count_grams(rows: DataFrame, keys: Sequence[str], text: ColumnOrName) -> DataFrame:
-    """``gram`` and ``gram_count`` per key: runs of 1 to 3 code points of each space-padded word.
+    """``gram`` and ``gram_count`` per key: runs of 1 to 3 code points of each folded, space-padded word.
 
     Words are counted first, so a frequent word is cut into grams only once per key.
     """
     counted = rows.select(*keys, F.explode(words(text)).alias("word")).groupBy(*keys, "word").count()
-    padded = counted.withColumn("letters", F.split(F.concat(F.lit(" "), "word", F.lit(" ")), ""))
+    padded = counted.withColumn("letters", F.split(F.concat(F.lit(" "), fold_scripts("word"), F.lit(" ")), ""))
     starts = padded.select("*", F.posexplode_outer("letters").alias("at", "letter"))
     second, third = (F.get("letters", F.col("at") + ahead) for ahead in (1, 2))
     runs = F.array("letter", F.concat("letter", second), F.concat("letter", second, third))
@@ -33,7 +33,10 @@ def tagged(samples: DataFrame) -> DataFrame:
 
 
 def mark_frequent(counts: DataFrame, profile_keys: Sequence[str] = ("lang",)) -> DataFrame:
-    """Add ``frequent``: whether a gram is common enough for its profile to keep it."""
+    """Add ``frequent``: whether a gram is common enough for its profile to keep it.
+
+    The letter counts are joined on, because a window would gather a language's unpruned grams in one task.
+    """
     single_letters = F.when(F.length("gram") == 1, F.col("gram_count"))
     letters = counts.groupBy(*profile_keys).agg(total(single_letters).alias("letters"))
     frequent = F.col("gram_count") * LETTERS_PER_KEPT_GRAM >= F.col("letters")

@@ -142,7 +142,9 @@ def unseen_tokens(labelled: DataFrame, examples: DataFrame, features: Featurizer
     tokens = labelled.where(F.col("message").isNotNull()).select(
         "archive_id", "lang", F.explode_outer(_non_empty_tokens(features)).alias("token")
     )
-    marked = lookup(tokens, vocabulary.withColumn("known", F.lit(True)), "token", F.col("archive_id"))
+    # If the join must be salted, neighbouring rows share a salt, so each task asks for a token only a few times.
+    neighbourhood = F.shiftright("archive_id", 14)
+    marked = lookup(tokens, vocabulary.withColumn("known", F.lit(True)), "token", neighbourhood)
     per_message = marked.groupBy("lang", "archive_id").agg(
         F.count("token").alias("tokens"), F.count("known").alias("known")
     )
@@ -180,6 +182,7 @@ def vocabulary_growth(messages: DataFrame, features: Featurizer = STANDARD_FEATU
         week_of("archived_at").alias("week_start"), F.explode(_non_empty_tokens(features)).alias("token")
     )
     weeks = tokens.groupBy("week_start").agg(F.count("*").alias("tokens"), distinct_sketch("token").alias("sketch"))
+    # This window sees one sketch per calendar week, however many messages there are.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("week_start"))
     return weeks.select(
         "week_start",

@@ -4,10 +4,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.functions.columns import once
+from chatlens.functions.numbers import has_only_numbers
 from chatlens.functions.text import STANDARD_FEATURES, clean
 from chatlens.operators import corpus, features
 from chatlens.sources.tables import read_spread, read_table, write_and_read
-from chatlens.workspace import cached, new_folder
+from chatlens.workspace import new_folder
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +47,12 @@ def example_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_vector_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write lines of numbers as dense ``vectors`` and the others to ``quarantine``; list non-zero entries."""
     output = output or new_folder(spark, "parsed-vectors")
-    lines = features.with_entries(read_spread(spark, data_dir, "vector_lines"))
-    invalid = F.col("entries").isNull()
-    with cached(lines.withColumn("numbers", F.when(invalid, F.col("numbers")))) as parsed:
-        parsed.where(invalid).select("vector_id", "numbers").write.parquet(f"{output}/quarantine")
-        dense = parsed.where(~invalid).select("vector_id", array_to_vector("entries").alias("features"))
-        vectors = write_and_read(dense, f"{output}/vectors")
+    lines = read_spread(spark, data_dir, "vector_lines")
+    checked = lines.withColumn("valid", once(has_only_numbers("numbers")))
+    checked.where("NOT valid").drop("valid").write.parquet(f"{output}/quarantine")
+    parsed = features.with_entries(lines).where(F.col("entries").isNotNull())
+    dense = parsed.select("vector_id", array_to_vector("entries").alias("features"))
+    vectors = write_and_read(dense, f"{output}/vectors")
     values = F.unwrap_udt("features")["values"]
     entries = vectors.withColumn("vector_size", F.size(values)).select(
         "vector_id", F.posexplode(values).alias("entry_no", "entry_value"), "vector_size"

@@ -11,6 +11,8 @@ from chatlens.sources import files
 from chatlens.sources.tables import SCHEMAS, read_table, table_path, useful_tasks
 from chatlens.workspace import new_folder
 
+_FILES_PER_CORE = 4
+
 
 class Backlog(NamedTuple):
     """A folder of Parquet files and how many of them make a batch."""
@@ -36,23 +38,25 @@ def cut_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
 
 
 def table_backlog(spark: SparkSession, data_dir: str, name: str, batches: int) -> Backlog:
-    """A table as files that a stream reads in about ``batches`` batches, in no particular order.
+    """A table as files that a stream reads in ``batches`` batches or more, in no particular order.
 
-    A table with enough files is read where it lies. One with too few is copied into more.
+    A table with enough files is read where it lies, a few files per core at a time. One with too few is
+    copied into more.
     """
     path = table_path(data_dir, name)
-    rows = read_table(spark, data_dir, name)
-    file_count = len(rows.inputFiles())
+    file_count, size = files.extent(spark, path)
     if file_count > batches:
-        return Backlog(path, math.ceil(file_count / batches))
-    files_per_batch = useful_tasks(spark, files.size_in_bytes(spark, path) / batches)
-    copy = new_folder(spark, name)
+        most = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+        return Backlog(path, min(most, math.ceil(file_count / batches)))
+    files_per_batch = useful_tasks(spark, name, size / batches)
+    rows, copy = read_table(spark, data_dir, name), new_folder(spark, name)
     rows.repartition(batches * files_per_batch, rows.columns[0]).write.parquet(copy)
     return Backlog(copy, files_per_batch)
 
 
 def stream_backlog(spark: SparkSession, name: str, backlog: Backlog) -> DataFrame:
     """Read files with the schema of table ``name`` as a stream."""
+    files.make_folder(spark, backlog.path)
     reader = spark.readStream.schema(SCHEMAS[name])
     if backlog.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", backlog.files_per_batch)

@@ -14,9 +14,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, without its ``_SUCCESS`` mark, and their size in bytes."""
     file_system, location = _open(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount() - len(matching(spark, f"{path}/_SUCCESS")), summary.getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

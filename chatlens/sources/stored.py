@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatlens.operators.joins import rows_with_keys
+from chatlens.operators.joins import join_keys
 from chatlens.operators.ordering import top_rows
 from chatlens.sources import files
 from chatlens.workspace import cached
@@ -73,7 +73,7 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one current row per key, whose columns are never null.
+    """A table with one current row per key. Key columns must not be null.
 
     A load holds only the rows that it changed, and reading picks each key's latest. After
     ``snapshot_every`` loads the current rows are written out whole, and reading starts from there.
@@ -92,12 +92,16 @@ class KeyedTable:
     def has(self, load_id: str | int) -> bool:
         return self._changes.has(load_id)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match ``keys``, which holds some or all of the key columns."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows.
+
+        ``narrow`` filters the stored versions before the latest are picked, which saves shuffling the
+        others. Where it keeps a version of a row, it must keep the later ones too.
+        """
         loads = self._live_loads()
         changes = self.spark.read.schema(self._change_schema).parquet(*(load.path for load in loads))
-        if loads and keys is not None:
-            changes = rows_with_keys(changes, keys)
+        if loads and narrow:
+            changes = narrow(changes)
         if len(loads) > 1:
             changes = top_rows(changes, self.keys, [F.desc("version")], 1)
         return changes.where(~F.col(DELETED)).select(self._schema.names)
@@ -116,9 +120,14 @@ class KeyedTable:
         on: Sequence[str] | None = None,
     ) -> None:
         """Upsert ``combine(stored, incoming)``, given the stored rows that match ``incoming`` on the keys."""
+        columns = list(on or self.keys)
+
+        def matching(stored: DataFrame) -> DataFrame:
+            return stored.join(join_keys(incoming.select(columns)), columns, "left_semi")
+
         if not self.has(load_id):
             with cached(incoming):
-                self.upsert(load_id, combine(self.read(incoming.select(*(on or self.keys))), incoming))
+                self.upsert(load_id, combine(self.read(matching), incoming))
 
     def _live_loads(self) -> list[Load]:
         loads = self._changes.loads

@@ -38,7 +38,9 @@ SCHEMAS = {
 }
 
 # Text work pays for a task from about this much compressed input.
-_MIN_TASK_BYTES = 256 * 1024
+_MIN_TASK_BYTES = 192 * 1024
+# Tables that take this many times the usual work per byte: lines of zeros compress extremely well.
+_WORK_FACTORS = {"vector_lines": 16}
 # From this much input per core, Spark's own file splits keep every core busy.
 _SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -52,10 +54,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def useful_tasks(spark: SparkSession, size: float) -> int:
-    """How many tasks text work on ``size`` compressed bytes deserves."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_TASK_BYTES))
-    return max(1, busy_cores, math.ceil(size / _SPLIT_BYTES))
+def useful_tasks(spark: SparkSession, name: str, size: float) -> int:
+    """How many tasks per-row work on ``size`` compressed bytes of a table deserves."""
+    worthwhile = math.ceil(size * _WORK_FACTORS.get(name, 1) / _MIN_TASK_BYTES)
+    return max(1, min(spark.sparkContext.defaultParallelism, worthwhile), math.ceil(size / _SPLIT_BYTES))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,12 +66,11 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A table large enough to occupy the cluster is never shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    file_count = len(rows.inputFiles())
-    if file_count >= cores:
-        return rows
-    tasks = useful_tasks(spark, files.size_in_bytes(spark, table_path(data_dir, name)))
-    return rows.repartition(tasks, rows.columns[0]) if file_count < tasks <= cores else rows
+    file_count, size = files.extent(spark, table_path(data_dir, name))
+    tasks = useful_tasks(spark, name, size)
+    if file_count < tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(tasks, rows.columns[0])
+    return rows
 
 
 def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -4,8 +4,6 @@ Each function takes ``(spark, data_dir)`` like a batch job and returns what its
 serve to reprocess history, and to rehearse restarts and model changes on real traffic.
 """
 
-from collections.abc import Callable, Iterable
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +21,7 @@ from chatlens.sources.tables import read_spread, read_table
 from chatlens.sources.topics import MESSAGE_TOPIC, FolderTopic, open_topic
 from chatlens.streaming import aggregates, ingest, retraining, scorer, service, sessions
 from chatlens.streaming.resends import start_first_sends
+from chatlens.streaming.running import running
 from chatlens.workspace import new_folder
 
 BATCHES = 2
@@ -76,14 +75,9 @@ def live_broker_scoring(
     topic = open_topic(spark.conf.get(BROKER_SETTING, f"{output}/topic"), from_latest=True)
     enrich = _trained_enricher(spark, data_dir, output, boosting)
     landed = ingest.read_updates(spark, _landing(output))
-    streams = service.start_service(landed, topic, enrich, output, scorer.show_batch)
-    try:
+    with running(*service.start_service(landed, topic, enrich, output, scorer.show_batch)) as catch_up:
         _land_updates(spark, data_dir, output)
-        for stream in streams:
-            stream.processAllAvailable()
-    finally:
-        for stream in streams:
-            stream.stop()
+        catch_up()
     return service.read_labelled(spark, output)
 
 
@@ -108,16 +102,14 @@ def score_stream_restart(spark: SparkSession, data_dir: str, output: str | None
             raise RehearsedCrash(f"Stopping on purpose after writing batch {batch_id}.")
 
     completed.write.parquet(topic.path, "append")
-    first_run = start_run(1, on_batch=crash_after_first_batch, follow=True)
     try:
-        first_run.processAllAvailable()
-        interrupted.write.parquet(topic.path, "append")
-        first_run.processAllAvailable()
+        with running(start_run(1, on_batch=crash_after_first_batch, follow=True)) as catch_up:
+            catch_up()
+            interrupted.write.parquet(topic.path, "append")
+            catch_up()
     except StreamingQueryException as failure:
         if RehearsedCrash.__name__ not in str(failure):
             raise
-    finally:
-        first_run.stop()
     remaining.write.parquet(topic.path, "append")
     start_run(2).awaitTermination()
     labelled = scorer.messages_table(spark, output).read()
@@ -159,13 +151,10 @@ def stream_retrain_while_serving(
     retrain_with(early_lines)
     label = retraining.latest_model_labeller(ModelRegistry(spark, registry_path), shipped_detector(spark, data_dir))
     early_records.write.parquet(topic.path, "append")
-    serving = scorer.start_scorer(topic.subscribe(spark), label, output, follow=True)
-    try:
+    with running(scorer.start_scorer(topic.subscribe(spark), label, output, follow=True)) as catch_up:
         retrain_with(late_lines)
         late_records.write.parquet(topic.path, "append")
-        serving.processAllAvailable()
-    finally:
-        serving.stop()
+        catch_up()
     labelled = scorer.messages_table(spark, output).read()
     return labelled.select(*scorer.POSITION, "text", "chat_id", "lang", "sentiment", "model_name")
 
@@ -186,8 +175,9 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None =
     """Score each key's first record only. The topic arrives in log order, with a restart in between."""
     output = output or new_folder(spark, "scorer")
     enrich, topic = Enricher(shipped_model(spark, data_dir)), FolderTopic(_landing(output))
-    loads = cut_into_loads(read_spread(spark, data_dir, "topic_records"), "log_time", BATCHES)
-    _run_after_each(loads, topic.path, lambda: start_first_sends(topic.subscribe(spark), enrich, output))
+    for load in cut_into_loads(read_spread(spark, data_dir, "topic_records"), "log_time", BATCHES):
+        load.write.parquet(topic.path, "append")
+        start_first_sends(topic.subscribe(spark), enrich, output).awaitTermination()
     return scorer.messages_table(spark, output).read().select(*scorer.POSITION, "chat_id", "text", "sentiment")
 
 
@@ -219,12 +209,14 @@ def stream_chat_scoreboard(spark: SparkSession, data_dir: str, output: str | Non
     """Each chat's running totals and latest title, kept across a stop and a restart."""
     output = output or new_folder(spark, "scoreboard")
     model, backlog = shipped_model(spark, data_dir), Backlog(_landing(output))
-
-    def start() -> StreamingQuery:
-        return aggregates.start_scoreboard(stream_backlog(spark, "chat_messages", backlog), model, output)
-
-    loads = cut_into_loads(read_spread(spark, data_dir, "chat_messages"), "archived_at", BATCHES)
-    _run_after_each(loads, backlog.path, start)
+    *before_stop, after_stop = cut_into_loads(read_spread(spark, data_dir, "chat_messages"), "archived_at", 3)
+    messages = stream_backlog(spark, "chat_messages", backlog)
+    with running(aggregates.start_scoreboard(messages, model, output, follow=True)) as catch_up:
+        for load in before_stop:
+            load.write.parquet(backlog.path, "append")
+            catch_up()
+    after_stop.write.parquet(backlog.path, "append")
+    aggregates.start_scoreboard(messages, model, output).awaitTermination()
     return aggregates.scoreboard_table(spark, output).read()
 
 
@@ -255,10 +247,3 @@ def _trained_enricher(spark: SparkSession, data_dir: str, output: str, boosting:
 def _score_topic(spark: SparkSession, data_dir: str, enrich: Enricher, output: str) -> DataFrame:
     scorer.start_scorer(_topic_stream(spark, data_dir), enrich, output, scorer.show_batch).awaitTermination()
     return scorer.messages_table(spark, output).read().select(*scorer.POSITION, *ENRICHED_FIELDS)
-
-
-def _run_after_each(loads: Iterable[DataFrame], folder: str, start: Callable[[], StreamingQuery]) -> None:
-    """Land each load in turn, and start the stream anew to catch up with it."""
-    for load in loads:
-        load.write.parquet(folder, "append")
-        start().awaitTermination()

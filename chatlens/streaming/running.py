@@ -4,6 +4,9 @@ Every stream keeps its progress in ``<output>/checkpoint``, beside the tables th
 and load ids belong together. Started again on the same output, it resumes where it stopped.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +19,23 @@ def start(writer: DataStreamWriter, output: str, follow: bool) -> StreamingQuery
     return writer.start() if follow else writer.trigger(availableNow=True).start()
 
 
+@contextmanager
+def running(*streams: StreamingQuery) -> Iterator[Callable[[], None]]:
+    """Stop the streams when the block ends. Yields a function that waits until each in turn has caught up."""
+
+    def catch_up() -> None:
+        for stream in streams:
+            # The first wait can be ended by a look at the source that began before the last file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+
+    try:
+        yield catch_up
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def start_upserts(changes: DataFrame, table: KeyedTable, output: str, follow: bool) -> StreamingQuery:
     """Upsert the rows that each batch changes in a streaming aggregate."""
 

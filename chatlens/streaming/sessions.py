@@ -5,17 +5,17 @@ all of a chat's rows in one task. Here rows are first summed into slots as long
 session boundary can cut, and only those sums are ordered and merged with the stored sessions.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.functions.times import round_down
 from chatlens.operators.chats import dated_in_chats
+from chatlens.operators.joins import join_keys
 from chatlens.operators.sentiment import NEGATIVE, SentimentModel
 from chatlens.sources.stored import DELETED, KeyedTable
 from chatlens.streaming.running import start
+from chatlens.workspace import cached
 
 MAX_PAUSE_SECONDS = 1_800
 _MOOD = "struct<time: bigint, archive_id: bigint, sentiment: double>"
@@ -53,8 +53,12 @@ def start_sessions(
     )
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        slots = batch.groupBy("chat_id", round_down("first_time", max_pause).alias("slot")).agg(*_joined())
-        table.merge(batch_id, slots.drop("slot"), partial(_changed_sessions, max_pause), on=["chat_id"])
+        if table.has(batch_id):
+            return
+        summed = batch.groupBy("chat_id", round_down("first_time", max_pause).alias("slot")).agg(*_joined())
+        with cached(summed.drop("slot")) as slots:
+            stored = table.read(lambda versions: _within_reach(versions, slots, max_pause))
+            table.upsert(batch_id, _changed_sessions(stored, slots, max_pause))
 
     return start(single_rows.writeStream.foreachBatch(extend), output, follow)
 
@@ -71,7 +75,14 @@ def _joined() -> list[Column]:
     ]
 
 
-def _changed_sessions(max_pause: int, stored: DataFrame, slots: DataFrame) -> DataFrame:
+def _within_reach(stored: DataFrame, slots: DataFrame, max_pause: int) -> DataFrame:
+    """Leave out the sessions that ended too long before their chat's earliest new row to be affected."""
+    reach = slots.groupBy(F.col("chat_id").alias("active_chat")).agg((F.min("first_time") - max_pause).alias("since"))
+    affected = (F.col("chat_id") == F.col("active_chat")) & (F.col("last_time") >= F.col("since"))
+    return stored.join(join_keys(reach), affected, "left_semi")
+
+
+def _changed_sessions(stored: DataFrame, slots: DataFrame, max_pause: int) -> DataFrame:
     """The sessions that the new slots touch, and deletions for stored ones that now start earlier."""
     stretches = stored.withColumn("stored_as", F.col("first_time")).unionByName(slots, allowMissingColumns=True)
     in_order = Window.partitionBy("chat_id").orderBy("first_time", "stored_as")

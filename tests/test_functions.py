@@ -4,10 +4,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from chatlens.functions.draws import uniform
-from chatlens.functions.numbers import parse_numbers
+from chatlens.functions.numbers import has_only_numbers, parse_numbers
 from chatlens.functions.text import STANDARD_FEATURES, Featurizer, clean
 from chatlens.functions.times import day_of, epoch_seconds, sent_seconds, week_of
-from chatlens.functions.words import words
+from chatlens.functions.words import fold_scripts, words
 from tests.support import outcomes
 
 
@@ -60,14 +60,15 @@ def test_words_are_runs_of_letters_and_marks_after_folding(spark):
         "123 :)": [],
         None: None,
     }
-    assert outcomes(spark, words, cases) == cases
+    assert outcomes(spark, lambda text: F.transform(words(text), fold_scripts), cases) == cases
 
 
 def test_a_line_of_numbers_is_valid_as_a_whole_or_not_at_all(spark):
     valid = {"2 2.0 2e0": [2.0] * 3, "-1. +.5 1E-2  ": [-1.0, 0.5, 0.01], "  ": [], "0 " * 50_000: [0.0] * 50_000}
     invalid = [None, "", " 1", "1  2", "1\t2", "1,5", "1\n", "NaN", "Infinity", "1e999", "1d", "0x1p3", ".", "-", "٣"]
-    cases = valid | dict.fromkeys(invalid)
+    cases = valid | {"1e300": [1e300], "9" * 250 + "e99": None} | dict.fromkeys(invalid)
     assert outcomes(spark, parse_numbers, cases) == cases
+    assert outcomes(spark, has_only_numbers, cases) == {line: parsed is not None for line, parsed in cases.items()}
 
 
 def test_only_one_to_ten_ascii_digits_are_a_date(spark):

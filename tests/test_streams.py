@@ -16,6 +16,7 @@ from chatlens.sources.tables import table_path
 from chatlens.sources.topics import FolderTopic
 from chatlens.streaming import aggregates, ingest, replays, retraining, scorer, service, sessions
 from chatlens.streaming.resends import start_first_sends
+from chatlens.streaming.running import running
 from tests import made_up
 from tests.made_up import START_SECONDS, archived, chat_message, record
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
@@ -133,15 +134,10 @@ def test_only_the_first_usable_record_of_a_key_is_scored(spark, feed, enrich):
 def test_the_running_service_labels_and_prints_updates_as_they_land(spark, feed, tmp_path, enrich, capsys):
     topic = FolderTopic(str(tmp_path / "topic"))
     texts = ['good "ab"\r\n😀', "cd", None]
-    streams = service.start_service(feed.updates(), topic, enrich, feed.output, scorer.show_batch)
-    try:
+    with running(*service.start_service(feed.updates(), topic, enrich, feed.output, scorer.show_batch)) as catch_up:
         for update_id, text in enumerate(texts[:2]):
             feed.lines(update(update_id, text))
-            for stream in streams:
-                stream.processAllAvailable()
-    finally:
-        for stream in streams:
-            stream.stop()
+            catch_up()
     assert "Batch: 1" in capsys.readouterr().out
     service.drain_service(feed.updates(update(2, None)), topic, enrich, feed.output)
     labelled = scorer.messages_table(spark, service.scorer_output(feed.output)).read()

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlens import jobs
 from chatlens.functions.text import HASH_WIDTH, LABEL_WORDS, Featurizer
-from chatlens.operators import archive
 from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, NotEnoughExamples
 from chatlens.operators.enrichment import Enricher
 from chatlens.operators.language import LanguageDetector
@@ -22,13 +21,15 @@ from chatlens.plans.records import publish_archive
 from chatlens.plans.training import train_model
 from chatlens.session import get_session
 from chatlens.sources.deliveries import Backlog, stream_backlog
-from chatlens.sources.models import ModelRegistry, load_model
+from chatlens.sources.models import ModelNotFound, load_model
 from chatlens.sources.profile_files import read_profiles, write_profiles
 from chatlens.sources.tables import SCHEMAS
 from chatlens.sources.topics import MESSAGE_TOPIC, Topic, open_topic
+from chatlens.stores import archive
+from chatlens.stores.registry import ModelRegistry
 from chatlens.streaming import aggregates, ingest, retraining, scorer, service, sessions
 from chatlens.streaming.resends import start_first_sends
-from chatlens.streaming.running import running
+from chatlens.streaming.running import BatchHandler, running
 from chatlens.workspace import new_folder
 
 Arguments = argparse.Namespace
@@ -198,8 +199,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("chatlens").setLevel(logging.INFO)
     try:
         args.action(get_session(f"chatlens {args.command}"), args)
-    except NotEnoughExamples as shortage:
-        raise SystemExit(str(shortage)) from None
+    except (NotEnoughExamples, FileExistsError, ModelNotFound) as problem:
+        raise SystemExit(str(problem)) from None
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, required: bool) -> None:
@@ -247,7 +248,7 @@ def _labeller(spark: SparkSession, args: Arguments) -> scorer.Labeller:
     return Enricher(training.model, detector)
 
 
-def _console(args: Arguments) -> scorer.BatchHandler | None:
+def _console(args: Arguments) -> BatchHandler | None:
     return None if args.quiet else scorer.show_batch
 
 

@@ -1,43 +1,16 @@
-"""Keeping language profiles up to date, from tagged samples and from untagged chat text."""
+"""Adapting language profiles to untagged chat text, by detecting and rebuilding in turn."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import once, total
 from chatlens.operators import profiles
 from chatlens.operators.language import UNKNOWN, LanguageDetector
-from chatlens.sources.stored import DELETED, KeyedTable
 from chatlens.workspace import materialize
 
 
-class ProfileStore:
-    """A stored copy of a set of profiles, which deliveries of tagged samples add to."""
-
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame):
-        self._table = KeyedTable(spark, path, "lang string, gram string, gram_count bigint", ["lang", "gram"])
-        self._table.upsert("initial", initial)
-
-    def read(self) -> DataFrame:
-        return profiles.with_totals(self._table.read())
-
-    def add_samples(self, delivery_id: str, samples: DataFrame) -> None:
-        """Add the samples' grams and prune the languages that gained any. A known delivery is skipped."""
-        gained = profiles.count_grams(profiles.tagged(samples), ["lang"], "text")
-        self._table.merge(f"samples-{delivery_id}", gained, self._changes, on=["lang"])
-
-    @staticmethod
-    def _changes(stored: DataFrame, gained: DataFrame) -> DataFrame:
-        both = stored.withColumn("old_count", F.col("gram_count")).unionByName(gained, allowMissingColumns=True)
-        merged = both.groupBy("lang", "gram").agg(
-            F.sum("gram_count").alias("gram_count"), total("old_count").alias("old_count")
-        )
-        frequent, old_count = F.col("frequent"), F.col("old_count")
-        changed = F.when(frequent, F.col("gram_count") != old_count).otherwise(old_count > 0)
-        return profiles.mark_frequent(merged).where(changed).withColumn(DELETED, ~frequent)
-
-
 class Adaptation(NamedTuple):
     profiles: DataFrame
     report: DataFrame

@@ -7,21 +7,18 @@ from itertools import product
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.draws import uniform
 from chatlens.operators.balancing import balance
-from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, Fit, fit
+from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, Fit, fit, fits_at_once
 from chatlens.operators.corpus import LABELS, TRAIN, VALIDATION, train_part
+from chatlens.operators.literals import small_table
 from chatlens.operators.sentiment import SentimentModel
-from chatlens.sources.tables import small_table
 from chatlens.workspace import materialize
 
 FOLDS = 3
-# A fit is a long chain of short jobs, and the cluster idles between them unless other fits run too.
-PARALLEL_FITS_SETTING = "spark.chatlens.parallelFits"
-DEFAULT_PARALLEL_FITS = 6
 
 Setting = TypeVar("Setting")
 Outcome = TypeVar("Outcome")
@@ -59,7 +56,7 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS, boosting: Boosting =
         balanced = others.where(balance(others, "label", LABELS, "post_id", boosting.seed).kept)
         return fit(balanced, boosting).export(spark, f"without fold {fold}")
 
-    models = _in_parallel(spark, fit_without, range(1, folds + 1))
+    models = _fit_each(fit_without, range(1, folds + 1), folded, boosting.features.width)
     by_fold = [
         model.sentiment(F.when(F.col("fold") == fold, F.col("message")))
         for fold, model in enumerate(models, start=1)
@@ -84,7 +81,7 @@ def tune(
         fitted = fit(train_part(examples), settings)
         return fitted, *tally_splits(fitted.predict(examples))
 
-    fits, trains, validations = zip(*_in_parallel(spark, attempt, grid))
+    fits, trains, validations = zip(*_fit_each(attempt, grid, examples, sum(widths) // len(widths)))
     best = min(range(len(grid)), key=lambda at: validations[at].wrong)
     rows = [
         (*point, train.examples, validation.examples, train.error, validation.error, point == grid[best])
@@ -116,7 +113,7 @@ def learning_curve(
         "train_percent int, train_examples bigint, validation_examples bigint, train_error double,"
         " validation_error double"
     )
-    return small_table(spark, _in_parallel(spark, attempt, percents), schema)
+    return small_table(spark, _fit_each(attempt, percents, examples, boosting.features.width), schema)
 
 
 def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
@@ -134,16 +131,21 @@ def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOST
             rows.append((trained_on, tested_on, validation.examples, validation.wrong, validation.error))
         return rows
 
-    rows = [row for outcome in _in_parallel(spark, attempt, list(variants)) for row in outcome]
+    outcomes = _fit_each(attempt, list(variants), examples, boosting.features.width)
+    rows = [row for outcome in outcomes for row in outcome]
     schema = "trained_on string, tested_on string, validation_examples bigint, wrong bigint, error double"
     return small_table(spark, rows, schema)
 
 
-def _in_parallel(
-    spark: SparkSession, attempt: Callable[[Setting], Outcome], settings: Sequence[Setting]
+def _fit_each(
+    attempt: Callable[[Setting], Outcome], settings: Sequence[Setting], examples: DataFrame, width: int
 ) -> list[Outcome]:
-    workers = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-    with ThreadPoolExecutor(workers) as pool:
+    """Run the attempts side by side as far as memory allows.
+
+    A fit is a long chain of short jobs, and the cluster idles between them unless other fits run too.
+    """
+    spark = examples.sparkSession
+    with ThreadPoolExecutor(fits_at_once(examples, width)) as pool:
         # Each call is wrapped on its own, so that the threads don't share one set of job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(attempt), setting) for setting in settings]
         return [future.result() for future in futures]

@@ -76,7 +76,7 @@ class LanguageDetector:
         if self._scorer:
             return rows.withColumn("scores", once(self._scorer.scores(words(text))))
 
-        keyed = rows.withColumn("text_key", F.unhex(F.sha2(text, 256)))
+        keyed = materialize(rows.withColumn("text_key", F.unhex(F.sha2(text, 256))))
         texts = keyed.select("text_key", as_column(text).alias("text")).distinct()
         grams = count_grams(texts, ["text_key"], "text")
         weighed = salted_lookup(grams, self._weights_by_gram, "gram", F.col("text_key"))

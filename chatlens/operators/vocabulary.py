@@ -14,9 +14,9 @@ from chatlens.functions.text import STANDARD_FEATURES, Featurizer, clean
 from chatlens.functions.times import week_of
 from chatlens.operators.corpus import LABELS
 from chatlens.operators.joins import lookup
+from chatlens.operators.literals import small_table
 from chatlens.operators.ordering import top_rows
 from chatlens.operators.sentiment import SentimentModel, count_negatives, count_positives
-from chatlens.sources.tables import small_table
 
 # Sketches of frequent tokens are merged in this many groups before the last merge.
 _SKETCH_GROUPS = 64

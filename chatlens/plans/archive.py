@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import archive
 from chatlens.plans.shipped import CURRENT, PREVIOUS, shipped_enricher, shipped_model
 from chatlens.sources.deliveries import cut_into_loads
 from chatlens.sources.tables import read_spread, read_table
+from chatlens.stores import archive
 from chatlens.workspace import new_folder
 
 LOADS = 3

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.operators import profiles
+from chatlens.operators.adaptation import adapt_profiles
 from chatlens.operators.ordering import shuffle_partitions
-from chatlens.operators.profile_updates import ProfileStore, adapt_profiles
 from chatlens.plans.shipped import shipped_profiles
 from chatlens.sources.profile_files import export_profile_bodies, read_profiles, write_profiles
 from chatlens.sources.tables import read_spread, read_table
+from chatlens.stores.profiles import ProfileStore
 from chatlens.workspace import new_folder
 
 

@@ -15,10 +15,12 @@ from chatlens.operators.boosting import (
     fit_while_improving,
     require_both_labels,
 )
+from chatlens.operators.literals import small_table
 from chatlens.operators.sentiment import SentimentModel
+from chatlens.sources import files
 from chatlens.sources.corpus_files import corpus_as_files, read_corpus
 from chatlens.sources.models import MODEL_SCHEMA, load_model, save_model
-from chatlens.sources.tables import read_spread, read_table, small_table, write_and_read
+from chatlens.sources.tables import read_spread, read_table, write_and_read
 from chatlens.workspace import materialize, new_folder
 
 MALFORMED_LINE = "malformed_line"
@@ -45,6 +47,8 @@ def train_model(
     out. ``report_path`` receives the parsed ``lines``, the ``quarantine`` of malformed lines and rejected
     posts, the ``accuracy`` per split and label, and a ``sample`` of 100 predictions.
     """
+    if files.exists(spark, model_path):
+        raise FileExistsError(f"{model_path} exists already; a model is saved in a new folder.")
     report_path = report_path or new_folder(spark, "training")
     lines = write_and_read(read_corpus(spark, corpus_path), f"{report_path}/lines")
     members = materialize(corpus.class_members(corpus.identify_posts(lines)))

@@ -17,7 +17,7 @@ def model_bucket_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different words share each bucket, to judge whether the hash width suits the corpus."""
+    """How many different words share each bucket, to see whether the hash width suits the corpus."""
     return vocabulary.bucket_collisions(_examples(spark, data_dir))
 
 

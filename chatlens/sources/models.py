@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import STANDARD_FEATURES, Featurizer
 from chatlens.functions.trees import ROOT_ID, Node, Tree
+from chatlens.operators.literals import small_table
 from chatlens.operators.sentiment import SentimentModel
-from chatlens.sources.stored import AppendTable
-from chatlens.sources.tables import small_table
 
 # A model's size follows from its settings, not from the data: 30 trees of depth 6 have 3,810 nodes at most.
 MAX_NODES = 1_000_000
@@ -22,6 +21,10 @@ MODEL_SCHEMA = (
 )
 
 
+class ModelNotFound(LookupError):
+    """A table doesn't hold the one model that was asked for."""
+
+
 def model_table(spark: SparkSession, model: SentimentModel) -> DataFrame:
     """The model as rows of ``MODEL_SCHEMA``."""
     features = model.features
@@ -69,27 +72,5 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Senti
     models = load_models(spark, path, name)
     if len(models) != 1:
         wanted = "one model" if name is None else f"a model called {name!r}"
-        raise LookupError(f"Expected {wanted} in {path}, found {[model.name for model in models]}.")
+        raise ModelNotFound(f"Expected {wanted} in {path}, found {[model.name for model in models]}.")
     return models[0]
-
-
-class ModelRegistry:
-    """A folder of promoted models, of which the last is the one to serve."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._table = AppendTable(spark, path)
-        self._loaded: SentimentModel | None = None
-
-    def promote(self, model: SentimentModel) -> None:
-        """Make the model the latest, in one step. A name that was promoted before changes nothing."""
-        self._table.append(model.name, model_table(self._table.spark, model))
-
-    def latest(self) -> SentimentModel | None:
-        """The last model promoted by any process. Its files are read only when it has changed."""
-        self._table.refresh()
-        if self._table.loads:
-            last = self._table.loads[-1]
-            if self._loaded is None or self._loaded.name != last.name:
-                self._loaded = load_model(self._table.spark, last.path)
-        return self._loaded

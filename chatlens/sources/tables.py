@@ -1,12 +1,8 @@
 """The service's Parquet tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
 
 import math
-from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from chatlens.sources import files
 
@@ -77,10 +73,3 @@ def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None)
     """Write a new Parquet table, with a folder per value of ``partition_by``, and return it as stored."""
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows, such as one per model or per tree, as a DataFrame that needs no Python workers."""
-    fields = StructType.fromDDL(schema)
-    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

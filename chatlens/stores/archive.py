@@ -10,7 +10,7 @@ from chatlens.operators.envelopes import envelope_json
 from chatlens.operators.joins import join_keys
 from chatlens.operators.sentiment import SentimentModel, sentiment_of
 from chatlens.operators.updates import message_versions
-from chatlens.sources.stored import AppendTable, KeyedTable
+from chatlens.stores.loads import AppendTable, KeyedTable
 from chatlens.workspace import cached
 
 

@@ -8,7 +8,7 @@ from chatlens.functions.times import DAY_SECONDS, HOUR_SECONDS, epoch_seconds, r
 from chatlens.operators.chats import dated_in_chats
 from chatlens.operators.enrichment import Enricher
 from chatlens.operators.sentiment import SentimentModel, count_negatives, count_positives
-from chatlens.sources.stored import DELETED, AppendTable, KeyedTable
+from chatlens.stores.loads import DELETED, AppendTable, KeyedTable
 from chatlens.streaming.running import start_upserts
 from chatlens.streaming.scorer import start_consumer
 

@@ -16,9 +16,9 @@ from chatlens.plans.shipped import CURRENT, PREVIOUS, shipped_detector, shipped_
 from chatlens.plans.training import train_on_corpus_lines
 from chatlens.sources.corpus_files import export_corpus
 from chatlens.sources.deliveries import Backlog, cut_into_loads, stream_backlog, table_backlog
-from chatlens.sources.models import ModelRegistry
 from chatlens.sources.tables import read_spread, read_table
 from chatlens.sources.topics import MESSAGE_TOPIC, FolderTopic, open_topic
+from chatlens.stores.registry import ModelRegistry
 from chatlens.streaming import aggregates, ingest, retraining, scorer, service, sessions
 from chatlens.streaming.resends import start_first_sends
 from chatlens.streaming.running import running
@@ -139,7 +139,7 @@ def stream_retrain_while_serving(
     validated better. Every row names its model.
     """
     output = output or new_folder(spark, "retraining")
-    corpus_path, registry_path = f"{output}/corpus", f"{output}/models"
+    corpus_path, registry_path, served = (f"{output}/{part}" for part in ("corpus", "models", "scorer"))
     topic = FolderTopic(_landing(output))
     early_lines, late_lines = cut_into_loads(read_spread(spark, data_dir, "corpus_lines"), "line_id", 2)
     early_records, late_records = cut_into_loads(read_spread(spark, data_dir, "topic_records"), "log_time", 2)
@@ -151,11 +151,11 @@ def stream_retrain_while_serving(
     retrain_with(early_lines)
     label = retraining.latest_model_labeller(ModelRegistry(spark, registry_path), shipped_detector(spark, data_dir))
     early_records.write.parquet(topic.path, "append")
-    with running(scorer.start_scorer(topic.subscribe(spark), label, output, follow=True)) as catch_up:
+    with running(scorer.start_scorer(topic.subscribe(spark), label, served, follow=True)) as catch_up:
         retrain_with(late_lines)
         late_records.write.parquet(topic.path, "append")
         catch_up()
-    labelled = scorer.messages_table(spark, output).read()
+    labelled = scorer.messages_table(spark, served).read()
     return labelled.select(*scorer.POSITION, "text", "chat_id", "lang", "sentiment", "model_name")
 
 

@@ -5,15 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators import envelopes
-from chatlens.streaming.running import start
-from chatlens.streaming.scorer import (
-    POSITION,
-    BatchHandler,
-    Labeller,
-    messages_table,
-    quarantine_table,
-    usable_envelopes,
-)
+from chatlens.streaming.running import BatchHandler, commit_state, start_batches
+from chatlens.streaming.scorer import POSITION, Labeller, messages_table, quarantine_table, usable_envelopes
 from chatlens.workspace import cached
 
 
@@ -36,21 +29,20 @@ def start_first_sends(
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("key")
         .agg(F.min(arrival).alias("first"))
-        .select(*(f"first.{column}" for column in POSITION))
+        .select(*(f"first.{column}" for column in POSITION), F.lit(True).alias("is_first"))
     )
 
     def keep_firsts(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # Computing the whole batch commits the state, also when a replay writes nothing.
-            batch.count()
-            arrived = batch.where(F.col("status").isNotNull())
-            first_positions = batch.where(F.col("status").isNull()).select(*POSITION)
-            kept = arrived.join(first_positions, list(POSITION), "left_semi")
-            kept = kept.unionByName(arrived.where(F.col("key").isNull()))
+            if quarantine.has(batch_id):
+                commit_state(batch)
+            arrived = batch.where(F.col("is_first").isNull()).drop("is_first")
+            marked = arrived.join(batch.where("is_first").select(*POSITION, "is_first"), list(POSITION), "left")
+            kept = marked.where(F.col("is_first") | F.col("key").isNull())
             quarantine.append(batch_id, envelopes.unusable(arrived))
             messages.append(batch_id, label(usable_envelopes(kept)))
         if on_batch:
             on_batch(messages.read(batch_id), batch_id)
 
     both = decoded.unionByName(firsts, allowMissingColumns=True)
-    return start(both.writeStream.outputMode("update").foreachBatch(keep_firsts), output, follow)
+    return start_batches(both, keep_firsts, output, follow, mode="update")

@@ -10,7 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chatlens.sources.stored import KeyedTable
+from chatlens.sources import files
+from chatlens.stores.loads import KeyedTable
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def start(writer: DataStreamWriter, output: str, follow: bool) -> StreamingQuery:
@@ -19,6 +22,36 @@ def start(writer: DataStreamWriter, output: str, follow: bool) -> StreamingQuery
     return writer.start() if follow else writer.trigger(availableNow=True).start()
 
 
+def start_batches(
+    rows: DataFrame, handle: BatchHandler, output: str, follow: bool, mode: str = "append"
+) -> StreamingQuery:
+    """Start a stream whose ``handle`` writes each batch as one load of the tables in ``output``.
+
+    Tables without their checkpoint are refused: batch ids would start again, and be taken for replays.
+    """
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{output}/checkpoint") and files.matching(spark, f"{output}/*/load_no=*"):
+        raise FileExistsError(f"{output} holds tables but no checkpoint; restore that or use a new folder.")
+    return start(rows.writeStream.outputMode(mode).foreachBatch(handle), output, follow)
+
+
+def commit_state(batch: DataFrame) -> None:
+    """Compute a replayed batch that has nothing left to write, since only that commits Spark's own state."""
+    batch.write.format("noop").mode("append").save()
+
+
+def start_upserts(changes: DataFrame, table: KeyedTable, output: str, follow: bool) -> StreamingQuery:
+    """Upsert the rows that each batch changes in a streaming aggregate."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            commit_state(batch)
+        else:
+            table.upsert(batch_id, batch)
+
+    return start_batches(changes, upsert, output, follow, mode="update")
+
+
 @contextmanager
 def running(*streams: StreamingQuery) -> Iterator[Callable[[], None]]:
     """Stop the streams when the block ends. Yields a function that waits until each in turn has caught up."""
@@ -34,16 +67,3 @@ def running(*streams: StreamingQuery) -> Iterator[Callable[[], None]]:
     finally:
         for stream in streams:
             stream.stop()
-
-
-def start_upserts(changes: DataFrame, table: KeyedTable, output: str, follow: bool) -> StreamingQuery:
-    """Upsert the rows that each batch changes in a streaming aggregate."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # Spark commits its own state only when a batch is computed, even a replayed one.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch_id, batch)
-
-    return start(changes.writeStream.outputMode("update").foreachBatch(upsert), output, follow)

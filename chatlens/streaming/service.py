@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chatlens.operators.enrichment import ENRICHED_SCHEMA
 from chatlens.sources.topics import Topic
 from chatlens.streaming.ingest import start_ingest
-from chatlens.streaming.scorer import BatchHandler, Labeller, messages_table, start_scorer
+from chatlens.streaming.running import BatchHandler
+from chatlens.streaming.scorer import Labeller, messages_table, start_scorer
 
 
 def ingest_output(output: str) -> str:

@@ -13,8 +13,8 @@ from chatlens.functions.times import round_down
 from chatlens.operators.chats import dated_in_chats
 from chatlens.operators.joins import join_keys
 from chatlens.operators.sentiment import NEGATIVE, SentimentModel
-from chatlens.sources.stored import DELETED, KeyedTable
-from chatlens.streaming.running import start
+from chatlens.stores.loads import DELETED, KeyedTable
+from chatlens.streaming.running import start_batches
 from chatlens.workspace import cached
 
 MAX_PAUSE_SECONDS = 1_800
@@ -60,7 +60,7 @@ def start_sessions(
             stored = table.read(lambda versions: _within_reach(versions, slots, max_pause))
             table.upsert(batch_id, _changed_sessions(stored, slots, max_pause))
 
-    return start(single_rows.writeStream.foreachBatch(extend), output, follow)
+    return start_batches(single_rows, extend, output, follow)
 
 
 def _joined() -> list[Column]:

@@ -4,8 +4,9 @@ import json
 from datetime import datetime, timedelta
 
 from chatlens.functions.trees import Node, Tree
+from chatlens.operators.literals import small_table
 from chatlens.operators.sentiment import SentimentModel
-from chatlens.sources.tables import SCHEMAS, small_table
+from chatlens.sources.tables import SCHEMAS
 
 START = datetime(2024, 2, 5)
 START_SECONDS = 1_707_091_200

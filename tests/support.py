@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.sources.tables import small_table
+from chatlens.operators.literals import small_table
 
 
 def data_folder(name: str) -> str:

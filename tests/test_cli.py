@@ -5,8 +5,8 @@ import json
 import pytest
 
 from chatlens import cli
-from chatlens.sources.stored import AppendTable
 from chatlens.sources.tables import table_path
+from chatlens.stores.loads import AppendTable
 from chatlens.streaming import aggregates, scorer, service
 from tests import made_up
 from tests.support import data_folder, rows_of

@@ -31,7 +31,8 @@ def about(values):
 
 
 def test_vocabulary_sizes(spark, data_dir):
-    weeks = f"{OCCURRENCES} SELECT week, count(*), list(DISTINCT token) FROM occurrences WHERE token <> '' GROUP BY week"
+    weeks = f"""{OCCURRENCES}
+        SELECT week, count(*), list(DISTINCT token) FROM occurrences WHERE token <> '' GROUP BY week"""
     expected, so_far = [], set()
     for week, count, tokens in rows_of(run_sql(weeks, data_dir)):
         so_far.update(tokens)

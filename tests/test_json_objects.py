@@ -13,7 +13,7 @@ def message_of(text):
 
 def test_values_become_text(spark):
     cases = {
-        r'{"message": "a\"\\\nЖ😀"}': 'a"\\\nЖ😀',
+        r'{"message": "a\"\\\n\u0416\ud83d\ude00"}': 'a"\\\nЖ😀',
         ' {"message": 17}\r\n': "17",
         '{"message": true}': "true",
         '{"message": { "a" : [1, null, "x y"] }}': '{"a":[1,null,"x y"]}',
@@ -35,7 +35,8 @@ def test_anything_but_one_valid_object_is_refused(spark):
         *(None, "", " ", "null", "17", '""', '"text"', "[]", '[{"message": "a"}]', "{bad", "{'message': 'a'}"),
         *('{"message": "a"', '{"message": "a",}', '{"message": "a"} x', '{"message": "a"}{}', '{"message": "a"}}'),
         *('{"message": "a"}, "b": 1', '{"message": "a"}}} x', '{"message": "a", "b": NaN}', '{"b": 01.5}', "{1.5: 2}"),
-        *('{"message": "a", "b": "\t"}', r'{"message": "\x"}', '{"message": "a" /* b */}', '{"b": 1.}', "﻿{}"),
+        *('{"message": "a", "b": "\t"}', r'{"message": "\x"}', '{"message": "a" /* b */}', '{"b": 1.}'),
+        "\N{BYTE ORDER MARK}{}",
     ]
     assert outcomes(spark, message_of, texts) == dict.fromkeys(texts)
     assert outcomes(spark, field_types, texts) == dict.fromkeys(texts)

@@ -5,9 +5,10 @@ import random
 import pytest
 
 from chatlens.operators import language_quality, profiles
+from chatlens.operators.adaptation import adapt_profiles
 from chatlens.operators.language import LanguageDetector
-from chatlens.operators.profile_updates import ProfileStore, adapt_profiles
 from chatlens.sources.profile_files import read_profiles, write_profiles
+from chatlens.stores.profiles import ProfileStore
 from tests import brute_force, made_up
 from tests.support import rows_of
 
@@ -97,7 +98,7 @@ def test_a_delivery_updates_inserts_and_deletes_grams_once(spark, tmp_path, eith
         assert letters == [("new", "q", 1, 1), ("xa", "a", 10_001, 10_001), ("xb", "c", 1, 2), ("xb", "d", 1, 2)]
 
 
-def test_adapting_learns_new_words_and_keeps_unused_profiles(spark):
+def test_adapting_learns_new_words_and_keeps_unused_profiles(spark, either_join):
     rows = [made_up.archived(at, text) for at, text in enumerate(["ab x", "x y", "y", "?", None])]
     adapted = adapt_profiles(made_up.table(spark, "chat_messages", rows), made_up.profiles(spark), steps=3)
     known = rows_of(adapted.report.where("lang = 'xa'").drop("lang"))
@@ -105,7 +106,7 @@ def test_adapting_learns_new_words_and_keeps_unused_profiles(spark):
     assert rows_of(adapted.profiles.where("lang = 'xb'")) == rows_of(made_up.profiles(spark).where("lang = 'xb'"))
 
 
-def test_a_language_in_one_fold_is_never_found(spark):
+def test_a_language_in_one_fold_is_never_found(spark, either_join):
     rows = [(-1, "xa", "ab"), (2, "xa", "ab"), (3, "solo", "b"), (8, "solo", "q"), (4, None, "q"), (5, "xa", None)]
     report = language_quality.cross_validate(made_up.table(spark, "language_samples", rows))
     assert rows_of(report) == [("solo", 2, 0, 1, 0, 0.0), ("xa", 2, 2, 0, 3, 1.0)]

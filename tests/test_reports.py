@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlens.operators import chats, evaluation, vocabulary
+from chatlens.operators.literals import small_table
 from chatlens.plans.evaluation import calibrate_margin
-from chatlens.sources.tables import small_table
 from tests import made_up
 from tests.made_up import archived
 from tests.support import data_folder, rows_of
@@ -19,14 +19,15 @@ def margins(spark, rows):
 
 
 def examples(spark, *texts):
-    return small_table(spark, [(at, 1, text) for at, text in enumerate(texts)], "post_id bigint, label int, message string")
+    rows = [(at, 1, text) for at, text in enumerate(texts)]
+    return small_table(spark, rows, "post_id bigint, label int, message string")
 
 
 @pytest.mark.parametrize("blocks", [1, 40])
 def test_negative_runs_continue_across_blocks(spark, configure, blocks):
     configure("spark.sql.shuffle.partitions", blocks)
     rng = random.Random(3)
-    mixes = {"grim": [1, 30, 5], "even": [5, 5, 2], "sad": [0, 1, 1], "glad": [1, 0, 0], "mute": [0, 0, 1], "": [1, 9, 0]}
+    mixes = {"grim": [1, 30, 5], "": [5, 5, 2], "sad": [0, 1, 1], "glad": [1, 0, 0], "mute": [0, 0, 1], "x": [1, 9, 0]}
     sent = {sender: rng.choices(["good", "bad", None], mix, k=150) for sender, mix in mixes.items()}
     rows = [
         archived(1_000 * number + at, text, sender=sender, arrived=at // 60, name=f"n{at}" if at < 100 else None)
@@ -64,7 +65,7 @@ def test_the_roc_curve_equals_a_count_over_all_pairs(spark):
         [(0, -1.0)] * 3 + [(1, -1.0), (0, 1.0)] + [(1, 1.0)] * 5,
         [(1, 0.0), (0, -1.0), (0, 3.0)],
         [(0, -5.0)] * 5_000 + [(1, -0.001), (0, 0.001)] + [(1, 5.0)] * 5_000,
-        [(0, 0.0)] * 50 + [(1, 0.0), (0, 0.001)] + [(1, 0.001)] * 50 + [(0, 100.0)] + [(0, -1.0)] * 5 + [(1, -1.0)] * 10,
+        [(0, 0.0)] * 50 + [(1, 0.0), (0, 0.001), (0, 100.0)] + [(1, 0.001)] * 50 + [(0, -1.0)] * 5 + [(1, -1.0)] * 10,
     ],
     ids=["two margins", "one label inside the other", "almost separated", "outlier"],
 )

@@ -3,11 +3,10 @@
 import importlib
 import importlib.util
 
-import pyarrow.parquet as pq
 import pytest
 
 from chatlens import jobs
-from chatlens.sources.tables import SCHEMAS, table_path
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, data_folder, run_sql
 
 
@@ -29,17 +28,13 @@ def test_on_sample_traffic(spark, job, sql):
     assert_same_rows(job(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_on_empty_tables(spark, empty_tables, job, sql):
-    assert_same_rows(job(spark, empty_tables), run_sql(sql, empty_tables))
+@pytest.fixture(scope="module")
+def odd_tables(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(folder)
+    return folder
 
 
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    """A data folder with the shipped models and profiles, but no traffic and no corpus."""
-    folder = tmp_path_factory.mktemp("empty")
-    for name in (*SCHEMAS, "model_trees"):
-        table = pq.read_table(table_path(data_folder("sf0.001"), name))
-        shipped = name in ("language_profiles", "model_trees")
-        pq.write_table(table if shipped else table.slice(0, 0), table_path(folder, name))
-    return str(folder)
+@pytest.mark.parametrize(("job", "sql"), STATED)
+def test_on_awkward_rows(spark, odd_tables, job, sql):
+    assert_same_rows(job(spark, odd_tables), run_sql(sql, odd_tables))

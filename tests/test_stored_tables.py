@@ -5,10 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chatlens.operators import archive
 from chatlens.operators.enrichment import Enricher
-from chatlens.sources.stored import AppendTable, KeyedTable
-from chatlens.sources.tables import small_table
+from chatlens.operators.literals import small_table
+from chatlens.stores import archive
+from chatlens.stores.loads import AppendTable, KeyedTable
 from tests import made_up
 from tests.made_up import archived, chat_message
 from tests.support import rows_of
@@ -52,9 +52,10 @@ def test_an_interrupted_load_leaves_the_table_as_it_was(spark, tmp_path):
     keyed(spark, tmp_path).upsert("one", changes(spark, [(1, "old", False)]))
     update = changes(spark, [(1, "new", False)])
     with pytest.raises(PySparkException):
-        keyed(spark, tmp_path).upsert("two", spark.range(1).select(F.lit(1).alias("key"), F.raise_error("x").alias("value")))
+        keyed(spark, tmp_path).upsert("two", update.repartition(2).withColumn("value", F.raise_error("on purpose")))
     # Files that were moved into place by a load that died before marking it finished.
-    unfinished = update.withColumn("version", F.lit(8)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished = update.withColumn("version", F.lit(8)).write
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unfinished.parquet(str(tmp_path / "load_no=9/load_id=two"))
     assert rows_of(keyed(spark, tmp_path).read()) == [(1, "old")]
     keyed(spark, tmp_path).upsert("two", update)

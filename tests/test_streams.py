@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from chatlens.operators.boosting import Boosting
 from chatlens.plans.scoring_sql import ENRICH_TOPIC_RECORDS_SQL
 from chatlens.sources.deliveries import Backlog, cut_into_loads, stream_backlog, table_backlog
-from chatlens.sources.models import ModelRegistry
-from chatlens.sources.stored import KeyedTable
 from chatlens.sources.tables import table_path
 from chatlens.sources.topics import FolderTopic
+from chatlens.stores.loads import KeyedTable
+from chatlens.stores.registry import ModelRegistry
 from chatlens.streaming import aggregates, ingest, replays, retraining, scorer, service, sessions
 from chatlens.streaming.resends import start_first_sends
 from chatlens.streaming.running import running
@@ -108,7 +108,8 @@ def test_a_replayed_batch_doubles_nothing(spark, feed, enrich, start):
         start(feed.records(*first), enrich, feed.output, crash).awaitTermination()
     seen = []
     for delivery in ([record(4, {}), record(5, None)], []):
-        start(feed.records(*delivery), enrich, feed.output, lambda _, batch_id: seen.append(batch_id)).awaitTermination()
+        records = feed.records(*delivery)
+        start(records, enrich, feed.output, lambda _, batch_id: seen.append(batch_id)).awaitTermination()
     assert seen == [0, 1]
     labelled = scorer.messages_table(spark, feed.output).read().select("log_offset", "lang", "sentiment")
     assert rows_of(labelled) == [(1, "xa", 1.0), (4, "unknown", None)]
@@ -116,6 +117,12 @@ def test_a_replayed_batch_doubles_nothing(spark, feed, enrich, start):
     assert rows_of(quarantined) == [(2, "malformed", b"{bad"), (5, "empty", None)]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, feed, enrich):
+    scorer.messages_table(spark, feed.output).append(0, spark.range(1))
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        scorer.start_scorer(feed.records(), enrich, feed.output)
+
+
 def test_only_the_first_usable_record_of_a_key_is_scored(spark, feed, enrich):
     first = [
         record(1, b"{bad", b"a", logged=0),
@@ -169,7 +176,8 @@ def test_hours_count_late_rows_up_to_exactly_one_day(spark, feed, enrich, crash_
 def test_late_rows_take_an_alert_back(spark, feed):
     def alerts_after(*rows):
         aggregates.start_negative_alerts(feed.messages(*rows), made_up.MODEL, feed.output).awaitTermination()
-        return [(start - START_SECONDS, *counts) for _, start, *counts in rows_of(aggregates.alerts_table(spark, feed.output).read())]
+        alerts = rows_of(aggregates.alerts_table(spark, feed.output).read())
+        return [(start - START_SECONDS, *counts) for _, start, *counts in alerts]
 
     texts = ["bad", "bad", "bad", "good", "good", None]
     first = [archived(at, text, sent=3_600) for at, text in enumerate(texts)]

@@ -138,7 +138,8 @@ def test_tuning_prefers_the_smallest_of_the_best(spark, data_dir):
     examples = corpus.balanced_examples(read_table(spark, data_dir, "labelled_posts"))
     tuning = experiments.tune(examples, (2_000, 500), (2, 1), Boosting(trees=1))
     rows = rows_of(tuning.report)
-    assert [(*row[:2], row[-1]) for row in rows] == [(500, 1, False), (500, 2, True), (2_000, 1, False), (2_000, 2, False)]
+    assert [row[:2] for row in rows] == [(500, 1), (500, 2), (2_000, 1), (2_000, 2)]
+    assert [row[-1] for row in rows] == [False, True, False, False]
     assert {row[2] + row[3] for row in rows} == {examples.count()}
     assert tuning.chosen.features.width == 500
 

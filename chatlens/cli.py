@@ -21,7 +21,7 @@ from chatlens.plans.records import publish_archive
 from chatlens.plans.training import train_model
 from chatlens.session import get_session
 from chatlens.sources.deliveries import Backlog, stream_backlog
-from chatlens.sources.models import ModelNotFound, load_model
+from chatlens.sources.models import ModelNotFound, import_mllib_model, load_model, save_model
 from chatlens.sources.profile_files import read_profiles, write_profiles
 from chatlens.sources.tables import SCHEMAS
 from chatlens.sources.topics import MESSAGE_TOPIC, Topic, open_topic
@@ -48,6 +48,7 @@ OPTIONS = {
     "report": {"help": "new folder for the accuracy, the sample and the quarantine"},
     "model": {"help": "folder or table of saved trees"},
     "model-name": {"help": "the model's name, needed if the table holds several"},
+    "mllib-model": {"help": "folder of a saved GradientBoostedTreesModel"},
     "registry": {"help": "folder of promoted models"},
     "profiles": {"help": "folder of language profile files, or a .parquet table of them"},
     "samples": {"help": "Parquet table of language-tagged texts"},
@@ -90,6 +91,12 @@ def train(spark: SparkSession, args: Arguments) -> None:
     training.accuracy.show()
 
 
+def import_model(spark: SparkSession, args: Arguments) -> None:
+    """Convert boosted trees saved by Spark's RDD-based MLlib into a model folder."""
+    model = import_mllib_model(spark, args.mllib_model, args.model_name or "imported", _features(args))
+    save_model(spark, model, args.model)
+
+
 def retrain(spark: SparkSession, args: Arguments) -> None:
     """Retrain as corpus files land, and promote each model that validates better."""
     _wait(retraining.start_retraining(spark, args.corpus, args.registry, args.output, _boosting(args), args.follow))
@@ -174,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     scoring = f"model model-name registry corpus {stream} from-latest quiet {boosting}"
     command("run", run, "data", "output save").add_argument("job", choices=jobs.catalogue(), metavar="job")
     command("train", train, "corpus model", f"model-name report {boosting}")
+    command("import-model", import_model, "mllib-model model", "model-name width label-words")
     command("retrain", retrain, "corpus registry output", f"follow {boosting}")
     command("ingest", ingest_updates, "updates broker output", f"{stream} drop-repeats")
     command("score", score, "broker profiles output", f"{scoring} drop-repeats")
@@ -210,9 +218,12 @@ def _add_option(parser: argparse.ArgumentParser, name: str, required: bool) -> N
     parser.add_argument(f"--{name}", required=required and not preset, **settings)
 
 
+def _features(args: Arguments) -> Featurizer:
+    return Featurizer(args.width, tuple(word for word in args.label_words.lower().split(",") if word))
+
+
 def _boosting(args: Arguments) -> Boosting:
-    label_words = tuple(word for word in args.label_words.lower().split(",") if word)
-    return Boosting(trees=args.trees, depth=args.depth, features=Featurizer(args.width, label_words))
+    return Boosting(trees=args.trees, depth=args.depth, features=_features(args))
 
 
 def _topic(args: Arguments) -> Topic:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.draws import SEED, uniform
 from chatlens.functions.json_objects import field_types
 from chatlens.operators.balancing import balance
+from chatlens.operators.ordering import shuffle_partitions
 
 # A post is in a class if its label contains the class's text, so it can be in both or in neither.
 CLASS_TEXTS = {"positive": "true", "negative": "false"}
@@ -99,7 +100,7 @@ def identify_posts(corpus: DataFrame) -> DataFrame:
     counted = corpus.groupBy("message", "is_positive").agg(F.count("*").alias("copies"))
     first_copies = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_ROW))
     portions = counted.withColumn("first_copy", F.explode(first_copies))
-    portions = portions.repartition("message", "is_positive", "first_copy")
+    portions = portions.repartition(shuffle_partitions(corpus.sparkSession), "message", "is_positive", "first_copy")
     last_copy = F.least(F.col("first_copy") + (_COPIES_PER_ROW - 1), "copies")
     copies = portions.withColumn("copy_no", F.explode(F.sequence("first_copy", last_copy)))
     post_id = F.xxhash64("message", F.isnull("message"), "is_positive", F.isnull("is_positive"), "copy_no")

@@ -43,8 +43,50 @@ def save_model(spark: SparkSession, model: SentimentModel, path: str) -> None:
 def load_models(spark: SparkSession, path: str, name: str | None = None) -> list[SentimentModel]:
     """All models of a table, or those called ``name``, in order of their names."""
     table = spark.read.schema(MODEL_SCHEMA).parquet(path)
-    if name is not None:
-        table = table.where(F.col("model_name") == name)
+    return _assemble(table if name is None else table.where(F.col("model_name") == name), path)
+
+
+def load_model(spark: SparkSession, path: str, name: str | None = None) -> SentimentModel:
+    """One model. Its name may be left out if the table holds no other."""
+    models = load_models(spark, path, name)
+    if len(models) != 1:
+        wanted = "one model" if name is None else f"a model called {name!r}"
+        raise ModelNotFound(f"Expected {wanted} in {path}, found {[model.name for model in models]}.")
+    return models[0]
+
+
+def import_mllib_model(
+    spark: SparkSession, path: str, name: str, features: Featurizer = STANDARD_FEATURES
+) -> SentimentModel:
+    """Read a ``GradientBoostedTreesModel`` that Spark's RDD-based MLlib saved, to serve it without retraining.
+
+    It must have been trained on vectors from the JVM's ``mllib`` ``HashingTF``, whose buckets are ours.
+    """
+    weights = spark.read.json(f"{path}/metadata", "metadata struct<treeWeights: array<double>>").first().metadata
+    if weights is None or not weights.treeWeights:
+        raise ModelNotFound(f"{path} holds no tree ensemble of the RDD-based MLlib.")
+    node = F.struct(
+        F.col("nodeId").alias("node_id"),
+        F.col("split.feature").alias("bucket"),
+        F.col("split.threshold").alias("threshold"),
+        F.col("leftNodeId").alias("left_id"),
+        F.col("rightNodeId").alias("right_id"),
+        F.when(F.col("isLeaf"), F.col("predict.predict")).alias("prediction"),
+        F.lit(None).cast("bigint").alias("examples"),
+    )
+    trees = spark.read.parquet(f"{path}/data").groupBy("treeId").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+    settings = {
+        "model_name": F.lit(name),
+        "tree_no": F.col("treeId") + 1,
+        "weight": F.lit(weights.treeWeights)[F.col("treeId")],
+        "hash_width": F.lit(features.width),
+        "label_words": F.lit(list(features.label_words)).cast("array<string>"),
+    }
+    (model,) = _assemble(trees.withColumns(settings), path)
+    return model
+
+
+def _assemble(table: DataFrame, path: str) -> list[SentimentModel]:
     settings = F.when(F.col("node_id") == ROOT_ID, F.struct("hash_width", "label_words")).alias("settings")
     nodes = table.select("*", F.inline("nodes")).select("model_name", "tree_no", "weight", settings, *Node._fields)
     rows = nodes.take(MAX_NODES + 1)
@@ -65,12 +107,3 @@ def load_models(spark: SparkSession, path: str, name: str | None = None) -> list
         )
         for model_name in sorted(trees)
     ]
-
-
-def load_model(spark: SparkSession, path: str, name: str | None = None) -> SentimentModel:
-    """One model. Its name may be left out if the table holds no other."""
-    models = load_models(spark, path, name)
-    if len(models) != 1:
-        wanted = "one model" if name is None else f"a model called {name!r}"
-        raise ModelNotFound(f"Expected {wanted} in {path}, found {[model.name for model in models]}.")
-    return models[0]

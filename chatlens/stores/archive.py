@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.functions.columns import total
 from chatlens.operators.enrichment import ENRICHED_FIELDS, Enricher
 from chatlens.operators.envelopes import envelope_json
 from chatlens.operators.joins import join_keys
@@ -169,22 +170,20 @@ class MessageTable:
         if self._table.has(load_id):
             return
         versions = message_versions(updates)
-        self._edit_ids.append(load_id, versions.where("is_edit").select(*self.KEYS, "update_id"))
+        self._edit_ids.append(load_id, versions.where("is_edit").select(*self.KEYS, "update_id").distinct())
+        edit_counts = self._edit_ids.read().distinct().groupBy(*self.KEYS).count()
         with cached(self._scored_ends(versions)) as incoming:
             keys = join_keys(incoming.select(*self.KEYS))
 
             def touched(rows: DataFrame) -> DataFrame:
                 return rows.join(keys, list(self.KEYS), "left_semi")
 
-            stored, edit_ids = self._table.read(touched).drop("edits"), touched(self._edit_ids.read()).distinct()
             merged = (
-                stored.unionByName(incoming)
-                .unionByName(edit_ids, allowMissingColumns=True)
+                incoming.unionByName(self._table.read(touched).drop("edits"))
+                .unionByName(touched(edit_counts), allowMissingColumns=True)
                 .groupBy(*self.KEYS)
                 .agg(
-                    F.max("latest").alias("latest"),
-                    F.min("original").alias("original"),
-                    F.count("update_id").alias("edits"),
+                    F.max("latest").alias("latest"), F.min("original").alias("original"), total("count").alias("edits")
                 )
             )
             self._table.upsert(load_id, merged)

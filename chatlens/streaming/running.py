@@ -52,6 +52,14 @@ def start_upserts(changes: DataFrame, table: KeyedTable, output: str, follow: bo
     return start_batches(changes, upsert, output, follow, mode="update")
 
 
+def await_subscription(stream: StreamingQuery) -> None:
+    """Wait until a stream has had its first look at its source, whether or not that had data."""
+    while not stream.awaitTermination(timeout=0.1):
+        status = stream.status
+        if stream.lastProgress or status["isDataAvailable"] or status["message"].startswith("Waiting"):
+            return
+
+
 @contextmanager
 def running(*streams: StreamingQuery) -> Iterator[Callable[[], None]]:
     """Stop the streams when the block ends. Yields a function that waits until each in turn has caught up."""

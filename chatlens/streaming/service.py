@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatlens.operators.enrichment import ENRICHED_SCHEMA
 from chatlens.sources.topics import Topic
 from chatlens.streaming.ingest import start_ingest
-from chatlens.streaming.running import BatchHandler
+from chatlens.streaming.running import BatchHandler, await_subscription
 from chatlens.streaming.scorer import Labeller, messages_table, start_scorer
 
 
@@ -44,7 +44,7 @@ def start_service(
     records = topic.subscribe(landed.sparkSession)
     scorer = start_scorer(records, label, scorer_output(output), on_batch, follow=True)
     try:
-        scorer.processAllAvailable()
+        await_subscription(scorer)
         return start_ingest(landed, topic, ingest_output(output), follow=True), scorer
     except Exception:
         scorer.stop()

@@ -3,6 +3,8 @@ from collections import Counter
 from itertools import count
 
 import pytest
+from pyspark.mllib.regression import LabeledPoint
+from pyspark.mllib.tree import GradientBoostedTrees
 from pyspark.sql import functions as F
 
 from chatlens.functions import trees
@@ -10,6 +12,7 @@ from chatlens.functions.text import Featurizer
 from chatlens.functions.trees import Node, Tree
 from chatlens.operators.sentiment import SentimentModel
 from chatlens.sources import models
+from chatlens.stores.registry import ModelRegistry
 from tests import brute_force, made_up
 from tests.support import outcomes
 
@@ -64,6 +67,24 @@ def test_a_saved_model_comes_back_with_its_settings(spark, tmp_path):
         assert models.load_model(spark, str(tmp_path / model.name)) == model
 
 
+def test_an_imported_mllib_model_predicts_what_mllib_does(spark, tmp_path):
+    rng, hashing = random.Random(6), spark._jvm.org.apache.spark.mllib.feature.HashingTF(50)
+    buckets = {token: hashing.indexOf(token) for token in ("a", "the", "good", "все", "дуже", "😀", ":(")}
+    vectors = {}
+    for _ in range(80):
+        tokens = rng.choices(list(buckets), k=5)
+        counts = Counter(buckets[token] for token in tokens)
+        vectors[" ".join(tokens)] = [float(counts[bucket]) for bucket in range(50)]
+    points = [LabeledPoint(text.count("все") >= text.count(":(") + 1, vector) for text, vector in vectors.items()]
+    trained = GradientBoostedTrees.trainClassifier(spark.sparkContext.parallelize(points, 1), {}, numIterations=3)
+    trained.save(spark.sparkContext, str(tmp_path / "mllib"))
+
+    model = models.import_mllib_model(spark, str(tmp_path / "mllib"), "imported", Featurizer(width=50))
+    expected = {text: trained.predict(vector) for text, vector in vectors.items()}
+    assert [tree.weight for tree in model.trees] == [1.0, 0.1, 0.1] and set(expected.values()) == {0.0, 1.0}
+    assert outcomes(spark, model.sentiment, vectors) == expected
+
+
 def test_loading_refuses_unknown_ambiguous_and_oversized_models(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "models")
     for model in (made_up.MODEL, made_up.ALWAYS_POSITIVE):
@@ -92,7 +113,7 @@ def test_broken_trees_are_refused(spark, nodes):
 
 
 def test_the_registry_shows_promotions_by_another_writer(spark, tmp_path):
-    reader, writer = (models.ModelRegistry(spark, str(tmp_path)) for _ in range(2))
+    reader, writer = (ModelRegistry(spark, str(tmp_path)) for _ in range(2))
     assert reader.latest() is None
     for model in (made_up.MODEL, made_up.ALWAYS_POSITIVE):
         writer.promote(model)

@@ -20,6 +20,7 @@ from chatlens.operators.sentiment import SentimentModel
 from chatlens.plans.records import publish_archive
 from chatlens.plans.training import train_model
 from chatlens.session import get_session
+from chatlens.sources import files
 from chatlens.sources.deliveries import Backlog, stream_backlog
 from chatlens.sources.models import ModelNotFound, import_mllib_model, load_model, save_model
 from chatlens.sources.profile_files import read_profiles, write_profiles
@@ -40,6 +41,19 @@ CHAT_MONITORS = {
     "sessions": sessions.start_sessions,
 }
 
+STORED_TABLES = {
+    "labelled": scorer.messages_table,
+    "quarantine": scorer.quarantine_table,
+    "hours": aggregates.hourly_table,
+    "set-aside": aggregates.set_aside_table,
+    "alerts": aggregates.alerts_table,
+    "scoreboard": aggregates.scoreboard_table,
+    "sessions": sessions.sessions_table,
+    "decisions": retraining.decisions_table,
+    "envelopes": archive.EnvelopeTable,
+    "edited": archive.MessageTable,
+}
+
 OPTIONS = {
     "data": {"help": "folder of the service's Parquet tables"},
     "save": {"help": "write the result to this new Parquet folder instead of printing it"},
@@ -76,11 +90,14 @@ def run(spark: SparkSession, args: Arguments) -> None:
     job = jobs.catalogue()[args.job]
     if args.output and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.job} writes no files of its own; use --save for its result.")
-    result = job(spark, args.data, output=args.output) if args.output else job(spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    _hand_over(job(spark, args.data, output=args.output) if args.output else job(spark, args.data), args)
+
+
+def read(spark: SparkSession, args: Arguments) -> None:
+    """Print or save the current rows of a table that another command keeps in its output folder."""
+    if not files.exists(spark, args.output):
+        raise SystemExit(f"{args.output} doesn't exist.")
+    _hand_over(STORED_TABLES[args.table](spark, args.output).read(), args)
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -144,13 +161,13 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def merge_archive(spark: SparkSession, args: Arguments) -> None:
     """Merge a load of archived messages into a table of distinct labelled envelopes."""
-    archive.EnvelopeTable(spark, args.output, _enricher(spark, args)).add(args.load_id, _archive(spark, args))
+    archive.EnvelopeTable(spark, args.output).add(args.load_id, _archive(spark, args), _enricher(spark, args))
 
 
 def apply_edits(spark: SparkSession, args: Arguments) -> None:
     """Merge a load of chat updates into a table of each message's latest text and sentiment."""
     updates = spark.read.schema(SCHEMAS["chat_updates"]).parquet(args.updates)
-    archive.MessageTable(spark, args.output, _model(spark, args)).apply(args.load_id, updates)
+    archive.MessageTable(spark, args.output).apply(args.load_id, updates, _model(spark, args))
 
 
 def republish(spark: SparkSession, args: Arguments) -> None:
@@ -180,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = "topic batch-limit follow"
     scoring = f"model model-name registry corpus {stream} from-latest quiet {boosting}"
     command("run", run, "data", "output save").add_argument("job", choices=jobs.catalogue(), metavar="job")
+    command("read", read, "output", "save").add_argument("table", choices=STORED_TABLES)
     command("train", train, "corpus model", f"model-name report {boosting}")
     command("import-model", import_model, "mllib-model model", "model-name width label-words")
     command("retrain", retrain, "corpus registry output", f"follow {boosting}")
@@ -218,6 +236,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, required: bool) -> N
     parser.add_argument(f"--{name}", required=required and not preset, **settings)
 
 
+def _hand_over(result: DataFrame, args: Arguments) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
 def _features(args: Arguments) -> Featurizer:
     return Featurizer(args.width, tuple(word for word in args.label_words.lower().split(",") if word))
 

@@ -17,7 +17,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def once(value: Column) -> Column:
+def once(value: ColumnOrName) -> Column:
     """``value`` as a top-level column that later filters read instead of computing it again.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which doubles

@@ -57,9 +57,12 @@ class Featurizer:
         """
         return F.pmod(F.hash(token), F.lit(self.width))
 
+    def hashed(self, tokens: ColumnOrName) -> Column:
+        return F.transform(tokens, lambda token: self.bucket(token))
+
     def buckets(self, text: ColumnOrName) -> Column:
         """One bucket per token, repeats included; null for a null text."""
-        return F.transform(self.tokens(text), lambda token: self.bucket(token))
+        return self.hashed(self.tokens(text))
 
 
 STANDARD_FEATURES = Featurizer()

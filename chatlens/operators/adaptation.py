@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import once, total
+from chatlens.functions.words import words
 from chatlens.operators import profiles
 from chatlens.operators.language import UNKNOWN, LanguageDetector
 from chatlens.workspace import materialize
@@ -23,18 +24,20 @@ def adapt_profiles(messages: DataFrame, initial: DataFrame, steps: int = 3) -> A
     ``lang``, the messages and those that had another label before. Only profiles are stored between
     steps, since detecting a text again costs less than writing it out.
     """
-    texts = messages.where(F.col("message").isNotNull()).select("archive_id", F.col("message").alias("text"))
+    with_text = messages.where(F.col("message").isNotNull())
+    texts = with_text.select("archive_id", once(words("message")).alias("words"))
     current, detectors = initial, [LanguageDetector(initial)]
     for _ in range(steps):
-        labelled = detectors[-1].label(texts, "text").withColumn("lang", once(F.col("lang")))
-        rebuilt = materialize(profiles.build_profiles(labelled.where(F.col("lang") != UNKNOWN)))
-        renewed = [row.lang for row in rebuilt.select("lang").distinct().collect()]
-        current = rebuilt.unionByName(current.where(F.col("lang").isin(set(detectors[-1].languages) - set(renewed))))
+        labelled = detectors[-1].label_words(texts, "words").withColumn("lang", once("lang"))
+        counts = profiles.count_grams(labelled.where(F.col("lang") != UNKNOWN), ["lang"], "words")
+        rebuilt = materialize(profiles.from_counts(counts))
+        unused = set(detectors[-1].languages) - {row.lang for row in rebuilt.select("lang").distinct().collect()}
+        current = rebuilt.unionByName(current.where(F.col("lang").isin(unused)))
         detectors.append(LanguageDetector(current))
 
     names = [f"lang_{step}" for step in range(steps + 1)]
     for detector, name in zip(detectors, names):
-        texts = detector.label(texts, "text", name)
+        texts = detector.label_words(texts, "words", name)
     histories = texts.groupBy(F.array(*names).alias("history")).count()
     moved = F.col("lang") != F.get("history", F.col("round_no") - 1)
     report = (

@@ -66,19 +66,23 @@ class LanguageDetector:
 
     def label(self, rows: DataFrame, text: ColumnOrName = "message", output: str = "lang") -> DataFrame:
         """Add the text's best language, the lowest name on a tie, or ``unknown`` if it has no known gram."""
+        return self.label_words(rows, words(text), output)
+
+    def label_words(self, rows: DataFrame, word_lists: ColumnOrName, output: str = "lang") -> DataFrame:
+        """Like ``label``, for texts that have been cut into words already."""
         if self._scorer:
-            return rows.withColumn(output, F.coalesce(self._scorer.best_language(words(text)), F.lit(UNKNOWN)))
+            return rows.withColumn(output, F.coalesce(self._scorer.best_language(word_lists), F.lit(UNKNOWN)))
         best = F.get(self.names(), F.array_position("scores", F.array_max("scores")).cast("int") - 1)
-        return self.with_scores(rows, text).withColumn(output, F.coalesce(best, F.lit(UNKNOWN))).drop("scores")
+        return self.with_scores(rows, word_lists).withColumn(output, F.coalesce(best, F.lit(UNKNOWN))).drop("scores")
 
-    def with_scores(self, rows: DataFrame, text: ColumnOrName = "message") -> DataFrame:
+    def with_scores(self, rows: DataFrame, word_lists: ColumnOrName) -> DataFrame:
         """Add ``scores``, one per language in the order of ``names``, or null if no gram is known."""
         if self._scorer:
-            return rows.withColumn("scores", once(self._scorer.scores(words(text))))
+            return rows.withColumn("scores", once(self._scorer.scores(word_lists)))
 
-        keyed = materialize(rows.withColumn("text_key", F.unhex(F.sha2(text, 256))))
-        texts = keyed.select("text_key", as_column(text).alias("text")).distinct()
-        grams = count_grams(texts, ["text_key"], "text")
+        keyed = materialize(rows.withColumn("text_key", F.unhex(F.sha2(F.array_join(word_lists, " "), 256))))
+        texts = keyed.select("text_key", as_column(word_lists).alias("words")).distinct()
+        grams = count_grams(texts, ["text_key"], "words")
         weighed = salted_lookup(grams, self._weights_by_gram, "gram", F.col("text_key"))
         scores = (
             weighed.select("text_key", "gram_count", F.inline("weights"))
@@ -93,7 +97,7 @@ class LanguageDetector:
 
     def candidates(self, rows: DataFrame, text: ColumnOrName = "message", at_least: float = 0.1) -> DataFrame:
         """One row per input row and plausible ``lang``, with its ``place`` from 1 and its ``probability``."""
-        scored = self.with_scores(rows, text).where(F.col("scores").isNotNull())
+        scored = self.with_scores(rows, words(text)).where(F.col("scores").isNotNull())
         # Odds are taken against the best score, so that the scores of long texts can't overflow.
         odds = F.transform("scores", lambda score: F.exp((score - F.col("best")) / WEIGHT_SCALE))
         with_odds = scored.withColumn("best", once(F.array_max("scores"))).withColumn("odds", once(odds))

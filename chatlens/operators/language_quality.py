@@ -1,9 +1,9 @@
 """Measuring language detection on tagged samples (``sample_id, lang, text``) and on chat messages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.columns import total
+from chatlens.functions.columns import once, total
 from chatlens.functions.draws import SEED, uniform
 from chatlens.functions.words import WORD, fold_scripts, words
 from chatlens.operators import profiles
@@ -13,8 +13,8 @@ from chatlens.workspace import materialize
 
 def confusion_matrix(samples: DataFrame, detector: LanguageDetector) -> DataFrame:
     """Samples per tagged and detected language. On the diagonal, the shares are recall and precision."""
-    judged = detector.label(samples.where(F.col("lang").isNotNull()), "text", "detected_lang")
-    pairs = judged.groupBy(F.col("lang").alias("tagged_lang"), "detected_lang").agg(F.count("*").alias("samples"))
+    detected = detector.label(samples.where(F.col("lang").isNotNull()), "text", "detected_lang")
+    pairs = detected.groupBy(F.col("lang").alias("tagged_lang"), "detected_lang").agg(F.count("*").alias("samples"))
     return pairs.withColumns(
         {
             f"share_of_{side}": F.col("samples") / F.sum("samples").over(Window.partitionBy(f"{side}_lang"))
@@ -25,18 +25,15 @@ def confusion_matrix(samples: DataFrame, detector: LanguageDetector) -> DataFram
 
 def accuracy_by_length(samples: DataFrame, detector: LanguageDetector) -> DataFrame:
     """Accuracy on the languages that have a profile, in bands of 0, 1, 2, 4, 8, ... words and more."""
-    judged = detector.label(profiles.tagged(samples).where(F.col("lang").isin(detector.languages)), "text", "found")
+    known = profiles.tagged(samples).where(F.col("lang").isin(detector.languages))
+    detected = detector.label_words(known.withColumn("words", once(words("text"))).drop("text"), "words", "found")
     # The highest set bit of the word count; binary digits avoid the rounding of a logarithm.
-    digits = F.bin("word_count")
+    digits = F.bin(F.size("words"))
     band = F.when(digits == "0", 0).otherwise(F.pow(2, F.length(digits) - 1)).cast("bigint")
-    counts = (
-        judged.withColumn("word_count", F.size(words("text")))
-        .groupBy(band.alias("min_words"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.count_if(F.col("found") == F.col("lang")).alias("correct"),
-            F.count_if(F.col("found") == UNKNOWN).alias("undetected"),
-        )
+    counts = detected.groupBy(band.alias("min_words")).agg(
+        F.count("*").alias("samples"),
+        F.count_if(F.col("found") == F.col("lang")).alias("correct"),
+        F.count_if(F.col("found") == UNKNOWN).alias("undetected"),
     )
     return counts.withColumn("accuracy", F.col("correct") / F.col("samples"))
 
@@ -49,34 +46,44 @@ def cross_validate(samples: DataFrame, folds: int = 5) -> DataFrame:
     folded = profiles.tagged(samples).withColumn("fold", F.pmod("sample_id", F.lit(folds)).cast("int"))
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     counts = (
-        profiles.count_grams(folded, ["fold", "lang"], "text")
+        profiles.count_grams(folded, ["fold", "lang"], words("text"))
         .withColumn("held_out", F.explode(other_folds))
         .groupBy("held_out", "lang", "gram")
         .agg(F.sum("gram_count").alias("gram_count"))
     )
     fold_profiles = materialize(profiles.from_counts(counts, ["held_out", "lang"]))
 
-    judged, found = folded, F.lit(None)
+    detected, found = folded, F.lit(None)
     for fold in range(folds):
         detector = LanguageDetector(fold_profiles.where(F.col("held_out") == fold))
         in_fold = F.col("fold") == fold
-        judged = detector.label(judged, F.when(in_fold, F.col("text")), f"found_{fold}")
+        detected = detector.label(detected, F.when(in_fold, F.col("text")), f"found_{fold}")
         found = F.when(in_fold, F.col(f"found_{fold}")).otherwise(found)
-    pairs = judged.groupBy("lang", found.alias("found")).count()
+    pairs = detected.groupBy("lang", found.alias("found")).count()
+
+    # Each pair counts once for its tag and once for the language that claimed it.
+    roles = pairs.select("found", "count", F.posexplode(F.array("lang", "found")).alias("role", "lang"))
+    as_tag = F.col("role") == 0
 
-    claims = pairs.groupBy(F.col("found").alias("lang")).agg(F.sum("count").alias("claimed"))
-    tags = pairs.groupBy("lang").agg(
-        F.sum("count").alias("samples"),
-        total(F.when(F.col("found") == F.col("lang"), F.col("count"))).alias("correct"),
-        total(F.when(F.col("found") == UNKNOWN, F.col("count"))).alias("undetected"),
+    def texts(condition: Column) -> Column:
+        return total(F.when(condition, F.col("count")))
+
+    report = (
+        roles.groupBy("lang")
+        .agg(
+            texts(as_tag).alias("samples"),
+            texts(as_tag & (F.col("found") == F.col("lang"))).alias("correct"),
+            texts(as_tag & (F.col("found") == UNKNOWN)).alias("undetected"),
+            texts(~as_tag).alias("claimed"),
+        )
+        .where(F.col("samples") > 0)
     )
-    report = tags.join(claims, "lang", "left").fillna({"claimed": 0})
     return report.withColumn("recall", F.col("correct") / F.col("samples"))
 
 
 def unknown_reasons(messages: DataFrame, detector: LanguageDetector) -> DataFrame:
     """Why messages get no language. Those in a script without a profile are told apart by first letter."""
-    unknown = detector.label(messages).where(F.col("lang") == UNKNOWN)
+    unknown = detector.label(messages).withColumn("lang", once("lang")).where(F.col("lang") == UNKNOWN)
     first_letter = F.substring(F.regexp_extract("message", WORD, 0), 1, 1)
     letter = F.col("letter")
     reason = F.when(letter.isNull(), "no_text").when(letter == "", "no_words").otherwise("no_known_gram")

@@ -13,12 +13,12 @@ from chatlens.functions.words import fold_scripts, words
 LETTERS_PER_KEPT_GRAM = 10_000
 
 
-def count_grams(rows: DataFrame, keys: Sequence[str], text: ColumnOrName) -> DataFrame:
+def count_grams(rows: DataFrame, keys: Sequence[str], word_lists: ColumnOrName) -> DataFrame:
     """``gram`` and ``gram_count`` per key: runs of 1 to 3 code points of each folded, space-padded word.
 
     Words are counted first, so a frequent word is cut into grams only once per key.
     """
-    counted = rows.select(*keys, F.explode(words(text)).alias("word")).groupBy(*keys, "word").count()
+    counted = rows.select(*keys, F.explode(word_lists).alias("word")).groupBy(*keys, "word").count()
     padded = counted.withColumn("letters", F.split(F.concat(F.lit(" "), fold_scripts("word"), F.lit(" ")), ""))
     starts = padded.select("*", F.posexplode_outer("letters").alias("at", "letter"))
     second, third = (F.get("letters", F.col("at") + ahead) for ahead in (1, 2))
@@ -32,6 +32,11 @@ def tagged(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
 
 
+def language_grams(samples: DataFrame) -> DataFrame:
+    """The unpruned gram counts of each language of the rows of ``lang, text``."""
+    return count_grams(tagged(samples), ["lang"], words("text"))
+
+
 def mark_frequent(counts: DataFrame, profile_keys: Sequence[str] = ("lang",)) -> DataFrame:
     """Add ``frequent``: whether a gram is common enough for its profile to keep it.
 
@@ -57,4 +62,4 @@ def from_counts(counts: DataFrame, profile_keys: Sequence[str] = ("lang",)) -> D
 
 def build_profiles(samples: DataFrame) -> DataFrame:
     """One profile per language of the rows of ``lang, text``."""
-    return from_counts(count_grams(tagged(samples), ["lang"], "text"))
+    return from_counts(language_grams(samples))

@@ -46,7 +46,11 @@ class SentimentModel:
 
     def margin(self, text: ColumnOrName) -> Column:
         """The weighted sum of the leaves that the text reaches."""
-        return margin_function(self.trees, self.features.width)(self.features.buckets(text))
+        return self.token_margin(self.features.tokens(text))
+
+    def token_margin(self, tokens: ColumnOrName) -> Column:
+        """Like ``margin``, for texts that have been cleaned and cut already."""
+        return margin_function(self.trees, self.features.width)(self.features.hashed(tokens))
 
     def sentiment(self, text: ColumnOrName) -> Column:
         return sentiment_of(self.margin(text))

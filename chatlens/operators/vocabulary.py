@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.columns import total
+from chatlens.functions.columns import once, total
 from chatlens.functions.sketches import distinct_sketch
 from chatlens.functions.text import STANDARD_FEATURES, Featurizer, clean
 from chatlens.functions.times import week_of
@@ -16,7 +16,7 @@ from chatlens.operators.corpus import LABELS
 from chatlens.operators.joins import lookup
 from chatlens.operators.literals import small_table
 from chatlens.operators.ordering import top_rows
-from chatlens.operators.sentiment import SentimentModel, count_negatives, count_positives
+from chatlens.operators.sentiment import SentimentModel, count_negatives, count_positives, sentiment_of
 
 # Sketches of frequent tokens are merged in this many groups before the last merge.
 _SKETCH_GROUPS = 64
@@ -55,10 +55,8 @@ def bucket_usage(examples: DataFrame, model: SentimentModel) -> DataFrame:
     uses = [(bucket, splits[bucket], trees[bucket]) for bucket in splits]
     tested = small_table(examples.sparkSession, uses, "bucket int, splits bigint, trees bigint")
 
-    features = model.features
-    hashed = examples.select("label", features.tokens("message").alias("tokens")).withColumn(
-        "buckets", F.transform("tokens", lambda token: features.bucket(token))
-    )
+    tokenized = examples.select("label", model.features.tokens("message").alias("tokens"))
+    hashed = tokenized.withColumn("buckets", model.features.hashed("tokens"))
     occurrences = (
         hashed.select("label", "buckets", F.posexplode_outer("tokens").alias("at", "token"))
         .withColumn("bucket", F.get("buckets", F.col("at")))
@@ -158,11 +156,11 @@ def unseen_tokens(labelled: DataFrame, examples: DataFrame, features: Featurizer
     )
 
 
-def telling_tokens(
-    scored: DataFrame, features: Featurizer = STANDARD_FEATURES, count: int = 25, min_messages: int = 5
-) -> DataFrame:
-    """Per mood, the tokens that most set its messages apart from those with the other ``sentiment``."""
-    held = scored.select("sentiment", F.explode(F.array_distinct(_non_empty_tokens(features))).alias("token"))
+def telling_tokens(messages: DataFrame, model: SentimentModel, count: int = 25, min_messages: int = 5) -> DataFrame:
+    """Per mood, the tokens that most set the messages that the model gives it apart from the others."""
+    tokenized = messages.select(once(model.features.tokens("message")).alias("tokens"))
+    scored = tokenized.withColumn("sentiment", sentiment_of(model.token_margin("tokens")))
+    held = scored.select("sentiment", F.explode(F.array_distinct(F.array_remove("tokens", ""))).alias("token"))
     tokens = held.groupBy("token").agg(count_positives(), count_negatives())
     moods = F.stack(
         F.lit(2), F.lit("positive"), "positives", "negatives", F.lit("negative"), "negatives", "positives"

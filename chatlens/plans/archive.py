@@ -31,10 +31,10 @@ def enrich_archive_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last load is offered twice, as after a retry; the table recognises it.
     """
-    table = archive.EnvelopeTable(spark, new_folder(spark, "envelopes"), shipped_enricher(spark, data_dir))
+    table, enrich = archive.EnvelopeTable(spark, new_folder(spark, "envelopes")), shipped_enricher(spark, data_dir)
     loads = list(enumerate(cut_into_loads(read_table(spark, data_dir, "chat_messages"), "archived_at", LOADS)))
     for load_id, messages in [*loads, loads[-1]]:
-        table.add(load_id, messages)
+        table.add(load_id, messages, enrich)
     return table.read()
 
 
@@ -47,8 +47,8 @@ def rescore_after_model_change(spark: SparkSession, data_dir: str, output: str |
 
 def apply_message_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the updates, load by load, into a new table of each message's latest text and sentiment."""
-    table = archive.MessageTable(spark, new_folder(spark, "messages"), shipped_model(spark, data_dir))
+    table, model = archive.MessageTable(spark, new_folder(spark, "messages")), shipped_model(spark, data_dir)
     loads = cut_into_loads(read_table(spark, data_dir, "chat_updates"), "update_id", LOADS)
     for load_id, updates in enumerate(loads):
-        table.apply(load_id, updates)
+        table.apply(load_id, updates, model)
     return table.read()

@@ -48,7 +48,7 @@ FROM (SELECT *, len({words_of("text")}) AS size FROM detected)
 WHERE text IS NOT NULL AND lang IN (SELECT lang FROM shipped) GROUP BY min_words"""
 
 
-def _judged(fold: int) -> str:
+def _held_out(fold: int) -> str:
     others = f"(SELECT * FROM grams JOIN tagged USING (sample_id) WHERE fold <> {fold})"
     own = f"(SELECT grams.* FROM grams JOIN tagged USING (sample_id) WHERE fold = {fold})"
     return best_languages("sample_id", f"({pruned(others)})", own)
@@ -59,11 +59,11 @@ WITH tagged AS (
     SELECT *, (sample_id % 5 + 5) % 5 AS fold FROM language_samples WHERE lang IS NOT NULL AND text IS NOT NULL
 ),
 {grams_of("tagged", "sample_id", "text")},
-judged AS (
+held_out AS (
     SELECT tagged.lang, coalesce(best.lang, 'unknown') AS found
-    FROM tagged LEFT JOIN ({" UNION ALL ".join(map(_judged, range(5)))}) best USING (sample_id)
+    FROM tagged LEFT JOIN ({" UNION ALL ".join(map(_held_out, range(5)))}) best USING (sample_id)
 )
 SELECT lang, count(*) AS samples, count(*) FILTER (found = lang) AS correct,
        count(*) FILTER (found = 'unknown') AS undetected,
-       (SELECT count(*) FROM judged claims WHERE claims.found = tags.lang) AS claimed, correct / samples AS recall
-FROM judged tags GROUP BY lang"""
+       (SELECT count(*) FROM held_out claims WHERE claims.found = tags.lang) AS claimed, correct / samples AS recall
+FROM held_out tags GROUP BY lang"""

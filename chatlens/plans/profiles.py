@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.functions.words import words
 from chatlens.operators import profiles
 from chatlens.operators.adaptation import adapt_profiles
 from chatlens.operators.ordering import shuffle_partitions
@@ -24,7 +25,7 @@ def char_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's character 1-, 2- and 3-grams, in the form that profiles use."""
     # Shuffling the texts once spares shuffling their words and grams, which are many times larger.
     samples = read_table(spark, data_dir, "language_samples").repartition(shuffle_partitions(spark), "sample_id")
-    return profiles.count_grams(samples, ["sample_id"], "text")
+    return profiles.count_grams(samples, ["sample_id"], words("text"))
 
 
 def build_language_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

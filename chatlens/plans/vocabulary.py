@@ -39,9 +39,7 @@ def unseen_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 words that most set apart the messages scored positive, and likewise those scored negative."""
-    sentiment = shipped_model(spark, data_dir).sentiment("message")
-    messages = read_spread(spark, data_dir, "chat_messages")
-    return vocabulary.telling_tokens(messages.withColumn("sentiment", sentiment))
+    return vocabulary.telling_tokens(read_spread(spark, data_dir, "chat_messages"), shipped_model(spark, data_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables of labelled messages, and the ways in which they are brought up to date."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +53,13 @@ class EnvelopeTable:
         " chat_id string, lang string, sentiment double"
     )
 
-    def __init__(self, spark: SparkSession, path: str, enrich: Enricher):
+    def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, self.SCHEMA, ["digest"])
-        self._enrich = enrich
 
     def read(self) -> DataFrame:
         return self._table.read().drop("digest")
 
-    def add(self, load_id: str | int, messages: DataFrame) -> None:
+    def add(self, load_id: str | int, messages: DataFrame, enrich: Enricher) -> None:
         """Merge a load of archive rows, scoring only envelopes that are new. A known load is skipped."""
         digest = F.unhex(F.sha2(envelope_json(), 256))
         envelopes = messages.groupBy(digest.alias("digest"), "message", "chat_id").agg(
@@ -67,9 +67,10 @@ class EnvelopeTable:
             F.count("*").alias("copies"),
             F.max("archived_at").cast("date").alias("last_archive_day"),
         )
-        self._table.merge(load_id, envelopes, self._combine)
+        self._table.merge(load_id, envelopes, partial(self._combine, enrich))
 
-    def _combine(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    @staticmethod
+    def _combine(enrich: Enricher, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         matched = incoming.alias("new").join(stored.alias("old"), "digest", "left")
         merged = matched.select(
             "digest",
@@ -81,7 +82,7 @@ class EnvelopeTable:
             # A known envelope goes through the labelling without its text, which costs nothing.
             F.when(F.col("old.copies").isNull(), F.col("new.message")).alias("message"),
         )
-        return self._enrich(merged).withColumns(
+        return enrich(merged).withColumns(
             {
                 "text": F.col("kept.message"),
                 "lang": F.coalesce("kept.lang", "lang"),
@@ -150,10 +151,9 @@ class MessageTable:
         " original struct<update_id: bigint, sentiment: double>, edits bigint"
     )
 
-    def __init__(self, spark: SparkSession, path: str, model: SentimentModel):
+    def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, f"{path}/messages", self.SCHEMA, self.KEYS)
         self._edit_ids = AppendTable(spark, f"{path}/edit_ids")
-        self._model = model
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -165,14 +165,14 @@ class MessageTable:
             F.col("original.sentiment").alias("original_sentiment"),
         )
 
-    def apply(self, load_id: str | int, updates: DataFrame) -> None:
+    def apply(self, load_id: str | int, updates: DataFrame, model: SentimentModel) -> None:
         """Merge a load of raw updates. Edits are counted by id, so one delivered in two loads counts once."""
         if self._table.has(load_id):
             return
         versions = message_versions(updates)
         self._edit_ids.append(load_id, versions.where("is_edit").select(*self.KEYS, "update_id").distinct())
         edit_counts = self._edit_ids.read().distinct().groupBy(*self.KEYS).count()
-        with cached(self._scored_ends(versions)) as incoming:
+        with cached(self._scored_ends(versions, model)) as incoming:
             keys = join_keys(incoming.select(*self.KEYS))
 
             def touched(rows: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ class MessageTable:
             )
             self._table.upsert(load_id, merged)
 
-    def _scored_ends(self, versions: DataFrame) -> DataFrame:
+    def _scored_ends(self, versions: DataFrame, model: SentimentModel) -> DataFrame:
         """Each message's ``latest`` version and its ``original``, if the load holds that."""
         version = F.struct("update_id", "text")
         ends = versions.groupBy(*self.KEYS).agg(
@@ -198,8 +198,8 @@ class MessageTable:
         replaced = F.col("original.update_id") != F.col("latest.update_id")
         scored = ends.withColumns(
             {
-                "now": self._model.sentiment("latest.text"),
-                "then": self._model.sentiment(F.when(replaced, F.col("original.text"))),
+                "now": model.sentiment("latest.text"),
+                "then": model.sentiment(F.when(replaced, F.col("original.text"))),
             }
         )
         at_first = F.when(replaced, F.col("then")).otherwise(F.col("now"))

@@ -20,8 +20,7 @@ class ProfileStore:
 
     def add_samples(self, delivery_id: str, samples: DataFrame) -> None:
         """Add the samples' grams and prune the languages that gained any. A known delivery is skipped."""
-        gained = profiles.count_grams(profiles.tagged(samples), ["lang"], "text")
-        self._table.merge(f"samples-{delivery_id}", gained, self._changes, on=["lang"])
+        self._table.merge(f"samples-{delivery_id}", profiles.language_grams(samples), self._changes, on=["lang"])
 
     @staticmethod
     def _changes(stored: DataFrame, gained: DataFrame) -> DataFrame:

@@ -40,10 +40,10 @@ def start_hourly_counts(
         return stored.unionByName(incoming).groupBy(*hours.keys).agg(*sums)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        judged = batch.withColumn("time", sent_seconds()).withColumn("reason", reason)
-        set_aside.append(batch_id, enrich(judged.where(F.col("reason").isNotNull())))
+        timed = batch.withColumn("time", sent_seconds()).withColumn("reason", reason)
+        set_aside.append(batch_id, enrich(timed.where(F.col("reason").isNotNull())))
         counts = (
-            enrich(judged.where(F.col("reason").isNull()))
+            enrich(timed.where(F.col("reason").isNull()))
             .groupBy(round_down("time", HOUR_SECONDS).alias("hour_start"), "lang")
             .agg(F.count("*").alias("messages"), count_positives(), count_negatives())
         )

@@ -21,7 +21,8 @@ MAX_PAUSE_SECONDS = 1_800
 _MOOD = "struct<time: bigint, archive_id: bigint, sentiment: double>"
 
 
-def _table(spark: SparkSession, output: str) -> KeyedTable:
+def sessions_table(spark: SparkSession, output: str) -> KeyedTable:
+    """One row per session. ``opening`` and ``closing`` are its first and last rows with a sentiment."""
     schema = (
         "chat_id string, first_time bigint, last_time bigint, messages bigint, negatives bigint,"
         f" opening {_MOOD}, closing {_MOOD}"
@@ -32,14 +33,14 @@ def _table(spark: SparkSession, output: str) -> KeyedTable:
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     """All sessions so far, open ones included, with their first and last sentiment."""
     moods = {f"{end}_sentiment": F.col(f"{end}.sentiment") for end in ("opening", "closing")}
-    return _table(spark, output).read().withColumns(moods).drop("opening", "closing")
+    return sessions_table(spark, output).read().withColumns(moods).drop("opening", "closing")
 
 
 def start_sessions(
     messages: DataFrame, model: SentimentModel, output: str, max_pause: int = MAX_PAUSE_SECONDS, follow: bool = False
 ) -> StreamingQuery:
     """Keep a table of sessions. A late row can extend one, or join two into one."""
-    table = _table(messages.sparkSession, output)
+    table = sessions_table(messages.sparkSession, output)
     scored = dated_in_chats(messages).withColumn("sentiment", model.sentiment("message"))
     mood = F.when(F.col("sentiment").isNotNull(), F.struct("time", "archive_id", "sentiment"))
     single_rows = scored.select(

@@ -7,7 +7,7 @@ import pytest
 from chatlens import cli
 from chatlens.sources.tables import table_path
 from chatlens.stores.loads import AppendTable
-from chatlens.streaming import aggregates, scorer, service
+from chatlens.streaming import scorer, service
 from tests import made_up
 from tests.support import data_folder, rows_of
 
@@ -60,7 +60,8 @@ def test_stored_tables_are_kept_from_the_command_line(spark, tmp_path, shipped):
     assert [load.name for load in AppendTable(spark, str(tmp_path / "envelopes")).loads] == ["monday"]
     made_up.table(spark, "chat_messages", [made_up.archived(1, "a")]).write.parquet(str(tmp_path / "archive"))
     run("monitor scoreboard", archive=tmp_path / "archive", output=tmp_path / "board")
-    assert aggregates.scoreboard_table(spark, str(tmp_path / "board")).read().first().messages == 1
+    run("read scoreboard", output=tmp_path / "board", save=tmp_path / "copy")
+    assert spark.read.parquet(str(tmp_path / "copy")).first().messages == 1
 
 
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):

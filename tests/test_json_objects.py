@@ -42,7 +42,7 @@ def test_anything_but_one_valid_object_is_refused(spark):
     assert outcomes(spark, field_types, texts) == dict.fromkeys(texts)
 
 
-def test_damaged_texts_are_judged_as_by_a_strict_parser(spark):
+def test_damaged_texts_are_accepted_as_by_a_strict_parser(spark):
     rng = random.Random(5)
     sound = '{"a": [1, -2.5e3, {"b": "x\\"y"}], "message": "hi \\u0416", "c": null, "d": true}'
     texts = {sound[:end] for end in range(len(sound) + 1)}

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from chatlens.functions.words import words
 from chatlens.operators import language_quality, profiles
 from chatlens.operators.adaptation import adapt_profiles
 from chatlens.operators.language import LanguageDetector
@@ -28,7 +29,7 @@ def test_grams_equal_a_plain_count(spark):
     rng = random.Random(1)
     texts = [babble(rng, "".join(ALPHABETS.values()), 40) for _ in range(30)] + [None, "", "a", "ab" * 20_000]
     expected = sorted((at, *item) for at, text in enumerate(texts) for item in brute_force.grams(text).items())
-    assert rows_of(profiles.count_grams(made_up.texts(spark, texts), ["id"], "message")) == expected
+    assert rows_of(profiles.count_grams(made_up.texts(spark, texts), ["id"], words("message"))) == expected
 
 
 def test_detection_equals_a_plain_sum_of_weights(spark, either_join):

@@ -18,10 +18,11 @@ from tests import made_up
 from tests.support import data_folder
 
 MAPS = """clean_text tokenize_posts flatten_updates decode_envelopes score_messages score_vector_lines detect_language
-language_candidates enrich_topic_records class_balance""".split()
+language_candidates enrich_topic_records class_balance prediction_sample example_previews""".split()
 REPORTS = """approx_delivery_lag unknown_language_reasons language_confusion_matrix saved_model_report
 boosting_round_errors worst_mistakes model_bucket_usage feature_drift sentiment_top_tokens chat_daily_sentiment
-most_negative_chats sender_summary chat_language_mix language_sentiment_rollup unseen_token_rate""".split()
+most_negative_chats sender_summary chat_language_mix language_sentiment_rollup unseen_token_rate
+cross_validate_language_profiles""".split()
 
 
 @pytest.fixture(scope="module")

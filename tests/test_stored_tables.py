@@ -78,10 +78,10 @@ def test_a_backfill_of_one_day_replaces_only_that_day(spark, tmp_path, enrich):
 def test_known_envelopes_are_counted_but_not_scored_again(spark, tmp_path, enrich, either_join):
     first = messages(spark, archived(5, "ab"), archived(6, None), archived(7, "ab", sender=None))
     second = messages(spark, archived(1, "ab", arrived=DAY), archived(8, None), archived(9, "ab", sender=""))
-    archive.EnvelopeTable(spark, str(tmp_path), enrich).add("first", first)
-    table = archive.EnvelopeTable(spark, str(tmp_path), Enricher(made_up.ALWAYS_POSITIVE, enrich.detector))
+    archive.EnvelopeTable(spark, str(tmp_path)).add("first", first, enrich)
+    table = archive.EnvelopeTable(spark, str(tmp_path))
     for load_id, load in (("second", second), ("first", first)):
-        table.add(load_id, load)
+        table.add(load_id, load, Enricher(made_up.ALWAYS_POSITIVE, enrich.detector))
     assert rows_of(table.read().drop("chat_id")) == [
         (1, 2, date(2024, 2, 6), "ab", "xa", 0.0),
         (6, 2, date(2024, 2, 5), None, "unknown", None),
@@ -112,9 +112,10 @@ def test_edits_may_arrive_in_any_order_and_more_than_once(spark, tmp_path, loads
         6: (chat_message("good", chat_id=None), chat_message("good", message_id=3)),
         7: (chat_message("bad", message_id=4), None),
     }
-    table = archive.MessageTable(spark, str(tmp_path), made_up.MODEL)
+    table = archive.MessageTable(spark, str(tmp_path))
     for load_id, ids in enumerate(loads):
-        table.apply(load_id, made_up.table(spark, "chat_updates", [(at, *updates[at], None) for at in ids]))
+        load = made_up.table(spark, "chat_updates", [(at, *updates[at], None) for at in ids])
+        table.apply(load_id, load, made_up.MODEL)
     assert rows_of(table.read()) == [
         (-7, 1, 3, "bad", 0.0, 2, 1.0),
         (-7, 2, 5, None, None, 2, None),

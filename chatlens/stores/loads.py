@@ -7,6 +7,7 @@ repeated one is skipped. A table has one writer at a time.
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -126,7 +127,8 @@ class KeyedTable:
             return stored.join(join_keys(incoming.select(columns)), columns, "left_semi")
 
         if not self.has(load_id):
-            with cached(incoming):
+            # The first load has nothing to look up, so its rows are needed only once.
+            with cached(incoming) if self._changes.loads else nullcontext():
                 self.upsert(load_id, combine(self.read(matching), incoming))
 
     def _live_loads(self) -> list[Load]:

@@ -1,5 +1,6 @@
 """The sentiment model: boosted trees over hashed token counts."""
 
+import hashlib
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -44,6 +45,11 @@ class SentimentModel:
         if outside := [b for b in split_buckets(self.trees) if not 0 <= b < self.features.width]:
             raise ValueError(f"Model {self.name!r} of width {self.features.width} tests buckets {outside}.")
 
+    @property
+    def fingerprint(self) -> str:
+        """A short hash of the trees and text settings. Names such as ``current`` pass from model to model."""
+        return hashlib.sha256(repr((self.trees, self.features)).encode()).hexdigest()[:16]
+
     def margin(self, text: ColumnOrName) -> Column:
         """The weighted sum of the leaves that the text reaches."""
         return self.token_margin(self.features.tokens(text))

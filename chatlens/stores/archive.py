@@ -101,7 +101,7 @@ class ScoredArchive:
     @property
     def model_name(self) -> str:
         """The model that the table reflects. It changes in the same commit as the rows."""
-        return self._editions.loads[-1].name.partition("-")[2]
+        return self._edition.split("-", 2)[2]
 
     def read(self) -> DataFrame:
         return self._latest().drop("old_sentiment")
@@ -114,22 +114,30 @@ class ScoredArchive:
 
     def update(self, model: SentimentModel) -> DataFrame:
         """Bring every row up to ``model`` and return the changes logged by this call."""
-        if model.name != self.model_name:
+        if self._edition != self._edition_name(len(self._editions.loads), model):
             self._log_changes()
             self._write_edition(self.read(), model)
         return self._log_changes()
 
+    @property
+    def _edition(self) -> str:
+        return self._editions.loads[-1].name
+
+    @staticmethod
+    def _edition_name(number: int, model: SentimentModel) -> str:
+        return f"{number}-{model.fingerprint}-{model.name}"
+
     def _latest(self) -> DataFrame:
-        return self._editions.read(self._editions.loads[-1].name)
+        return self._editions.read(self._edition)
 
     def _write_edition(self, rows: DataFrame, model: SentimentModel) -> None:
         scored = rows.withColumnRenamed("sentiment", "old_sentiment").withColumn("margin", model.margin("message"))
-        edition = f"{len(self._editions.loads) + 1}-{model.name}"
+        edition = self._edition_name(len(self._editions.loads) + 1, model)
         self._editions.append(edition, scored.withColumn("sentiment", sentiment_of("margin")))
 
     def _log_changes(self) -> DataFrame:
         """Log the latest edition's changes unless they are logged, so an interrupted update can be finished."""
-        edition = self._editions.loads[-1].name
+        edition = self._edition
         changed = (
             self._latest()
             .where(F.col("sentiment") != F.col("old_sentiment"))

@@ -109,6 +109,8 @@ class KeyedTable:
 
     def upsert(self, load_id: str | int, rows: DataFrame) -> None:
         """Insert or replace one row per key. A row whose ``deleted`` column is true removes its key."""
+        if str(load_id).startswith(_SNAPSHOT):
+            raise ValueError(f"Load ids that begin with {_SNAPSHOT!r} are reserved.")
         self._write(load_id, rows)
         if len(self._live_loads()) > self._snapshot_every:
             self._write(f"{_SNAPSHOT}-{len(self._changes.loads)}", self.read())
@@ -138,6 +140,7 @@ class KeyedTable:
 
     def _write(self, load_id: str | int, rows: DataFrame) -> None:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        # The number of the load before this one, which rises from load to load.
         version = self._changes.loads[-1].number if self._changes.loads else 0
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
         changes = rows.select(*columns, deleted.alias(DELETED), F.lit(version).alias("version"))

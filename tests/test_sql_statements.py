@@ -1,40 +1,47 @@
-"""Each job against the DuckDB statement of its result."""
+"""Each job against the DuckDB statement of its result, on sample traffic and on awkward rows."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from chatlens import jobs
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, data_folder, run_sql
 
+JOBS = jobs.catalogue()
 
-def _statement(job):
-    module = f"{job.__module__}_sql"
+
+def statement(name):
+    module = f"{JOBS[name].__module__}_sql"
     if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
+        return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
     return None
 
 
-STATED = [pytest.param(job, sql, id=name) for name, job in jobs.catalogue().items() if (sql := _statement(job))]
-
-
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_on_sample_traffic(spark, job, sql):
-    data_dir = data_folder("sf0.01")
-    expected = run_sql(sql, data_dir)
-    assert len(expected) > 0
-    assert_same_rows(job(spark, data_dir), expected)
-
-
 @pytest.fixture(scope="module")
-def odd_tables(tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("odd"))
-    write_odd_tables(folder)
-    return folder
-
-
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_on_awkward_rows(spark, odd_tables, job, sql):
-    assert_same_rows(job(spark, odd_tables), run_sql(sql, odd_tables))
+def results(request, spark, tmp_path_factory):
+    """Futures of the selected cases' results. They run side by side, as a job on little data mostly waits."""
+    folders = {"sample": data_folder("sf0.01"), "awkward": str(tmp_path_factory.mktemp("awkward"))}
+    write_odd_tables(folders["awkward"])
+
+    def both_ways(name, tables):
+        return JOBS[name](spark, folders[tables]).toArrow(), run_sql(statement(name), folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(inheritable_thread_target(spark)(both_ways), **case)
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if statement(name)])
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_matches_its_statement(results, name, tables):
+    actual, expected = results[name, tables].result()
+    assert len(expected) > 0
+    assert_same_rows(actual, expected)

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -98,7 +99,7 @@ def test_rescoring_keeps_every_row_and_logs_each_change_once(spark, tmp_path):
     assert archive.ScoredArchive(spark, str(tmp_path)).model_name == "cheerful"
     assert rows_of(table.read().select("archive_id", "sentiment")) == [(1, 1.0), (2, 1.0), (3, None)]
     assert rows_of(table.update(made_up.ALWAYS_POSITIVE)) == []
-    assert rows_of(table.update(made_up.MODEL)) == [(2, None, 1.0, 0.0, -1.0)]
+    assert rows_of(table.update(replace(made_up.MODEL, name="cheerful"))) == [(2, None, 1.0, 0.0, -1.0)]
 
 
 @pytest.mark.parametrize("loads", [[[1, 2, 3, 4, 5, 6, 7]], [[3, 5, 7], [2, 3, 4], [1, 2, 2, 6]]])

@@ -12,22 +12,24 @@ from chatlens.functions.text import STANDARD_FEATURES, Featurizer
 from chatlens.operators import corpus
 
 
-def with_features(
-    rows: DataFrame, features: Featurizer = STANDARD_FEATURES, buckets: Iterable[int] | None = None
-) -> DataFrame:
-    """Add ``features``, a sparse vector of the token counts of ``message``, which must not be null.
-
-    Entry k counts bucket k, or the k-th of ``buckets`` if they are given.
-    """
-    names = [str(bucket) for bucket in (range(features.width) if buckets is None else buckets)]
-    counter = CountVectorizerModel.from_vocabulary(names, inputCol="_buckets", outputCol="features")
-    hashed = rows.withColumn("_buckets", features.buckets("message").cast("array<string>"))
-    return counter.transform(hashed).drop("_buckets").withMetadata("features", _width_only(len(names)))
-
-
-def _width_only(width: int) -> dict:
-    """MLlib's column metadata without its list of entries, which would ride along in every plan and file."""
-    return {"ml_attr": {"num_attrs": width}}
+class BucketCounter:
+    """Makes sparse vectors in which entry k counts the tokens in the k-th of ``buckets``."""
+
+    def __init__(self, buckets: Iterable[int]):
+        self.buckets = list(buckets)
+        names = [str(bucket) for bucket in self.buckets]
+        self._model = CountVectorizerModel.from_vocabulary(names, inputCol="_buckets", outputCol="features")
+
+    def add_features(self, rows: DataFrame, token_buckets: Column) -> DataFrame:
+        """Add ``features`` for an array of buckets, which must not be null."""
+        vectors = self._model.transform(rows.withColumn("_buckets", token_buckets.cast("array<string>")))
+        # Only the width stays of MLlib's metadata. Its list of entries would ride along in every plan and file.
+        return vectors.drop("_buckets").withMetadata("features", {"ml_attr": {"num_attrs": len(self.buckets)}})
+
+
+def with_features(rows: DataFrame, features: Featurizer = STANDARD_FEATURES) -> DataFrame:
+    """Add ``features``, a sparse vector with the token counts of a non-null ``message`` in every bucket."""
+    return BucketCounter(range(features.width)).add_features(rows, features.buckets("message"))
 
 
 def term_counts(vectors: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, configure):
     assert max(task.rows for task in tasks) < 6_000
 
 
-def test_executors_need_no_copy_of_the_package_to_score():
+def test_executors_need_no_copy_of_the_package_to_score(spark):
     shipped = cloudpickle.dumps(margin_function(made_up.MODEL.trees, 2_000).func)
 
     class WithoutPackage(pickle.Unpickler):

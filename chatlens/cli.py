@@ -67,7 +67,7 @@ OPTIONS = {
     "profiles": {"help": "folder of language profile files, or a .parquet table of them"},
     "samples": {"help": "Parquet table of language-tagged texts"},
     "archive": {"help": "Parquet table of archived messages"},
-    "updates": {"help": "chat updates: a folder of JSON Lines for a stream, Parquet for a load"},
+    "updates": {"help": "chat updates: a folder of JSON Lines for a stream, a Parquet table for a load"},
     "broker": {"help": "kafka://host:port, or a folder that stands in for a broker"},
     "topic": {"help": "topic name", "default": MESSAGE_TOPIC},
     "load-id": {"help": "name of this load; a load that the table has is skipped"},

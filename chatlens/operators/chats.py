@@ -11,6 +11,7 @@ from chatlens.functions.columns import total
 from chatlens.functions.sketches import distinct_sketch
 from chatlens.functions.times import day_of, sent_seconds, week_of
 from chatlens.operators.language import UNKNOWN
+from chatlens.operators.literals import small_table
 from chatlens.operators.ordering import ordered_blocks, top_rows
 from chatlens.operators.sentiment import NEGATIVE, POSITIVE, SentimentModel, count_negatives, count_positives
 
@@ -78,7 +79,7 @@ def language_and_kind_cube(labelled: DataFrame) -> DataFrame:
         )
     )
     # A blank row makes sure of the grand total, which a cube leaves out when it has no input.
-    blank = labelled.sparkSession.range(1).select()
+    blank = small_table(labelled.sparkSession, [(None, None)], "lang string, chat_kind string")
     counts = (
         cube.unionByName(blank, allowMissingColumns=True)
         .groupBy("lang", "chat_kind")

@@ -9,8 +9,9 @@ from chatlens.operators.envelopes import ENVELOPE_FIELDS
 from chatlens.operators.language import LanguageDetector
 from chatlens.operators.sentiment import SentimentModel
 
-ENRICHED_FIELDS = ("text", *ENVELOPE_FIELDS[1:], "lang", "sentiment")
-ENRICHED_SCHEMA = ", ".join(f"{name} {'double' if name == 'sentiment' else 'string'}" for name in ENRICHED_FIELDS)
+_STRING_FIELDS = ("text", *ENVELOPE_FIELDS[1:], "lang")
+ENRICHED_FIELDS = (*_STRING_FIELDS, "sentiment")
+ENRICHED_SCHEMA = ", ".join(f"{name} string" for name in _STRING_FIELDS) + ", sentiment double"
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from chatlens.functions.draws import SEED, uniform
 from chatlens.functions.words import WORD, fold_scripts, words
 from chatlens.operators import profiles
 from chatlens.operators.language import UNKNOWN, LanguageDetector
+from chatlens.operators.literals import small_table
 from chatlens.workspace import materialize
 
 
@@ -107,9 +108,9 @@ def sampled_shares(
     counted = detector.label(texts).select(
         "lang", "count", F.when(F.col("message").isNotNull(), F.col("count")).alias("sampled")
     )
-    all_names = messages.sparkSession.range(1).select(F.explode(F.array_append(detector.names(), UNKNOWN)))
+    all_names = small_table(messages.sparkSession, [(name,) for name in (*detector.languages, UNKNOWN)], "lang string")
     per_language = (
-        counted.unionByName(all_names.toDF("lang"), allowMissingColumns=True)
+        counted.unionByName(all_names, allowMissingColumns=True)
         .groupBy("lang")
         .agg(total("count").alias("count"), total("sampled").alias("sampled"))
     )

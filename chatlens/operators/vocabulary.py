@@ -82,7 +82,7 @@ def label_leakage(examples: DataFrame, features: Featurizer = STANDARD_FEATURES)
     texts = examples.select(
         "label", F.lower("message").alias("lowered"), clean("message", features.label_words).alias("cleaned")
     )
-    every_label = examples.sparkSession.range(1).select(F.explode(F.lit(list(LABELS))).alias("label"))
+    every_label = small_table(examples.sparkSession, [(label,) for label in LABELS], "label int")
     with_word = F.count_if(F.col("lowered").contains(F.col("word")))
     return (
         texts.unionByName(every_label, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import envelopes, updates
+from chatlens.operators.envelopes import ENVELOPE_FIELDS
 from chatlens.sources.tables import read_spread, read_table
 from chatlens.sources.topics import FolderTopic, Topic
 from chatlens.workspace import new_folder
@@ -34,16 +35,18 @@ def republish_archive(spark: SparkSession, data_dir: str, output: str | None = N
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope fields of every logged record, with a status that tells whether it can be used."""
-    return envelopes.decode(read_spread(spark, data_dir, "topic_records")).select(
-        "topic", "log_partition", "log_offset", "status", *envelopes.ENVELOPE_FIELDS
-    )
+    return _decoded(spark, data_dir).select("topic", "log_partition", "log_offset", "status", *ENVELOPE_FIELDS)
 
 
 def envelope_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, how many records the scorer can use and what is wrong with the others."""
-    return envelopes.validation_report(envelopes.decode(read_spread(spark, data_dir, "topic_records")))
+    return envelopes.validation_report(_decoded(spark, data_dir))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of the delay from sending to the topic, for choosing a lateness limit."""
-    return envelopes.delivery_lag(envelopes.decode(read_spread(spark, data_dir, "topic_records")))
+    return envelopes.delivery_lag(_decoded(spark, data_dir))
+
+
+def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return envelopes.decode(read_spread(spark, data_dir, "topic_records"))

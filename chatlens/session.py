@@ -16,8 +16,10 @@ def get_session(app_name: str = "chatlens") -> SparkSession:
     if running := SparkSession.getActiveSession():
         return running
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, value in STATE_SETTINGS.items():
-        if not submitted.contains(key):
+    context, settings = spark.sparkContext, dict(STATE_SETTINGS)
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in settings.items():
+        if not context.getConf().contains(key):
             spark.conf.set(key, value)
     return spark

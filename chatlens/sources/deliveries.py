@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.operators.ordering import shuffle_partitions
 from chatlens.sources import files
 from chatlens.sources.tables import SCHEMAS, read_table, table_path, useful_tasks
 from chatlens.workspace import new_folder
 
+# A batch of a large table is about this many files, or file splits, per core.
 _FILES_PER_CORE = 4
 
 
@@ -21,6 +23,17 @@ class Backlog(NamedTuple):
     files_per_batch: int | None = None
 
 
+def files_per_batch(spark: SparkSession) -> int:
+    """Enough files to keep the cluster busy, and few enough for it to cache and to redo after a failure."""
+    return _FILES_PER_CORE * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def batches_needed(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many batches of that size a table makes."""
+    _, size = files.extent(spark, table_path(data_dir, name))
+    return math.ceil(useful_tasks(spark, name, size) / files_per_batch(spark))
+
+
 def cut_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
     """Cut rows into consecutive ranges of a column without nulls, of about equal size.
 
@@ -28,7 +41,7 @@ def cut_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
     """
     shares = [step / loads for step in range(1, loads)]
     # The cuts travel as text, because Python would read a timestamp in the machine's time zone.
-    found = rows.agg(F.percentile_approx(column, shares, 100).cast("array<string>")).first()[0]
+    found = rows.agg(F.percentile_approx(column, shares, 50 * loads).cast("array<string>")).first()[0]
     if found is None:
         return [rows] * loads
     value = F.col(column)
@@ -46,12 +59,11 @@ def table_backlog(spark: SparkSession, data_dir: str, name: str, batches: int) -
     path = table_path(data_dir, name)
     file_count, size = files.extent(spark, path)
     if file_count > batches:
-        most = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-        return Backlog(path, min(most, math.ceil(file_count / batches)))
-    files_per_batch = useful_tasks(spark, name, size / batches)
+        return Backlog(path, min(files_per_batch(spark), math.ceil(file_count / batches)))
+    tasks = useful_tasks(spark, name, size / batches)
     rows, copy = read_table(spark, data_dir, name), new_folder(spark, name)
-    rows.repartition(batches * files_per_batch, rows.columns[0]).write.parquet(copy)
-    return Backlog(copy, files_per_batch)
+    rows.repartition(batches * tasks, rows.columns[0]).write.parquet(copy)
+    return Backlog(copy, tasks)
 
 
 def stream_backlog(spark: SparkSession, name: str, backlog: Backlog) -> DataFrame:

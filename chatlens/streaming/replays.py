@@ -1,9 +1,12 @@
 """The streams, run over the stored tables of a data folder until they have caught up.
 
 Each function takes ``(spark, data_dir)`` like a batch job and returns what its stream has stored. They
-serve to reprocess history, and to rehearse restarts and model changes on real traffic.
+serve to reprocess history, and to rehearse restarts and model changes on real traffic. Their
+``output`` must be a new folder.
 """
 
+import threading
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +17,16 @@ from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting
 from chatlens.operators.enrichment import ENRICHED_FIELDS, Enricher
 from chatlens.plans.shipped import CURRENT, PREVIOUS, shipped_detector, shipped_enricher, shipped_model
 from chatlens.plans.training import train_on_corpus_lines
+from chatlens.sources import files
 from chatlens.sources.corpus_files import export_corpus
-from chatlens.sources.deliveries import Backlog, cut_into_loads, stream_backlog, table_backlog
+from chatlens.sources.deliveries import (
+    Backlog,
+    batches_needed,
+    cut_into_loads,
+    files_per_batch,
+    stream_backlog,
+    table_backlog,
+)
 from chatlens.sources.tables import read_spread, read_table
 from chatlens.sources.topics import MESSAGE_TOPIC, FolderTopic, open_topic
 from chatlens.stores.registry import ModelRegistry
@@ -35,31 +46,31 @@ class RehearsedCrash(RuntimeError):
 
 def ingest_updates_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the raw updates into keyed JSON records, and return those as read back from the topic."""
-    output = output or new_folder(spark, "ingest")
+    output = _unused(spark, output, "ingest")
     topic = FolderTopic(f"{output}/topic")
-    landed = ingest.read_updates(spark, _land_updates(spark, data_dir, output))
+    landed = ingest.read_updates(spark, _land_updates(spark, data_dir, output), files_per_batch(spark))
     ingest.start_ingest(landed, topic, output).awaitTermination()
     return envelopes.as_text(topic.read(spark), ingest.UPDATE_ORIGIN, "update_id")
 
 
 def score_stream_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label every usable record of the message topic with the shipped profiles and the current model."""
-    return _score_topic(spark, data_dir, shipped_enricher(spark, data_dir), output or new_folder(spark, "scorer"))
+    return _score_topic(spark, data_dir, shipped_enricher(spark, data_dir), _unused(spark, output, "scorer"))
 
 
 def train_then_score_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
 ) -> DataFrame:
     """Train a model at start-up, then label the topic with it from its earliest record on."""
-    output = output or new_folder(spark, "scorer")
+    output = _unused(spark, output, "scorer")
     return _score_topic(spark, data_dir, _trained_enricher(spark, data_dir, output, boosting), output)
 
 
 def updates_to_enriched_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Send the raw updates through ingest, topic and scorer, and return the labelled messages."""
-    output = output or new_folder(spark, "service")
-    landed = ingest.read_updates(spark, _land_updates(spark, data_dir, output))
-    service.drain_service(landed, FolderTopic(f"{output}/topic"), shipped_enricher(spark, data_dir), output)
+    output = _unused(spark, output, "service")
+    landed = ingest.read_updates(spark, _land_updates(spark, data_dir, output), files_per_batch(spark))
+    service.drain_service(landed, _folder_topic(spark, f"{output}/topic"), shipped_enricher(spark, data_dir), output)
     return service.read_labelled(spark, output)
 
 
@@ -71,7 +82,7 @@ def live_broker_scoring(
     The broker is the one named in ``spark.chatlens.broker``, subscribed to from its latest offsets.
     Without that setting a new folder stands in for it.
     """
-    output = output or new_folder(spark, "service")
+    output = _unused(spark, output, "service")
     topic = open_topic(spark.conf.get(BROKER_SETTING, f"{output}/topic"), from_latest=True)
     enrich = _trained_enricher(spark, data_dir, output, boosting)
     landed = ingest.read_updates(spark, _landing(output))
@@ -84,12 +95,13 @@ def live_broker_scoring(
 def score_stream_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse a crash of the scorer, and return each labelled record with the run that wrote it.
 
-    Run 1 finishes one batch and fails after writing the next. The rest of the topic arrives while the
-    scorer is down, and run 2 resumes from the saved progress.
+    Run 1 finishes a third of the topic and fails after writing the next batch. The last third arrives
+    while the scorer is down, and run 2 resumes from the saved progress.
     """
-    output = output or new_folder(spark, "scorer")
-    enrich, topic = shipped_enricher(spark, data_dir), FolderTopic(_landing(output))
+    output = _unused(spark, output, "scorer")
+    enrich, topic = shipped_enricher(spark, data_dir), _folder_topic(spark, _landing(output))
     completed, interrupted, remaining = cut_into_loads(read_spread(spark, data_dir, "topic_records"), "log_time", 3)
+    armed = threading.Event()
 
     def start_run(run_no: int, **options) -> StreamingQuery:
         def label(batch: DataFrame) -> DataFrame:
@@ -97,14 +109,15 @@ def score_stream_restart(spark: SparkSession, data_dir: str, output: str | None
 
         return scorer.start_scorer(topic.subscribe(spark), label, output, **options)
 
-    def crash_after_first_batch(_: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
+    def crash_when_armed(_: DataFrame, batch_id: int) -> None:
+        if armed.is_set():
             raise RehearsedCrash(f"Stopping on purpose after writing batch {batch_id}.")
 
     completed.write.parquet(topic.path, "append")
     try:
-        with running(start_run(1, on_batch=crash_after_first_batch, follow=True)) as catch_up:
+        with running(start_run(1, on_batch=crash_when_armed, follow=True)) as catch_up:
             catch_up()
+            armed.set()
             interrupted.write.parquet(topic.path, "append")
             catch_up()
     except StreamingQueryException as failure:
@@ -120,8 +133,8 @@ def stream_model_rollover(
     spark: SparkSession, data_dir: str, output: str | None = None, rollover_time: str = ROLLOVER_TIME
 ) -> DataFrame:
     """Score the topic with the previous model up to a UTC log time, then resume with the current one."""
-    output = output or new_folder(spark, "scorer")
-    records, topic = read_spread(spark, data_dir, "topic_records"), FolderTopic(_landing(output))
+    output = _unused(spark, output, "scorer")
+    records, topic = read_spread(spark, data_dir, "topic_records"), _folder_topic(spark, _landing(output))
     earlier = F.col("log_time") < F.lit(rollover_time).cast("timestamp_ntz")
     for model_name, arriving in ((PREVIOUS, earlier), (CURRENT, ~earlier)):
         records.where(arriving).write.parquet(topic.path, "append")
@@ -138,9 +151,9 @@ def stream_retrain_while_serving(
     The topic's first half is scored during the retraining, and its second half by whichever model
     validated better. Every row names its model.
     """
-    output = output or new_folder(spark, "retraining")
+    output = _unused(spark, output, "retraining")
     corpus_path, registry_path, served = (f"{output}/{part}" for part in ("corpus", "models", "scorer"))
-    topic = FolderTopic(_landing(output))
+    topic = _folder_topic(spark, _landing(output))
     early_lines, late_lines = cut_into_loads(read_spread(spark, data_dir, "corpus_lines"), "line_id", 2)
     early_records, late_records = cut_into_loads(read_spread(spark, data_dir, "topic_records"), "log_time", 2)
 
@@ -161,7 +174,7 @@ def stream_retrain_while_serving(
 
 def stream_decode_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the topic into decoded envelopes and a quarantine, and return the quarantined bytes."""
-    output = output or new_folder(spark, "decoder")
+    output = _unused(spark, output, "decoder")
     scorer.start_scorer(_topic_stream(spark, data_dir), lambda decoded: decoded, output).awaitTermination()
     quarantined = scorer.quarantine_table(spark, output).read()
     logged = read_table(spark, data_dir, "topic_records").where(F.col("topic") == MESSAGE_TOPIC).count()
@@ -173,9 +186,11 @@ def stream_decode_quarantine(spark: SparkSession, data_dir: str, output: str | N
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each key's first record only. The topic arrives in log order, with a restart in between."""
-    output = output or new_folder(spark, "scorer")
+    output = _unused(spark, output, "scorer")
     enrich, topic = Enricher(shipped_model(spark, data_dir)), FolderTopic(_landing(output))
-    for load in cut_into_loads(read_spread(spark, data_dir, "topic_records"), "log_time", BATCHES):
+    # The files of a load are in no order, so each load must be exactly one batch.
+    loads = max(BATCHES, batches_needed(spark, data_dir, "topic_records"))
+    for load in cut_into_loads(read_spread(spark, data_dir, "topic_records"), "log_time", loads):
         load.write.parquet(topic.path, "append")
         start_first_sends(topic.subscribe(spark), enrich, output).awaitTermination()
     return scorer.messages_table(spark, output).read().select(*scorer.POSITION, "chat_id", "text", "sentiment")
@@ -183,7 +198,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Messages and their sentiment per hour of sending and language, without those over a day late."""
-    output = output or new_folder(spark, "hourly")
+    output = _unused(spark, output, "hourly")
     records = _topic_stream(spark, data_dir)
     aggregates.start_hourly_counts(records, shipped_enricher(spark, data_dir), output).awaitTermination()
     return aggregates.hourly_table(spark, output).read()
@@ -191,7 +206,7 @@ def stream_hourly_sentiment(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sliding hours in which a chat was mostly negative."""
-    output = output or new_folder(spark, "alerts")
+    output = _unused(spark, output, "alerts")
     messages = _archive_stream(spark, data_dir)
     aggregates.start_negative_alerts(messages, shipped_model(spark, data_dir), output).awaitTermination()
     return aggregates.alerts_table(spark, output).read()
@@ -199,7 +214,7 @@ def stream_negative_alerts(spark: SparkSession, data_dir: str, output: str | Non
 
 def stream_chat_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each chat's conversations, and the mood in which they began and ended."""
-    output = output or new_folder(spark, "sessions")
+    output = _unused(spark, output, "sessions")
     messages = _archive_stream(spark, data_dir)
     sessions.start_sessions(messages, shipped_model(spark, data_dir), output).awaitTermination()
     return sessions.read_sessions(spark, output)
@@ -207,8 +222,8 @@ def stream_chat_sessions(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_chat_scoreboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each chat's running totals and latest title, kept across a stop and a restart."""
-    output = output or new_folder(spark, "scoreboard")
-    model, backlog = shipped_model(spark, data_dir), Backlog(_landing(output))
+    output = _unused(spark, output, "scoreboard")
+    model, backlog = shipped_model(spark, data_dir), Backlog(_landing(output), files_per_batch(spark))
     *before_stop, after_stop = cut_into_loads(read_spread(spark, data_dir, "chat_messages"), "archived_at", 3)
     messages = stream_backlog(spark, "chat_messages", backlog)
     with running(aggregates.start_scoreboard(messages, model, output, follow=True)) as catch_up:
@@ -220,6 +235,17 @@ def stream_chat_scoreboard(spark: SparkSession, data_dir: str, output: str | Non
     return aggregates.scoreboard_table(spark, output).read()
 
 
+def _unused(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """A replay delivers its table as new files, so a second one on the same output would double every row."""
+    if output and files.matching(spark, f"{output}/*"):
+        raise FileExistsError(f"{output} is not empty; a replay needs a new folder.")
+    return output or new_folder(spark, purpose)
+
+
+def _folder_topic(spark: SparkSession, path: str) -> FolderTopic:
+    return FolderTopic(path, MESSAGE_TOPIC, files_per_batch(spark))
+
+
 def _landing(output: str) -> str:
     return f"{output}/landing"
 

@@ -1,16 +1,21 @@
 """The command line, end to end. The posts and chat messages written here are made up."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
-from chatlens import cli
+from chatlens import cli, jobs
 from chatlens.sources.tables import table_path
 from chatlens.stores.loads import AppendTable
+from chatlens.stores.registry import ModelRegistry
 from chatlens.streaming import scorer, service
 from tests import made_up
 from tests.support import data_folder, rows_of
 
+CORPUS = '{"message": "good", "isPositive": true}\n{"message": "bad", "isPositive": false}\n' * 20
+
 
 def run(command, **options):
     cli.main([*command.split(), *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
@@ -31,8 +36,7 @@ def shipped(monkeypatch):
 
 def test_train_build_profiles_and_serve(spark, tmp_path, capsys):
     corpus, model, samples, profiles, updates = (tmp_path / name for name in "corpus model samples profiles in".split())
-    posts = [{"message": "good", "isPositive": True}, {"message": "bad", "isPositive": False}] * 20
-    corpus.write_text("\n".join(map(json.dumps, posts)))
+    corpus.write_text(CORPUS)
     made_up.numbered(spark, "language_samples", [("en", "good day"), ("uk", "день")]).write.parquet(str(samples))
     updates.mkdir()
     (updates / "1.json").write_text(json.dumps({"update_id": 1, "message": made_up.chat_message("Good day")}))
@@ -64,6 +68,23 @@ def test_stored_tables_are_kept_from_the_command_line(spark, tmp_path, shipped):
     assert spark.read.parquet(str(tmp_path / "copy")).first().messages == 1
 
 
+def test_hours_edits_and_retraining_from_the_command_line(spark, tmp_path, shipped, capsys):
+    records = [made_up.record(1, {"message": "123", "date": made_up.START_SECONDS})]
+    made_up.table(spark, "topic_records", records).write.parquet(str(tmp_path / "topic"))
+    run("count-hours", broker=tmp_path / "topic", output=tmp_path / "hourly")
+    run("read hours", output=tmp_path / "hourly")
+    assert f"|{made_up.START_SECONDS}|unknown|" in capsys.readouterr().out
+
+    run("apply-edits", updates=sample_table("chat_updates"), load_id=1, output=tmp_path / "edits")
+    run("read edited", output=tmp_path / "edits")
+    assert "only showing top 20 rows" in capsys.readouterr().out
+
+    (tmp_path / "corpus").mkdir()
+    (tmp_path / "corpus/1.json").write_text(CORPUS)
+    run("retrain", corpus=tmp_path / "corpus", registry=tmp_path / "models", output=tmp_path / "trainer", trees=1)
+    assert len(ModelRegistry(spark, str(tmp_path / "models")).latest().trees) == 1
+
+
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):
     run("jobs")
     assert "class_counts: The sizes of the corpus" in capsys.readouterr().out
@@ -71,6 +92,11 @@ def test_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 1
 
 
+def test_every_job_is_documented():
+    documented = re.findall(r"^- \*\*`(\w+)`", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert documented == list(jobs.catalogue())
+
+
 def test_mistakes_end_with_a_message(spark, tmp_path, shipped):
     with pytest.raises(SystemExit, match="exactly one of"):
         run("score", broker=tmp_path, output=tmp_path, corpus=tmp_path)

@@ -258,6 +258,12 @@ def test_the_crash_rehearsal_loses_and_doubles_nothing(spark):
     assert_same_rows(labelled, run_sql(ENRICH_TOPIC_RECORDS_SQL, data_dir).select(labelled.columns))
 
 
+def test_a_replay_refuses_a_used_output(spark, tmp_path):
+    (tmp_path / "checkpoint").mkdir()
+    with pytest.raises(FileExistsError, match="needs a new folder"):
+        replays.ingest_updates_stream(spark, data_folder("sf0.001"), str(tmp_path))
+
+
 def test_loads_hold_every_row_once_even_with_equal_values(spark):
     rows = made_up.table(spark, "chat_messages", [archived(at, "a", arrived=at // 8 / 1e6) for at in range(12)])
     loads = [[row.archive_id for row in load.collect()] for load in cut_into_loads(rows, "archived_at", 3)]

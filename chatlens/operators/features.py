@@ -46,20 +46,29 @@ def with_entries(lines: DataFrame) -> DataFrame:
 
 def previews(posts: DataFrame, examples: int = 5, rejects: int = 10) -> DataFrame:
     """The first examples as tokens and as ``bucket:count`` lists, and the first rejects, by ``post_id``."""
-
-    def listed(buckets: Column) -> Column:
-        def counted(bucket: Column) -> Column:
-            return F.concat_ws(":", bucket, F.size(buckets) - F.size(F.array_remove(buckets, bucket)))
-
-        return F.array_join(F.transform(F.sort_array(F.array_distinct(buckets)), counted), ",")
-
-    views = corpus.examples(posts).orderBy("post_id").limit(examples).select(
+    first_examples = corpus.examples(posts).orderBy("post_id").limit(examples)
+    views = first_examples.select(
         "post_id",
         "label",
         STANDARD_FEATURES.seen_text("message").alias("tokens"),
-        let(STANDARD_FEATURES.buckets("message"), listed).alias("features"),
+        let(F.sort_array(STANDARD_FEATURES.buckets("message")), _count_list).alias("features"),
     )
-    refused = corpus.rejects(posts).orderBy("post_id").limit(rejects).select(
+    first_rejects = corpus.rejects(posts).orderBy("post_id").limit(rejects)
+    refused = first_rejects.select(
         F.lit("reject").alias("kind"), "post_id", "label", F.col("reject_reason").alias("content")
     )
     return refused.unionByName(views.unpivot(["post_id", "label"], ["tokens", "features"], "kind", "content"))
+
+
+def _count_list(ascending: Column) -> Column:
+    """Sorted buckets as text such as ``632:1,681:2``."""
+    starts = F.transform(ascending, lambda bucket, at: F.when(~bucket.eqNullSafe(F.get(ascending, at - 1)), at))
+
+    def entries(run_starts: Column) -> Column:
+        def entry(start: Column, run_no: Column) -> Column:
+            end = F.coalesce(F.get(run_starts, run_no + 1), F.size(ascending))
+            return F.concat_ws(":", ascending[start], end - start)
+
+        return F.transform(run_starts, entry)
+
+    return F.array_join(let(F.array_compact(starts), entries), ",")

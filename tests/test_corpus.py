@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.draws import shuffled
 from chatlens.operators import balancing, corpus
+from chatlens.operators.features import previews
 from chatlens.plans import corpus as corpus_jobs
 from chatlens.plans import features as feature_jobs
 from chatlens.sources.corpus_files import read_corpus
@@ -122,6 +123,17 @@ def test_tokenless_examples_get_an_all_zero_vector(spark, tmp_path):
     assert (empty.size, empty.numNonzeros()) == (2000, 0)
 
 
+def test_previews_list_tokens_and_bucket_counts(spark):
+    rows = [("Це ДОБРЕ дуже все все ", "true"), ("  ", "false"), (None, "true/false"), (None, None)]
+    assert rows_of(previews(made_up.numbered(spark, "labelled_posts", rows))) == [
+        ("features", 1, 1, "632:1,681:2,1372:1,1684:1"),
+        ("features", 2, 0, ""),
+        ("reject", 3, None, "null_message"),
+        ("tokens", 1, 1, "це  дуже все все"),
+        ("tokens", 2, 0, ""),
+    ]
+
+
 def test_vector_lines_become_dense_vectors_or_are_quarantined(spark, tmp_path):
     lines = made_up.numbered(spark, "vector_lines", [("0 2 -0",), ("0 0",), ("1,5",), (None,)])
     lines.write.parquet(table_path(tmp_path, "vector_lines"))

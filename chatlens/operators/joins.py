@@ -24,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(total(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] <= broadcast_limit(rows)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """One side of a join: broadcast if it measures within the limit, and otherwise left to a shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def join_keys(keys: DataFrame) -> DataFrame:
     """Keys to filter a large table by, in a semi join. If they are few, the table needn't be shuffled."""
     return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()

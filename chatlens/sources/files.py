@@ -3,31 +3,38 @@
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as a whole, escaped URI, which names the same place outside Spark and on other machines."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _open(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below a path, without its ``_SUCCESS`` mark, and their size in bytes."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     summary = file_system.getContentSummary(location)
     return summary.getFileCount() - len(matching(spark, f"{path}/_SUCCESS")), summary.getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder if it is missing, so that a stream can watch it before anything has landed."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         file_system.mkdirs(location)

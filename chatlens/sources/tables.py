@@ -56,19 +56,24 @@ def useful_tasks(spark: SparkSession, name: str, size: float) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, worthwhile), math.ceil(size / _SPLIT_BYTES))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table for costly per-row work, spreading it over the cores if it has too few files.
+def spread(rows: DataFrame, path: str, name: str = "") -> DataFrame:
+    """Ready the table read from ``path`` for costly per-row work: spread it over the cores if it has too few files.
 
     A table large enough to occupy the cluster is never shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    file_count, size = files.extent(spark, table_path(data_dir, name))
+    spark = rows.sparkSession
+    file_count, size = files.extent(spark, path)
     tasks = useful_tasks(spark, name, size)
     if file_count < tasks <= spark.sparkContext.defaultParallelism:
         return rows.repartition(tasks, rows.columns[0])
     return rows
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table and ``spread`` it."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name), name)
+
+
 def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table, with a folder per value of ``partition_by``, and return it as stored."""
     rows.write.parquet(path, partitionBy=partition_by)

@@ -70,7 +70,7 @@ def _repeated_spans(texts: DataFrame, length: int, grams: int, bucket_bytes: int
         )
     )
     may_repeat = ((F.count("*") > 1) | F.bool_or("recurs")).alias("may_repeat")
-    anchors = stretches.groupBy("anchor").agg(may_repeat).where("may_repeat")
+    anchors = scratch.store(stretches.groupBy("anchor").agg(may_repeat).where("may_repeat"))
     stretches = scratch.store(stretches.join(anchors, "anchor", "semi"))
 
     distinct = scratch.store(
@@ -80,7 +80,7 @@ def _repeated_spans(texts: DataFrame, length: int, grams: int, bucket_bytes: int
     )
     size, name = F.col("end") - F.col("begin"), F.struct("anchor", "digest")
     crowded = ((F.sum(size) > bucket_bytes) & F.lit(grams > 1)).alias("crowded")
-    buckets = distinct.groupBy("anchor").agg(may_repeat, crowded).where("may_repeat")
+    buckets = scratch.store(distinct.groupBy("anchor").agg(may_repeat, crowded).where("may_repeat"))
     wanted = distinct.join(buckets, "anchor").select("doc", "begin", "end", name.alias("name"), "crowded")
     fetched = scratch.store(
         spans.with_excerpts(wanted, texts).select("name", "excerpt", "crowded").toDF("doc", "content", "crowded")

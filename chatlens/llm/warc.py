@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatlens.llm.arrays import text_portions
 from chatlens.llm.warc_format import (
     BLANK_LINE,
     DamagedArchive,
@@ -32,6 +33,7 @@ from chatlens.llm.warc_format import (
     write_frames,
 )
 from chatlens.sources import files
+from chatlens.workspace import Scratch
 
 SUFFIX = ".warc.zst"
 RECORD_SCHEMA = (
@@ -61,7 +63,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ca
     date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for start in range(0, len(batch), 64) for row in batch[start:][:64].to_pylist())
+        parts = (batch[part] for batch in batches for part in text_portions(batch["payload"]))
+        rows = (row for part in parts for row in part.to_pylist())
         if (first := next(rows, None)) is None:
             return
         file_system, root = FileSystem.from_uri(folder_uri)
@@ -71,8 +74,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ca
         file_system.move(draft, f"{root}/{name}")
         yield pa.record_batch({"archive": [name]})
 
-    archives = _with_originals(pages, min_revisit_bytes).mapInArrow(write_archive, "archive string")
-    archives.write.text(f"{folder}/_archives")
+    with Scratch(spark, "revisits") as scratch:
+        archives = _with_originals(pages, min_revisit_bytes, scratch).mapInArrow(write_archive, "archive string")
+        archives.write.text(f"{folder}/_archives")
 
 
 def read_archives(spark: SparkSession, folder: str, strict: bool = True, payloads: bool = True) -> DataFrame:
@@ -96,14 +100,15 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True, payload
     return listing.select(F.col("_metadata.file_path").alias("path")).mapInArrow(read_archive, RECORD_SCHEMA)
 
 
-def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
+def _with_originals(pages: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
     """Pages with the ``original`` that each revisits. Only digests meet by value, so no payload is a hot key."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    eligible = rows.where(F.length("payload") >= min_bytes).select("digest", "page_id", "url")
-    latest = eligible.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    revisits = eligible.join(latest.where("n > 1"), "digest").where("page_id < original.page_id")
+    eligible = scratch.store(rows.where(F.length("payload") >= min_bytes).select("digest", "page_id", "url"))
+    latest = F.max(F.struct("page_id", "url")).alias("original")
+    originals = scratch.store(eligible.groupBy("digest").agg(latest, F.count("*").alias("n")).where("n > 1"))
+    revisits = eligible.join(originals, "digest").where("page_id < original.page_id")
     return rows.join(revisits.drop("url", "n").distinct(), ["page_id", "digest"], "left")
 
 

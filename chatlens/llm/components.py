@@ -28,5 +28,5 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     for names in reversed(rounds):
         renamed = names.join(final.toDF("name", "later"), "name", "left")
         final = renamed.select("node", F.coalesce("later", "name").alias("name"))
-    least = final.groupBy("name").agg(F.min("node").alias("component"))
+    least = scratch.store(final.groupBy("name").agg(F.min("node").alias("component")))
     return scratch.store(final.join(least, "name").select("node", "component"))

@@ -26,6 +26,7 @@ from chatlens.llm.arrays import SLICE_BYTES, expand, list_array, mix, run_bounds
 from chatlens.llm.components import connected_components
 from chatlens.llm.dart_minhash import signatures
 from chatlens.llm.words import SHINGLE_WORDS, Bags, shingle_bags
+from chatlens.operators.joins import join_keys
 from chatlens.operators.ordering import shuffle_partitions
 from chatlens.workspace import Scratch, store
 
@@ -73,7 +74,8 @@ def duplicate_classes(documents: DataFrame, near: NearDuplicates = NearDuplicate
         copies = copies.select("a", F.col("doc_id").alias("b")).where("a <> b")
 
         members = scratch.store(_bucket_members(originals))
-        texts = scratch.store(texts.join(members.select("doc_id").distinct(), "doc_id", "semi").distinct())
+        candidates = join_keys(members.select("doc_id").distinct())
+        texts = scratch.store(texts.join(candidates, "doc_id", "semi").distinct())
         split = members.where("blocks > 1")
         seats = members.select("doc_id", "bucket", _block("blocks").alias("block"))
         if any_split := not split.isEmpty():
@@ -197,9 +199,10 @@ def _linkable(labelled: DataFrame, near: NearDuplicates, scratch: Scratch) -> Da
             list_shingles, "doc_id bigint, class_id bigint, version int, shingle bigint, weight bigint"
         )
     )
-    spread = shingles.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("shared"))
+    in_several = (F.min("class_id") < F.max("class_id")).alias("shared")
+    marked = shingles.join(scratch.store(shingles.groupBy("shingle").agg(in_several).where("shared")), "shingle", "left")
     share = F.sum(F.when(F.col("shared"), F.col("weight"))) / F.sum("weight")
-    shares = shingles.join(spread, "shingle").groupBy("doc_id", "class_id", "version").agg(share.alias("share"))
+    shares = marked.groupBy("doc_id", "class_id", "version").agg(share.alias("share"))
     return shares.where(F.col("share") >= near.threshold - _ROUNDING).select("doc_id", "class_id")
 
 

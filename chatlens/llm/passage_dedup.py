@@ -36,10 +36,10 @@ from chatlens.llm.arrays import (
     union_starts,
 )
 from chatlens.llm.compact_windows import Windows, agreeing, compact_windows, compare_passages, overlay
+from chatlens.llm.spans import DOC_TYPE
 from chatlens.llm.words import SHINGLE_WORDS, split_words
 from chatlens.workspace import Scratch, store
 
-_DOC = "struct<doc_id: bigint, version: int>"
 _PLACE = ("centre", "first", "last", "begin", "end")
 # The interval join takes this many windows at a time.
 _JOIN_WINDOWS = 64 * 1024
@@ -111,11 +111,11 @@ def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
         with Scratch(documents.sparkSession, "compact-windows") as brief:
             windows = brief.store(_list_windows(texts, search))
             counts = windows.groupBy("min_hash").agg(F.sum("nodes").alias("occurrences")).where("occurrences > 1")
-            shared = scratch.store(windows.drop("nodes").join(counts, "min_hash"))
-        origins = shared.groupBy("min_hash").agg(F.min(F.struct("doc", *_PLACE)).alias("origin"))
+            shared = scratch.store(windows.drop("nodes").join(brief.store(counts), "min_hash"))
+        origins = scratch.store(shared.groupBy("min_hash").agg(F.min(F.struct("doc", *_PLACE)).alias("origin")))
         claims = scratch.store(_join_intervals(shared.join(origins, "min_hash"), search))
-        findings = scratch.store(_verify(claims, texts, search))
-        found = findings.select("doc", F.inline("repeats")).unionByName(_equal_passages(findings))
+        findings = scratch.store(_verify(claims, texts, search, scratch))
+        found = findings.select("doc", F.inline("repeats")).unionByName(_equal_passages(findings, scratch))
         return store(spans.merged_spans(found, source_id=F.min("source_id"), similarity=F.max("similarity")))
 
 
@@ -142,7 +142,7 @@ def _list_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
                 yield pa.record_batch(named | {name: values.astype(np.int32) for name, values in numbers.items()})
 
     integers = ", ".join(f"`{name}` int" for name in ("function", "nodes", *_PLACE))
-    return texts.mapInArrow(list_windows, f"doc {_DOC}, min_hash bigint, {integers}")
+    return texts.mapInArrow(list_windows, f"doc {DOC_TYPE}, min_hash bigint, {integers}")
 
 
 def _field(structs: pa.Array, *path: str) -> np.ndarray:
@@ -166,11 +166,11 @@ def _join_intervals(pairs: DataFrame, search: PassageSearch) -> DataFrame:
                 covering = overlay(first, last, _field(windows, "function"), search.functions)
                 candidates = _candidates(docs, owners, windows, covering, search)
                 yield candidates
-                yield _hidden(docs, windows, covering, candidates.schema)
+                yield _hidden(docs, owners, windows, covering, candidates.schema)
 
     window = F.struct("function", "centre", "first", "last", "occurrences", "origin")
     per_document = pairs.groupBy("doc").agg(F.collect_list(window).alias("windows"))
-    schema = f"doc {_DOC}, first bigint, last bigint, source {_DOC}, begin bigint, end bigint, skip bigint"
+    schema = f"doc {DOC_TYPE}, first bigint, last bigint, source {DOC_TYPE}, begin bigint, end bigint, skip bigint"
     return per_document.mapInArrow(join_intervals, schema)
 
 
@@ -213,20 +213,23 @@ def _candidates(
     return pa.record_batch(claims).filter(pa.array(first <= last))
 
 
-def _hidden(docs: pa.Array, windows: pa.Array, covering: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
+def _hidden(
+    docs: pa.Array, owners: np.ndarray, windows: pa.Array, covering: np.ndarray, schema: pa.Schema
+) -> pa.RecordBatch:
     """Passages whose min-hashes all occur elsewhere, one of them in more than one other place."""
     covering = covering[:, (covering >= 0).all(axis=0)]
     covering = covering[:, _field(windows, "occurrences")[covering].max(axis=0) > 2]
     first, last = _field(windows, "first")[covering].max(axis=0), _field(windows, "last")[covering].min(axis=0)
-    no_source = [pa.nulls(len(first), kind) for kind in schema.types[3:]]
-    return pa.record_batch([docs.take(covering[0]), first, last, *no_source], schema=schema)
+    unions = union_starts(first, last + 1, owners[covering[0]])
+    claims = [docs.take(covering[0, unions]), first[unions], np.maximum.reduceat(last, unions)]
+    return pa.record_batch([*claims, *(pa.nulls(len(unions), kind) for kind in schema.types[3:])], schema=schema)
 
 
-def _verify(claims: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _verify(claims: DataFrame, texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
     """Per document, its verified ``repeats``, and the possibly hidden passages outside them as ``unsettled``."""
     sourced = claims.where("source IS NOT NULL")
     wanted = sourced.select(F.col("source").alias("doc"), "begin", "end").distinct()
-    excerpts = spans.with_excerpts(wanted, texts).withColumnRenamed("doc", "source")
+    excerpts = scratch.store(spans.with_excerpts(wanted, texts)).withColumnRenamed("doc", "source")
     complete = sourced.join(excerpts, ["source", "begin", "end"])
     complete = complete.unionByName(claims.where("source IS NULL"), allowMissingColumns=True)
     claim = F.struct("first", "last", "skip", F.col("source.doc_id").alias("source_id"), "excerpt")
@@ -239,7 +242,7 @@ def _verify(claims: DataFrame, texts: DataFrame, search: PassageSearch) -> DataF
 
     return per_document.join(texts.dropDuplicates(["doc"]), "doc").mapInArrow(
         verify,
-        f"doc {_DOC}, repeats array<struct<begin: bigint, end: bigint, source_id: bigint, similarity: double>>,"
+        f"doc {DOC_TYPE}, repeats array<struct<begin: bigint, end: bigint, source_id: bigint, similarity: double>>,"
         " unsettled array<struct<begin: bigint, end: bigint, digest: bigint>>",
     )
 
@@ -285,12 +288,12 @@ def _verify_claims(rows: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
     )
 
 
-def _equal_passages(findings: DataFrame) -> DataFrame:
+def _equal_passages(findings: DataFrame, scratch: Scratch) -> DataFrame:
     """The unsettled passages that equal an earlier one, without overlapping it."""
     passages = findings.select("doc", F.inline("unsettled"))
     earliest = passages.groupBy("digest").agg(F.min(F.struct("doc", "end")).alias("origin"), F.count("*").alias("n"))
     return (
-        passages.join(earliest.where("n > 1"), "digest")
+        passages.join(scratch.store(earliest.where("n > 1")), "digest")
         .where("doc <> origin.doc OR begin >= origin.end")
         .select("doc", "begin", "end", F.col("origin.doc.doc_id").alias("source_id"), F.lit(1.0).alias("similarity"))
     )

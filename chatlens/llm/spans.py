@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.columns import let
 
+DOC_TYPE = "struct<doc_id: bigint, version: int>"
 # Spans are fetched in one list per 64 KB of a document, which bounds a list however long the document is.
 _REGION_BITS = 16
 
 
 def doc_key() -> Column:
     """The id with a hash of the text, so that rows which share an id but not a text never share spans."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("version"))
+    # This is exactly the type that a stored key has. With any other, a join would cast it and shuffle again.
+    return F.struct("doc_id", F.hash("text")).cast(DOC_TYPE)
 
 
 def text_bytes() -> Column:

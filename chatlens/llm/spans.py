@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import let
+from chatlens.operators.joins import broadcast_if_small
 
 DOC_TYPE = "struct<doc_id: bigint, version: int>"
 # Spans are fetched in one list per 64 KB of a document, which bounds a list however long the document is.
@@ -64,8 +65,8 @@ def merged_spans(spans: DataFrame, **details: Column) -> DataFrame:
 
 
 def attach_spans(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    """Add the ``spans`` of ``merged_spans`` to rows that have a ``doc``; an empty list where there are none."""
-    return rows.join(merged, "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    """Add the ``spans`` of stored ``merged_spans`` to rows that have a ``doc``; an empty list where there are none."""
+    return rows.join(broadcast_if_small(merged), "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def span_bytes(spans: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -27,10 +28,12 @@ from chatlens.sources.profile_files import read_profiles, write_profiles
 from chatlens.sources.tables import SCHEMAS
 from chatlens.sources.topics import MESSAGE_TOPIC, Topic, open_topic
 from chatlens.stores import archive
+from chatlens.stores.compaction import FILE_BYTES
 from chatlens.stores.registry import ModelRegistry
 from chatlens.streaming import aggregates, ingest, retraining, scorer, service, sessions
+from chatlens.streaming.repair import repair_gaps
 from chatlens.streaming.resends import start_first_sends
-from chatlens.streaming.running import BatchHandler, running
+from chatlens.streaming.running import BatchHandler, Follow, running
 from chatlens.workspace import new_folder
 
 Arguments = argparse.Namespace
@@ -79,7 +82,11 @@ OPTIONS = {
     "label-words": {"help": "comma-separated words to delete from texts", "default": ",".join(LABEL_WORDS)},
     "batch-limit": {"help": "most records (Kafka) or files (folder) per batch", "type": int},
     "follow": {"help": "run until stopped instead of until caught up", "action": "store_true"},
-    "from-latest": {"help": "skip a Kafka topic's backlog on the first start", "action": "store_true"},
+    "interval": {"help": "time between batches, such as '10 seconds'; implies --follow"},
+    "client-options": {"help": 'Kafka client settings as JSON, such as {"retries": 2}', "type": json.loads},
+    "compact-every": {"help": "merge the output's small files after this many batches", "type": int},
+    "file-bytes": {"help": "size below which files are merged", "type": int, "default": FILE_BYTES},
+    "from-latest": {"help": "skip the topic's backlog on the first start", "action": "store_true"},
     "drop-repeats": {"help": "handle each update id or record key only once", "action": "store_true"},
     "quiet": {"help": "don't print the labelled batches", "action": "store_true"},
 }
@@ -103,7 +110,7 @@ def read(spark: SparkSession, args: Arguments) -> None:
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train and save a sentiment model, and print its accuracy."""
     name = args.model_name or "trained"
-    training = train_model(spark, args.corpus, args.model, args.report, name, _boosting(args))
+    training = train_model(spark, args.corpus, args.model, args.report, name, _boosting(args), _show_previews)
     training.sample.show(100, truncate=False)
     training.accuracy.show()
 
@@ -116,42 +123,56 @@ def import_model(spark: SparkSession, args: Arguments) -> None:
 
 def retrain(spark: SparkSession, args: Arguments) -> None:
     """Retrain as corpus files land, and promote each model that validates better."""
-    _wait(retraining.start_retraining(spark, args.corpus, args.registry, args.output, _boosting(args), args.follow))
+    _wait(retraining.start_retraining(spark, args.corpus, args.registry, args.output, _boosting(args), _follow(args)))
 
 
 def ingest_updates(spark: SparkSession, args: Arguments) -> None:
     """Publish landed chat updates as keyed JSON records."""
     landed = ingest.read_updates(spark, args.updates, args.batch_limit)
-    _wait(ingest.start_ingest(landed, open_topic(args.broker, args.topic), args.output, args.drop_repeats, args.follow))
+    _wait(ingest.start_ingest(landed, _whole_topic(args), args.output, args.drop_repeats, _follow(args)))
 
 
 def score(spark: SparkSession, args: Arguments) -> None:
     """Label a topic's records with a saved model, a registry's latest, or one trained at start-up."""
     label = _labeller(spark, args)
     start = start_first_sends if args.drop_repeats else scorer.start_scorer
-    _wait(start(_topic(args).subscribe(spark), label, args.output, _console(args), args.follow))
+    records = _topic(args).subscribe(spark, args.output)
+    _wait(start(records, label, args.output, _console(args), _follow(args), args.compact_every))
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a stopped scorer's output by day, and print those that can now be deleted."""
+    tables = scorer.ScorerOutput(spark, args.output)
+    tables.compact(args.file_bytes)
+    for file in (*tables.messages.replaced_files(), *tables.quarantine.replaced_files()):
+        print(file.path)
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Label the topic's records that a scorer's output lacks, and print the gaps that they fill."""
+    _hand_over(repair_gaps(_whole_topic(args).read(spark), _enricher(spark, args), args.output), args)
 
 
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Run ingest and scorer together."""
-    landed = ingest.read_updates(spark, args.updates)
+    landed = ingest.read_updates(spark, args.updates, args.batch_limit)
     parts = (landed, _topic(args), _labeller(spark, args), args.output, _console(args))
-    if args.follow:
-        _wait(*service.start_service(*parts))
+    if _follow(args):
+        _wait(*service.start_service(*parts, args.interval, args.compact_every))
     else:
-        service.drain_service(*parts)
+        service.drain_service(*parts, args.compact_every)
 
 
 def count_hours(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of a topic's messages and their sentiment per hour and language."""
-    records = _topic(args).subscribe(spark)
-    _wait(aggregates.start_hourly_counts(records, _enricher(spark, args), args.output, follow=args.follow))
+    records = _topic(args).subscribe(spark, args.output)
+    _wait(aggregates.start_hourly_counts(records, _enricher(spark, args), args.output, follow=_follow(args)))
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Watch the archive's folder and keep a table of alerts, running totals or sessions per chat."""
     messages = stream_backlog(spark, "chat_messages", Backlog(args.archive, args.batch_limit))
-    _wait(CHAT_MONITORS[args.table](messages, _model(spark, args), args.output, follow=args.follow))
+    _wait(CHAT_MONITORS[args.table](messages, _model(spark, args), args.output, follow=_follow(args)))
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -172,7 +193,7 @@ def apply_edits(spark: SparkSession, args: Arguments) -> None:
 
 def republish(spark: SparkSession, args: Arguments) -> None:
     """Publish archived messages to a topic again."""
-    publish_archive(_archive(spark, args), open_topic(args.broker, args.topic))
+    publish_archive(_archive(spark, args), _whole_topic(args))
 
 
 def make_profiles(spark: SparkSession, args: Arguments) -> None:
@@ -194,23 +215,25 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     boosting = "trees depth width label-words"
-    stream = "topic batch-limit follow"
-    scoring = f"model model-name registry corpus {stream} from-latest quiet {boosting}"
+    stream = "topic client-options batch-limit follow interval"
+    scoring = f"model model-name registry corpus {stream} from-latest compact-every quiet {boosting}"
     command("run", run, "data", "output save").add_argument("job", choices=jobs.catalogue(), metavar="job")
     command("read", read, "output", "save").add_argument("table", choices=STORED_TABLES)
     command("train", train, "corpus model", f"model-name report {boosting}")
     command("import-model", import_model, "mllib-model model", "model-name width label-words")
-    command("retrain", retrain, "corpus registry output", f"follow {boosting}")
+    command("retrain", retrain, "corpus registry output", f"follow interval {boosting}")
     command("ingest", ingest_updates, "updates broker output", f"{stream} drop-repeats")
     command("score", score, "broker profiles output", f"{scoring} drop-repeats")
     command("serve", serve, "updates broker profiles output", scoring)
+    command("compact", compact, "output", "file-bytes")
+    command("repair", repair, "broker model profiles output", "model-name topic client-options save")
     command("count-hours", count_hours, "broker model profiles output", f"model-name {stream} from-latest")
-    monitors = command("monitor", monitor, "archive model output", "model-name batch-limit follow")
+    monitors = command("monitor", monitor, "archive model output", "model-name batch-limit follow interval")
     monitors.add_argument("table", choices=CHAT_MONITORS)
     command("backfill", backfill, "archive model profiles output", "model-name first-day last-day")
     command("merge-archive", merge_archive, "archive load-id model profiles output", "model-name")
     command("apply-edits", apply_edits, "updates load-id model output", "model-name")
-    command("republish", republish, "archive broker", "topic")
+    command("republish", republish, "archive broker", "topic client-options")
     command("build-profiles", make_profiles, "samples output")
     return parser
 
@@ -252,7 +275,19 @@ def _boosting(args: Arguments) -> Boosting:
 
 
 def _topic(args: Arguments) -> Topic:
-    return open_topic(args.broker, args.topic, args.batch_limit, args.from_latest)
+    return open_topic(args.broker, args.topic, args.batch_limit, args.from_latest, args.client_options)
+
+
+def _whole_topic(args: Arguments) -> Topic:
+    return open_topic(args.broker, args.topic, client_options=args.client_options)
+
+
+def _follow(args: Arguments) -> Follow:
+    return args.interval or args.follow
+
+
+def _show_previews(previews: DataFrame) -> None:
+    previews.orderBy("kind", "post_id").show(truncate=100)
 
 
 def _archive(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -279,7 +314,8 @@ def _labeller(spark: SparkSession, args: Arguments) -> scorer.Labeller:
     detector = _detector(spark, args)
     if args.registry:
         return retraining.latest_model_labeller(ModelRegistry(spark, args.registry), detector)
-    training = train_model(spark, args.corpus, new_folder(spark, "model"), boosting=_boosting(args))
+    model_path = new_folder(spark, "model")
+    training = train_model(spark, args.corpus, model_path, boosting=_boosting(args), on_previews=_show_previews)
     training.accuracy.show()
     return Enricher(training.model, detector)
 

@@ -1,12 +1,13 @@
-"""Sums of language weights over a text's grams, as column functions over a broadcast matrix."""
+"""Sums of language weights over a text's grams, as column functions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatlens.functions.words import SCRIPT_FOLDS
@@ -23,51 +24,53 @@ class GramScorer(NamedTuple):
     best_language: Callable[[Column], Column]
 
 
-def _as_matrix(weights: pa.Table, languages: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Gram codes, and a matrix with a row per language and a column per gram.
-
-    An extra last row marks the known grams, and an extra last column of zeros stands for all others.
-    """
-    grams = weights["gram"].combine_chunks().dictionary_encode()
-    padded = grams.dictionary.to_numpy(zero_copy_only=False).astype("<U3")
-    points = padded.view("<u4").reshape(-1, 3).astype(np.int64)
-    rows = pc.index_in(weights["lang"], pa.array(languages, pa.string())).to_numpy()
-    matrix = np.zeros((len(languages) + 1, len(points) + 1), np.int32)
-    matrix[rows, grams.indices.to_numpy()] = weights["weight"].to_numpy()
-    matrix[-1, :-1] = 1
-    return points[:, 0] | points[:, 1] << _BITS | points[:, 2] << 2 * _BITS, matrix
+def gram_code(gram: str) -> Column:
+    first, second, third = (F.ascii(F.substring(gram, place, 1)).cast("bigint") for place in (1, 2, 3))
+    return first + F.shiftleft(second, _BITS) + F.shiftleft(third, 2 * _BITS)
 
 
-def gram_scorer(spark: SparkSession, weights: pa.Table, languages: Sequence[str]) -> GramScorer:
-    """Broadcast ``(lang, gram, weight)`` rows, whose size the caller has checked.
+def gram_scorer(weights: Callable[[], Iterable[pa.RecordBatch]], languages: Sequence[str]) -> GramScorer:
+    """``weights`` is called inside tasks and gives rows of ``lang, code, weight``, best grouped by language.
 
     Scores come in the order of ``languages``, and ties for the best go to the earlier one. Each distinct
-    word of an Arrow batch is weighed once. The functions hold only arrays, so executors don't need this
-    package.
+    word of an Arrow batch is weighed once. The functions refer to nothing of this package, so executors
+    don't need it.
     """
-    shared = spark.sparkContext.broadcast(_as_matrix(weights, languages))
-    names = pa.array(languages, pa.string())
+    names, number_of = pa.array(languages, pa.string()), {lang: number for number, lang in enumerate(languages)}
 
     def weigh(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        codes, matrix = shared.value
-        sums = np.zeros((len(matrix), len(texts)), np.int64)
+        """The texts' scores, and whether they lack a known gram."""
+        sums = np.zeros((len(names) + 1, len(texts)), np.int64)
         words = texts.flatten().dictionary_encode()
-        if len(words):
-            # Grams that reach over a space into the next word are in no profile, and so weigh nothing.
-            line = f" {' '.join(words.dictionary.to_numpy(zero_copy_only=False))}  "
-            points = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.int64)
-            for first, last, stand_in in SCRIPT_FOLDS:
-                points[(first <= points) & (points <= last)] = ord(stand_in)
-            singles = points[:-2]
-            pairs = singles | points[1:-1] << _BITS
-            grams = np.column_stack([singles, pairs, pairs | points[2:] << 2 * _BITS]).ravel()
-            columns = pc.index_in(grams, pa.array(codes)).fill_null(len(codes)).to_numpy().astype(np.intp)
-            word_starts = 3 * np.flatnonzero(singles == _SPACE)
-            word_ids = words.indices.to_numpy().astype(np.intp)
-            worded, text_starts = np.unique(texts.value_parent_indices(), return_index=True)
-            for language_sums, row in zip(sums, matrix):
-                word_weights = np.add.reduceat(row[columns], word_starts, dtype=np.int64)
-                language_sums[worded] = np.add.reduceat(word_weights[word_ids], text_starts)
+        if not len(words):
+            return sums[:-1].T, sums[-1] == 0
+        # Grams that reach over a space into the next word are in no profile, and so weigh nothing.
+        line = f" {' '.join(words.dictionary.to_numpy(zero_copy_only=False))}  "
+        points = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.int64)
+        for first, last, stand_in in SCRIPT_FOLDS:
+            points[(first <= points) & (points <= last)] = ord(stand_in)
+        singles = points[:-2]
+        pairs = singles | points[1:-1] << _BITS
+        grams = pa.array(np.column_stack([singles, pairs, pairs | points[2:] << 2 * _BITS]).ravel()).dictionary_encode()
+        gram_ids, word_ids = (items.indices.to_numpy().astype(np.intp) for items in (grams, words))
+        word_starts = 3 * np.flatnonzero(singles == _SPACE)
+        worded, text_starts = np.unique(texts.value_parent_indices(), return_index=True)
+
+        def add(totals: np.ndarray, per_gram: np.ndarray) -> None:
+            per_word = np.add.reduceat(per_gram[gram_ids], word_starts, dtype=np.int64)
+            totals[worded] += np.add.reduceat(per_word[word_ids], text_starts)
+
+        # The last slot takes the weights of grams that these texts don't have.
+        known = np.zeros(len(grams.dictionary) + 1, np.int32)
+        for rows in weights():
+            slots = pc.index_in(rows["code"], grams.dictionary).fill_null(-1).to_numpy()
+            known[slots] = 1
+            runs = pc.run_end_encode(rows["lang"])
+            for lang, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+                own = np.zeros_like(known)
+                own[slots[start:stop]] = rows["weight"][start:stop].to_numpy()
+                add(sums[number_of[lang]], own)
+        add(sums[-1], known)
         return sums[:-1].T, sums[-1] == 0
 
     @F.arrow_udf("array<bigint>")

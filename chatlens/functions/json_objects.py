@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, MapType, StringType, StructField, StructType
 
 from chatlens.functions.columns import ColumnOrName, as_column, let
 
@@ -63,13 +63,64 @@ def object_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     return let(as_column(text), parse)
 
 
+def typed_object(text: ColumnOrName, shape: StructType) -> Column:
+    """The text as a struct of strings, bigints and such structs, or null unless it is one JSON object that fits.
+
+    At any depth, a struct needs an object and a bigint a plain 64-bit integer, while a string takes any value, as
+    in ``object_fields``. Missing and null fields are null, and the last of a repeated name counts.
+    """
+
+    def parse(json: Column) -> Column:
+        # One typed parse settles nearly every text. It would respell fractions, though, and refuse a wrong
+        # value that a repeat of its name makes good, so those texts are read again, level by level.
+        direct = F.when(~json.rlike(_INEXACT_NUMBER), _parse_whole(json, shape))
+        marked = F.regexp_replace(_mark_strings(json), _NEXT_NUMBER, f'$1"<{_SEAL}$2{_SEAL}>"')
+        checked = _checked(_parse_whole(marked, _marked_shape(shape)), shape)
+        return F.coalesce(direct, let(checked, lambda result: F.when(result["fits"], result["value"])))
+
+    return let(as_column(text), parse)
+
+
+def _mark_strings(text: ColumnOrName) -> Column:
+    """Give every string and name an "s" in front, which tells the string "1" from the number 1 after parsing."""
+    return F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
+
+
+def _marked_shape(shape: StructType) -> StructType:
+    return StructType([StructField(f"s{name}", StringType()) for name in shape.names])
+
+
+def _checked(marked_fields: Column, shape: StructType) -> Column:
+    """A struct of the typed ``value`` of one level's marked texts, and whether it ``fits`` the shape."""
+
+    def outcome(value: Column, fits: Column) -> Column:
+        return F.struct(value.alias("value"), fits.alias("fits"))
+
+    def convert(text: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            return _checked(F.when(text.startswith("{"), F.from_json(text, _marked_shape(kind))), kind)
+        if isinstance(kind, LongType):
+            number = F.regexp_extract(text, rf"\A<{_SEAL}(-?[0-9]+){_SEAL}>", 1).try_cast("bigint")
+            return outcome(number, number.isNotNull())
+        unmarked = F.regexp_replace(text, f'(")s({_STRING_BODY}")|"?<{_SEAL}|{_SEAL}>"?', "$1$2")
+        return outcome(F.when(text.startswith("s"), F.substr(text, F.lit(2))).otherwise(unmarked), F.lit(True))
+
+    def level(fields: Column) -> Column:
+        def combine(parts: Column) -> Column:
+            value = F.struct(*(parts[name]["value"].alias(name) for name in shape.names))
+            fits = [fields[f"s{name}"].isNull() | parts[name]["fits"] for name in shape.names]
+            return outcome(F.when(fields.isNotNull(), value), F.least(fields.isNotNull(), *fits))
+
+        return let(F.struct(*(convert(fields[f"s{one.name}"], one.dataType).alias(one.name) for one in shape)), combine)
+
+    return let(marked_fields, level)
+
+
 def field_types(text: ColumnOrName) -> Column:
     """An array of ``(field, json_type)`` for the top-level fields of one JSON object, else null.
 
     The last of a repeated name counts.
     """
-    # Every string gets an "s" in front, which tells the string "1" from the number 1 after parsing.
-    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
 
     def json_type(value: Column) -> Column:
         return (
@@ -89,5 +140,5 @@ def field_types(text: ColumnOrName) -> Column:
 
         return F.transform(F.array_distinct(last_first["key"]), entry)
 
-    parsed = _parse_whole(marked, MapType(StringType(), StringType()))
+    parsed = _parse_whole(_mark_strings(text), MapType(StringType(), StringType()))
     return let(F.reverse(F.map_entries(parsed)), describe)

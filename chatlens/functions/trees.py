@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,44 +66,111 @@ def _as_arrays(tree: Tree, column_of: np.ndarray) -> tuple:
     )
 
 
-def margin_function(trees: Sequence[Tree], width: int, staged: bool = False) -> Callable[..., Column]:
-    """A column function for the weighted sum of the trees' leaves, rounded to nine decimals.
-
-    It takes an array of buckets, each counting 1, and optionally an array of what each counts instead.
-    A null array gives null. With ``staged`` it gives the sums of the first 1, 2, ... trees as an array.
+class _Walker(NamedTuple):
+    """Functions for tasks. They hold only arrays, so executors don't need this package.
 
-    All rows of an Arrow batch step down a tree together. The same model as ``CASE`` expressions has
-    thousands of branches, which are slow to plan and to run. The function holds only arrays, so
-    executors don't need this package.
+    Counts lie row after row, with a column per tested bucket and a last one for all other buckets.
     """
+
+    columns: int
+    column_of: np.ndarray
+    count: Callable[..., np.ndarray]
+    margins: Callable[[Callable[[np.ndarray], np.ndarray], int], np.ndarray]
+
+
+def _walker(trees: Sequence[Tree], width: int) -> _Walker:
     tested = split_buckets(trees)
     columns = len(tested) + 1
     column_of = np.full(width, len(tested))
     column_of[tested] = np.arange(len(tested))
     forest = [_as_arrays(tree, column_of) for tree in trees]
-    slice_rows = max(1, _SLICE_CELLS // columns)
 
-    def leaf_values(buckets: pa.Array, amounts: pa.Array | None = None) -> np.ndarray:
-        row_starts = np.arange(len(buckets)) * columns
-        cells = row_starts[buckets.value_parent_indices()] + column_of[buckets.flatten()]
-        counts = np.bincount(cells, None if amounts is None else amounts.flatten(), len(buckets) * columns)
-        leaves = np.empty((len(forest), len(buckets)))
+    def count(buckets: pa.Array, amounts: pa.Array | None = None) -> np.ndarray:
+        cells = buckets.value_parent_indices().to_numpy() * columns + column_of[buckets.flatten()]
+        return np.bincount(cells, None if amounts is None else amounts.flatten(), len(buckets) * columns)
+
+    def margins(count_in: Callable[[np.ndarray], np.ndarray], rows: int) -> np.ndarray:
+        """The rows' margins after each tree. ``count_in`` gives every row's count in a column of its own."""
+        leaves = np.empty((len(forest), rows))
         for tree_at, (depth, root, column, threshold, children, value) in enumerate(forest):
-            at = np.full(len(buckets), root)
+            at = np.full(rows, root)
             for _ in range(depth):
-                at = children[2 * at + (counts[row_starts + column[at]] > threshold[at])]
+                at = children[2 * at + (count_in(column[at]) > threshold[at])]
             leaves[tree_at] = value[at]
-        return leaves
+        # Adding zero turns -0.0 into 0.0.
+        return leaves.cumsum(axis=0).round(MARGIN_DECIMALS) + 0.0
+
+    return _Walker(columns, column_of, count, margins)
+
+
+def margin_function(trees: Sequence[Tree], width: int, staged: bool = False) -> Callable[..., Column]:
+    """A column function for the weighted sum of the trees' leaves, rounded to nine decimals.
+
+    It takes an array of buckets, each counting 1, and optionally an array of what each counts instead.
+    A null array gives null, without a walk. With ``staged`` it gives the sums of the first 1, 2, ... trees
+    as an array.
+
+    All rows of an Arrow batch step down a tree together. The same model as ``CASE`` expressions has
+    thousands of branches, which are slow to plan and to run.
+    """
+    columns, _, count, margins = _walker(trees, width)
+    stages, slice_rows = len(trees) if staged else 1, max(1, _SLICE_CELLS // columns)
+
+    def walk(*arrays: pa.Array) -> np.ndarray:
+        counts, row_starts = count(*arrays), np.arange(len(arrays[0])) * columns
+        return margins(lambda column: counts[row_starts + column], len(row_starts))[-stages:].T
 
     @F.arrow_udf("array<double>" if staged else "double")
     def tree_margin(*arrays: pa.Array) -> pa.Array:
-        rows, missing = len(arrays[0]), arrays[0].is_null()
-        slices = ([array.slice(start, slice_rows) for array in arrays] for start in range(0, rows, slice_rows))
-        sums = np.hstack([leaf_values(*part) for part in slices]).cumsum(axis=0)
-        # Adding zero turns -0.0 into 0.0.
-        margins = (sums if staged else sums[-1]).round(MARGIN_DECIMALS) + 0.0
+        sums, missing = np.zeros((len(arrays[0]), stages)), arrays[0].is_null()
+        present = np.flatnonzero(arrays[0].is_valid())
+        for start in range(0, len(present), slice_rows):
+            rows = present[start : start + slice_rows]
+            sums[rows] = walk(*(array.take(rows) for array in arrays))
         if staged:
-            return pa.ListArray.from_arrays(np.arange(rows + 1) * len(forest), margins.T.ravel(), mask=missing)
-        return pa.array(margins, mask=missing.to_numpy(zero_copy_only=False))
+            return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * stages, sums.ravel(), mask=missing)
+        return pa.array(sums.ravel(), mask=missing.to_numpy(zero_copy_only=False))
 
     return tree_margin
+
+
+def key_token_function(trees: Sequence[Tree], width: int) -> Callable[[Column, Column], Column]:
+    """A column function of a text's tokens and their buckets, for the token that does most for its class.
+
+    It gives a struct of the ``margin``, the ``key_token`` whose removal moves the margin furthest towards the
+    other class, the lowest on a tie, and the ``margin_without`` it. The last two are null if no removal moves it
+    that way. A text is counted once, and each token's occurrences are subtracted during its own walk, so the
+    work is linear in the text's length.
+    """
+    columns, column_of, count, margins = _walker(trees, width)
+    slice_rows = max(1, _SLICE_CELLS // columns)
+
+    def explain(tokens: pa.Array, buckets: pa.Array) -> pa.Array:
+        counts, row_starts = count(buckets), np.arange(len(buckets)) * columns
+        margin = margins(lambda column: counts[row_starts + column], len(buckets))[-1]
+        occurrences = pa.table(
+            {"row": tokens.value_parent_indices(), "token": tokens.flatten(), "column": column_of[buckets.flatten()]}
+        )
+        tested = occurrences.filter(pc.less(occurrences["column"], columns - 1))
+        distinct = tested.group_by(tested.column_names, use_threads=False).aggregate([([], "count_all")])
+        distinct = distinct.sort_by("token")
+        row, own, times = (distinct[name].to_numpy() for name in ("row", "column", "count_all"))
+        starts = row_starts[row]
+        without = margins(lambda column: counts[starts + column] - times * (column == own), len(row))[-1]
+
+        sign = np.where(margin[row] > 0, 1, -1)
+        order = np.lexsort([sign * without, row])
+        order = order[(sign * without < sign * margin[row])[order]]
+        explained, firsts = np.unique(row[order], return_index=True)
+        best = np.full(len(margin), -1)
+        best[explained] = order[firsts]
+        best = pa.array(best, mask=best < 0)
+        fields = [margin, distinct["token"].combine_chunks().take(best), pa.array(without).take(best)]
+        return pa.StructArray.from_arrays(fields, ["margin", "key_token", "margin_without"], mask=tokens.is_null())
+
+    @F.arrow_udf("struct<margin: double, key_token: string, margin_without: double>")
+    def key_token(tokens: pa.Array, buckets: pa.Array) -> pa.Array:
+        starts = range(0, len(tokens), slice_rows)
+        return pa.concat_arrays([explain(tokens[at:][:slice_rows], buckets[at:][:slice_rows]) for at in starts])
+
+    return key_token

@@ -11,6 +11,7 @@ from chatlens.plans import (
     corpus,
     evaluation,
     features,
+    language_models,
     languages,
     profiles,
     records,
@@ -24,6 +25,7 @@ _MODULES = (
     corpus,
     features,
     training,
+    language_models,
     evaluation,
     vocabulary,
     profiles,

@@ -5,11 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.columns import once, total
+from chatlens.functions.columns import once
 from chatlens.functions.words import words
 from chatlens.operators import profiles
 from chatlens.operators.language import UNKNOWN, LanguageDetector
-from chatlens.workspace import materialize
+from chatlens.operators.literals import small_table
+from chatlens.workspace import Scratch, materialize
 
 
 class Adaptation(NamedTuple):
@@ -21,28 +22,23 @@ def adapt_profiles(messages: DataFrame, initial: DataFrame, steps: int = 3) -> A
     """Rebuild the profiles ``steps`` times from the messages as the profiles before label them.
 
     A language that is given no message keeps its profile. The report counts, per ``round_no`` and
-    ``lang``, the messages and those that had another label before. Only profiles are stored between
-    steps, since detecting a text again costs less than writing it out.
+    ``lang``, the messages and those that had another label before. Each round's labels are stored beside
+    the words, so a text is cut once and detected once per round.
     """
-    with_text = messages.where(F.col("message").isNotNull())
-    texts = with_text.select("archive_id", once(words("message")).alias("words"))
-    current, detectors = initial, [LanguageDetector(initial)]
-    for _ in range(steps):
-        labelled = detectors[-1].label_words(texts, "words").withColumn("lang", once("lang"))
-        counts = profiles.count_grams(labelled.where(F.col("lang") != UNKNOWN), ["lang"], "words")
-        rebuilt = materialize(profiles.from_counts(counts))
-        unused = set(detectors[-1].languages) - {row.lang for row in rebuilt.select("lang").distinct().collect()}
-        current = rebuilt.unionByName(current.where(F.col("lang").isin(unused)))
-        detectors.append(LanguageDetector(current))
-
-    names = [f"lang_{step}" for step in range(steps + 1)]
-    for detector, name in zip(detectors, names):
-        texts = detector.label_words(texts, "words", name)
-    histories = texts.groupBy(F.array(*names).alias("history")).count()
-    moved = F.col("lang") != F.get("history", F.col("round_no") - 1)
-    report = (
-        histories.select("*", F.posexplode_outer("history").alias("round_no", "lang"))
-        .groupBy("round_no", "lang")
-        .agg(F.sum("count").alias("messages"), total(F.when(moved, F.col("count"))).alias("gained"))
-    )
-    return Adaptation(current, report)
+    spark = messages.sparkSession
+    texts = messages.where(F.col("message").isNotNull()).select(once(words("message")).alias("words"))
+    texts, current, report = texts.withColumn("lang", F.lit(None).cast("string")), initial, []
+    with Scratch(spark, "adaptation") as scratch:
+        for round_no in range(steps + 1):
+            detector = LanguageDetector(current)
+            texts = detector.label_words(texts.select("words", F.col("lang").alias("before")), "words")
+            if round_no < steps:
+                texts = scratch.store(texts)
+            tallies = texts.groupBy("lang").agg(F.count("*"), F.count_if(F.col("lang") != F.col("before"))).collect()
+            report += [(round_no, *tally) for tally in tallies]
+            if round_no < steps:
+                counts = profiles.count_grams(texts.where(F.col("lang") != UNKNOWN), ["lang"], "words")
+                unused = set(detector.languages) - {tally.lang for tally in tallies}
+                kept = current.where(F.col("lang").isin(unused))
+                current = materialize(profiles.from_counts(counts).unionByName(kept))
+    return Adaptation(current, small_table(spark, report, "round_no int, lang string, messages bigint, gained bigint"))

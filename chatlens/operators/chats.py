@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.columns import total
 from chatlens.functions.sketches import distinct_sketch
-from chatlens.functions.times import day_of, sent_seconds, week_of
+from chatlens.functions.times import day_of, epoch_seconds, sent_seconds, week_of
 from chatlens.operators.language import UNKNOWN
 from chatlens.operators.literals import small_table
-from chatlens.operators.ordering import ordered_blocks, top_rows
+from chatlens.operators.ordering import top_rows
 from chatlens.operators.sentiment import NEGATIVE, POSITIVE, SentimentModel, count_negatives, count_positives
 
 TREND_DAYS = 7
+# A sender's messages are put in order within slots of this many seconds of arrival.
+_SLOT_SECONDS = 60
 
 
 def _positive_share(positives: Column, negatives: Column) -> Column:
@@ -104,24 +106,24 @@ def most_negative(scored: DataFrame, count: int = 10, min_scored: int = 10) -> D
 def summarise_senders(messages: DataFrame, model: SentimentModel) -> DataFrame:
     """Each sender's activity, latest name, mood and longest run of negative messages, from unscored rows."""
     sent = messages.where(F.col("from_username").isNotNull())
-    per_name = sent.groupBy("from_username", "chat_id", "user_full_name").agg(
-        F.count("*").alias("messages"), F.max(F.struct("archived_at", "archive_id")).alias("last_used")
+    name = F.when(F.col("user_full_name").isNotNull(), F.struct("archived_at", "archive_id", "user_full_name"))
+    scored = sent.select(
+        "from_username",
+        F.floor(epoch_seconds("archived_at") / _SLOT_SECONDS).cast("bigint").alias("block"),
+        "archived_at",
+        "archive_id",
+        name.alias("name"),
+        model.sentiment("message").alias("sentiment"),
     )
-    when_named = F.when(F.col("user_full_name").isNotNull(), F.col("last_used"))
-    activity = per_name.groupBy("from_username").agg(
-        F.sum("messages").alias("messages"),
-        F.count_distinct("chat_id").alias("chats"),
-        F.max_by("user_full_name", when_named).alias("latest_name"),
-    )
-    texts = sent.where(F.col("message").isNotNull()).select("from_username", "archived_at", "archive_id", "message")
-    # Scoring comes after the cut into blocks, whose sampling pass would otherwise repeat it.
-    blocks = ordered_blocks(texts, "from_username", "archived_at", "archive_id")
-    moods = _negative_runs(blocks.withColumn("sentiment", model.sentiment("message")))
-    return activity.join(moods, "from_username", "left").fillna(0)
+    # Distinct chats don't add up over blocks, so they come from a scan of just these two columns.
+    chats = sent.groupBy("from_username").agg(F.count_distinct("chat_id").alias("chats"))
+    moods = ("positives", "negatives", "longest_negative_run")
+    summary = _stitch_blocks(scored).join(chats, "from_username")
+    return summary.select("from_username", "messages", "chats", "latest_name", *moods)
 
 
-def _negative_runs(blocks: DataFrame) -> DataFrame:
-    """``positives, negatives, longest_negative_run`` per sender.
+def _stitch_blocks(blocks: DataFrame) -> DataFrame:
+    """``messages, latest_name, positives, negatives, longest_negative_run`` per sender.
 
     Inside a block, a run is known by the number of positive rows before it. Each block reports its longest
     run and the runs at its head and tail. A head continues the tail of the last block with a positive row.
@@ -130,9 +132,11 @@ def _negative_runs(blocks: DataFrame) -> DataFrame:
     runs = (
         blocks.withColumn("run", F.count_if(F.col("sentiment") == POSITIVE).over(in_block))
         .groupBy("from_username", "block", "run")
-        .agg(count_negatives())
+        .agg(count_negatives(), F.count("*").alias("messages"), F.max("name").alias("name"))
     )
     summaries = runs.groupBy("from_username", "block").agg(
+        F.sum("messages").alias("messages"),
+        F.max("name").alias("name"),
         F.max("run").alias("positives"),
         F.sum("negatives").alias("negatives"),
         F.max("negatives").alias("longest"),
@@ -152,6 +156,8 @@ def _negative_runs(blocks: DataFrame) -> DataFrame:
     head_starts_at = F.max("tail_starts_at").over(across.rowsBetween(Window.unboundedPreceding, -1))
     stitched = summaries.withColumn("whole_head", F.col("head_ends_at") - F.coalesce(head_starts_at, F.lit(0)))
     return stitched.groupBy("from_username").agg(
+        F.sum("messages").alias("messages"),
+        F.max("name")["user_full_name"].alias("latest_name"),
         F.sum("positives").alias("positives"),
         F.sum("negatives").alias("negatives"),
         F.max(F.greatest("longest", "whole_head")).alias("longest_negative_run"),

@@ -45,10 +45,10 @@ def route(members: DataFrame) -> DataFrame:
     )
 
 
-def examples(posts: DataFrame) -> DataFrame:
-    """``post_id, label, message`` of the rows that have a message and are in a class."""
+def examples(posts: DataFrame, *carried: str) -> DataFrame:
+    """``post_id, label, message`` and the ``carried`` columns of the rows that have a message and are in a class."""
     usable = posts.where(in_any_class() & F.col("message").isNotNull())
-    return usable.select("post_id", encoded_label().alias("label"), "message")
+    return usable.select("post_id", encoded_label().alias("label"), "message", *carried)
 
 
 def rejects(posts: DataFrame) -> DataFrame:
@@ -95,12 +95,13 @@ def identify_posts(corpus: DataFrame) -> DataFrame:
     """Give rows of ``message, is_positive`` a ``post_id`` that doesn't depend on file layout or order.
 
     The id hashes the content and the copy's number. Copies are counted and made again in portions, so
-    that a post with very many of them is numbered by many tasks.
+    that a post with very many of them is numbered by many tasks. Only such posts are shuffled twice.
     """
     counted = corpus.groupBy("message", "is_positive").agg(F.count("*").alias("copies"))
-    first_copies = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_ROW))
-    portions = counted.withColumn("first_copy", F.explode(first_copies))
-    portions = portions.repartition(shuffle_partitions(corpus.sparkSession), "message", "is_positive", "first_copy")
+    later_portions = F.explode(F.sequence(F.lit(_COPIES_PER_ROW + 1), "copies", F.lit(_COPIES_PER_ROW)))
+    overflow = counted.where(F.col("copies") > _COPIES_PER_ROW).withColumn("first_copy", later_portions)
+    overflow = overflow.repartition(shuffle_partitions(corpus.sparkSession), "message", "is_positive", "first_copy")
+    portions = counted.withColumn("first_copy", F.lit(1).cast("bigint")).union(overflow)
     last_copy = F.least(F.col("first_copy") + (_COPIES_PER_ROW - 1), "copies")
     copies = portions.withColumn("copy_no", F.explode(F.sequence("first_copy", last_copy)))
     post_id = F.xxhash64("message", F.isnull("message"), "is_positive", F.isnull("is_positive"), "copy_no")

@@ -56,7 +56,7 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS, boosting: Boosting =
         balanced = others.where(balance(others, "label", LABELS, "post_id", boosting.seed).kept)
         return fit(balanced, boosting).export(spark, f"without fold {fold}")
 
-    models = _fit_each(fit_without, range(1, folds + 1), folded, boosting.features.width)
+    models = fit_each(fit_without, range(1, folds + 1), folded, boosting.features.width)
     by_fold = [
         model.sentiment(F.when(F.col("fold") == fold, F.col("message")))
         for fold, model in enumerate(models, start=1)
@@ -81,7 +81,7 @@ def tune(
         fitted = fit(train_part(examples), settings)
         return fitted, *tally_splits(fitted.predict(examples))
 
-    fits, trains, validations = zip(*_fit_each(attempt, grid, examples, sum(widths) // len(widths)))
+    fits, trains, validations = zip(*fit_each(attempt, grid, examples, sum(widths) // len(widths)))
     best = min(range(len(grid)), key=lambda at: validations[at].wrong)
     rows = [
         (*point, train.examples, validation.examples, train.error, validation.error, point == grid[best])
@@ -113,7 +113,7 @@ def learning_curve(
         "train_percent int, train_examples bigint, validation_examples bigint, train_error double,"
         " validation_error double"
     )
-    return small_table(spark, _fit_each(attempt, percents, examples, boosting.features.width), schema)
+    return small_table(spark, fit_each(attempt, percents, examples, boosting.features.width), schema)
 
 
 def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
@@ -131,13 +131,13 @@ def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOST
             rows.append((trained_on, tested_on, validation.examples, validation.wrong, validation.error))
         return rows
 
-    outcomes = _fit_each(attempt, list(variants), examples, boosting.features.width)
+    outcomes = fit_each(attempt, list(variants), examples, boosting.features.width)
     rows = [row for outcome in outcomes for row in outcome]
     schema = "trained_on string, tested_on string, validation_examples bigint, wrong bigint, error double"
     return small_table(spark, rows, schema)
 
 
-def _fit_each(
+def fit_each(
     attempt: Callable[[Setting], Outcome], settings: Sequence[Setting], examples: DataFrame, width: int
 ) -> list[Outcome]:
     """Run the attempts side by side as far as memory allows.

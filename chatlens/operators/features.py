@@ -44,14 +44,16 @@ def with_entries(lines: DataFrame) -> DataFrame:
     return lines.withColumn("entries", once(parse_numbers("numbers")))
 
 
-def previews(posts: DataFrame, examples: int = 5, rejects: int = 10) -> DataFrame:
+def previews(
+    posts: DataFrame, examples: int = 5, rejects: int = 10, features: Featurizer = STANDARD_FEATURES
+) -> DataFrame:
     """The first examples as tokens and as ``bucket:count`` lists, and the first rejects, by ``post_id``."""
     first_examples = corpus.examples(posts).orderBy("post_id").limit(examples)
     views = first_examples.select(
         "post_id",
         "label",
-        STANDARD_FEATURES.seen_text("message").alias("tokens"),
-        let(F.sort_array(STANDARD_FEATURES.buckets("message")), _count_list).alias("features"),
+        features.seen_text("message").alias("tokens"),
+        let(F.sort_array(features.buckets("message")), _count_list).alias("features"),
     )
     first_rejects = corpus.rejects(posts).orderBy("post_id").limit(rejects)
     refused = first_rejects.select(

@@ -6,59 +6,70 @@ missing gram adds nothing and the sums don't depend on their order.
 """
 
 import json
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import ColumnOrName, as_column, once
-from chatlens.functions.gram_weights import gram_scorer
+from chatlens.functions.gram_weights import gram_code, gram_scorer
 from chatlens.functions.words import words
-from chatlens.operators.joins import broadcast_limit, salted_lookup
-from chatlens.operators.profiles import count_grams
-from chatlens.workspace import materialize
+from chatlens.operators.joins import broadcast_limit
+from chatlens.workspace import store
 
 UNKNOWN = "unknown"
 WEIGHT_SCALE = 1_000_000
 SMOOTHING = 0.00005
 # More profiles than the world has languages mean that the tags are not language codes.
 MAX_LANGUAGES = 10_000
-_WEIGHT_ROW_BYTES = 32
-_MATRIX_CELL_BYTES = 4
+# What a weight takes besides the name of its language.
+_WEIGHT_ROW_BYTES = 16
+_WEIGHTS_PER_READ = 1024 * 1024
 
 
 def gram_weights(profiles: DataFrame) -> DataFrame:
-    """``lang, gram, weight``. A gram that no word can have, such as a lone space, becomes the empty one."""
+    """``lang, code, weight``, without grams that no word can have, such as a lone space."""
     share = F.col("gram_count") / F.col("total")
     weight = F.floor(WEIGHT_SCALE * F.log(1 + share / SMOOTHING) + 0.5).cast("int")
-    gram = F.when(F.col("gram").rlike(r"\A ?[^ \x00]+ ?\z"), F.col("gram")).otherwise("")
-    return profiles.select("lang", gram.alias("gram"), weight.alias("weight"))
+    possible = profiles.where(F.col("gram").rlike(r"\A ?[^ \x00]+ ?\z"))
+    return possible.select("lang", gram_code("gram").alias("code"), weight.alias("weight"))
+
+
+def _broadcast_weights(weights: DataFrame) -> Callable[[], Iterable[pa.RecordBatch]]:
+    shared = weights.sparkSession.sparkContext.broadcast(weights.toArrow().sort_by("lang").to_batches())
+    return lambda: shared.value
+
+
+def _stored_weights(weights: DataFrame) -> Callable[[], Iterable[pa.RecordBatch]]:
+    uris = store(weights.hint("rebalance", "lang").sortWithinPartitions("lang")).inputFiles()
+
+    def read() -> Iterator[pa.RecordBatch]:
+        for file_system, path in map(FileSystem.from_uri, uris):
+            with pq.ParquetFile(path, filesystem=file_system) as file:
+                yield from file.iter_batches(_WEIGHTS_PER_READ, use_threads=False)
+
+    return read
 
 
 class LanguageDetector:
-    """Reads a set of profiles once and labels any number of DataFrames with it.
+    """Reads a set of profiles once and labels any number of tables and streams with it.
 
-    Profiles within the broadcast limit travel to the executors as a matrix, and detection is then a map
-    without any shuffle. Larger ones stay a table, which the grams of the distinct texts are joined to.
-    Both ways give the same result, but on a stream the second works only inside ``foreachBatch``.
+    Detection is a map without a shuffle or state, whatever the size of the profiles. Within the broadcast
+    limit they travel to the executors. Larger ones are stored once in the shared folder, from which tasks
+    stream them piece by piece.
     """
 
     def __init__(self, profiles: DataFrame):
-        weights = gram_weights(profiles)
-        limit = broadcast_limit(profiles)
-        row_limit = limit // _WEIGHT_ROW_BYTES
-        head = weights.limit(row_limit + 1).toArrow()
-        self.languages = sorted(head["lang"].unique().to_pylist())
-        matrix_bytes = len(self.languages) * len(head["gram"].unique()) * _MATRIX_CELL_BYTES
-        self._scorer = self._weights_by_gram = None
-        if len(head) <= row_limit and matrix_bytes <= limit:
-            self._scorer = gram_scorer(profiles.sparkSession, head, self.languages)
-            return
-
-        self.languages = sorted(row.lang for row in weights.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(self.languages) > MAX_LANGUAGES:
+        row_bytes = F.octet_length("lang") + _WEIGHT_ROW_BYTES
+        sizes = dict(profiles.groupBy("lang").agg(F.sum(row_bytes)).take(MAX_LANGUAGES + 1))
+        if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"Found more than {MAX_LANGUAGES:,} language profiles; check the tags.")
-        by_gram = weights.groupBy("gram").agg(F.collect_list(F.struct("lang", "weight")).alias("weights"))
-        self._weights_by_gram = materialize(by_gram.where(F.col("gram") != ""))
+        self.languages = sorted(sizes)
+        share = _broadcast_weights if sum(sizes.values()) <= broadcast_limit(profiles) else _stored_weights
+        self._scorer = gram_scorer(share(gram_weights(profiles)), self.languages)
 
     def names(self) -> Column:
         """The profiles' names as an array, in code-point order."""
@@ -70,30 +81,11 @@ class LanguageDetector:
 
     def label_words(self, rows: DataFrame, word_lists: ColumnOrName, output: str = "lang") -> DataFrame:
         """Like ``label``, for texts that have been cut into words already."""
-        if self._scorer:
-            return rows.withColumn(output, F.coalesce(self._scorer.best_language(word_lists), F.lit(UNKNOWN)))
-        best = F.get(self.names(), F.array_position("scores", F.array_max("scores")).cast("int") - 1)
-        return self.with_scores(rows, word_lists).withColumn(output, F.coalesce(best, F.lit(UNKNOWN))).drop("scores")
+        return rows.withColumn(output, F.coalesce(self._scorer.best_language(word_lists), F.lit(UNKNOWN)))
 
     def with_scores(self, rows: DataFrame, word_lists: ColumnOrName) -> DataFrame:
         """Add ``scores``, one per language in the order of ``names``, or null if no gram is known."""
-        if self._scorer:
-            return rows.withColumn("scores", once(self._scorer.scores(word_lists)))
-
-        keyed = materialize(rows.withColumn("text_key", F.unhex(F.sha2(F.array_join(word_lists, " "), 256))))
-        texts = keyed.select("text_key", as_column(word_lists).alias("words")).distinct()
-        grams = count_grams(texts, ["text_key"], "words")
-        weighed = salted_lookup(grams, self._weights_by_gram, "gram", F.col("text_key"))
-        scores = (
-            weighed.select("text_key", "gram_count", F.inline("weights"))
-            .groupBy("text_key", "lang")
-            .agg(F.sum(F.col("gram_count") * F.col("weight")).alias("score"))
-            .groupBy("text_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct("lang", "score"))).alias("by_name"))
-        )
-        in_order = F.transform(self.names(), lambda name: F.coalesce(F.col("by_name")[name], F.lit(0)))
-        scores = scores.select("text_key", in_order.alias("scores"))
-        return salted_lookup(keyed, scores, "text_key", F.struct(*rows.columns)).drop("text_key")
+        return rows.withColumn("scores", once(self._scorer.scores(word_lists)))
 
     def candidates(self, rows: DataFrame, text: ColumnOrName = "message", at_least: float = 0.1) -> DataFrame:
         """One row per input row and plausible ``lang``, with its ``place`` from 1 and its ``probability``."""

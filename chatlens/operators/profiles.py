@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.columns import ColumnOrName, total
 from chatlens.functions.words import fold_scripts, words
+from chatlens.operators.joins import lookup
+from chatlens.workspace import materialize
 
 # A profile keeps a gram that occurs at least once per this many letters of its language. A word of k
 # letters has 3k + 1 grams, so a profile holds at most four times this many.
@@ -40,12 +42,13 @@ def language_grams(samples: DataFrame) -> DataFrame:
 def mark_frequent(counts: DataFrame, profile_keys: Sequence[str] = ("lang",)) -> DataFrame:
     """Add ``frequent``: whether a gram is common enough for its profile to keep it.
 
-    The letter counts are joined on, because a window would gather a language's unpruned grams in one task.
+    The letter counts are looked up, because a window would gather a language's unpruned grams in one task.
     """
     single_letters = F.when(F.length("gram") == 1, F.col("gram_count"))
-    letters = counts.groupBy(*profile_keys).agg(total(single_letters).alias("letters"))
+    keyed = materialize(counts).withColumn("profile", F.struct(*profile_keys))
+    letters = keyed.groupBy("profile").agg(total(single_letters).alias("letters"))
     frequent = F.col("gram_count") * LETTERS_PER_KEPT_GRAM >= F.col("letters")
-    return counts.join(letters, list(profile_keys)).withColumn("frequent", frequent).drop("letters")
+    return lookup(keyed, letters, "profile", F.col("gram")).select(*counts.columns, frequent.alias("frequent"))
 
 
 def with_totals(kept: DataFrame, profile_keys: Sequence[str] = ("lang",)) -> DataFrame:

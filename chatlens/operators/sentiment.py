@@ -3,12 +3,12 @@
 import hashlib
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.columns import ColumnOrName, as_column
+from chatlens.functions.columns import ColumnOrName, as_column, once
 from chatlens.functions.text import STANDARD_FEATURES, Featurizer
-from chatlens.functions.trees import Tree, margin_function, split_buckets
+from chatlens.functions.trees import Tree, key_token_function, margin_function, split_buckets
 
 POSITIVE = 1.0
 NEGATIVE = 0.0
@@ -56,7 +56,11 @@ class SentimentModel:
 
     def token_margin(self, tokens: ColumnOrName) -> Column:
         """Like ``margin``, for texts that have been cleaned and cut already."""
-        return margin_function(self.trees, self.features.width)(self.features.hashed(tokens))
+        return self.bucket_margin(self.features.hashed(tokens))
+
+    def bucket_margin(self, buckets: ColumnOrName) -> Column:
+        """Like ``margin``, for tokens that have been hashed already."""
+        return margin_function(self.trees, self.features.width)(buckets)
 
     def sentiment(self, text: ColumnOrName) -> Column:
         return sentiment_of(self.margin(text))
@@ -73,5 +77,16 @@ class SentimentModel:
         amounts = F.transform(buckets, lambda bucket: counts[bucket])
         return margin_function(self.trees, self.features.width)(buckets, amounts)
 
+    def explain(self, rows: DataFrame, text: ColumnOrName = "message") -> DataFrame:
+        """Add ``sentiment``, ``margin`` and the ``key_token`` that does most to give the text that sentiment.
+
+        ``margin_without`` is the margin without that token, and ``decisive`` whether that changes the class.
+        """
+        key_token = key_token_function(self.trees, self.features.width)("tokens", self.features.hashed("tokens"))
+        explained = rows.withColumn("tokens", once(self.features.tokens(text))).withColumn("key", key_token)
+        sentiment = sentiment_of("key.margin")
+        decisive = F.coalesce(sentiment_of("key.margin_without") != sentiment, F.lit(False))
+        return explained.select(*rows.columns, sentiment.alias("sentiment"), "key.*", decisive.alias("decisive"))
+
     def first_trees(self, count: int) -> "SentimentModel":
         return replace(self, trees=self.trees[:count])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import chats
 from chatlens.plans.shipped import shipped_detector, shipped_enricher, shipped_model
-from chatlens.sources.tables import read_spread, read_table
+from chatlens.sources.tables import read_spread
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's activity and mood, with their longest run of negative messages."""
-    return chats.summarise_senders(read_table(spark, data_dir, "chat_messages"), shipped_model(spark, data_dir))
+    return chats.summarise_senders(read_spread(spark, data_dir, "chat_messages"), shipped_model(spark, data_dir))
 
 
 def chat_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,12 @@ def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("sentiment", sentiment_of("margin"))
 
 
+def explain_message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token that does most to give each archived message its sentiment, and whether the class hangs on it."""
+    texts = read_spread(spark, data_dir, "chat_messages").where(F.col("message").isNotNull())
+    return shipped_model(spark, data_dir).explain(texts.select("archive_id", "message")).drop("message")
+
+
 def score_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score feature vectors that arrive as text, refusing invalid ones and those of another width."""
     model = shipped_model(spark, data_dir)

@@ -1,5 +1,6 @@
 """The trainer, and jobs that study how the sentiment model should be trained."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,14 @@ from chatlens.operators.boosting import (
     fit_while_improving,
     require_both_labels,
 )
+from chatlens.operators.features import previews
 from chatlens.operators.literals import small_table
-from chatlens.operators.sentiment import SentimentModel
+from chatlens.operators.sentiment import SentimentModel, sentiment_of
 from chatlens.sources import files
 from chatlens.sources.corpus_files import corpus_as_files, read_corpus
 from chatlens.sources.models import MODEL_SCHEMA, load_model, save_model
 from chatlens.sources.tables import read_spread, read_table, write_and_read
-from chatlens.workspace import materialize, new_folder
+from chatlens.workspace import Scratch, materialize, new_folder
 
 MALFORMED_LINE = "malformed_line"
 LONGEST_BOOSTING = Boosting(trees=60)
@@ -40,47 +42,53 @@ def train_model(
     report_path: str | None = None,
     name: str = "trained",
     boosting: Boosting = STANDARD_BOOSTING,
+    on_previews: Callable[[DataFrame], None] | None = None,
 ) -> Training:
     """Train on labelled JSON Lines files and save the model in ``model_path``.
 
     Classes are cut to one size, posts without a message are then rejected, and 30% of the rest are held
     out. ``report_path`` receives the parsed ``lines``, the ``quarantine`` of malformed lines and rejected
-    posts, the ``accuracy`` per split and label, and a ``sample`` of 100 predictions.
+    posts, the ``accuracy`` per split and label, and a ``sample`` of 100 predictions. Before the fit,
+    ``on_previews`` is shown a few token lists, feature vectors and rejects.
     """
     if files.exists(spark, model_path):
         raise FileExistsError(f"{model_path} exists already; a model is saved in a new folder.")
     report_path = report_path or new_folder(spark, "training")
     lines = write_and_read(read_corpus(spark, corpus_path), f"{report_path}/lines")
-    members = materialize(corpus.class_members(corpus.identify_posts(lines)))
-    cut = balance(members, "class_name", list(corpus.CLASS_TEXTS), "post_id", boosting.seed)
-    kept = members.where(cut.kept)
-
-    malformed = lines.where("malformed").select(F.lit(MALFORMED_LINE).alias("reason"), "raw_line")
-    rejected = corpus.rejects(kept).select(F.col("reject_reason").alias("reason"), "class_name", "is_positive")
-    quarantine = malformed.unionByName(rejected, allowMissingColumns=True)
-    quarantine = write_and_read(quarantine, f"{report_path}/quarantine")
-    if empty := [class_name for class_name, size in cut.sizes.items() if not size]:
-        raise NotEnoughExamples(f"Can't train: {corpus_path} has no {' and no '.join(empty)} posts.")
-
-    examples = corpus.with_split(corpus.examples(kept), seed=boosting.seed)
-    model = fit(corpus.train_part(examples), boosting).export(spark, name)
-    save_model(spark, model, model_path)
-
-    totals = {
-        "corpus_rows": lines.count(),
-        "positives": cut.sizes["positive"],
-        "negatives": cut.sizes["negative"],
-        "class_size": cut.class_size,
-        "rejected": quarantine.where(F.col("reason") == corpus.NULL_MESSAGE).count(),
-    }
-    predicted = examples.withColumn("prediction", model.sentiment("message"))
-    accuracy = evaluation.recall_report(predicted, "split", corpus.SPLITS, "split_error")
-    accuracy = accuracy.withColumns({column: F.lit(value).cast("bigint") for column, value in totals.items()})
-    return Training(
-        model,
-        write_and_read(accuracy, f"{report_path}/accuracy"),
-        write_and_read(evaluation.sample_predictions(examples, model), f"{report_path}/sample"),
-    )
+    with Scratch(spark, "training") as scratch:
+        posts = corpus.class_members(corpus.identify_posts(lines))
+        members = scratch.store(posts.withColumn("buckets", boosting.features.buckets("message")))
+        cut = balance(members, "class_name", list(corpus.CLASS_TEXTS), "post_id", boosting.seed)
+        kept = members.where(cut.kept)
+
+        malformed = lines.where("malformed").select(F.lit(MALFORMED_LINE).alias("reason"), "raw_line")
+        rejected = corpus.rejects(kept).select(F.col("reject_reason").alias("reason"), "class_name", "is_positive")
+        quarantine = malformed.unionByName(rejected, allowMissingColumns=True)
+        quarantine = write_and_read(quarantine, f"{report_path}/quarantine")
+        if empty := [class_name for class_name, size in cut.sizes.items() if not size]:
+            raise NotEnoughExamples(f"Can't train: {corpus_path} has no {' and no '.join(empty)} posts.")
+        if on_previews:
+            on_previews(previews(kept, features=boosting.features))
+
+        examples = corpus.with_split(corpus.examples(kept, "buckets"), seed=boosting.seed)
+        model = fit(corpus.train_part(examples), boosting).export(spark, name)
+        save_model(spark, model, model_path)
+
+        totals = {
+            "corpus_rows": lines.count(),
+            "positives": cut.sizes["positive"],
+            "negatives": cut.sizes["negative"],
+            "class_size": cut.class_size,
+            "rejected": quarantine.where(F.col("reason") == corpus.NULL_MESSAGE).count(),
+        }
+        predicted = examples.withColumn("prediction", sentiment_of(model.bucket_margin("buckets")))
+        accuracy = evaluation.recall_report(predicted, "split", corpus.SPLITS, "split_error")
+        accuracy = accuracy.withColumns({column: F.lit(value).cast("bigint") for column, value in totals.items()})
+        return Training(
+            model,
+            write_and_read(accuracy, f"{report_path}/accuracy"),
+            write_and_read(evaluation.sample_predictions(examples, model), f"{report_path}/sample"),
+        )
 
 
 def train_on_corpus_lines(spark: SparkSession, data_dir: str, output: str, boosting: Boosting) -> Training:

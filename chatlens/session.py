@@ -2,13 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# The streams keep state without a time limit, so it belongs on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def get_session(app_name: str = "chatlens") -> SparkSession:
@@ -16,10 +10,7 @@ def get_session(app_name: str = "chatlens") -> SparkSession:
     if running := SparkSession.getActiveSession():
         return running
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    context, settings = spark.sparkContext, dict(STATE_SETTINGS)
-    if context.master.startswith("local"):
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for key, value in settings.items():
-        if not context.getConf().contains(key):
-            spark.conf.set(key, value)
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
     return spark

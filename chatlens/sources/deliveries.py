@@ -4,12 +4,12 @@ import math
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.operators.ordering import shuffle_partitions
 from chatlens.sources import files
-from chatlens.sources.tables import SCHEMAS, read_table, table_path, useful_tasks
+from chatlens.sources.tables import SCHEMAS, read_table, table_path, useful_tasks, write_and_read
 from chatlens.workspace import new_folder
 
 # A batch of a large table is about this many files, or file splits, per core.
@@ -37,19 +37,30 @@ def batches_needed(spark: SparkSession, data_dir: str, name: str) -> int:
 def cut_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
     """Cut rows into consecutive ranges of a column without nulls, of about equal size.
 
-    Every row is in exactly one load, and the ranges reach the scan as filters.
+    Every row is in exactly one load. Each load scans the rows, so for more than a few use ``stage_loads``.
     """
-    shares = [step / loads for step in range(1, loads)]
-    # The cuts travel as text, because Python would read a timestamp in the machine's time zone.
-    found = rows.agg(F.percentile_approx(column, shares, 50 * loads).cast("array<string>")).first()[0]
-    if found is None:
+    if not (cuts := _cuts(rows, column, loads)):
         return [rows] * loads
     value = F.col(column)
-    cuts = [F.lit(cut).cast(rows.schema[column].dataType) for cut in found]
     ranges = [value <= cuts[0], *((value > low) & (value <= high) for low, high in pairwise(cuts)), value > cuts[-1]]
     return [rows.where(in_range) for in_range in ranges]
 
 
+def stage_loads(rows: DataFrame, column: str, loads: int, folder: str) -> list[DataFrame]:
+    """Like ``cut_into_loads``, but one scan writes every load to its own part of a new folder."""
+    cuts = F.array(*_cuts(rows, column, loads))
+    numbered = rows.withColumn("load_no", F.size(F.filter(cuts, lambda cut: cut < F.col(column))))
+    staged = write_and_read(numbered, folder, partition_by="load_no")
+    return [staged.where(F.col("load_no") == number).drop("load_no") for number in range(loads)]
+
+
+def _cuts(rows: DataFrame, column: str, loads: int) -> list[Column]:
+    shares = [step / loads for step in range(1, loads)]
+    # The cuts travel as text, because Python would read a timestamp in the machine's time zone.
+    found = rows.agg(F.percentile_approx(column, shares, 50 * loads).cast("array<string>")).first()[0]
+    return [F.lit(cut).cast(rows.schema[column].dataType) for cut in found or ()]
+
+
 def table_backlog(spark: SparkSession, data_dir: str, name: str, batches: int) -> Backlog:
     """A table as files that a stream reads in ``batches`` batches or more, in no particular order.
 
@@ -59,7 +70,7 @@ def table_backlog(spark: SparkSession, data_dir: str, name: str, batches: int) -
     path = table_path(data_dir, name)
     file_count, size = files.extent(spark, path)
     if file_count > batches:
-        return Backlog(path, min(files_per_batch(spark), math.ceil(file_count / batches)))
+        return Backlog(path, min(files_per_batch(spark), file_count // batches))
     tasks = useful_tasks(spark, name, size / batches)
     rows, copy = read_table(spark, data_dir, name), new_folder(spark, name)
     rows.repartition(batches * tasks, rows.columns[0]).write.parquet(copy)

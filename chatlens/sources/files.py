@@ -1,4 +1,7 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Folders and small files on any file system that Spark can read."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +29,28 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size in bytes of each file that matches a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return {status.getPath().toString(): status.getLen() for status in file_system.globStatus(location) or ()}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new, small file, which appears whole or not at all."""
+    file_system, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"Can't create {path}.")
+
+
 def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below a path, without its ``_SUCCESS`` mark, and their size in bytes."""
     file_system, location = locate(spark, path)

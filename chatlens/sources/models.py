@@ -25,11 +25,11 @@ class ModelNotFound(LookupError):
     """A table doesn't hold the one model that was asked for."""
 
 
-def model_table(spark: SparkSession, model: SentimentModel) -> DataFrame:
-    """The model as rows of ``MODEL_SCHEMA``."""
-    features = model.features
+def model_table(spark: SparkSession, *models: SentimentModel) -> DataFrame:
+    """The models as rows of ``MODEL_SCHEMA``."""
     trees = [
-        (model.name, tree_no, tree.weight, features.width, features.label_words, tree.nodes)
+        (model.name, tree_no, tree.weight, model.features.width, model.features.label_words, tree.nodes)
+        for model in models
         for tree_no, tree in enumerate(model.trees, start=1)
     ]
     return small_table(spark, trees, MODEL_SCHEMA).coalesce(1)

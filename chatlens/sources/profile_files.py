@@ -27,7 +27,7 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
         documents = spark.read.json(
             path, PROFILE_SCHEMA, mode="FAILFAST", multiLine=True, recursiveFileLookup=True
         )
-        _check_totals(documents)
+    _check_totals(documents)
     grams = documents.select("name", "n_words", F.explode("freq").alias("gram", "gram_count"))
     length = F.length("gram")
     return grams.select(
@@ -62,5 +62,5 @@ def _stored_sum(length: int) -> Column:
 def _check_totals(documents: DataFrame) -> None:
     summed = documents.select("name", "n_words", F.array(*map(_stored_sum, GRAM_LENGTHS)).alias("sums"))
     faulty = F.col("name").isNull() | ~F.col("sums").eqNullSafe(F.col("n_words"))
-    if wrong := summed.agg(F.min(F.when(faulty, F.struct("name", "n_words", "sums")))).first()[0]:
+    if wrong := summed.where(faulty).orderBy("name").first():
         raise ValueError(f"Profile {wrong.name!r} has n_words {wrong.n_words}; its counts sum to {wrong.sums}.")

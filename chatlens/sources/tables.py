@@ -27,6 +27,7 @@ SCHEMAS = {
         f" channel_post {_CHAT_MESSAGE}"
     ),
     "corpus_lines": "line_id bigint, file_name string, line string",
+    "update_lines": "line_id bigint, file_name string, line string",
     "labelled_posts": "post_id bigint, message string, is_positive string",
     "language_samples": "sample_id bigint, lang string, text string",
     "vector_lines": "vector_id bigint, numbers string",

@@ -3,7 +3,9 @@
 Both kinds take rows of ``topic, key, value`` and deliver rows of ``RECORD_COLUMNS``.
 """
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,16 +41,19 @@ def from_kafka_columns(consumed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
+    """A topic on a broker. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
+
+    ``client_options`` go to the Kafka clients under their own names, such as ``retries`` or ``sasl.mechanism``.
+    """
 
     servers: str
     name: str = MESSAGE_TOPIC
     starting_offsets: str = "earliest"
     records_per_batch: int | None = None
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self) -> dict[str, str]:
-        options = {
-            "kafka.bootstrap.servers": self.servers,
+        options = self._connection() | {
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             # Cuts a busy partition into several tasks.
@@ -59,11 +64,16 @@ class KafkaTopic:
         return options
 
     def sink_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "kafka.compression.type": "gzip"}
+        return {"kafka.compression.type": "gzip"} | self._connection()
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, output: str | None = None) -> DataFrame:
+        """Spark itself saves a Kafka subscriber's start position, in the checkpoint of its ``output``."""
         return from_kafka_columns(spark.readStream.format("kafka").options(**self.source_options()).load())
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records that the broker still holds."""
+        return from_kafka_columns(spark.read.format("kafka").options(subscribe=self.name, **self._connection()).load())
+
     def publish(self, records: DataFrame) -> None:
         _as_bytes(records).write.format("kafka").options(**self.sink_options()).save()
 
@@ -71,6 +81,10 @@ class KafkaTopic:
         """A streaming writer. Kafka may get a replayed batch twice, under the same keys."""
         return _as_bytes(records).writeStream.format("kafka").options(**self.sink_options())
 
+    def _connection(self) -> dict[str, str]:
+        options = {"bootstrap.servers": self.servers, **self.client_options}
+        return {f"kafka.{name}": str(value) for name, value in options.items()}
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -84,13 +98,24 @@ class FolderTopic:
     path: str
     name: str = MESSAGE_TOPIC
     files_per_batch: int | None = None
+    from_latest: bool = False
+
+    def subscribe(self, spark: SparkSession, output: str | None = None) -> DataFrame:
+        """The records as a stream, for a subscriber that keeps its progress in ``output``.
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+        With ``from_latest``, the first start notes the files that are there already, and they are never read.
+        Later starts go by what was saved, whatever ``from_latest`` says then.
+        """
         files.make_folder(spark, self.path)
         reader = spark.readStream.schema(SCHEMAS["topic_records"])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._own_records(reader.parquet(self.path))
+        stored = reader.parquet(self.path)
+        if backlog := self._backlog(spark, output):
+            # A filter on file names alone is applied to the listing, before any file is opened.
+            names = ", ".join(f"'{name.encode().hex().upper()}'" for name in backlog)
+            stored = stored.where(f"hex(_metadata.file_name) NOT IN ({names})")
+        return self._own_records(stored)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records published so far."""
@@ -104,6 +129,17 @@ class FolderTopic:
         writer = _as_bytes(records).writeStream.format("parquet").partitionBy("topic")
         return writer.options(path=self.path, compression="gzip")
 
+    def _backlog(self, spark: SparkSession, output: str | None) -> list[str]:
+        if output is None:
+            if self.from_latest:
+                raise ValueError("Starting from the latest records needs an output folder to save that position in.")
+            return []
+        saved = f"{output}/backlog.json"
+        if self.from_latest and not files.exists(spark, saved) and not files.exists(spark, f"{output}/checkpoint"):
+            present = spark.read.schema(SCHEMAS["topic_records"]).parquet(self.path).inputFiles()
+            files.write_text(spark, saved, json.dumps([uri.rpartition("/")[2] for uri in present]))
+        return json.loads(files.read_text(spark, saved)) if files.exists(spark, saved) else []
+
     def _own_records(self, stored: DataFrame) -> DataFrame:
         positions = {
             "log_partition": F.coalesce("log_partition", F.xxhash64("_metadata.file_name")),
@@ -117,14 +153,19 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(
-    broker: str, name: str = MESSAGE_TOPIC, batch_limit: int | None = None, from_latest: bool = False
+    broker: str,
+    name: str = MESSAGE_TOPIC,
+    batch_limit: int | None = None,
+    from_latest: bool = False,
+    client_options: Mapping[str, str] | None = None,
 ) -> Topic:
     """The topic ``name`` at ``kafka://host:port[,host:port]`` or in a folder.
 
     ``batch_limit`` bounds a batch in records on Kafka and in files in a folder. ``from_latest`` makes a
-    new Kafka subscriber skip the backlog; a restarted one always resumes where it stopped.
+    new subscriber skip the backlog; a restarted one always resumes where it stopped. A folder has no client,
+    so it needs no ``client_options``.
     """
     if broker.startswith(KAFKA_SCHEME):
         offsets = "latest" if from_latest else "earliest"
-        return KafkaTopic(broker.removeprefix(KAFKA_SCHEME), name, offsets, batch_limit)
-    return FolderTopic(broker, name, batch_limit)
+        return KafkaTopic(broker.removeprefix(KAFKA_SCHEME), name, offsets, batch_limit, client_options or {})
+    return FolderTopic(broker, name, batch_limit, from_latest)

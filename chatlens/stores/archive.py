@@ -3,13 +3,12 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import total
 from chatlens.operators.enrichment import ENRICHED_FIELDS, Enricher
 from chatlens.operators.envelopes import envelope_json
-from chatlens.operators.joins import join_keys
 from chatlens.operators.sentiment import SentimentModel, sentiment_of
 from chatlens.operators.updates import message_versions
 from chatlens.stores.loads import AppendTable, KeyedTable
@@ -22,7 +21,8 @@ def backfill(
     """Label the archive, or an inclusive range of its days, into a table with a folder per ``archive_day``.
 
     The days written replace their folders, and all other days stay. Returns the whole table, after
-    checking that it holds as many rows for the range as the archive does.
+    checking that it holds as many rows for the range as the archive does. An archive that has folders by
+    ``archive_day`` itself is read only in the range.
     """
     archived_at, day = F.col("archived_at"), F.col("archive_day")
     in_range = F.lit(True)
@@ -32,14 +32,17 @@ def backfill(
     if last_day:
         messages = messages.where(archived_at < F.lit(last_day + timedelta(days=1)).cast("timestamp_ntz"))
         in_range &= day <= last_day
+    if "archive_day" in messages.columns:
+        messages = messages.where(in_range)
 
     labelled = enrich(messages).select("archive_id", archived_at.cast("date").alias("archive_day"), *ENRICHED_FIELDS)
     # Rebalancing gathers a day's rows into few files, but still splits a day that is too large for a task.
-    writer = labelled.hint("rebalance", "archive_day").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", partitionBy="archive_day")
+    # Rows are counted after that, in the last stage, where a task that runs again isn't counted again.
+    counted = labelled.hint("rebalance", "archive_day").observe(seen := Observation(), F.count("*").alias("rows"))
+    counted.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="archive_day")
 
     table = messages.sparkSession.read.schema(labelled.schema).parquet(path).select(labelled.columns)
-    read, written = messages.count(), table.where(in_range).count()
+    read, written = seen.get.get("rows", 0), table.where(in_range).count()
     if read != written:
         raise RuntimeError(f"Read {read:,} messages, but {path} holds {written:,} for their range of days.")
     return table
@@ -79,7 +82,7 @@ class EnvelopeTable:
             (F.col("new.copies") + F.coalesce("old.copies", F.lit(0))).alias("copies"),
             F.greatest("new.last_archive_day", "old.last_archive_day").alias("last_archive_day"),
             F.struct("new.message", "old.lang", "old.sentiment").alias("kept"),
-            # A known envelope goes through the labelling without its text, which costs nothing.
+            # A known envelope goes through the labelling without its text, so it is neither cut nor scored.
             F.when(F.col("old.copies").isNull(), F.col("new.message")).alias("message"),
         )
         return enrich(merged).withColumns(
@@ -161,7 +164,8 @@ class MessageTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, f"{path}/messages", self.SCHEMA, self.KEYS)
-        self._edit_ids = AppendTable(spark, f"{path}/edit_ids")
+        ids = "chat_id bigint, message_id bigint, update_id bigint"
+        self._edit_ids = KeyedTable(spark, f"{path}/edit_ids", ids, [*self.KEYS, "update_id"], bucket_by=self.KEYS)
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -178,17 +182,12 @@ class MessageTable:
         if self._table.has(load_id):
             return
         versions = message_versions(updates)
-        self._edit_ids.append(load_id, versions.where("is_edit").select(*self.KEYS, "update_id").distinct())
-        edit_counts = self._edit_ids.read().distinct().groupBy(*self.KEYS).count()
+        self._edit_ids.upsert(load_id, versions.where("is_edit").select(*self.KEYS, "update_id").distinct())
         with cached(self._scored_ends(versions, model)) as incoming:
-            keys = join_keys(incoming.select(*self.KEYS))
-
-            def touched(rows: DataFrame) -> DataFrame:
-                return rows.join(keys, list(self.KEYS), "left_semi")
-
+            edit_counts = self._edit_ids.matching(incoming).groupBy(*self.KEYS).count()
             merged = (
-                incoming.unionByName(self._table.read(touched).drop("edits"))
-                .unionByName(touched(edit_counts), allowMissingColumns=True)
+                incoming.unionByName(self._table.matching(incoming).drop("edits"))
+                .unionByName(edit_counts, allowMissingColumns=True)
                 .groupBy(*self.KEYS)
                 .agg(
                     F.max("latest").alias("latest"), F.min("original").alias("original"), total("count").alias("edits")

@@ -1,17 +1,20 @@
 """Plain Parquet tables that take their rows load by load, each load at most once.
 
 A load is one folder, ``load_no=<n>/load_id=<name>``, and counts from the moment Spark marks it with
-``_SUCCESS``. Nothing is overwritten or removed: an interrupted load leaves the table as it was, and a
-repeated one is skipped. A table has one writer at a time.
+``_SUCCESS``: an interrupted load leaves the table as it was, and a repeated one is skipped. A compaction is a
+load that also lists the files it replaces, so the same mark swaps them for its own. A table has one writer at a
+time.
 """
 
+import json
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +24,16 @@ from chatlens.sources import files
 from chatlens.workspace import cached
 
 DELETED = "deleted"
-_SNAPSHOT = "+snapshot"
+# Rows that have this column are stored in a folder per value of it.
+PART = "part"
+BUCKETS_SETTING = "spark.chatlens.tableBuckets"
+DEFAULT_BUCKETS = 16
+
+_COMPACTION = "+compaction"
+_MANIFEST = "_replaces.json"
 _LOAD_FOLDER = re.compile(r".*/load_no=(\d+)/load_id=([^/]+)")
+# The load folders that this process has written. Nothing outside them is ever deleted.
+_written_here: set[str] = set()
 
 
 class Load(NamedTuple):
@@ -31,6 +42,22 @@ class Load(NamedTuple):
     path: str
 
 
+class DataFile(NamedTuple):
+    """``name`` is the file's path within its load."""
+
+    load: Load
+    name: str
+    size: int
+
+    @property
+    def part(self) -> str | None:
+        return self.name.rpartition("/")[0].removeprefix(f"{PART}=") or None
+
+    @property
+    def path(self) -> str:
+        return f"{self.load.path}/{self.name}"
+
+
 class AppendTable:
     """A table that only gains rows. With a declared ``schema`` it can be read before its first load."""
 
@@ -38,110 +65,189 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self._schema: StructType | str | None = schema
+        self._listed: dict[Load, list[DataFile]] = {}
         self.refresh()
 
     def refresh(self) -> None:
-        """List the folder again, to see what another process has added."""
+        """List the folder again, to see what another writer has done."""
         begun = files.matching(self.spark, f"{self.path}/load_no=*")
-        self._next_number = 1 + max((int(path.rpartition("=")[2]) for path in begun), default=0)
+        self.next_number = 1 + max((int(path.rpartition("=")[2]) for path in begun), default=0)
         marks = files.matching(self.spark, f"{self.path}/load_no=*/load_id=*/_SUCCESS") if begun else []
         folders = [_LOAD_FOLDER.match(mark) for mark in marks]
-        self.loads = sorted(Load(int(folder[1]), unquote(folder[2]), folder[0]) for folder in folders)
+        self.loads = sorted(self._load(int(folder[1]), unquote(folder[2])) for folder in folders)
+        self._known, self._replaced = {load.name for load in self.loads}, set()
+        if compactions := [load for load in self.loads if load.name == _COMPACTION]:
+            manifest = json.loads(files.read_text(self.spark, f"{self._folder(compactions[-1].number)}/{_MANIFEST}"))
+            self._known.update(manifest["loads"])
+            self._replaced.update(map(tuple, manifest["files"]))
 
     def has(self, load_id: str | int) -> bool:
-        return any(load.name == str(load_id) for load in self.loads)
+        return str(load_id) in self._known
 
     def append(self, load_id: str | int, rows: DataFrame) -> None:
-        """Add the rows, unless a load with this id is in the table already."""
+        """Add the rows, unless a load with this id has been added before."""
+        if str(load_id) == _COMPACTION:
+            raise ValueError(f"The load id {_COMPACTION!r} is reserved.")
         if not self.has(load_id):
             self._write(str(load_id), rows)
 
     def read(self, load_id: str | int | None = None) -> DataFrame:
-        """The rows of all finished loads, or of one."""
-        loads = [load for load in self.loads if load_id is None or load.name == str(load_id)]
-        if not (loads or self._schema):
+        """The rows of all finished loads, or those of one that no compaction has moved."""
+        if not (self.loads or self._schema):
             raise LookupError(f"Nothing has been loaded into {self.path}.")
+        loads = [load for load in self.loads if load_id is None or load.name == str(load_id)]
+        return self.read_files(self.data_files(loads))
+
+    def read_files(self, chosen: Sequence[DataFile]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(load.path for load in loads))
+        if chosen:
+            return reader.parquet(*(file.path for file in chosen))
+        return reader.parquet(*(file.path for file in self.data_files()[:1])).limit(0)
+
+    def data_files(self, loads: Sequence[Load] | None = None) -> list[DataFile]:
+        """The files that hold the table's rows."""
+        listed = (file for load in (self.loads if loads is None else loads) for file in self._files_of(load))
+        return [file for file in listed if (file.load.number, file.name) not in self._replaced]
+
+    def replaced_files(self) -> list[DataFile]:
+        """Files that no reader needs any more, but that stay because another process wrote them."""
+        listed = (file for load in self.loads for file in self._files_of(load))
+        return [file for file in listed if (file.load.number, file.name) in self._replaced]
+
+    def replace(self, old: Sequence[DataFile], rows: DataFrame) -> None:
+        """Swap files for these rows in one step, then delete those of them that this process wrote."""
+        replaced = {(file.load.number, file.name) for file in (*self.replaced_files(), *old)}
+        manifest = json.dumps({"loads": sorted(self._known), "files": sorted(replaced)})
+        files.write_text(self.spark, f"{self._folder(self.next_number)}/{_MANIFEST}", manifest)
+        self._write(_COMPACTION, rows)
+        self._replaced = replaced
+        for load in {file.load for file in self.replaced_files() if file.load.path in _written_here}:
+            self._free(load)
+
+    def _free(self, load: Load) -> None:
+        kept = self.data_files([load])
+        unused = [file.path for file in set(self._listed.pop(load)) - set(kept)]
+        for path in unused if kept else [self._folder(load.number)]:
+            file_system, location = files.locate(self.spark, path)
+            file_system.delete(location, True)
+        if not kept:
+            self.loads.remove(load)
+            _written_here.remove(load.path)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/load_no={number}"
+
+    def _load(self, number: int, name: str) -> Load:
+        return Load(number, name, f"{self._folder(number)}/load_id={quote(name, safe='+')}")
+
+    def _files_of(self, load: Load) -> list[DataFile]:
+        if load not in self._listed:
+            self._listed[load] = [
+                DataFile(load, "/".join(path.split("/")[-depth:]), size)
+                for depth, pattern in enumerate(("*.parquet", f"{PART}=*/*.parquet"), start=1)
+                for path, size in files.sizes(self.spark, f"{load.path}/{pattern}").items()
+            ]
+        return self._listed[load]
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        number = self._next_number
-        self._next_number += 1
-        path = f"{self.path}/load_no={number}/load_id={quote(name, safe='+')}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self.loads.append(Load(number, name, path))
-        self._schema = self._schema or rows.schema
+        load = self._load(self.next_number, name)
+        self.next_number += 1
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(load.path, partitionBy=PART if PART in rows.columns else None)
+        _written_here.add(load.path)
+        self.loads.append(load)
+        self._known.add(name)
+        self._schema = self._schema or StructType([field for field in rows.schema if field.name != PART])
 
 
 class KeyedTable:
     """A table with one current row per key. Key columns must not be null.
 
-    A load holds only the rows that it changed, and reading picks each key's latest. After
-    ``snapshot_every`` loads the current rows are written out whole, and reading starts from there.
+    A load holds only the rows that it changed, and reading picks each key's latest. Rows lie in buckets by the
+    hash of ``bucket_by``, a part of the key, so a merge reads only the buckets that it touches. A bucket that
+    more than ``snapshot_every`` loads have added to is rewritten on its own. The number of buckets comes from
+    ``spark.chatlens.tableBuckets`` when the table gets its first rows. Files are sorted by ``sort_by``, so a
+    filter on that column skips row groups.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        snapshot_every: int = 32,
     ):
         self.spark = spark
         self.keys = list(keys)
+        self._bucket_by, self._sort_by = list(bucket_by or keys), list(sort_by)
         self._schema = StructType.fromDDL(schema)
-        self._change_schema = f"{schema}, {DELETED} boolean, version int"
-        self._changes = AppendTable(spark, path)
+        self._changes = AppendTable(spark, path, f"{schema}, {DELETED} boolean, version int")
         self._snapshot_every = snapshot_every
 
     def has(self, load_id: str | int) -> bool:
         return self._changes.has(load_id)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, near: DataFrame | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows; with ``near``, only those in the buckets that its rows would fall in.
 
         ``narrow`` filters the stored versions before the latest are picked, which saves shuffling the
         others. Where it keeps a version of a row, it must keep the later ones too.
         """
-        loads = self._live_loads()
-        changes = self.spark.read.schema(self._change_schema).parquet(*(load.path for load in loads))
-        if loads and narrow:
-            changes = narrow(changes)
-        if len(loads) > 1:
-            changes = top_rows(changes, self.keys, [F.desc("version")], 1)
-        return changes.where(~F.col(DELETED)).select(self._schema.names)
+        stored = self._changes.data_files()
+        if stored and near is not None:
+            touched = {part for (part,) in near.select(self._bucket()).distinct().collect()}
+            stored = [file for file in stored if file.part in touched]
+        return self._current(stored, narrow).select(self._schema.names)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with any of ``rows``, which should be cached, in the ``bucket_by`` columns."""
+        columns = self._bucket_by
+        return self.read(rows, lambda stored: stored.join(join_keys(rows.select(columns)), columns, "left_semi"))
 
     def upsert(self, load_id: str | int, rows: DataFrame) -> None:
         """Insert or replace one row per key. A row whose ``deleted`` column is true removes its key."""
-        if str(load_id).startswith(_SNAPSHOT):
-            raise ValueError(f"Load ids that begin with {_SNAPSHOT!r} are reserved.")
-        self._write(load_id, rows)
-        if len(self._live_loads()) > self._snapshot_every:
-            self._write(f"{_SNAPSHOT}-{len(self._changes.loads)}", self.read())
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        version = F.lit(self._changes.next_number).alias("version")
+        changes = rows.select(*map(self._typed, self._schema.names), deleted.alias(DELETED), version)
+        self._changes.append(load_id, self._in_buckets(changes))
+
+        stored, loads = self._changes.data_files(), defaultdict(set)
+        for file in stored:
+            loads[file.part].add(file.load)
+        if worn := [file for file in stored if len(loads[file.part]) > self._snapshot_every]:
+            self._changes.replace(worn, self._in_buckets(self._current(worn)))
 
     def merge(
-        self,
-        load_id: str | int,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        on: Sequence[str] | None = None,
+        self, load_id: str | int, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Upsert ``combine(stored, incoming)``, given the stored rows that match ``incoming`` on the keys."""
-        columns = list(on or self.keys)
-
-        def matching(stored: DataFrame) -> DataFrame:
-            return stored.join(join_keys(incoming.select(columns)), columns, "left_semi")
-
+        """Upsert ``combine(stored, incoming)``, given the stored rows ``matching`` the incoming ones."""
         if not self.has(load_id):
             # The first load has nothing to look up, so its rows are needed only once.
-            with cached(incoming) if self._changes.loads else nullcontext():
-                self.upsert(load_id, combine(self.read(matching), incoming))
-
-    def _live_loads(self) -> list[Load]:
-        loads = self._changes.loads
-        snapshots = [at for at, load in enumerate(loads) if load.name.startswith(_SNAPSHOT)]
-        return loads[max(snapshots, default=0) :]
-
-    def _write(self, load_id: str | int, rows: DataFrame) -> None:
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        # The number of the load before this one, which rises from load to load.
-        version = self._changes.loads[-1].number if self._changes.loads else 0
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        changes = rows.select(*columns, deleted.alias(DELETED), F.lit(version).alias("version"))
-        self._changes.append(load_id, changes)
+            with cached(incoming) if self._changes.data_files() else nullcontext():
+                self.upsert(load_id, combine(self.matching(incoming), incoming))
+
+    def _typed(self, name: str) -> Column:
+        return F.col(name).cast(self._schema[name].dataType)
+
+    def _bucket(self) -> Column:
+        """A name such as ``3of16``, from which later writers learn the table's number of buckets."""
+        stored = self._changes.data_files()
+        count = stored[0].part.split("of")[1] if stored else self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        number = F.pmod(F.xxhash64(*map(self._typed, self._bucket_by)), F.lit(int(count)))
+        return F.concat(number.cast("string"), F.lit(f"of{count}"))
+
+    def _in_buckets(self, changes: DataFrame) -> DataFrame:
+        # Rebalancing gives a bucket few files, but still splits one that is too large for a task.
+        gathered = changes.withColumn(PART, self._bucket()).hint("rebalance", PART)
+        return gathered.sortWithinPartitions(PART, *self._sort_by)
+
+    def _current(self, stored: Sequence[DataFile], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        changes = self._changes.read_files(stored)
+        if stored and narrow:
+            changes = narrow(changes)
+        if len({file.load for file in stored}) > 1:
+            changes = top_rows(changes, self.keys, [F.desc("version")], 1).drop("place")
+        return changes.where(~F.col(DELETED))

@@ -12,7 +12,8 @@ class ProfileStore:
     """A stored copy of a set of profiles. ``initial`` fills it when the folder is new."""
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame):
-        self._table = KeyedTable(spark, path, "lang string, gram string, gram_count bigint", ["lang", "gram"])
+        schema = "lang string, gram string, gram_count bigint"
+        self._table = KeyedTable(spark, path, schema, ["lang", "gram"], bucket_by=["lang"])
         self._table.upsert("initial", initial)
 
     def read(self) -> DataFrame:
@@ -20,7 +21,7 @@ class ProfileStore:
 
     def add_samples(self, delivery_id: str, samples: DataFrame) -> None:
         """Add the samples' grams and prune the languages that gained any. A known delivery is skipped."""
-        self._table.merge(f"samples-{delivery_id}", profiles.language_grams(samples), self._changes, on=["lang"])
+        self._table.merge(f"samples-{delivery_id}", profiles.language_grams(samples), self._changes)
 
     @staticmethod
     def _changes(stored: DataFrame, gained: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from chatlens.operators.sentiment import SentimentModel
 from chatlens.sources.models import load_model, model_table
-from chatlens.stores.loads import AppendTable
+from chatlens.stores.loads import AppendTable, Load
 
 
 class ModelRegistry:
@@ -13,17 +13,27 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._table = AppendTable(spark, path)
-        self._loaded: SentimentModel | None = None
+        self._loaded: dict[Load, SentimentModel] = {}
 
     def promote(self, model: SentimentModel) -> None:
-        """Make the model the latest, in one step. A name that was promoted before changes nothing."""
-        self._table.append(model.name, model_table(self._table.spark, model))
+        """Make the model the latest, in one step, unless it is already. Models are known by their fingerprint."""
+        if not self.is_latest(model):
+            self._table.append(self._edition(self._table.next_number, model), model_table(self._table.spark, model))
+
+    def is_latest(self, model: SentimentModel) -> bool:
+        self._table.refresh()
+        return any(last.name == self._edition(last.number, model) for last in self._table.loads[-1:])
 
     def latest(self) -> SentimentModel | None:
         """The last model promoted by any process. Its files are read only when it has changed."""
         self._table.refresh()
-        if self._table.loads:
-            last = self._table.loads[-1]
-            if self._loaded is None or self._loaded.name != last.name:
-                self._loaded = load_model(self._table.spark, last.path)
-        return self._loaded
+        if not self._table.loads:
+            return None
+        last = self._table.loads[-1]
+        if last not in self._loaded:
+            self._loaded = {last: load_model(self._table.spark, last.path)}
+        return self._loaded[last]
+
+    @staticmethod
+    def _edition(number: int, model: SentimentModel) -> str:
+        return f"{number}-{model.fingerprint}-{model.name}"

@@ -9,8 +9,8 @@ from chatlens.operators.chats import dated_in_chats
 from chatlens.operators.enrichment import Enricher
 from chatlens.operators.sentiment import SentimentModel, count_negatives, count_positives
 from chatlens.stores.loads import DELETED, AppendTable, KeyedTable
-from chatlens.streaming.running import start_upserts
-from chatlens.streaming.scorer import start_consumer
+from chatlens.streaming.running import Follow, start_upserts
+from chatlens.streaming.scorer import ScorerOutput, start_consumer
 
 
 def hourly_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -23,7 +23,7 @@ def set_aside_table(spark: SparkSession, output: str) -> AppendTable:
 
 
 def start_hourly_counts(
-    records: DataFrame, enrich: Enricher, output: str, max_delay: int = DAY_SECONDS, follow: bool = False
+    records: DataFrame, enrich: Enricher, output: str, max_delay: int = DAY_SECONDS, follow: Follow = False
 ) -> StreamingQuery:
     """Count a topic's messages and their sentiment per hour of sending and language.
 
@@ -49,7 +49,7 @@ def start_hourly_counts(
         )
         hours.merge(batch_id, counts, add)
 
-    return start_consumer(records, output, count, follow)
+    return start_consumer(records, ScorerOutput(records.sparkSession, output), output, count, follow)
 
 
 def alerts_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -64,7 +64,7 @@ def start_negative_alerts(
     window: str = "1 hour",
     slide: str = "15 minutes",
     min_scored: int = 5,
-    follow: bool = False,
+    follow: Follow = False,
 ) -> StreamingQuery:
     """Keep a table of the sliding windows in which most of a chat's messages are negative.
 
@@ -91,7 +91,7 @@ def scoreboard_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/chats", schema, ["chat_id"])
 
 
-def start_scoreboard(messages: DataFrame, model: SentimentModel, output: str, follow: bool = False) -> StreamingQuery:
+def start_scoreboard(messages: DataFrame, model: SentimentModel, output: str, follow: Follow = False) -> StreamingQuery:
     """Keep one row per chat with its running totals and the title and sentiment of its latest message."""
     latest = F.struct(
         "archived_at",

@@ -1,69 +1,110 @@
 """The ingest: from landed chat updates to keyed JSON records on a topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from chatlens.functions.columns import once
+from chatlens.functions.json_objects import typed_object
 from chatlens.operators import envelopes, updates
+from chatlens.operators.literals import small_table
 from chatlens.sources import files
 from chatlens.sources.tables import SCHEMAS
 from chatlens.sources.topics import Topic
-from chatlens.streaming.running import start
+from chatlens.streaming.running import Follow, start
 
 UPDATE_ORIGIN = "update"
 QUARANTINE_SUFFIX = "-quarantine"
+UNREADABLE, NO_ID, NO_SENDER, NO_CHAT = REASONS = ("unreadable_line", "no_id", "no_sender", "no_chat")
+
+
+def parse_updates(lines: DataFrame) -> DataFrame:
+    """``raw_line``, ``readable``, ``update_id`` and ``message`` for each non-blank ``value`` of a text source.
+
+    A line is readable if it is exactly one JSON object in UTF-8 whose fields have the types of an update.
+    """
+    update = typed_object(F.try_validate_utf8("value"), StructType.fromDDL(SCHEMAS["chat_updates"]))
+    parsed = lines.where(F.col("value").rlike(r"[^ \t]")).withColumn("update", once(update))
+    readable = F.col("update").isNotNull().alias("readable")
+    return parsed.select(F.col("value").alias("raw_line"), readable, "update.update_id", "update.message")
 
 
 def read_updates(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Watch a folder of JSON Lines updates. A line that doesn't fit the schema is kept in ``raw_line``."""
+    """Watch a folder of JSON Lines updates."""
     files.make_folder(spark, path)
-    reader = spark.readStream.schema(f"{SCHEMAS['chat_updates']}, raw_line string")
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(path, columnNameOfCorruptRecord="raw_line")
+    return parse_updates(reader.text(path))
+
+
+def set_aside_reason() -> Column:
+    """Why a parsed line can't be handled, or null if it can."""
+    message = F.col("message")
+    return (
+        F.when(~F.col("readable"), UNREADABLE)
+        .when(F.col("update_id").isNull(), NO_ID)
+        .when(message.isNotNull() & message["from"].isNull(), NO_SENDER)
+        .when(message.isNotNull() & message["chat"].isNull(), NO_CHAT)
+    )
 
 
 def to_records(landed: DataFrame, topic_name: str) -> DataFrame:
     """Records of ``topic, key, value`` for the new messages. Edits and other updates give nothing.
 
-    Unreadable lines and messages without id, sender or chat go, with their reason, to the topic's
-    quarantine topic. One write therefore commits both outputs.
+    Lines that are set aside go, with their reason and whole text, to the topic's quarantine topic. One write
+    therefore commits both outputs.
     """
-    message = F.col("message")
-    reason = (
-        F.when(F.col("raw_line").isNotNull(), "malformed")
-        .when(F.col("update_id").isNull(), "no_update_id")
-        .when(message["from"].isNull(), "no_sender")
-        .when(message["chat"].isNull(), "no_chat")
-    )
-    as_received = F.coalesce("raw_line", F.to_json(F.struct("update_id", "message")))
-    complaint = F.when(reason.isNotNull(), F.to_json(F.struct(reason.alias("reason"), as_received.alias("update"))))
-    flat = landed.where(message.isNotNull() | F.col("raw_line").isNotNull()).select(
-        F.when(F.col("raw_line").isNull(), F.col("update_id")).alias("update_id"),
-        complaint.alias("complaint"),
-        *updates.envelope_columns(),
-    )
+    reason = F.col("reason")
+    complaint = F.when(reason.isNotNull(), F.to_json(F.struct(reason, F.col("raw_line").alias("update"))))
+    handled = landed.withColumn("reason", set_aside_reason()).where(reason.isNotNull() | F.col("message").isNotNull())
+    flat = handled.select("update_id", complaint.alias("complaint"), *updates.envelope_columns())
     return flat.select(
         F.when(F.isnull("complaint"), topic_name).otherwise(topic_name + QUARANTINE_SUFFIX).alias("topic"),
-        # A broken line doesn't take its update's key, which a sound redelivery will need.
-        F.coalesce(envelopes.record_key(UPDATE_ORIGIN, "update_id"), F.sha2("complaint", 256)).alias("key"),
+        # A faulty line doesn't take its update's key, which a sound redelivery will need.
+        F.coalesce(F.sha2("complaint", 256), envelopes.record_key(UPDATE_ORIGIN, "update_id")).alias("key"),
         F.coalesce("complaint", envelopes.envelope_json()).alias("value"),
     )
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
-    """Each key's record once, however far apart its copies arrive.
+    """Each key's record once, however far apart its copies arrive, with one state entry per key.
 
-    Streaming deduplication has no map-side step. Copies are therefore thinned to one per input partition
-    first, so that a flood of one update doesn't meet in one task.
+    Streaming deduplication has no map-side step. Copies are therefore first thinned to one per Arrow batch,
+    without state or shuffle, so that a flood of one update doesn't meet in one task.
     """
-    thinned = records.withColumn("origin", F.spark_partition_id()).dropDuplicates(["key", "origin"])
-    return thinned.drop("origin").dropDuplicates(["key"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["key"].dictionary_encode().indices, return_index=True)[1])
+
+    return records.mapInArrow(thin, records.schema).dropDuplicates(["key"])
 
 
 def start_ingest(
-    landed: DataFrame, topic: Topic, output: str, drop_redeliveries: bool = False, follow: bool = False
+    landed: DataFrame, topic: Topic, output: str, drop_redeliveries: bool = False, follow: Follow = False
 ) -> StreamingQuery:
     """Publish a stream from ``read_updates``, compressed. ``output`` holds the ingest's progress."""
     records = to_records(landed, topic.name)
-    return start(topic.publisher(first_deliveries(records) if drop_redeliveries else records), output, follow)
+    publisher = topic.publisher(first_deliveries(records) if drop_redeliveries else records)
+    return start(landed.sparkSession, publisher, output, follow)
+
+
+def quarantine_report(lines: DataFrame, published: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per ``reason``, the records of a quarantine topic, beside the numbers of lines read and published.
+
+    Raises ``RuntimeError`` unless every parsed line is published, set aside or another kind of update.
+    """
+    other_kind = set_aside_reason().isNull() & F.col("message").isNull()
+    lines_read, passed_over = lines.agg(F.count("*"), F.count_if(other_kind)).first()
+    reason = F.get_json_object(F.col("value").cast("string"), "$.reason")
+    set_aside, sent = dict(quarantined.groupBy(reason).count().collect()), published.count()
+    if (handled := sent + sum(set_aside.values()) + passed_over) != lines_read:
+        raise RuntimeError(f"Read {lines_read:,} lines, but can account for {handled:,}.")
+    rows = [(name, set_aside.get(name, 0), lines_read, sent) for name in REASONS]
+    return small_table(lines.sparkSession, rows, "reason string, set_aside bigint, lines_read bigint, published bigint")

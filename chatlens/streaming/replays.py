@@ -6,6 +6,7 @@ serve to reprocess history, and to rehearse restarts and model changes on real t
 """
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +25,27 @@ from chatlens.sources.deliveries import (
     batches_needed,
     cut_into_loads,
     files_per_batch,
+    stage_loads,
     stream_backlog,
     table_backlog,
 )
 from chatlens.sources.tables import read_spread, read_table
 from chatlens.sources.topics import MESSAGE_TOPIC, FolderTopic, open_topic
+from chatlens.stores.compaction import with_day_files
 from chatlens.stores.registry import ModelRegistry
 from chatlens.streaming import aggregates, ingest, retraining, scorer, service, sessions
 from chatlens.streaming.resends import start_first_sends
 from chatlens.streaming.running import running
-from chatlens.workspace import new_folder
+from chatlens.workspace import Scratch, new_folder
 
 BATCHES = 2
 BROKER_SETTING = "spark.chatlens.broker"
 ROLLOVER_TIME = "2024-02-26 00:00:00"
+# When a scorer that joins late first starts, stops and starts again, by UTC log time.
+JOIN_STOP_RESTART = ("2024-02-12", "2024-02-26", "2024-03-04")
+BATCH_INTERVAL = "250 milliseconds"
+COMPACTED_BATCHES = 8
+COMPACT_EVERY = 5
 
 
 class RehearsedCrash(RuntimeError):
@@ -53,6 +61,17 @@ def ingest_updates_stream(spark: SparkSession, data_dir: str, output: str | None
     return envelopes.as_text(topic.read(spark), ingest.UPDATE_ORIGIN, "update_id")
 
 
+def ingest_quarantine_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the ingest on raw update lines, check that it loses none, and count those set aside, by reason."""
+    output = _unused(spark, output, "ingest")
+    topic, landing = FolderTopic(f"{output}/topic"), _landing(output)
+    read_spread(spark, data_dir, "update_lines").select("line").write.text(landing)
+    ingest.start_ingest(ingest.read_updates(spark, landing, files_per_batch(spark)), topic, output).awaitTermination()
+    quarantine = FolderTopic(topic.path, topic.name + ingest.QUARANTINE_SUFFIX)
+    lines = ingest.parse_updates(spark.read.text(landing))
+    return ingest.quarantine_report(lines, topic.read(spark), quarantine.read(spark))
+
+
 def score_stream_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label every usable record of the message topic with the shipped profiles and the current model."""
     return _score_topic(spark, data_dir, shipped_enricher(spark, data_dir), _unused(spark, output, "scorer"))
@@ -129,6 +148,50 @@ def score_stream_restart(spark: SparkSession, data_dir: str, output: str | None
     return labelled.select(*scorer.POSITION, "text", "chat_id", "lang", "sentiment", "run_no")
 
 
+def score_stream_from_latest(
+    spark: SparkSession, data_dir: str, output: str | None = None, times: Sequence[str] = JOIN_STOP_RESTART
+) -> DataFrame:
+    """Join the topic at its latest offsets, stop, restart, and return each labelled record with its run.
+
+    ``times`` decide only when records arrive. The backlog is never scored, and what arrives while the scorer is
+    down is scored by run 2.
+    """
+    output = _unused(spark, output, "scorer")
+    enrich, records = shipped_enricher(spark, data_dir), read_spread(spark, data_dir, "topic_records")
+    topic = FolderTopic(_landing(output), MESSAGE_TOPIC, files_per_batch(spark), from_latest=True)
+    period = sum((F.col("log_time") >= F.lit(time).cast("timestamp_ntz")).cast("int") for time in times)
+    backlog, first_run, downtime, second_run = (records.where(period == number) for number in range(4))
+
+    def run(run_no: int, waiting: DataFrame, arriving: DataFrame) -> None:
+        def label(batch: DataFrame) -> DataFrame:
+            return enrich(batch).withColumn("run_no", F.lit(run_no))
+
+        waiting.write.parquet(topic.path, "append")
+        stream = scorer.start_scorer(topic.subscribe(spark, output), label, output, follow=BATCH_INTERVAL)
+        with running(stream) as catch_up:
+            arriving.write.parquet(topic.path, "append")
+            catch_up()
+
+    run(1, backlog, first_run)
+    run(2, downtime, second_run)
+    schema = (
+        "log_partition bigint, log_offset bigint, text string, chat_id string, lang string, sentiment double,"
+        " run_no int"
+    )
+    return scorer.messages_table(spark, output, schema).read()
+
+
+def compact_scored_output(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the topic in many batches, merging the output's files by day on the way and once more at the end."""
+    output = _unused(spark, output, "scorer")
+    records, enrich = _topic_stream(spark, data_dir, COMPACTED_BATCHES), shipped_enricher(spark, data_dir)
+    scorer.start_scorer(records, enrich, output, compact_every=COMPACT_EVERY).awaitTermination()
+    tables = scorer.ScorerOutput(spark, output)
+    tables.compact()
+    labelled = with_day_files(tables.messages)
+    return labelled.select(*scorer.POSITION, "log_day", "text", "chat_id", "lang", "sentiment", "day_files")
+
+
 def stream_model_rollover(
     spark: SparkSession, data_dir: str, output: str | None = None, rollover_time: str = ROLLOVER_TIME
 ) -> DataFrame:
@@ -190,9 +253,10 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None =
     enrich, topic = Enricher(shipped_model(spark, data_dir)), FolderTopic(_landing(output))
     # The files of a load are in no order, so each load must be exactly one batch.
     loads = max(BATCHES, batches_needed(spark, data_dir, "topic_records"))
-    for load in cut_into_loads(read_spread(spark, data_dir, "topic_records"), "log_time", loads):
-        load.write.parquet(topic.path, "append")
-        start_first_sends(topic.subscribe(spark), enrich, output).awaitTermination()
+    with Scratch(spark, "loads") as scratch:
+        for load in stage_loads(read_spread(spark, data_dir, "topic_records"), "log_time", loads, scratch.folder()):
+            load.write.parquet(topic.path, "append")
+            start_first_sends(topic.subscribe(spark), enrich, output).awaitTermination()
     return scorer.messages_table(spark, output).read().select(*scorer.POSITION, "chat_id", "text", "sentiment")
 
 
@@ -255,8 +319,8 @@ def _land_updates(spark: SparkSession, data_dir: str, output: str) -> str:
     return _landing(output)
 
 
-def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    backlog = table_backlog(spark, data_dir, "topic_records", BATCHES)
+def _topic_stream(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    backlog = table_backlog(spark, data_dir, "topic_records", batches)
     return FolderTopic(backlog.path, MESSAGE_TOPIC, backlog.files_per_batch).subscribe(spark)
 
 

@@ -29,6 +29,17 @@ SELECT text, user_full_name, from_username, date::VARCHAR AS date, chat_title, c
        chat_id::VARCHAR AS chat_id, lang, sentiment
 FROM labelled"""
 
+SCORE_STREAM_FROM_LATEST_SQL = f"""
+WITH RECURSIVE {DECODED}, {labelled("usable")}
+SELECT log_partition, log_offset, text, chat_id, lang, sentiment, if(log_time < '2024-02-26', 1, 2) AS run_no
+FROM labelled WHERE log_time >= '2024-02-12'"""
+
+# Holds for days that fit one file.
+COMPACT_SCORED_OUTPUT_SQL = f"""
+WITH RECURSIVE {DECODED}, {labelled("usable")}
+SELECT log_partition, log_offset, log_time::DATE AS log_day, text, chat_id, lang, sentiment, 1::BIGINT AS day_files
+FROM labelled"""
+
 STREAM_MODEL_ROLLOVER_SQL = f"""
 WITH RECURSIVE {DECODED}, {sentiments_of("usable")}
 SELECT log_partition, log_offset, model_name, sentiment

@@ -5,44 +5,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators import envelopes
-from chatlens.streaming.running import BatchHandler, commit_state, start_batches
-from chatlens.streaming.scorer import POSITION, Labeller, messages_table, quarantine_table, usable_envelopes
+from chatlens.operators.joins import join_keys
+from chatlens.stores.loads import AppendTable
+from chatlens.streaming.running import BatchHandler, Follow, commit_state, start_batches
+from chatlens.streaming.scorer import POSITION, Labeller, ScorerOutput, usable_envelopes
 from chatlens.workspace import cached
 
 
 def start_first_sends(
-    records: DataFrame, label: Labeller, output: str, on_batch: BatchHandler | None = None, follow: bool = False
+    records: DataFrame,
+    label: Labeller,
+    output: str,
+    on_batch: BatchHandler | None = None,
+    follow: Follow = False,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Like the scorer, but keep only each key's first usable record. Records without a key are all kept.
 
     ``dropDuplicates`` would keep any one of a batch's records, and send all copies of a key to one task.
-    Here the state holds each key's earliest position, as an aggregate that combines map-side. A record is
-    kept if it is at one of those positions, which is a join on unique values.
+    Here the state is an aggregate that combines map-side and needs no decoding: how often each key has been
+    seen, and whether always with the same value.
     """
-    messages = messages_table(records.sparkSession, output)
-    quarantine = quarantine_table(records.sparkSession, output)
-    decoded = envelopes.decode(records)
-    # The batch's own time comes first, so that a record that arrives later can never take the first place.
-    arrival = F.struct("batch_time", "log_time", *POSITION)
-    firsts = (
-        decoded.where(envelopes.is_usable() & F.col("key").isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("key")
-        .agg(F.min(arrival).alias("first"))
-        .select(*(f"first.{column}" for column in POSITION), F.lit(True).alias("is_first"))
-    )
+    tables = ScorerOutput(records.sparkSession, output, on_batch, compact_every)
+    value = F.xxhash64("value")
+    history = F.struct(F.count("*").alias("sightings"), (F.min(value) < F.max(value)).alias("varies"))
+    histories = records.where(F.col("key").isNotNull()).groupBy("key").agg(history.alias("history"))
 
     def keep_firsts(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if quarantine.has(batch_id):
-                commit_state(batch)
-            arrived = batch.where(F.col("is_first").isNull()).drop("is_first")
-            marked = arrived.join(batch.where("is_first").select(*POSITION, "is_first"), list(POSITION), "left")
-            kept = marked.where(F.col("is_first") | F.col("key").isNull())
-            quarantine.append(batch_id, envelopes.unusable(arrived))
-            messages.append(batch_id, label(usable_envelopes(kept)))
-        if on_batch:
-            on_batch(messages.read(batch_id), batch_id)
-
-    both = decoded.unionByName(firsts, allowMissingColumns=True)
+        with cached(batch), cached(_first_usable(batch)) as keys:
+            commit_state(batch)
+            arrived = batch.where(F.col("history").isNull()).drop("history")
+            tables.set_aside(batch_id, arrived)
+            firsts = _never_scored(keys, tables.quarantine).select(*(f"first.{name}" for name in POSITION))
+            keyed = arrived.join(firsts, list(POSITION), "left_semi")
+            kept = keyed.unionByName(arrived.where(F.col("key").isNull()))
+            tables.add(batch_id, label(usable_envelopes(kept)))
+
+    both = envelopes.decode(records).unionByName(histories, allowMissingColumns=True)
     return start_batches(both, keep_firsts, output, follow, mode="update")
+
+
+def _first_usable(batch: DataFrame) -> DataFrame:
+    """Each key's ``first`` usable record of the batch, and its sightings ``before`` the batch and ``otherwise``."""
+    sightings, usable = F.max("history.sightings"), envelopes.is_usable()
+    keys = (
+        batch.where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(
+            F.min(F.when(usable, F.struct("log_time", *POSITION))).alias("first"),
+            (sightings - F.count("status")).alias("before"),
+            (sightings - F.count_if(usable)).alias("otherwise"),
+            F.max("history.varies").alias("varies"),
+        )
+    )
+    return keys.where("first IS NOT NULL AND (before = 0 OR varies)")
+
+
+def _never_scored(keys: DataFrame, quarantine: AppendTable) -> DataFrame:
+    """The new keys, and the rare known ones whose other records have all been quarantined."""
+    new, doubtful = keys.where("before = 0"), keys.where("before > 0")
+    if doubtful.isEmpty():
+        return new
+    quarantined = quarantine.read().join(join_keys(doubtful.select("key")), "key", "left_semi")
+    counts = quarantined.groupBy("key").agg(F.count("*").alias("otherwise"))
+    return new.unionByName(doubtful.join(counts, ["key", "otherwise"]))

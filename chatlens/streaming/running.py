@@ -4,26 +4,45 @@ Every stream keeps its progress in ``<output>/checkpoint``, beside the tables th
 and load ids belong together. Started again on the same output, it resumes where it stopped.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatlens.sources import files
-from chatlens.stores.loads import KeyedTable
+from chatlens.stores.loads import DELETED, KeyedTable
+from chatlens.workspace import settings
 
 BatchHandler = Callable[[DataFrame, int], None]
+# False: stop once caught up. True: run until stopped. A text such as "10 seconds": likewise, at that batch interval.
+Follow = bool | str
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# The streams keep state without a time limit, so it belongs on disk rather than on the heap.
+_DISK_STATE = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
 
-def start(writer: DataStreamWriter, output: str, follow: bool) -> StreamingQuery:
-    """Start a stream that runs until it is stopped if ``follow`` is set, and else until it has caught up."""
+
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, follow: Follow) -> StreamingQuery:
+    """Start a stream. Its state goes to RocksDB unless the session names a store; the session stays as it is."""
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    return writer.start() if follow else writer.trigger(availableNow=True).start()
+    if not follow:
+        writer = writer.trigger(availableNow=True)
+    elif isinstance(follow, str):
+        writer = writer.trigger(processingTime=follow)
+    with _starting:
+        unchosen = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
+        with settings(spark, unchosen):
+            return writer.start()
 
 
 def start_batches(
-    rows: DataFrame, handle: BatchHandler, output: str, follow: bool, mode: str = "append"
+    rows: DataFrame, handle: BatchHandler, output: str, follow: Follow, mode: str = "append"
 ) -> StreamingQuery:
     """Start a stream whose ``handle`` writes each batch as one load of the tables in ``output``.
 
@@ -32,7 +51,7 @@ def start_batches(
     spark = rows.sparkSession
     if not files.exists(spark, f"{output}/checkpoint") and files.matching(spark, f"{output}/*/load_no=*"):
         raise FileExistsError(f"{output} holds tables but no checkpoint; restore that or use a new folder.")
-    return start(rows.writeStream.outputMode(mode).foreachBatch(handle), output, follow)
+    return start(spark, rows.writeStream.outputMode(mode).foreachBatch(handle), output, follow)
 
 
 def commit_state(batch: DataFrame) -> None:
@@ -40,12 +59,18 @@ def commit_state(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def start_upserts(changes: DataFrame, table: KeyedTable, output: str, follow: bool) -> StreamingQuery:
-    """Upsert the rows that each batch changes in a streaming aggregate."""
+def start_upserts(changes: DataFrame, table: KeyedTable, output: str, follow: Follow) -> StreamingQuery:
+    """Upsert the rows that each batch changes in a streaming aggregate. Only stored keys are deleted."""
+
+    def without_idle_deletions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        marked = batch.join(stored.selectExpr(*table.keys, "true AS is_stored"), table.keys, "left")
+        return marked.where(f"is_stored OR NOT {DELETED}")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             commit_state(batch)
+        elif DELETED in batch.columns:
+            table.merge(batch_id, batch, without_idle_deletions)
         else:
             table.upsert(batch_id, batch)
 

@@ -26,26 +26,38 @@ def read_labelled(spark: SparkSession, output: str) -> DataFrame:
 
 
 def drain_service(
-    landed: DataFrame, topic: Topic, label: Labeller, output: str, on_batch: BatchHandler | None = None
+    landed: DataFrame,
+    topic: Topic,
+    label: Labeller,
+    output: str,
+    on_batch: BatchHandler | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Publish all updates that have landed, then label all records that are on the topic."""
+    records = topic.subscribe(landed.sparkSession, scorer_output(output))
     start_ingest(landed, topic, ingest_output(output)).awaitTermination()
-    start_scorer(topic.subscribe(landed.sparkSession), label, scorer_output(output), on_batch).awaitTermination()
+    start_scorer(records, label, scorer_output(output), on_batch, compact_every=compact_every).awaitTermination()
 
 
 def start_service(
-    landed: DataFrame, topic: Topic, label: Labeller, output: str, on_batch: BatchHandler | None = None
+    landed: DataFrame,
+    topic: Topic,
+    label: Labeller,
+    output: str,
+    on_batch: BatchHandler | None = None,
+    interval: str | None = None,
+    compact_every: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start ingest and scorer side by side, to run until they are stopped.
 
     The scorer has fixed its starting offsets before the ingest publishes anything, so it misses no
     record even if it subscribes from the latest ones.
     """
-    records = topic.subscribe(landed.sparkSession)
-    scorer = start_scorer(records, label, scorer_output(output), on_batch, follow=True)
+    records, follow = topic.subscribe(landed.sparkSession, scorer_output(output)), interval or True
+    scorer = start_scorer(records, label, scorer_output(output), on_batch, follow, compact_every)
     try:
         await_subscription(scorer)
-        return start_ingest(landed, topic, ingest_output(output), follow=True), scorer
+        return start_ingest(landed, topic, ingest_output(output), follow=follow), scorer
     except Exception:
         scorer.stop()
         raise

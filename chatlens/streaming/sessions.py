@@ -14,7 +14,7 @@ from chatlens.operators.chats import dated_in_chats
 from chatlens.operators.joins import join_keys
 from chatlens.operators.sentiment import NEGATIVE, SentimentModel
 from chatlens.stores.loads import DELETED, KeyedTable
-from chatlens.streaming.running import start_batches
+from chatlens.streaming.running import Follow, start_batches
 from chatlens.workspace import cached
 
 MAX_PAUSE_SECONDS = 1_800
@@ -27,7 +27,8 @@ def sessions_table(spark: SparkSession, output: str) -> KeyedTable:
         "chat_id string, first_time bigint, last_time bigint, messages bigint, negatives bigint,"
         f" opening {_MOOD}, closing {_MOOD}"
     )
-    return KeyedTable(spark, f"{output}/sessions", schema, ["chat_id", "first_time"])
+    keys = ["chat_id", "first_time"]
+    return KeyedTable(spark, f"{output}/sessions", schema, keys, bucket_by=["chat_id"], sort_by=["last_time"])
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -37,7 +38,7 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_sessions(
-    messages: DataFrame, model: SentimentModel, output: str, max_pause: int = MAX_PAUSE_SECONDS, follow: bool = False
+    messages: DataFrame, model: SentimentModel, output: str, max_pause: int = MAX_PAUSE_SECONDS, follow: Follow = False
 ) -> StreamingQuery:
     """Keep a table of sessions. A late row can extend one, or join two into one."""
     table = sessions_table(messages.sparkSession, output)
@@ -58,7 +59,7 @@ def start_sessions(
             return
         summed = batch.groupBy("chat_id", round_down("first_time", max_pause).alias("slot")).agg(*_joined())
         with cached(summed.drop("slot")) as slots:
-            stored = table.read(lambda versions: _within_reach(versions, slots, max_pause))
+            stored = table.read(slots, lambda versions: _within_reach(versions, slots, max_pause))
             table.upsert(batch_id, _changed_sessions(stored, slots, max_pause))
 
     return start_batches(single_rows, extend, output, follow)
@@ -80,7 +81,9 @@ def _within_reach(stored: DataFrame, slots: DataFrame, max_pause: int) -> DataFr
     """Leave out the sessions that ended too long before their chat's earliest new row to be affected."""
     reach = slots.groupBy(F.col("chat_id").alias("active_chat")).agg((F.min("first_time") - max_pause).alias("since"))
     affected = (F.col("chat_id") == F.col("active_chat")) & (F.col("last_time") >= F.col("since"))
-    return stored.join(join_keys(reach), affected, "left_semi")
+    # A literal bound reaches the scan, where it skips the row groups of older sessions.
+    recent = stored.where(F.col("last_time") >= reach.agg(F.min("since")).first()[0])
+    return recent.join(join_keys(reach), affected, "left_semi")
 
 
 def _changed_sessions(stored: DataFrame, slots: DataFrame, max_pause: int) -> DataFrame:

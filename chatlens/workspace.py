@@ -64,7 +64,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` into a compressed table on shared storage, and drop the shuffle files that led to it."""
+    """Compute ``rows`` into a compressed table on shared storage, and drop the shuffle files that led to it.
+
+    Store an aggregate before joining it back to its rows on a key that may be hot: Spark splits the skewed
+    partitions of a join only if neither side comes straight out of an aggregation on that key.
+    """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "table")
     with settings(spark, {_DROP_SHUFFLE_FILES: "true"}):
@@ -81,16 +85,24 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._root = new_folder(spark, purpose)
+        self._made = [self._root]
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *failure: object) -> None:
-        file_system, location = files.locate(self._spark, self._root)
-        file_system.delete(location, True)
+        for folder in self._made:
+            file_system, location = files.locate(self._spark, folder)
+            file_system.delete(location, True)
 
     def folder(self) -> str:
         return f"{self._root}/{uuid.uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
         return store(rows, self.folder())
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """A checkpoint, which unlike a table keeps the rows' partitions and order."""
+        kept = materialize(rows)
+        self._made.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        return kept

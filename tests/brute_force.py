@@ -1,10 +1,12 @@
 """The rules of scoring and detection, one row at a time in plain Python."""
 
 import math
+import struct
 import unicodedata
 from collections import Counter
 from itertools import groupby
 
+LABEL_WORDS = ("добре", "погано", "поганий")
 # Code point ranges and the letter that each folds to.
 FOLDS = (
     (0x3040, 0x309F, 0x3042),
@@ -16,6 +18,39 @@ FOLDS = (
 _FOLDED = {point: target for low, high, target in FOLDS for point in range(low, high + 1)}
 
 
+def cleaned(text):
+    text = text.lower()
+    for word in LABEL_WORDS:
+        text = text.replace(word, "")
+    return text
+
+
+def tokens(text):
+    text = cleaned(text)
+    return [] if text and not text.strip(" ") else text.rstrip(" ").split(" ")
+
+
+def bucket(token):
+    """Murmur3 with seed 42, where each signed byte after the last full block is a block of its own."""
+
+    def rotated(value, bits):
+        return (value << bits | value >> 32 - bits) % 2**32
+
+    data, state = token.encode(), 42
+    for block in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+        state ^= rotated(block * 0xCC9E2D51 % 2**32, 15) * 0x1B873593 % 2**32
+        state = (rotated(state, 13) * 5 + 0xE6546B64) % 2**32
+    state ^= len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return (state - 2**32 * (state >= 2**31)) % 2000
+
+
+def words(text):
+    runs = groupby((text or "").translate(_FOLDED), lambda character: unicodedata.category(character)[0] in "LM")
+    return ["".join(run) for is_word, run in runs if is_word]
+
+
 def margin(trees, counts):
     total = 0.0
     for tree in trees:
@@ -29,10 +64,9 @@ def margin(trees, counts):
 
 def grams(text):
     counts = Counter()
-    for is_word, run in groupby((text or "").translate(_FOLDED), lambda c: unicodedata.category(c)[0] in "LM"):
-        if is_word:
-            padded = f" {''.join(run)} "
-            counts.update(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+    for word in words(text):
+        padded = f" {word} "
+        counts.update(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
     del counts[" "]
     return counts
 

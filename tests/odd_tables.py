@@ -73,6 +73,10 @@ def write_odd_tables(folder: str, seed: int = 1) -> None:
         "labelled_posts": [(at, pick(texts), pick(LABELS)) for at in rng.sample(range(-900, 900), 300)],
         "language_samples": [(at, pick([None, "", "uk", "UK", "en", "a/b"]), pick(texts)) for at in range(-30, 30)],
         "vector_lines": [(at, numbers()) for at in range(40)],
+        "update_lines": [
+            (at, "landed.json", json_text(dict(zip(sample("chat_updates").column_names, update))))
+            for at, update in enumerate(updates)
+        ],
     }
     for name, rows in tables.items():
         schema = sample(name).schema

@@ -15,7 +15,9 @@ from chatlens.operators.literals import small_table
 
 def data_folder(name: str) -> str:
     """One of the table folders below ``TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(root, name)
 
 
 def start_session(scratch: Path) -> SparkSession:
@@ -42,14 +44,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, in an order that depends only on their values."""
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows in an order that depends only on their values."""
 
     def order(row: tuple) -> list:
         return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
+    return sorted(rows, key=order)
+
+
+def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples, ``in_order``."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

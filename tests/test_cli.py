@@ -42,9 +42,13 @@ def test_train_build_profiles_and_serve(spark, tmp_path, capsys):
     (updates / "1.json").write_text(json.dumps({"update_id": 1, "message": made_up.chat_message("Good day")}))
 
     run("train", corpus=corpus, model=model, trees=1, width=64)
-    assert "split_error" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "split_error" in printed and printed.count("tokens|") == printed.count("features|") == 5
     run("build-profiles", samples=samples, output=profiles)
-    run("serve", updates=updates, broker=tmp_path / "topic", model=model, profiles=profiles, output=tmp_path)
+    (updates / "2.json").write_text(json.dumps({"update_id": 2}))
+    paths = {"updates": updates, "broker": tmp_path / "topic", "model": model, "profiles": profiles}
+    run("serve --from-latest", output=tmp_path, batch_limit=1, **paths)
+    assert len(list(Path(service.ingest_output(str(tmp_path))).glob("checkpoint/commits/[0-9]"))) == 2
     assert "Good day" in capsys.readouterr().out
     assert rows_of(service.read_labelled(spark, str(tmp_path)).select("lang", "sentiment")) == [("en", 1.0)]
 
@@ -53,9 +57,14 @@ def test_a_republished_archive_is_scored_like_its_backfill(spark, tmp_path, ship
     topic = {"broker": tmp_path / "topic", "topic": "history"}
     run("republish", **topic)
     run("score --quiet", output=tmp_path / "scored", **topic)
+    run("republish", **topic)
+    run("repair", output=tmp_path / "scored", **topic)
+    run("compact", output=tmp_path / "scored", file_bytes=1_000_000)
     run("backfill", output=tmp_path / "days")
     streamed = scorer.messages_table(spark, str(tmp_path / "scored")).read().select("text", "lang", "sentiment")
-    assert rows_of(streamed) == rows_of(spark.read.parquet(str(tmp_path / "days")).select(streamed.columns))
+    backfilled = spark.read.parquet(str(tmp_path / "days")).select(streamed.columns)
+    assert rows_of(streamed) == rows_of(backfilled.union(backfilled))
+    assert all("part=" in path for path in streamed.inputFiles())
 
 
 def test_stored_tables_are_kept_from_the_command_line(spark, tmp_path, shipped):

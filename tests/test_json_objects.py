@@ -3,7 +3,9 @@
 import json
 import random
 
-from chatlens.functions.json_objects import field_types, object_fields
+from pyspark.sql.types import StructType
+
+from chatlens.functions.json_objects import field_types, object_fields, typed_object
 from tests.support import outcomes
 
 
@@ -72,3 +74,19 @@ def test_field_types_follow_how_values_are_written(spark):
         *(("d", "fraction"), ("e", "string"), ("f", "boolean"), ("g", "object"), ("h", "array")),
         *(("i", "null"), ("j", "string"), ("k", "fraction")),
     ]
+
+
+def test_nested_fields_must_have_their_types(spark):
+    shape = StructType.fromDDL("id bigint, inner struct<text: string, n: bigint>")
+    wrong = ['"1"', '""', "1.0", "1e2", "true", "[1]", "{}", str(2**63)]
+    cases = {f'{{"inner": {{"n": {value}}}}}': None for value in wrong}
+    cases |= {f'{{"inner": {value}}}': None for value in ('"{}"', '""', "[]", "[{}]", "1", "false")}
+    cases |= dict.fromkeys(["{}{}", "{} 1.5", "[{}]", "null", "{'id': 1}", '{"id": 1, "id": "2"}', '{"id": 01}'])
+    cases |= {
+        '{"ID": "x", "id": -9223372036854775808, "inner": null}': {"id": -(2**63), "inner": None},
+        '{"id": "x", "id": -0, "inner": 3, "inner": {}}': {"id": 0, "inner": {"text": None, "n": None}},
+    }
+    texts = {"12.50": "12.50", "17": "17", '[1e3, {"s": "s\\""}]': '[1e3,{"s":"s\\""}]', '"at 1:2.5"': "at 1:2.5"}
+    for value, text in texts.items():
+        cases[f'{{"inner": {{"text": {value}, "n": 7}}}}'] = {"id": None, "inner": {"text": text, "n": 7}}
+    assert outcomes(spark, lambda text: typed_object(text, shape), cases) == cases

@@ -88,6 +88,16 @@ def test_a_plain_folder_of_profiles_is_read_and_its_totals_checked(spark, tmp_pa
     (tmp_path / "xb").write_text(json.dumps(profile | {"name": "xb", "n_words": [3, 1, 0]}))
     with pytest.raises(ValueError, match="'xb' has n_words"):
         read_profiles(spark, str(tmp_path))
+    bodies = made_up.table(spark, "language_profiles", [("xb", (tmp_path / "xb").read_text())])
+    bodies.write.parquet(str(tmp_path / "bodies.parquet"))
+    with pytest.raises(ValueError, match="'xb' has n_words"):
+        read_profiles(spark, str(tmp_path / "bodies.parquet"))
+
+
+def test_too_many_languages_are_refused_at_any_size(spark, either_join, monkeypatch):
+    monkeypatch.setattr("chatlens.operators.language.MAX_LANGUAGES", 1)
+    with pytest.raises(ValueError, match="check the tags"):
+        LanguageDetector(made_up.profiles(spark))
 
 
 def test_a_delivery_updates_inserts_and_deletes_grams_once(spark, tmp_path, either_join):

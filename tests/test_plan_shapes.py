@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from chatlens import jobs, workspace
 from chatlens.functions.trees import margin_function
 from chatlens.operators.joins import BROADCAST_SETTING, lookup, salted_lookup
+from chatlens.operators.profiles import mark_frequent
 from chatlens.sources.tables import SCHEMAS
 from tests import made_up
 from tests.support import data_folder
 
 MAPS = """clean_text tokenize_posts flatten_updates decode_envelopes score_messages score_vector_lines detect_language
-language_candidates enrich_topic_records class_balance prediction_sample example_previews""".split()
+language_candidates enrich_topic_records class_balance prediction_sample example_previews
+explain_message_sentiment""".split()
 REPORTS = """approx_delivery_lag unknown_language_reasons language_confusion_matrix saved_model_report
 boosting_round_errors worst_mistakes model_bucket_usage feature_drift sentiment_top_tokens chat_daily_sentiment
 most_negative_chats sender_summary chat_language_mix language_sentiment_rollup unseen_token_rate
@@ -61,6 +63,17 @@ def test_scans_read_only_what_they_need(spark, many_files, capsys):
     assert "EqualTo(topic,chat-messages)" in plan_of(catalogue["enrich_topic_records"](spark, many_files), capsys)
 
 
+def test_the_sender_summary_shuffles_no_text(spark, many_files, capsys):
+    jobs.catalogue()["sender_summary"](spark, many_files).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len(exchanges) == 4 and not any("message#" in columns for columns in exchanges)
+
+
+def test_pruning_profiles_does_not_gather_a_language_in_one_task(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "hashpartitioning" not in plan_of(mark_frequent(made_up.profiles(spark)), capsys)
+
+
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows, table = spark.range(10), spark.range(1_000).withColumn("value", F.lit("x"))

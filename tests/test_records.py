@@ -69,6 +69,13 @@ def test_the_broker_address_chooses_the_kind_of_topic():
     assert topic.sink_options() == {"kafka.bootstrap.servers": topic.servers, "kafka.compression.type": "gzip"}
 
 
+def test_client_options_reach_both_kafka_clients():
+    topic = open_topic("kafka://one.example:9092", client_options={"retries": 2, "compression.type": "zstd"})
+    expected = {"kafka.retries": "2", "kafka.compression.type": "zstd"}.items()
+    assert expected <= topic.source_options().items() and expected <= topic.sink_options().items()
+    assert "retries" not in repr(topic)
+
+
 def test_kafka_rows_become_records_with_utc_times(spark):
     consumed = spark.createDataFrame(
         [(b"k", b"{}", "chats", 3, 17)], "key binary, value binary, topic string, partition int, offset bigint"

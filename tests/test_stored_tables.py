@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chatlens.operators.enrichment import Enricher
 from chatlens.operators.literals import small_table
-from chatlens.stores import archive
+from chatlens.stores import archive, loads
+from chatlens.stores.compaction import compact_by_day, with_day_files
 from chatlens.stores.loads import AppendTable, KeyedTable
 from tests import made_up
 from tests.made_up import archived, chat_message
@@ -46,7 +48,72 @@ def test_upserts_and_deletions_match_a_dictionary_across_snapshots(spark, tmp_pa
         assert rows_of(keyed(spark, tmp_path).read()) == sorted(item for item in expected.items() if item[1])
     table = keyed(spark, tmp_path)
     assert table.has(0)
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+    assert max(Counter(path.split("/")[-2] for path in table.read().inputFiles()).values()) <= 3
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles())
+
+
+def test_only_a_worn_bucket_is_rewritten(spark, tmp_path, configure):
+    configure(loads.BUCKETS_SETTING, "4")
+    keyed(spark, tmp_path).upsert(0, changes(spark, [(key, "old", False) for key in range(40)]))
+    before = set(keyed(spark, tmp_path).read().inputFiles())
+    configure(loads.BUCKETS_SETTING, "7")
+    keyed(spark, tmp_path, snapshot_every=1).upsert(1, changes(spark, [(0, "new", False)]))
+    table = keyed(spark, tmp_path).read()
+    assert rows_of(table) == [(0, "new"), *((key, "old") for key in range(1, 40))]
+    assert (len(before), len(table.inputFiles()), len(before & set(table.inputFiles()))) == (4, 4, 3)
+
+
+def test_a_load_of_one_key_reads_only_the_bucket_of_that_key(spark, tmp_path, monkeypatch):
+    def edits(*ids):
+        rows = [(at, None, chat_message("good", message_id=at % 100), None) for at in ids]
+        return made_up.table(spark, "chat_updates", rows)
+
+    table, opened, read_files = archive.MessageTable(spark, str(tmp_path)), [], AppendTable.read_files
+    table.apply("many", edits(*range(100)), made_up.MODEL)
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendTable, "read_files", lambda own, chosen: opened.extend(chosen) or read_files(own, chosen))
+        table.apply("one", edits(107), made_up.MODEL)
+    assert len({file.part for file in opened}) == 1
+    assert {file.path.split("/")[-5] for file in opened} == {"messages", "edit_ids"}
+    assert rows_of(table.read().where("edits > 1").select("message_id", "last_update_id")) == [(7, 107)]
+
+
+def logged(spark, first, count, days):
+    """Rows of about 64 bytes that hardly compress, dealt out over the days."""
+    day = f"timestamp_ntz'2024-02-05 23:59:59' + make_dt_interval(int(id % {days}))"
+    return spark.range(first, first + count, 1, 2).selectExpr("id", f"{day} log_time", "unhex(sha2(hex(id), 512)) text")
+
+
+def test_compaction_leaves_a_day_one_small_file_and_compact_days_alone(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    for load_id in range(3):
+        table.append(load_id, logged(spark, 2000 * load_id, 2000, days=2))
+    compact_by_day(table, 20_000)
+    compact = set(table.data_files())
+    assert max(Counter(file.part for file in compact if file.size < 20_000).values(), default=0) <= 1 < len(compact) / 2
+    assert table.read().selectExpr("_metadata.file_path", "date(log_time)").distinct().count() == len(compact)
+
+    table = AppendTable(spark, str(tmp_path))
+    for load_id in (0, 3, 4):
+        table.append(load_id, logged(spark, 2000 * load_id, 1, days=1))
+        compact_by_day(table, 20_000)
+    assert [file.part for file in compact ^ set(table.data_files())] == ["2024-02-05"]
+    assert rows_of(table.read().select("id")) == [(at,) for at in (*range(6001), 8000)]
+    assert {str(path) for path in tmp_path.rglob("*.parquet")} == {file.path for file in table.data_files()}
+    counted = dict(with_day_files(table).selectExpr("string(log_day)", "day_files").distinct().collect())
+    assert counted == Counter(file.part for file in table.data_files())
+
+
+def test_an_interrupted_compaction_changes_nothing_and_foreign_files_stay(spark, tmp_path):
+    logged(spark, 0, 10, days=1).write.parquet(str(tmp_path / "load_no=1/load_id=0"))
+    table = AppendTable(spark, str(tmp_path))
+    foreign = table.data_files()
+    with pytest.raises(PySparkException):
+        table.replace(foreign, table.read().withColumn("id", F.raise_error("on purpose").cast("bigint")))
+    assert AppendTable(spark, str(tmp_path)).read().count() == 10
+    compact_by_day(AppendTable(spark, str(tmp_path)))
+    table.refresh()
+    assert (table.read().count(), len(table.data_files()), table.replaced_files()) == (10, 1, foreign)
 
 
 def test_an_interrupted_load_leaves_the_table_as_it_was(spark, tmp_path):
@@ -76,6 +143,15 @@ def test_a_backfill_of_one_day_replaces_only_that_day(spark, tmp_path, enrich):
         archive.backfill(rows.where("archive_id > 0"), enrich, str(tmp_path))
 
 
+def test_a_backfill_opens_only_its_own_days_of_a_partitioned_archive(spark, tmp_path, enrich):
+    rows = messages(spark, archived(1, "ab"), archived(2, "ab", arrived=DAY))
+    rows.withColumn("archive_day", F.to_date("archived_at")).write.parquet(f"{tmp_path}/in", partitionBy="archive_day")
+    # A file that is broken on purpose shows whether its day is opened.
+    (tmp_path / "in/archive_day=2024-02-05/broken.parquet").write_text("not Parquet")
+    stored, day = spark.read.schema(rows.schema).parquet(f"{tmp_path}/in"), date(2024, 2, 6)
+    assert rows_of(archive.backfill(stored, enrich, f"{tmp_path}/out", day, day).select("archive_id")) == [(2,)]
+
+
 def test_known_envelopes_are_counted_but_not_scored_again(spark, tmp_path, enrich, either_join):
     first = messages(spark, archived(5, "ab"), archived(6, None), archived(7, "ab", sender=None))
     second = messages(spark, archived(1, "ab", arrived=DAY), archived(8, None), archived(9, "ab", sender=""))
@@ -102,8 +178,8 @@ def test_rescoring_keeps_every_row_and_logs_each_change_once(spark, tmp_path):
     assert rows_of(table.update(replace(made_up.MODEL, name="cheerful"))) == [(2, None, 1.0, 0.0, -1.0)]
 
 
-@pytest.mark.parametrize("loads", [[[1, 2, 3, 4, 5, 6, 7]], [[3, 5, 7], [2, 3, 4], [1, 2, 2, 6]]])
-def test_edits_may_arrive_in_any_order_and_more_than_once(spark, tmp_path, loads):
+@pytest.mark.parametrize("deliveries", [[[1, 2, 3, 4, 5, 6, 7]], [[3, 5, 7], [2, 3, 4], [1, 2, 2, 6]]])
+def test_edits_may_arrive_in_any_order_and_more_than_once(spark, tmp_path, deliveries):
     updates = {
         1: (chat_message("good"), None),
         2: (None, chat_message("good too")),
@@ -114,7 +190,7 @@ def test_edits_may_arrive_in_any_order_and_more_than_once(spark, tmp_path, loads
         7: (chat_message("bad", message_id=4), None),
     }
     table = archive.MessageTable(spark, str(tmp_path))
-    for load_id, ids in enumerate(loads):
+    for load_id, ids in enumerate(deliveries):
         load = made_up.table(spark, "chat_updates", [(at, *updates[at], None) for at in ids])
         table.apply(load_id, load, made_up.MODEL)
     assert rows_of(table.read()) == [

@@ -2,21 +2,28 @@
 
 import json
 import random
+from dataclasses import replace
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from chatlens.operators.boosting import Boosting
+from chatlens.operators.envelopes import decode
+from chatlens.operators.language import LanguageDetector
 from chatlens.plans.scoring_sql import ENRICH_TOPIC_RECORDS_SQL
-from chatlens.sources.deliveries import Backlog, cut_into_loads, stream_backlog, table_backlog
+from chatlens.sources.deliveries import Backlog, cut_into_loads, stage_loads, stream_backlog, table_backlog
 from chatlens.sources.tables import table_path
 from chatlens.sources.topics import FolderTopic
-from chatlens.stores.loads import KeyedTable
+from chatlens.stores.loads import AppendTable, KeyedTable
 from chatlens.stores.registry import ModelRegistry
 from chatlens.streaming import aggregates, ingest, replays, retraining, scorer, service, sessions
+from chatlens.streaming.repair import repair_gaps
 from chatlens.streaming.resends import start_first_sends
-from chatlens.streaming.running import running
+from chatlens.streaming.running import STATE_STORE, running, start_batches
+from chatlens.workspace import shared_root
 from tests import made_up
 from tests.made_up import START_SECONDS, archived, chat_message, record
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
@@ -77,27 +84,54 @@ def crash(*_):
     raise RuntimeError("failing on purpose")
 
 
+def working_files(spark):
+    return {path for path in Path(shared_root(spark).removeprefix("file:")).rglob("*") if path.is_file()}
+
+
+def state_of(stream):
+    """The rows in each state store of a stream that has caught up, and whether the store is RocksDB."""
+    stream.awaitTermination()
+    stores = stream.lastProgress.stateOperators
+    return [(store.numRowsTotal, any("rocksdb" in name for name in store.customMetrics)) for store in stores]
+
+
 def update(update_id, text, **changes):
     return {"update_id": update_id, "message": chat_message(text, **changes)}
 
 
 def test_ingest_quarantines_what_it_cannot_publish(spark, feed, tmp_path):
-    edit = {"update_id": 4, "edited_message": chat_message("d")}
-    lines = [update(1, "a"), update(1, "a"), update(2, "b", chat=None), update(3, "c", **{"from": None}), edit]
+    sound = json.dumps(update(1, "a"))
+    unreadable = [sound + sound, f"{sound} x", f"[{sound}]", sound.replace('"', "'"), sound[:20], "null"]
+    unreadable += [json.dumps(update("1", "a")), json.dumps(update(1, "a", chat=7))]
+    expected = dict.fromkeys(unreadable, "unreadable_line") | {
+        " {} ": "no_id",
+        json.dumps(update(3, "c", **{"from": None})): "no_sender",
+        json.dumps(update(2, "b", chat=None)): "no_chat",
+    }
+    lines = [sound, sound, " \t", {"update_id": 4, "edited_message": chat_message("d")}, *expected]
     topic = FolderTopic(str(tmp_path / "topic"))
-    ingest.start_ingest(feed.updates(*lines, '{"update_id": 5, "mess'), topic, feed.output).awaitTermination()
+    ingest.start_ingest(feed.updates(*lines), topic, feed.output).awaitTermination()
     assert rows_of(topic.read(spark).select("key")) == [(b"update-1",)] * 2
-    quarantined = FolderTopic(topic.path, topic.name + ingest.QUARANTINE_SUFFIX).read(spark).collect()
-    complaints = {entry["reason"]: entry["update"] for entry in (json.loads(row.value) for row in quarantined)}
-    assert complaints.keys() == {"no_chat", "no_sender", "malformed"}
-    assert complaints["malformed"] == '{"update_id": 5, "mess'
+    quarantined = FolderTopic(topic.path, topic.name + ingest.QUARANTINE_SUFFIX).read(spark)
+    complaints = [json.loads(row.value) for row in quarantined.collect()]
+    assert sorted((entry["update"], entry["reason"]) for entry in complaints) == sorted(expected.items())
+    with pytest.raises(RuntimeError, match="Read 14 lines, but can account for 13"):
+        ingest.quarantine_report(
+            ingest.parse_updates(spark.read.text(feed.lines())), topic.read(spark).limit(1), quarantined
+        )
 
 
 def test_ingest_publishes_an_update_once_across_restarts(spark, feed, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     first = [update(1, "a"), update(1, "a"), update(2, None), '{"update_id": 3, "message": 7}']
-    for delivery in (first, [update(3, "c"), update(1, "a")], []):
-        ingest.start_ingest(feed.updates(*delivery), topic, feed.output, drop_redeliveries=True).awaitTermination()
+
+    def start(*delivery):
+        return ingest.start_ingest(feed.updates(*delivery), topic, feed.output, drop_redeliveries=True)
+
+    assert state_of(start(*first)) == [(3, True)]
+    assert state_of(start(update(3, "c"), update(1, "a"))) == [(4, True)]
+    start().awaitTermination()
+    assert spark.conf.get(STATE_STORE, None) is None
     assert rows_of(topic.read(spark).select("key")) == [(b"update-1",), (b"update-2",), (b"update-3",)]
 
 
@@ -117,6 +151,50 @@ def test_a_replayed_batch_doubles_nothing(spark, feed, enrich, start):
     assert rows_of(quarantined) == [(2, "malformed", b"{bad"), (5, "empty", None)]
 
 
+def test_a_state_store_that_the_session_names_is_kept(spark, feed, configure):
+    configure(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    stream = aggregates.start_scoreboard(feed.messages(archived(1, "good")), made_up.MODEL, feed.output)
+    assert state_of(stream) == [(1, False)]
+
+
+def test_the_start_position_is_saved_without_a_record_and_overrides_later_settings(spark, feed, tmp_path):
+    def offsets_after(output, from_latest, *offsets):
+        feed.records(*(record(offset, {}) for offset in offsets))
+        records = FolderTopic(str(feed.landing), from_latest=from_latest).subscribe(spark, output)
+        scorer.start_scorer(records, lambda envelopes: envelopes, output).awaitTermination()
+        return sorted(row.log_offset for row in scorer.messages_table(spark, output).read().collect())
+
+    assert offsets_after(feed.output, True, 1, 2) == []
+    assert offsets_after(feed.output, False, 3) == [3]
+    assert offsets_after(str(tmp_path / "other"), False) == [1, 2, 3]
+    assert offsets_after(str(tmp_path / "other"), True, 4) == [1, 2, 3, 4]
+
+
+def test_batches_wait_for_their_interval(spark, feed):
+    stream = scorer.start_scorer(feed.records(record(1, {})), lambda envelopes: envelopes, feed.output, follow="99 days")
+    with running(stream):
+        while not stream.awaitTermination(0.1) and not stream.lastProgress:
+            pass
+        feed.records(record(2, {}))
+        stream.awaitTermination(1)
+        assert (stream.lastProgress.batchId, stream.status["isTriggerActive"]) == (0, False)
+    assert not scorer.quarantine_table(spark, feed.output).loads
+
+
+def test_a_batch_replayed_after_its_compaction_doubles_nothing(spark, feed, enrich, monkeypatch):
+    def start(*rows):
+        return scorer.start_scorer(feed.records(*rows), enrich, feed.output, scorer.show_batch, compact_every=1)
+
+    compact = scorer.ScorerOutput.compact
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(scorer.ScorerOutput, "compact", lambda tables: crash(compact(tables)))
+        start(record(1, {}), record(2, {}), record(3, b"")).awaitTermination()
+    start().awaitTermination()
+    tables = scorer.ScorerOutput(spark, feed.output)
+    assert (tables.messages.read().count(), tables.quarantine.read().count()) == (2, 1)
+    assert [file.part for file in tables.messages.data_files()] == ["2024-02-05"]
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, feed, enrich):
     scorer.messages_table(spark, feed.output).append(0, spark.range(1))
     with pytest.raises(FileExistsError, match="no checkpoint"):
@@ -138,6 +216,15 @@ def test_only_the_first_usable_record_of_a_key_is_scored(spark, feed, enrich):
     assert sorted(row.log_offset for row in kept.collect()) == [3, 4, 5, 7, 9]
 
 
+def test_a_key_whose_earlier_records_were_unusable_is_scored_and_decoded_once(spark, feed, enrich):
+    first = [record(1, b"{bad", b"a"), record(2, b"", b"b"), record(3, {}, b"b")]
+    for delivery in (first, [record(4, b"", b"a"), record(5, {}, b"a"), record(6, {}, b"a"), record(7, {}, b"b")]):
+        stream = start_first_sends(feed.records(*delivery), enrich, feed.output)
+        assert state_of(stream) == [(2, True)]
+    assert rows_of(scorer.messages_table(spark, feed.output).read().select("log_offset")) == [(3,), (5,)]
+    assert sum("from_json" in line for line in stream._jsq.explainInternal(False).splitlines()) == 1
+
+
 def test_the_running_service_labels_and_prints_updates_as_they_land(spark, feed, tmp_path, enrich, capsys):
     topic = FolderTopic(str(tmp_path / "topic"))
     texts = ['good "ab"\r\n😀', "cd", None]
@@ -183,6 +270,8 @@ def test_late_rows_take_an_alert_back(spark, feed):
     first = [archived(at, text, sent=3_600) for at, text in enumerate(texts)]
     assert alerts_after(*first, archived(8, "bad", sent=9_000_000)) == [(at, 5, 3) for at in (900, 1_800, 2_700, 3_600)]
     assert alerts_after(archived(9, "good", sent=3_599)) == [(3_600, 5, 3)]
+    assert alerts_after(*(archived(at, "good", chat="2") for at in range(10, 15))) == [(3_600, 5, 3)]
+    assert AppendTable(spark, f"{feed.output}/alerts").read().where("deleted").count() == 3
 
 
 def test_the_scoreboard_counts_a_replayed_batch_once(spark, feed, crash_after_upsert):
@@ -250,6 +339,66 @@ def test_only_a_model_that_validates_better_is_served(spark, feed, tmp_path):
     assert rows_of(decisions) == [("batch-1", True), ("batch-2", True), ("batch-3", False)]
 
 
+def test_a_running_scorer_takes_over_the_better_model_of_a_second_trainer(spark, feed, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    registry.promote(made_up.MODEL)
+    (corpus := tmp_path / "corpus").mkdir()
+    posts = [{"message": "fine", "isPositive": True}, {"message": "poor", "isPositive": False}] * 40
+    (corpus / "posts.json").write_text("\n".join(map(json.dumps, posts)))
+
+    def train():
+        before, boosting = working_files(spark), Boosting(trees=1, depth=1)
+        retraining.start_retraining(spark, str(corpus), registry.path, f"{tmp_path}/new", boosting).awaitTermination()
+        assert working_files(spark) == before
+
+    label = retraining.latest_model_labeller(ModelRegistry(spark, registry.path))
+    steps = [lambda: None, lambda: registry.promote(replace(made_up.ALWAYS_POSITIVE, name="batch-0")), train]
+    with running(scorer.start_scorer(feed.records(), label, feed.output, follow=True)) as catch_up:
+        for offset, step in enumerate(steps):
+            step()
+            feed.records(record(offset, {"message": "poor"}))
+            catch_up()
+    served = scorer.messages_table(spark, feed.output).read().select("log_offset", "model_name", "sentiment")
+    assert rows_of(served) == [(0, "good", 0.0), (1, "batch-0", 1.0), (2, "batch-0", 0.0)]
+
+
+def test_a_detector_labels_a_stream_whatever_the_size_of_its_profiles(spark, feed, either_join):
+    detector = LanguageDetector(made_up.profiles(spark))
+    before, seen = working_files(spark), []
+    labelled = detector.label(feed.messages(archived(1, "ab"), archived(2, "cd"), archived(3, "?"))).select("lang")
+    start_batches(labelled, lambda batch, _: seen.extend(rows_of(batch)), feed.output, False).awaitTermination()
+    assert seen == [("unknown",), ("xa",), ("xb",)]
+    assert working_files(spark) == before
+
+
+def test_a_repair_fills_and_reports_the_gaps_once(spark, feed, enrich, either_join):
+    texts = {0: "good ab", 1: "x", 5: "cd", 70_000: None, 200_000: "good", 200_001: "x", 400_000: "ab"}
+    rows = [record(offset, {"message": text}) for offset, text in texts.items()]
+    records = made_up.table(spark, "topic_records", [*rows, record(6, b"{bad"), record(5, {}, partition=1)])
+    complete, table = enrich(scorer.usable_envelopes(decode(records))), scorer.messages_table(spark, feed.output)
+    table.append(0, complete.where("text = 'x'"))
+    assert rows_of(repair_gaps(records, enrich, feed.output)) == [
+        (0, 0, 0, 1, 1, 0, 0),
+        (0, 5, 200_000, 3, 1, 1, 1),
+        (0, 400_000, 400_000, 1, 0, 1, 0),
+        (1, 5, 5, 1, 0, 0, 1),
+    ]
+    assert repair_gaps(records, enrich, feed.output).isEmpty()
+    table.refresh()
+    assert_same_rows(table.read(), complete)
+    table.append("doubled", complete.limit(1))
+    with pytest.raises(RuntimeError, match="exactly once"):
+        repair_gaps(records, enrich, feed.output)
+
+
+def test_staged_loads_scan_their_source_twice_however_many_they_are(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+    counted = F.arrow_udf(lambda ids: scanned.add(len(ids)) or ids, "bigint").asNondeterministic()
+    loads = stage_loads(spark.range(60).select(counted("id").alias("id")), "id", 12, str(tmp_path / "loads"))
+    assert [row for load in loads for row in rows_of(load)] == [(at,) for at in range(60)]
+    assert scanned.value == 2 * 60
+
+
 def test_the_crash_rehearsal_loses_and_doubles_nothing(spark):
     data_dir = data_folder("sf0.01")
     result = replays.score_stream_restart(spark, data_dir)

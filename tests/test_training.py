@@ -7,12 +7,15 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark import SparkContext
 
 from chatlens.operators import boosting, corpus, experiments
 from chatlens.operators.boosting import Boosting, NotEnoughExamples
-from chatlens.plans import training
+from chatlens.operators.language import LanguageDetector
+from chatlens.plans import language_models, training
+from chatlens.plans.languages_sql import DETECT_LANGUAGE_SQL
 from chatlens.plans.scoring_sql import ENRICH_TOPIC_RECORDS_SQL
-from chatlens.sources.models import load_model
+from chatlens.sources.models import load_model, load_models
 from chatlens.sources.tables import read_table, table_path
 from chatlens.streaming import replays
 from chatlens.streaming.replays_sql import UPDATES_TO_ENRICHED_STREAM_SQL
@@ -98,6 +101,56 @@ def test_exported_nodes_hold_the_counts_and_mean_targets_of_their_examples(spark
         assert node.prediction == (mean if node.bucket is None else None)
 
 
+def test_the_trees_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    examples, models = corpus.examples(read_table(spark, data_folder("sf0.1"), "labelled_posts")), []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        models.append(boosting.fit(examples.repartition(cores), Boosting(trees=1)).export(spark, "trained"))
+    assert models[0] == models[1]
+
+
+def test_each_language_with_enough_posts_gets_its_own_model(spark, tmp_path, capsys):
+    # "7" is praise in language xa and blame in xb.
+    posts = [("ab 7", "true"), ("ab", "false")] * 30 + [("ab 7", "true"), ("cd", "true"), ("cd 7", "false")] * 20
+    posts = made_up.numbered(spark, "labelled_posts", [*posts, *[("7", "true"), ("8", "false")] * 40, (None, "true")])
+    detector, texts = LanguageDetector(made_up.profiles(spark)), made_up.texts(spark, ["ab 7", "cd 7", "7", None])
+
+    def scored(min_class_size):
+        folder = f"{tmp_path}/{min_class_size}"
+        language_models.train_by_language(posts, detector, folder, Boosting(trees=1), min_class_size)
+        return [row[2:] for row in rows_of(language_models.score_by_language(texts, detector, folder))]
+
+    unknown = [("unknown", 0, None)] * 2
+    assert scored(20) == [("xa", 30, 1.0), ("xb", 20, 0.0), *unknown]
+    assert "Rejected posts: 1" in capsys.readouterr().out
+    assert [model.name for model in load_models(spark, f"{tmp_path}/20/models")] == ["xa", "xb"]
+    accuracy = spark.read.parquet(f"{tmp_path}/20/accuracy")
+    assert rows_of(accuracy.groupBy("lang").sum("total", "correct")) == [("xa", 60, 60), ("xb", 40, 40)]
+    assert scored(31) == [("xa", 30, None), ("xb", 20, None), *unknown]
+
+
+def test_the_job_by_language_scores_exactly_the_languages_with_a_model(spark):
+    folder = data_folder("sf0.01")
+    scored = language_models.train_and_score_by_language(spark, folder, boosting=SMALL)
+    assert_same_rows(scored.select("archive_id", "lang"), run_sql(DETECT_LANGUAGE_SQL, folder))
+    assert rows_of(scored.selectExpr("class_size >= 100", "sentiment").distinct()) == [(False, None), (True, 0), (True, 1)]
+
+
+def test_the_tuning_job_saves_the_chosen_model_with_its_width(spark, data_dir, tmp_path):
+    report = training.tune_depth_and_width(spark, data_dir, str(tmp_path / "model"), Boosting(trees=1))
+    (chosen,) = report.where("chosen").collect()
+    model = load_model(spark, str(tmp_path / "model"))
+    assert (report.count(), model.features.width) == (6, chosen.width) and model.trees[0].depth() <= chosen.depth
+    examples = corpus.balanced_examples(read_table(spark, data_dir, "labelled_posts"))
+    _, validation = experiments.tally_splits(examples.withColumn("prediction", model.sentiment("message")))
+    assert validation.error == chosen.validation_error
+
+
+def test_the_learning_curve_job_fits_three_nested_parts(spark, data_dir):
+    percents, sizes, held_out, *_ = zip(*rows_of(training.learning_curve(spark, data_dir, Boosting(trees=1, depth=2))))
+    assert percents == (10, 30, 100) and 0 < sizes[0] < sizes[1] < sizes[2] and len(set(held_out)) == 1
+
+
 def test_a_reloaded_model_scores_like_the_fitted_one(spark, data_dir):
     rows = rows_of(training.model_save_reload(spark, data_dir, boosting=SMALL))
     assert rows[:3] == [(0, 1.0, 1.0), (1, 0.0, 0.0), (2, None, None)]

@@ -24,7 +24,7 @@ from chatlens.workspace import cached
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1000
-MIN_SCORE = 0.6
+MIN_SCORE = 0.65
 # A machine has 16 KB of weights, so a model has at most 64 MB.
 MAX_MACHINES = 4096
 

@@ -17,7 +17,7 @@ _REPEAT_WIDTHS = (1, 2, 5)
 _LENGTH_STEPS = (5, 20, 50, 200, 1000)
 
 GRAM_FEATURES = 1 << _GRAM_BITS
-FEATURES = GRAM_FEATURES + _LONGEST_WORD + len(_REPEAT_WIDTHS) + len(_LENGTH_STEPS) + 1
+FEATURES = GRAM_FEATURES + _LONGEST_WORD + len(_REPEAT_WIDTHS) + len(_LENGTH_STEPS) + 2
 
 
 def quality_features(texts: pa.Array) -> np.ndarray:
@@ -28,6 +28,7 @@ def quality_features(texts: pa.Array) -> np.ndarray:
     cells = owners * _LONGEST_WORD + np.minimum(words.ends - words.begins, _LONGEST_WORD) - 1
     word_lengths = np.bincount(cells, minlength=len(texts) * _LONGEST_WORD).reshape(-1, _LONGEST_WORD)
     repeats = np.column_stack([_repeats(words.hashes, words.bounds, width) for width in _REPEAT_WIDTHS])
+    stutters = np.bincount(owners[~changes(owners, words.hashes)], minlength=len(texts))[:, None]
     data, bounds = byte_view(texts)
     line_breaks = np.diff(np.searchsorted(np.flatnonzero(data == ord("\n")), bounds))[:, None]
     return np.hstack(
@@ -35,6 +36,7 @@ def quality_features(texts: pa.Array) -> np.ndarray:
             gram_profiles(texts, 2, _GRAM_BITS),
             np.sqrt(word_lengths / divisor),
             repeats / divisor,
+            stutters / divisor,
             counts[:, None] / np.add.outer(counts, _LENGTH_STEPS),
             np.sqrt(np.minimum(line_breaks / divisor, 1)),
         ],

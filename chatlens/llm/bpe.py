@@ -18,7 +18,16 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.arrays import binary_array, bounds_of, byte_view, expand, list_array, list_view, portions, text_portions
+from chatlens.llm.arrays import (
+    binary_array,
+    bounds_of,
+    byte_view,
+    expand,
+    list_array,
+    list_view,
+    portions,
+    text_portions,
+)
 from chatlens.llm.byte_level import ENCODE_BYTES, WordCache, concatenate, cut_between, pairs_inside, read_tokenizer
 
 # The split pattern of byte-level BPE: no token reaches across two of its matches.

@@ -200,7 +200,8 @@ def _linkable(labelled: DataFrame, near: NearDuplicates, scratch: Scratch) -> Da
         )
     )
     in_several = (F.min("class_id") < F.max("class_id")).alias("shared")
-    marked = shingles.join(scratch.store(shingles.groupBy("shingle").agg(in_several).where("shared")), "shingle", "left")
+    common = scratch.store(shingles.groupBy("shingle").agg(in_several).where("shared"))
+    marked = shingles.join(common, "shingle", "left")
     share = F.sum(F.when(F.col("shared"), F.col("weight"))) / F.sum("weight")
     shares = marked.groupBy("doc_id", "class_id", "version").agg(share.alias("share"))
     return shares.where(F.col("share") >= near.threshold - _ROUNDING).select("doc_id", "class_id")

@@ -58,7 +58,9 @@ class QualityRanker:
         return (1 + F.tanh((strength * self.slope + self.intercept) / 2)) / 2
 
 
-def fit_from_preferences(documents: DataFrame, preferences: DataFrame, max_pairs: int = MAX_EXAMPLES // 2) -> QualityRanker:
+def fit_from_preferences(
+    documents: DataFrame, preferences: DataFrame, max_pairs: int = MAX_EXAMPLES // 2
+) -> QualityRanker:
     """Learn from at most ``max_pairs`` rows of ``winner_id`` and ``loser_id``, drawn by their hash.
 
     A pair counts as often as it is listed. Pairs with a null or unknown id teach nothing.
@@ -117,11 +119,11 @@ def strength_quantile(rows: DataFrame, share: float) -> float:
     return histogram["strength"][np.searchsorted(reached, share * reached[-1], "right")].as_py()
 
 
-def fit_bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, ridge: float = _RIDGE) -> np.ndarray:
+def fit_bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
     """The weights of least logistic loss on ``features[winners] - features[losers]``, by Newton's method."""
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
-        gradient, curvature = ridge * weights, ridge * np.eye(len(weights))
+        gradient, curvature = _RIDGE * weights, _RIDGE * np.eye(len(weights))
         for start in range(0, len(winners), _PAIRS_AT_ONCE):
             some = slice(start, start + _PAIRS_AT_ONCE)
             differences = (features[winners[some]] - features[losers[some]]).astype(np.float64)

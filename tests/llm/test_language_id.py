@@ -28,7 +28,8 @@ def tagged_rows(seed, count):
 
 @pytest.fixture(scope="module")
 def training(spark):
-    return documents(spark, [*tagged_rows(20, 30), (None, None, "da"), (900, "123", "xx"), (901, "untagged", None)], TAGGED)
+    useless = [(None, None, "da"), (900, "123", "xx"), (901, "untagged", None)]
+    return documents(spark, tagged_rows(20, 30) + useless, TAGGED)
 
 
 @pytest.fixture(scope="module")

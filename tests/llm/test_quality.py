@@ -17,7 +17,11 @@ LABELS = "doc_id bigint, quality int"
 def corpus(spark):
     """Even ids are prose. Odd ids are junk, corrupted on purpose for the test."""
     writer = Writer(17)
-    spoilers = [lambda text: text.upper().replace(" ", "!! "), lambda text: text[:40] * 20, lambda text: "#" * len(text)]
+    spoilers = [
+        lambda text: text.upper().replace(" ", "!! "),
+        lambda text: text[:40] * 20,
+        lambda text: "#" * len(text),
+    ]
     texts = [writer.prose(30 + n) for n in range(200)]
     return documents(spark, [(n, spoilers[n % 3](text) if n % 2 else text) for n, text in enumerate(texts)])
 

@@ -83,7 +83,8 @@ def test_damage_fails_the_job_or_is_reported(spark, tmp_path):
 def test_odd_pages_make_the_round_trip(spark, tmp_path, min_revisit_bytes):
     tricky, long, url = "é\r\n\r\nWARC/1.1\r\n\r\n", Writer(16).prose(700_000), "http://a.example/"
     pages = [(None, url, tricky), (1, url, tricky), (1, url, tricky), (2, f"{url}ü\r\nX: y", tricky), (3, None, None)]
-    write_archives(documents(spark, [*pages, (4, url, ""), (5, url, long)], PAGES), f"{tmp_path}/a b", min_revisit_bytes)
+    pages += [(4, url, ""), (5, url, long)]
+    write_archives(documents(spark, pages, PAGES), f"{tmp_path}/a b", min_revisit_bytes)
     records = read_archives(spark, f"{tmp_path}/a b")
     size = len(tricky.encode())
     assert rows_of(records.select("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload")) == [

@@ -36,7 +36,9 @@ def test_blocks_leave_no_seam_in_a_long_text():
 def test_a_match_of_the_guaranteed_length_is_found_and_located(spark):
     writer = Writer(12)
     shared = ["".join(writer.random.choices("0123456789", k=50)) for _ in range(60)]
-    pairs = [(f"{writer.prose(n)} {text} x", f"😀 {text[:9]}\n{text[9:]} {writer.prose(9)}") for n, text in enumerate(shared)]
+    pairs = [
+        (f"{writer.prose(n)} {text} x", f"😀 {text[:9]}\n{text[9:]} {writer.prose(9)}") for n, text in enumerate(shared)
+    ]
     table = documents(spark, pairs, "first string, second string")
     located = winnowing.matches(*map(Winnowing().fingerprints, ["first", "second"]))
     for first, second, found in table.select("first", "second", located).collect():

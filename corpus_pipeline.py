@@ -1,38 +1,56 @@
 """From raw documents to token ids: the stages that prepare a corpus for training a language model.
 
-Each stage gets all that the one before it kept. All but the last return the columns of ``documents``.
+Each stage gets all that the one before it kept. All but the last return the columns of ``documents``, whatever
+further ones it has. An empty table stays empty, and texts of any length are processed whole.
+
+Run it as ``corpus_pipeline.py <data folder> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm import bpe, decontamination, language_id, near_dedup, passage_dedup
 from chatlens.llm.tables import held_out, read_documents, read_table
+from chatlens.session import get_session
 from chatlens.workspace import new_folder, store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters or are in no language that the corpus's tags teach."""
+    """Drop documents that have no letters or are in no language that the corpus's tags teach.
+
+    So null and empty texts go. A row's own tag or id, even if null or repeated, doesn't decide whether it stays.
+    """
     return language_id.keep_identified(docs, language_id.fit_language_identifier(docs.where(~held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of exact and near copies."""
+    """Keep one document of every group of exact and near copies: that with the least id, once.
+
+    Null and blank texts are one group. Rows without an id stay.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that repeat earlier text."""
+    """Cut passages of 50 words or more that repeat earlier text, and drop documents that this empties.
+
+    Null and short texts and rows without an id stay as they are. Repeated rows get the same cuts.
+    """
     return passage_dedup.cut_repeated_passages(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the folder's ``benchmark`` table."""
+    """Drop documents that contain an item of the folder's ``benchmark`` table, whatever their id.
+
+    Null and empty texts contain no item, and null and empty items are in no text.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``token_ids``, and in ``round_trip`` whether they decode to its text."""
+    """Give each row's ``token_ids``, and in ``round_trip`` whether they decode to its text. Null counts as empty."""
     tokenizer = bpe.ByteLevelBpe(spark)
     return docs.select("doc_id", "text", tokenizer.encode("text").alias("token_ids")).select(
         "doc_id",
@@ -58,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the table of each stage")
+    args = parser.parse_args()
+    tokens = run(get_session("chatlens corpus pipeline"), args.data, args.output)
+    tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,3 @@
 """Language and sentiment labels for chat messages, on Spark tables and streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

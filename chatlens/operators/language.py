@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.columns import ColumnOrName, as_column, once
+from chatlens.functions.columns import ColumnOrName, once
 from chatlens.functions.gram_weights import gram_code, gram_scorer
 from chatlens.functions.words import words
 from chatlens.operators.joins import broadcast_limit

@@ -171,7 +171,8 @@ def test_the_start_position_is_saved_without_a_record_and_overrides_later_settin
 
 
 def test_batches_wait_for_their_interval(spark, feed):
-    stream = scorer.start_scorer(feed.records(record(1, {})), lambda envelopes: envelopes, feed.output, follow="99 days")
+    records = feed.records(record(1, {}))
+    stream = scorer.start_scorer(records, lambda envelopes: envelopes, feed.output, follow="99 days")
     with running(stream):
         while not stream.awaitTermination(0.1) and not stream.lastProgress:
             pass

@@ -133,7 +133,15 @@ def test_the_job_by_language_scores_exactly_the_languages_with_a_model(spark):
     folder = data_folder("sf0.01")
     scored = language_models.train_and_score_by_language(spark, folder, boosting=SMALL)
     assert_same_rows(scored.select("archive_id", "lang"), run_sql(DETECT_LANGUAGE_SQL, folder))
-    assert rows_of(scored.selectExpr("class_size >= 100", "sentiment").distinct()) == [(False, None), (True, 0), (True, 1)]
+    outcomes = scored.selectExpr("class_size >= 100", "sentiment").distinct()
+    assert rows_of(outcomes) == [(False, None), (True, 0), (True, 1)]
+
+
+def test_the_training_job_accounts_for_both_classes_and_saves_its_model(spark, tmp_path):
+    rows = training.train_sentiment_job(spark, data_folder("sf0.001"), str(tmp_path), SMALL).collect()
+    assert sorted(row[:2] for row in rows) == [("train", 0), ("train", 1), ("validation", 0), ("validation", 1)]
+    assert sum(row.total for row in rows) + rows[0].rejected == 2 * min(rows[0].positives, rows[0].negatives)
+    assert len(load_model(spark, f"{tmp_path}/model").trees) == SMALL.trees
 
 
 def test_the_tuning_job_saves_the_chosen_model_with_its_width(spark, data_dir, tmp_path):

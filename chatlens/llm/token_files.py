@@ -7,6 +7,7 @@ ids with integer run-length encoding and cuts each file into stripes that tasks
 stream of all tokens. It is written last, so a corpus that has it is complete.
 """
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chatlens.llm.arrays import bounds_of, list_array, list_view, text_portions
-from chatlens.llm.byte_level import ENCODE_BYTES, WordCache, read_tokenizer
+from chatlens.llm.arrays import binary_array, bounds_of, byte_view, list_array, list_view, text_portions
+from chatlens.llm.byte_level import ENCODE_BYTES, WordCache, read_tokenizer, word_borders
 from chatlens.operators.joins import broadcast_if_small
 
 DOCUMENTS_SCHEMA = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
 SHARDS_SCHEMA = "shard int, shard_start bigint"
-_WORDS_PER_CALL = 256
+# The library is fastest on lines of about this many words.
+_LINE_WORDS = 16
+_LINES_PER_CALL = 16
 
 
 @dataclass(frozen=True)
@@ -55,12 +58,14 @@ def write_token_files(
     the order of their texts' hashes. The text is shuffled once, before it is encoded.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = spark.sparkContext.broadcast({"tokenizer": read_tokenizer(tokenizer_path)})
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, written = None, 0
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+        if "cache" not in shared.value:
+            shared.value["cache"] = _library_encoder(shared.value["tokenizer"])
+        cache, written = shared.value["cache"], 0
         for rows in (batch[part] for batch in batches for part in text_portions(batch["text"], ENCODE_BYTES)):
-            cache = cache or _library_encoder(shared.value)
             ids, bounds = list_view(cache.encode(rows["text"]))
             ids, bounds = np.insert(ids.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield pa.record_batch(
@@ -117,17 +122,26 @@ def _read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _library_encoder(tokenizer_json: str) -> WordCache:
+    # A task has one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    vocabulary, borders = tokenizer.get_vocab(), word_borders(special)
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, number in vocabulary.items():
+        token_bytes[number] = len(token.encode() if token in special else token)
 
     def encode_words(words: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            sizes.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        return list_array(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(np.concatenate(sizes)))
-
-    return WordCache(encode_words, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
+        """Words go to the library side by side wherever a border keeps them apart, and their ids by length."""
+        data, bounds = byte_view(words)
+        inner = bounds[1:-1]
+        breaks = ~borders[data[inner - 1], data[inner]] | (np.arange(len(inner)) % _LINE_WORDS == 0)
+        lines = binary_array(data, np.r_[0, inner[breaks], len(data)]).cast(pa.large_string()).to_pylist()
+        calls = (lines[start : start + _LINES_PER_CALL] for start in range(0, len(lines), _LINES_PER_CALL))
+        encoded = (line.ids for some in calls for line in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return list_array(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds))
+
+    return WordCache(encode_words, special)

@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Fragments up to this size are merged side by side in matrices, longer ones one by one with a heap.
 _MATRIX_BYTES = 48
-_DECODE_IDS = 1024 * 1024
+_DECODE_IDS = 256 * 1024
 
 
 class Vocabulary(NamedTuple):
@@ -166,17 +166,26 @@ class Encoder:
         return [symbol for symbol in symbols if symbol >= 0]
 
 
+def encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """The ids of all texts, a slice at a time."""
+    cache = WordCache(Encoder(vocabulary).encode_words, vocabulary.special)
+    return (cache.encode(texts[part]) for texts in batches for part in text_portions(texts, ENCODE_BYTES))
+
+
 def decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     """The text of each list of ids, given the bytes of every id."""
-    items, bounds = list_view(lists)
-    ids = items.fill_null(-1).to_numpy()
-    data, token_bounds = byte_view(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))
-    texts = [text.decode(errors="replace") for text in binary_array(data, token_bounds[bounds]).to_pylist()]
-    return pa.array(texts, pa.string())
+    decoded = []
+    for part in portions(np.diff(list_view(lists)[1]), _DECODE_IDS):
+        items, bounds = list_view(lists[part])
+        ids = items.fill_null(-1).to_numpy()
+        data, token_bounds = byte_view(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))
+        texts = binary_array(data, token_bounds[bounds]).to_pylist()
+        decoded.append(pa.array([text.decode(errors="replace") for text in texts], pa.string()))
+    return pa.concat_arrays(decoded)
 
 
 class ByteLevelBpe:
-    """Column functions for one tokenizer file, which is broadcast. Neither shuffles."""
+    """Column functions for one tokenizer file, which is broadcast. None shuffles."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self._shared = spark.sparkContext.broadcast(tuple(parse_vocabulary(read_tokenizer(path))))
@@ -187,10 +196,7 @@ class ByteLevelBpe:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(*shared.value)
-            cache = WordCache(Encoder(vocabulary).encode_words, vocabulary.special)
-            for texts in batches:
-                yield from (cache.encode(texts[part]) for part in text_portions(texts, ENCODE_BYTES))
+            return encode_batches(batches, Vocabulary(*shared.value))
 
         return bpe_encode(text)
 
@@ -201,12 +207,23 @@ class ByteLevelBpe:
         @F.arrow_udf("string")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = pa.array(Vocabulary(*shared.value).tokens, pa.large_binary())
-            for lists in batches:
-                sizes = np.diff(list_view(lists)[1])
-                yield from (decode_lists(lists[part], tokens) for part in portions(sizes, _DECODE_IDS))
+            return (decode_lists(lists, tokens) for lists in batches)
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``token_ids`` and the text ``decoded`` from them, from one Python worker instead of two."""
+        shared = self._shared
+
+        @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = Vocabulary(*shared.value)
+            tokens = pa.array(vocabulary.tokens, pa.large_binary())
+            for ids in encode_batches(batches, vocabulary):
+                yield pa.StructArray.from_arrays([ids, decode_lists(ids, tokens)], ["token_ids", "decoded"])
+
+        return bpe_round_trip(text)
+
 
 def encode_documents(documents: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` of every row, whatever its id."""

@@ -81,12 +81,12 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, output: str | None
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    tokenizer = bpe.ByteLevelBpe(spark)
-    return bpe.encode_documents(read_documents(spark, data_dir), tokenizer).select(
+    trips = read_documents(spark, data_dir).select("doc_id", bpe.ByteLevelBpe(spark).round_trip("text").alias("trip"))
+    return trips.select(
         "doc_id",
-        "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.size("trip.token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

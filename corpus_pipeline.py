@@ -51,12 +51,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``token_ids``, and in ``round_trip`` whether they decode to its text. Null counts as empty."""
-    tokenizer = bpe.ByteLevelBpe(spark)
-    return docs.select("doc_id", "text", tokenizer.encode("text").alias("token_ids")).select(
+    return docs.select("doc_id", "text", bpe.ByteLevelBpe(spark).round_trip("text").alias("trip")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        "trip.token_ids",
+        F.size("trip.token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
 
 

@@ -5,6 +5,7 @@ error and rewrites fractions. These expressions use it in a way that does none o
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -91,29 +92,45 @@ def _marked_shape(shape: StructType) -> StructType:
 
 
 def _checked(marked_fields: Column, shape: StructType) -> Column:
-    """A struct of the typed ``value`` of one level's marked texts, and whether it ``fits`` the shape."""
+    """A struct of the typed ``value`` of one level's marked texts, and whether it ``fits`` the shape.
 
-    def outcome(value: Column, fits: Column) -> Column:
-        return F.struct(value.alias("value"), fits.alias("fits"))
+    Fields of one type are converted together, which keeps the expression small.
+    """
+    names_of = defaultdict(list)
+    for field in shape:
+        names_of[field.dataType].append(field.name)
+    places = {name: (f"of_{n}", at) for n, names in enumerate(names_of.values()) for at, name in enumerate(names)}
+
+    def convert_all(fields: Column) -> Column:
+        texts = {kind: F.array(*(fields[f"s{name}"] for name in names)) for kind, names in names_of.items()}
+        groups = (_converted(own, kind).alias(f"of_{n}") for n, (kind, own) in enumerate(texts.items()))
+        return F.when(fields.isNotNull(), F.struct(*groups))
+
+    def combine(groups: Column) -> Column:
+        value = F.struct(*(groups[places[name][0]][places[name][1]]["value"].alias(name) for name in shape.names))
+        fits = F.array_min(F.concat(*(groups[f"of_{n}"]["fits"] for n in range(len(names_of)))))
+        return _outcome(value, groups.isNotNull() & F.coalesce(fits, F.lit(True)))
+
+    return let(let(marked_fields, convert_all), combine)
+
+
+def _converted(marked_texts: Column, kind: DataType) -> Column:
+    """For each text that isn't null, its ``value`` and whether it ``fits`` the type."""
 
-    def convert(text: Column, kind: DataType) -> Column:
+    def convert(text: Column) -> Column:
         if isinstance(kind, StructType):
             return _checked(F.when(text.startswith("{"), F.from_json(text, _marked_shape(kind))), kind)
         if isinstance(kind, LongType):
             number = F.regexp_extract(text, rf"\A<{_SEAL}(-?[0-9]+){_SEAL}>", 1).try_cast("bigint")
-            return outcome(number, number.isNotNull())
+            return _outcome(number, number.isNotNull())
         unmarked = F.regexp_replace(text, f'(")s({_STRING_BODY}")|"?<{_SEAL}|{_SEAL}>"?', "$1$2")
-        return outcome(F.when(text.startswith("s"), F.substr(text, F.lit(2))).otherwise(unmarked), F.lit(True))
+        return _outcome(F.when(text.startswith("s"), F.substr(text, F.lit(2))).otherwise(unmarked), F.lit(True))
 
-    def level(fields: Column) -> Column:
-        def combine(parts: Column) -> Column:
-            value = F.struct(*(parts[name]["value"].alias(name) for name in shape.names))
-            fits = [fields[f"s{name}"].isNull() | parts[name]["fits"] for name in shape.names]
-            return outcome(F.when(fields.isNotNull(), value), F.least(fields.isNotNull(), *fits))
+    return F.transform(marked_texts, lambda text: F.when(text.isNotNull(), convert(text)))
 
-        return let(F.struct(*(convert(fields[f"s{one.name}"], one.dataType).alias(one.name) for one in shape)), combine)
 
-    return let(marked_fields, level)
+def _outcome(value: Column, fits: Column) -> Column:
+    return F.struct(value.alias("value"), fits.alias("fits"))
 
 
 def field_types(text: ColumnOrName) -> Column:

@@ -16,7 +16,7 @@ from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, Fit, fit, f
 from chatlens.operators.corpus import LABELS, TRAIN, VALIDATION, train_part
 from chatlens.operators.literals import small_table
 from chatlens.operators.sentiment import SentimentModel
-from chatlens.workspace import materialize
+from chatlens.workspace import Scratch, materialize
 
 FOLDS = 3
 
@@ -72,7 +72,6 @@ def tune(
 ) -> Tuning:
     """Try each hash width with each depth. The lowest validation error wins, and then the smaller model."""
     spark = examples.sparkSession
-    examples = materialize(examples)
     grid = sorted(product(widths, depths))
 
     def attempt(point: tuple[int, int]) -> tuple[Fit, Tally, Tally]:
@@ -81,7 +80,9 @@ def tune(
         fitted = fit(train_part(examples), settings)
         return fitted, *tally_splits(fitted.predict(examples))
 
-    fits, trains, validations = zip(*fit_each(attempt, grid, examples, sum(widths) // len(widths)))
+    with Scratch(spark, "tuning") as scratch:
+        examples = scratch.materialize(examples)
+        fits, trains, validations = zip(*fit_each(attempt, grid, examples, sum(widths) // len(widths)))
     best = min(range(len(grid)), key=lambda at: validations[at].wrong)
     rows = [
         (*point, train.examples, validation.examples, train.error, validation.error, point == grid[best])
@@ -99,7 +100,6 @@ def learning_curve(
 ) -> DataFrame:
     """Errors of models fitted on nested random parts of the train split, all validated on the same rows."""
     spark = examples.sparkSession
-    examples = materialize(examples)
 
     def attempt(percent: int) -> tuple:
         drawn = uniform("post_id", "learning curve", boosting.seed) < percent / 100
@@ -113,25 +113,27 @@ def learning_curve(
         "train_percent int, train_examples bigint, validation_examples bigint, train_error double,"
         " validation_error double"
     )
-    return small_table(spark, fit_each(attempt, percents, examples, boosting.features.width), schema)
+    with Scratch(spark, "learning-curve") as scratch:
+        examples = scratch.materialize(examples)
+        return small_table(spark, fit_each(attempt, percents, examples, boosting.features.width), schema)
 
 
 def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """Validation errors of models trained and tested with the label words removed and kept."""
     spark = examples.sparkSession
-    examples = materialize(examples)
-    held_out = examples.where(F.col("split") == VALIDATION)
     variants = {"removed": boosting.features, "kept": replace(boosting.features, label_words=())}
 
     def attempt(trained_on: str) -> list[tuple]:
         fitted = fit(train_part(examples), replace(boosting, features=variants[trained_on]))
-        rows = []
+        held_out, rows = examples.where(F.col("split") == VALIDATION), []
         for tested_on, features in variants.items():
             _, validation = tally_splits(replace(fitted, features=features).predict(held_out))
             rows.append((trained_on, tested_on, validation.examples, validation.wrong, validation.error))
         return rows
 
-    outcomes = fit_each(attempt, list(variants), examples, boosting.features.width)
+    with Scratch(spark, "ablation") as scratch:
+        examples = scratch.materialize(examples)
+        outcomes = fit_each(attempt, list(variants), examples, boosting.features.width)
     rows = [row for outcome in outcomes for row in outcome]
     schema = "trained_on string, tested_on string, validation_examples bigint, wrong bigint, error double"
     return small_table(spark, rows, schema)

@@ -23,7 +23,7 @@ from chatlens.sources import files
 from chatlens.sources.corpus_files import corpus_as_files, read_corpus
 from chatlens.sources.models import MODEL_SCHEMA, load_model, save_model
 from chatlens.sources.tables import read_spread, read_table, write_and_read
-from chatlens.workspace import Scratch, materialize, new_folder
+from chatlens.workspace import Scratch, new_folder
 
 MALFORMED_LINE = "malformed_line"
 LONGEST_BOOSTING = Boosting(trees=60)
@@ -158,8 +158,9 @@ def boosting_early_stop(
     min_gain: float = 0.001,
 ) -> DataFrame:
     """Add trees only while they help on held-out posts, save those up to the best, and list the losses."""
-    examples = materialize(_balanced(spark, data_dir, boosting))
-    model, losses = fit_while_improving(examples, "stopped early", boosting, min_gain)
+    with Scratch(spark, "early-stop") as scratch:
+        examples = scratch.materialize(_balanced(spark, data_dir, boosting))
+        model, losses = fit_while_improving(examples, "stopped early", boosting, min_gain)
     best = 1 + min(range(len(losses)), key=lambda at: losses[at].validation)
     save_model(spark, model.first_trees(best), output or new_folder(spark, "model"))
     rows = [(count, *pair, count == best) for count, pair in enumerate(losses, start=1)]

@@ -120,6 +120,7 @@ class ScoredArchive:
         if self._edition != self._edition_name(len(self._editions.loads), model):
             self._log_changes()
             self._write_edition(self.read(), model)
+            self._editions.discard(self._editions.data_files(self._editions.loads[:-1]))
         return self._log_changes()
 
     @property

@@ -3,7 +3,7 @@
 A load is one folder, ``load_no=<n>/load_id=<name>``, and counts from the moment Spark marks it with
 ``_SUCCESS``: an interrupted load leaves the table as it was, and a repeated one is skipped. A compaction is a
 load that also lists the files it replaces, so the same mark swaps them for its own. A table has one writer at a
-time.
+time, and a query that began before a compaction may have to be started again.
 """
 
 import json
@@ -121,19 +121,31 @@ class AppendTable:
         files.write_text(self.spark, f"{self._folder(self.next_number)}/{_MANIFEST}", manifest)
         self._write(_COMPACTION, rows)
         self._replaced = replaced
-        for load in {file.load for file in self.replaced_files() if file.load.path in _written_here}:
+        for load in {file.load for file in self.replaced_files()}:
             self._free(load)
 
+    def discard(self, unused: Sequence[DataFile]) -> None:
+        """Delete files that nothing will read again, as far as this process wrote them."""
+        for file in unused:
+            if file.load.path in _written_here:
+                self._delete(file.path)
+                self._listed.pop(file.load, None)
+
     def _free(self, load: Load) -> None:
-        kept = self.data_files([load])
-        unused = [file.path for file in set(self._listed.pop(load)) - set(kept)]
-        for path in unused if kept else [self._folder(load.number)]:
-            file_system, location = files.locate(self.spark, path)
-            file_system.delete(location, True)
-        if not kept:
+        """Discard a load's replaced files, and its folder once that holds no rows."""
+        kept = set(self.data_files([load]))
+        self.discard([file for file in self._files_of(load) if file not in kept])
+        if not kept and load.path in _written_here:
+            folder = self._folder(load.number)
+            shared = len(files.matching(self.spark, f"{folder}/load_id=*")) > 1
+            self._delete(load.path if shared else folder)
             self.loads.remove(load)
             _written_here.remove(load.path)
 
+    def _delete(self, path: str) -> None:
+        file_system, location = files.locate(self.spark, path)
+        file_system.delete(location, True)
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/load_no={number}"
 

@@ -176,6 +176,7 @@ def test_rescoring_keeps_every_row_and_logs_each_change_once(spark, tmp_path):
     assert rows_of(table.read().select("archive_id", "sentiment")) == [(1, 1.0), (2, 1.0), (3, None)]
     assert rows_of(table.update(made_up.ALWAYS_POSITIVE)) == []
     assert rows_of(table.update(replace(made_up.MODEL, name="cheerful"))) == [(2, None, 1.0, 0.0, -1.0)]
+    assert len({path.parent for path in tmp_path.glob("messages/**/*.parquet")}) == 1
 
 
 @pytest.mark.parametrize("deliveries", [[[1, 2, 3, 4, 5, 6, 7]], [[3, 5, 7], [2, 3, 4], [1, 2, 2, 6]]])

@@ -240,7 +240,7 @@ def _verify(claims: DataFrame, texts: DataFrame, search: PassageSearch, scratch:
             for part in text_portions(batch["content"]):
                 yield _verify_claims(batch[part], search)
 
-    return per_document.join(texts.dropDuplicates(["doc"]), "doc").mapInArrow(
+    return per_document.join(spans.contents_for(claims, texts), "doc").mapInArrow(
         verify,
         f"doc {DOC_TYPE}, repeats array<struct<begin: bigint, end: bigint, source_id: bigint, similarity: double>>,"
         " unsettled array<struct<begin: bigint, end: bigint, digest: bigint>>",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import let
-from chatlens.operators.joins import broadcast_if_small
+from chatlens.operators.joins import broadcast_if_small, join_keys
 
 DOC_TYPE = "struct<doc_id: bigint, version: int>"
 # Spans are fetched in one list per 64 KB of a document, which bounds a list however long the document is.
@@ -29,6 +29,11 @@ def contents(documents: DataFrame) -> DataFrame:
     return documents.select(doc_key().alias("doc"), text_bytes().alias("content"))
 
 
+def contents_for(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``contents`` that the rows name, each once. If they name few, the other texts are never shuffled."""
+    return texts.join(join_keys(rows.select("doc").distinct()), "doc", "semi").dropDuplicates(["doc"])
+
+
 def _between(content: Column, begin: Column, end: Column) -> Column:
     return F.substring(content, (begin + 1).cast("int"), (end - begin).cast("int"))
 
@@ -41,7 +46,7 @@ def with_excerpts(spans: DataFrame, texts: DataFrame) -> DataFrame:
     def fetch(content: Column) -> Column:
         return F.transform("spans", lambda one: one.withField("excerpt", _between(content, one.begin, one.end)))
 
-    return wanted.join(texts.dropDuplicates(["doc"]), "doc").select("doc", F.inline(let(F.col("content"), fetch)))
+    return wanted.join(contents_for(spans, texts), "doc").select("doc", F.inline(let(F.col("content"), fetch)))
 
 
 def merged_spans(spans: DataFrame, **details: Column) -> DataFrame:

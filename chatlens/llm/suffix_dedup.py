@@ -82,9 +82,8 @@ def _repeated_spans(texts: DataFrame, length: int, grams: int, bucket_bytes: int
     crowded = ((F.sum(size) > bucket_bytes) & F.lit(grams > 1)).alias("crowded")
     buckets = scratch.store(distinct.groupBy("anchor").agg(may_repeat, crowded).where("may_repeat"))
     wanted = distinct.join(buckets, "anchor").select("doc", "begin", "end", name.alias("name"), "crowded")
-    fetched = scratch.store(
-        spans.with_excerpts(wanted, texts).select("name", "excerpt", "crowded").toDF("doc", "content", "crowded")
-    )
+    excerpts = spans.with_excerpts(scratch.store(wanted), texts)
+    fetched = scratch.store(excerpts.select("name", "excerpt", "crowded").toDF("doc", "content", "crowded"))
 
     found = distinct.where("copies > 1").select(name, F.lit(0), size)
     found = found.union(_sorted_repeats(fetched.where("NOT crowded"), length))

@@ -7,6 +7,7 @@ often than words do; each distinct one is merged once, and the results are conca
 
 import heapq
 import json
+import re
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -14,9 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from chatlens.llm.arrays import (
     binary_array,
@@ -32,6 +33,9 @@ from chatlens.llm.byte_level import ENCODE_BYTES, WordCache, concatenate, cut_be
 
 # The split pattern of byte-level BPE: no token reaches across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A word of Latin letters is one match. Other words go to the tokenizers library's regex engine, because what
+# counts as a letter differs between Unicode versions, and so between engines.
+_ONE_MATCH = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # Tokenizer files write these bytes as themselves, and the others, in order, as the characters from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Fragments up to this size are merged side by side in matrices, longer ones one by one with a heap.
@@ -75,23 +79,24 @@ class Encoder:
         self._vocabulary = vocabulary
         self._merges = pd.Index(vocabulary.pairs)
         self._rank_of = {pair: rank for rank, pair in enumerate(vocabulary.pairs.tolist())}
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        longest_first = sorted(map(regex.escape, vocabulary.special), key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._pattern = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+        longest_first = sorted(map(re.escape, vocabulary.special), key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self.forced_cuts = ~pairs_inside(vocabulary.tokens)
 
     def encode_words(self, words: pa.Array) -> pa.Array:
-        matches = [self._split(word) for word in words.to_pylist()]
+        matches = [[word] if _ONE_MATCH.fullmatch(word) else self._split(word) for word in words.to_pylist()]
         fragments, bounds = cut_between(pa.array(list(chain.from_iterable(matches)), pa.string()), self.forced_cuts)
         numbered = fragments.dictionary_encode()
         word_bounds = bounds[bounds_of([len(found) for found in matches])]
         return concatenate(self._merge(numbered.dictionary), numbered.indices, word_bounds)
 
     def _split(self, word: str) -> list[str]:
-        parts = self._special.split(word)
-        if len(parts) == 1:
-            return self._pattern.findall(word)
-        return [match for n, part in enumerate(parts) for match in ([part] if n % 2 else self._pattern.findall(part))]
+        """The special tokens of a word, and the pattern's matches between them."""
+        matches = []
+        for place, part in enumerate(self._special.split(word)):
+            matches += [part] if place % 2 else [match for match, _ in self._pattern.pre_tokenize_str(part)]
+        return matches
 
     def _merge(self, fragments: pa.Array) -> pa.Array:
         """The ids of each fragment. They are written over the ids of its bytes, which are at least as many."""

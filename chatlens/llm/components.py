@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     rounds = []
     while not rounds or not links.isEmpty():
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("pair"))
-        near = ends.select("node", F.explode("pair").alias("other"))
-        order = shuffled("other", "components", len(rounds)) if rounds else F.col("other")
-        names = scratch.store(near.groupBy("node").agg(F.min_by("other", order).alias("name")))
+        order = partial(shuffled, purpose="components", seed=len(rounds)) if rounds else F.col
+        first = F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b"))
+        ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+        names = scratch.store(ends.groupBy("node").agg(F.min_by("first", order("first")).alias("name")))
         renamed = links.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").where("x <> y")
         links = scratch.store(renamed.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         rounds.append(names)

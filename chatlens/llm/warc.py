@@ -32,6 +32,7 @@ from chatlens.llm.warc_format import (
     sha1_label,
     write_frames,
 )
+from chatlens.operators.joins import broadcast_if_small
 from chatlens.sources import files
 from chatlens.workspace import Scratch
 
@@ -109,7 +110,8 @@ def _with_originals(pages: DataFrame, min_bytes: int, scratch: Scratch) -> DataF
     latest = F.max(F.struct("page_id", "url")).alias("original")
     originals = scratch.store(eligible.groupBy("digest").agg(latest, F.count("*").alias("n")).where("n > 1"))
     revisits = eligible.join(originals, "digest").where("page_id < original.page_id")
-    return rows.join(revisits.drop("url", "n").distinct(), ["page_id", "digest"], "left")
+    revisits = scratch.store(revisits.drop("url", "n").distinct())
+    return rows.join(broadcast_if_small(revisits), ["page_id", "digest"], "left")
 
 
 def _page_record(

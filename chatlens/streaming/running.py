@@ -4,7 +4,6 @@ Every stream keeps its progress in ``<output>/checkpoint``, beside the tables th
 and load ids belong together. Started again on the same output, it resumes where it stopped.
 """
 
-import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatlens.sources import files
 from chatlens.stores.loads import DELETED, KeyedTable
-from chatlens.workspace import settings
+from chatlens.workspace import default_settings
 
 BatchHandler = Callable[[DataFrame, int], None]
 # False: stop once caught up. True: run until stopped. A text such as "10 seconds": likewise, at that batch interval.
@@ -27,7 +26,6 @@ _DISK_STATE = {
     # Otherwise every partition's store reserves 4 MB of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-_starting = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, follow: Follow) -> StreamingQuery:
@@ -37,10 +35,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, follow: Fo
         writer = writer.trigger(availableNow=True)
     elif isinstance(follow, str):
         writer = writer.trigger(processingTime=follow)
-    with _starting:
-        unchosen = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
-        with settings(spark, unchosen):
-            return writer.start()
+    with default_settings(spark, _DISK_STATE):
+        return writer.start()
 
 
 def start_batches(

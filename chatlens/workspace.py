@@ -1,7 +1,9 @@
 """Working files on storage that every executor shares, so that losing one executor loses nothing."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens.sources import files
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# How many running blocks rely on each default that this module has given a session.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,19 +53,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the queries that start inside the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those of the settings that the session doesn't have, until the last block that needs them ends."""
+    with _defaults_lock:
+        used = [key for key in values if (spark, key) in _default_users or spark.conf.get(key, None) is None]
+        for key in used:
+            spark.conf.set(key, values[key])
+            _default_users[spark, key] += 1
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _defaults_lock:
+            for key in used:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -71,7 +79,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "table")
-    with settings(spark, {_DROP_SHUFFLE_FILES: "true"}):
+    with default_settings(spark, {_DROP_SHUFFLE_FILES: "true"}):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 

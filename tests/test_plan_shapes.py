@@ -112,3 +112,14 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert workspace.shared_root(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_root(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_overlapping_defaults_last_until_both_end_and_yield_to_the_session(spark, configure):
+    configure("spark.chatlens.chosen", "by the caller")
+    defaults = dict.fromkeys(["spark.chatlens.chosen", "spark.chatlens.open"], "default")
+    first, second = (workspace.default_settings(spark, defaults) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert [spark.conf.get(key) for key in defaults] == ["by the caller", "default"]
+    assert [spark.conf.get(key, None) for key in defaults] == ["by the caller", None]

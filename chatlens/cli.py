@@ -24,7 +24,7 @@ from chatlens.session import get_session
 from chatlens.sources import files
 from chatlens.sources.deliveries import Backlog, stream_backlog
 from chatlens.sources.models import ModelNotFound, import_mllib_model, load_model, save_model
-from chatlens.sources.profile_files import read_profiles, write_profiles
+from chatlens.sources.profile_files import load_detector, write_profiles
 from chatlens.sources.tables import SCHEMAS
 from chatlens.sources.topics import MESSAGE_TOPIC, Topic, open_topic
 from chatlens.stores import archive
@@ -299,7 +299,7 @@ def _model(spark: SparkSession, args: Arguments) -> SentimentModel:
 
 
 def _detector(spark: SparkSession, args: Arguments) -> LanguageDetector:
-    return LanguageDetector(read_profiles(spark, args.profiles))
+    return load_detector(spark, args.profiles)
 
 
 def _enricher(spark: SparkSession, args: Arguments) -> Enricher:

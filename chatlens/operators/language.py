@@ -6,7 +6,7 @@ missing gram adds nothing and the sums don't depend on their order.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -30,6 +30,11 @@ _WEIGHT_ROW_BYTES = 16
 _WEIGHTS_PER_READ = 1024 * 1024
 
 
+def check_profile_count(count: int) -> None:
+    if count > MAX_LANGUAGES:
+        raise ValueError(f"Found more than {MAX_LANGUAGES:,} language profiles; check the tags.")
+
+
 def gram_weights(profiles: DataFrame) -> DataFrame:
     """``lang, code, weight``, without grams that no word can have, such as a lone space."""
     share = F.col("gram_count") / F.col("total")
@@ -62,13 +67,14 @@ class LanguageDetector:
     stream them piece by piece.
     """
 
-    def __init__(self, profiles: DataFrame):
-        row_bytes = F.octet_length("lang") + _WEIGHT_ROW_BYTES
-        sizes = dict(profiles.groupBy("lang").agg(F.sum(row_bytes)).take(MAX_LANGUAGES + 1))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"Found more than {MAX_LANGUAGES:,} language profiles; check the tags.")
+    def __init__(self, profiles: DataFrame, sizes: Mapping[str, int] | None = None):
+        """``sizes`` is each language's number of grams. It is counted here unless the caller has done so."""
+        if sizes is None:
+            sizes = dict(profiles.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+        check_profile_count(len(sizes))
         self.languages = sorted(sizes)
-        share = _broadcast_weights if sum(sizes.values()) <= broadcast_limit(profiles) else _stored_weights
+        size = sum(grams * (len(lang.encode()) + _WEIGHT_ROW_BYTES) for lang, grams in sizes.items())
+        share = _broadcast_weights if size <= broadcast_limit(profiles) else _stored_weights
         self._scorer = gram_scorer(share(gram_weights(profiles)), self.languages)
 
     def names(self) -> Column:

@@ -6,7 +6,7 @@ from chatlens.operators.enrichment import Enricher
 from chatlens.operators.language import LanguageDetector
 from chatlens.operators.sentiment import SentimentModel
 from chatlens.sources.models import load_model, load_models
-from chatlens.sources.profile_files import read_profiles
+from chatlens.sources.profile_files import load_detector, read_profiles
 from chatlens.sources.tables import table_path
 
 CURRENT = "current"
@@ -26,7 +26,7 @@ def shipped_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipped_detector(spark: SparkSession, data_dir: str) -> LanguageDetector:
-    return LanguageDetector(shipped_profiles(spark, data_dir))
+    return load_detector(spark, table_path(data_dir, "language_profiles"))
 
 
 def shipped_enricher(spark: SparkSession, data_dir: str) -> Enricher:

@@ -4,10 +4,13 @@ In a DataFrame, profiles are rows of ``lang, gram, n, gram_count, total``. ``n``
 ``total`` the sum of the language's counts for that length.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import once, total
+from chatlens.operators.language import MAX_LANGUAGES, LanguageDetector, check_profile_count
 from chatlens.sources.tables import SCHEMAS
 
 PROFILE_SCHEMA = "freq map<string, bigint>, n_words array<bigint>, name string"
@@ -19,24 +22,15 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
 
     Raises ``ValueError`` if a file's ``n_words`` differ from the sums of its counts.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        bodies = spark.read.schema(SCHEMAS["language_profiles"]).parquet(path)
-        parsed = F.from_json("body", PROFILE_SCHEMA, {"mode": "FAILFAST"})
-        documents = bodies.select(once(parsed).alias("profile")).select("profile.*")
-    else:
-        documents = spark.read.json(
-            path, PROFILE_SCHEMA, mode="FAILFAST", multiLine=True, recursiveFileLookup=True
-        )
-    _check_totals(documents)
-    grams = documents.select("name", "n_words", F.explode("freq").alias("gram", "gram_count"))
-    length = F.length("gram")
-    return grams.select(
-        F.col("name").alias("lang"),
-        "gram",
-        length.alias("n"),
-        "gram_count",
-        F.element_at("n_words", length).alias("total"),
-    )
+    documents = _read_documents(spark, path)
+    _checked_sizes(documents)
+    return _grams(documents)
+
+
+def load_detector(spark: SparkSession, path: str) -> LanguageDetector:
+    """A detector for the profiles of ``read_profiles``. The pass that checks the files also measures them."""
+    documents = _read_documents(spark, path)
+    return LanguageDetector(_grams(documents), _checked_sizes(documents))
 
 
 def write_profiles(profiles: DataFrame, path: str) -> None:
@@ -54,13 +48,40 @@ def export_profile_bodies(bodies: DataFrame, path: str) -> None:
     bodies.select("file_name", "body").write.partitionBy("file_name").text(path)
 
 
+def _read_documents(spark: SparkSession, path: str) -> DataFrame:
+    if not path.rstrip("/").endswith(".parquet"):
+        return spark.read.json(path, PROFILE_SCHEMA, mode="FAILFAST", multiLine=True, recursiveFileLookup=True)
+    bodies = spark.read.schema(SCHEMAS["language_profiles"]).parquet(path)
+    parsed = F.from_json("body", PROFILE_SCHEMA, {"mode": "FAILFAST"})
+    return bodies.select(once(parsed).alias("profile")).select("profile.*")
+
+
+def _grams(documents: DataFrame) -> DataFrame:
+    grams = documents.select("name", "n_words", F.explode("freq").alias("gram", "gram_count"))
+    length = F.length("gram")
+    return grams.select(
+        F.col("name").alias("lang"),
+        "gram",
+        length.alias("n"),
+        "gram_count",
+        F.element_at("n_words", length).alias("total"),
+    )
+
+
 def _stored_sum(length: int) -> Column:
     counts = F.map_values(F.map_filter("freq", lambda gram, _: F.length(gram) == length))
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
 
 
-def _check_totals(documents: DataFrame) -> None:
-    summed = documents.select("name", "n_words", F.array(*map(_stored_sum, GRAM_LENGTHS)).alias("sums"))
-    faulty = F.col("name").isNull() | ~F.col("sums").eqNullSafe(F.col("n_words"))
-    if wrong := summed.where(faulty).orderBy("name").first():
-        raise ValueError(f"Profile {wrong.name!r} has n_words {wrong.n_words}; its counts sum to {wrong.sums}.")
+def _checked_sizes(documents: DataFrame) -> Counter[str]:
+    """The number of grams of each language that has any, if every file's totals are right."""
+    sums = F.array(*map(_stored_sum, GRAM_LENGTHS))
+    summaries = documents.select("name", "n_words", sums.alias("sums"), F.size("freq").alias("grams"))
+    summaries = summaries.orderBy(*summaries.columns).take(MAX_LANGUAGES + 1)
+    check_profile_count(len(summaries))
+    sizes = Counter()
+    for name, n_words, found, grams in summaries:
+        if name is None or n_words != found or None in found:
+            raise ValueError(f"Profile {name!r} has n_words {n_words}; its counts sum to {found}.")
+        sizes[name] += grams
+    return +sizes

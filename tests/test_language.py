@@ -8,7 +8,7 @@ from chatlens.functions.words import words
 from chatlens.operators import language_quality, profiles
 from chatlens.operators.adaptation import adapt_profiles
 from chatlens.operators.language import LanguageDetector
-from chatlens.sources.profile_files import read_profiles, write_profiles
+from chatlens.sources.profile_files import load_detector, read_profiles, write_profiles
 from chatlens.stores.profiles import ProfileStore
 from tests import brute_force, made_up
 from tests.support import rows_of
@@ -94,6 +94,22 @@ def test_a_plain_folder_of_profiles_is_read_and_its_totals_checked(spark, tmp_pa
         read_profiles(spark, str(tmp_path / "bodies.parquet"))
 
 
+def test_a_detector_loads_from_files_as_from_their_table(spark, tmp_path, either_join, monkeypatch):
+    for name, freq in {"xa": {"a": 2}, "xb": {"b": 1, "a": 1}, "bare": {}}.items():
+        (tmp_path / name).write_text(json.dumps({"freq": freq, "n_words": [sum(freq.values()), 0, 0], "name": name}))
+    loaded, counted = load_detector(spark, str(tmp_path)), LanguageDetector(read_profiles(spark, str(tmp_path)))
+    assert loaded.languages == counted.languages == ["xa", "xb"]
+    labelled = loaded.label(made_up.texts(spark, ["a", "b", "c"]))
+    assert rows_of(labelled.select("message", "lang")) == [("a", "xa"), ("b", "xb"), ("c", "unknown")]
+
+    (tmp_path / "xc").write_text(json.dumps({"n_words": [0, 0, 0], "name": "xc"}))
+    with pytest.raises(ValueError, match="'xc' has n_words"):
+        load_detector(spark, str(tmp_path))
+    monkeypatch.setattr("chatlens.operators.language.MAX_LANGUAGES", 1)
+    with pytest.raises(ValueError, match="check the tags"):
+        load_detector(spark, str(tmp_path))
+
+
 def test_too_many_languages_are_refused_at_any_size(spark, either_join, monkeypatch):
     monkeypatch.setattr("chatlens.operators.language.MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="check the tags"):

@@ -20,10 +20,10 @@ def data_folder(name: str) -> str:
     return os.path.join(root, name)
 
 
-def start_session(scratch: Path) -> SparkSession:
+def start_session(scratch: Path, master: str = "local[*]") -> SparkSession:
     """A local session. Its time zone is far from UTC, so that any dependence on it shows."""
     return (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(master)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))

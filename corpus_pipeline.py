@@ -3,7 +3,7 @@
 Each stage gets all that the one before it kept. All but the last return the columns of ``documents``, whatever
 further ones it has. An empty table stays empty, and texts of any length are processed whole.
 
-Run it as ``corpus_pipeline.py <data folder> <new output folder>``.
+Run it as ``corpus_pipeline.py <data folder> <new output folder>``. After an interruption, add ``--resume``.
 """
 
 import argparse
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chatlens.llm import bpe, decontamination, language_id, near_dedup, passage_dedup
 from chatlens.llm.tables import held_out, read_documents, read_table
 from chatlens.session import get_session
+from chatlens.sources import files
 from chatlens.workspace import new_folder, store
 
 
@@ -68,21 +69,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written to ``<output>/<name>`` as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each is written to ``<output>/<name>`` as Parquet and read again.
+
+    With ``resume``, go on after the stages that an earlier run on the same input finished in ``output``. Nothing
+    there is removed: a stage that has a folder already is written to ``<name>-2``, ``<name>-3`` and so on.
+    """
     output = output or new_folder(spark, "corpus-pipeline")
+    if not resume and any(files.exists(spark, f"{output}/{name}") for name, _ in STAGES):
+        raise FileExistsError(f"{output} holds an earlier run; resume it or name a new folder.")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
+        latest, unused = _attempts(spark, f"{output}/{name}")
+        if resume and latest and files.exists(spark, f"{latest}/_SUCCESS"):
+            docs = spark.read.parquet(latest)
+        else:
+            docs, resume = store(stage(spark, docs, sf_dir), unused), False
     return docs
 
 
+def _attempts(spark: SparkSession, folder: str) -> tuple[str | None, str]:
+    """The folder of the latest attempt at a stage, if any, and the folder for the next."""
+    latest, unused, number = None, folder, 1
+    while files.exists(spark, unused):
+        number += 1
+        latest, unused = unused, f"{folder}-{number}"
+    return latest, unused
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the table of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on with the interrupted run in that folder")
     args = parser.parse_args()
-    tokens = run(get_session("chatlens corpus pipeline"), args.data, args.output)
+    tokens = run(get_session("chatlens corpus pipeline"), args.data, args.output, args.resume)
     tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
 
 

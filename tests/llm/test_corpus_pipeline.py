@@ -1,4 +1,6 @@
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chatlens.operators.literals import small_table
@@ -40,3 +42,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_a_corpus_of_nothing(spark, tmp_path, texts):
     tokens = run(spark, tmp_path, texts, [])
     assert tokens.isEmpty() and tokens.columns == ["doc_id", "token_ids", "n_tokens", "round_trip"]
+
+
+def test_a_resumed_run_repeats_only_the_unfinished_stages(spark, tmp_path, monkeypatch):
+    started, output = [], str(tmp_path / "stages")
+
+    def appending(letter):
+        def stage(spark, docs, sf_dir):
+            started.append(letter)
+            suffix = F.raise_error("interrupted").cast("string") if started == ["a", "b"] else F.lit(letter)
+            return docs.select("doc_id", F.concat("text", suffix).alias("text"))
+
+        return letter, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    documents(spark, [(1, "x"), (2, "y")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(SparkRuntimeException, match="interrupted"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, str(tmp_path), output, resume=True)) == [(1, "xabc"), (2, "yabc")]
+        assert started == ["a", "b", "b", "c"]
+    assert sorted(path.name for path in (tmp_path / "stages").iterdir()) == ["a", "b", "b-2", "c"]

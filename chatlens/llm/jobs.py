@@ -10,6 +10,7 @@ from chatlens.llm.passage_dedup import find_repeated_passages
 from chatlens.llm.spans import span_bytes
 from chatlens.llm.suffix_dedup import remove_repeats
 from chatlens.llm.tables import held_out, read_documents, read_table
+from chatlens.llm.winnowing import fingerprint_documents
 from chatlens.workspace import new_folder
 
 END_OF_DOCUMENT_ID = 2
@@ -38,6 +39,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed hashes, with their positions in its text."""
+    return fingerprint_documents(read_documents(spark, data_dir))
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's passages of 50 words or more that nearly repeat earlier text, and its text without them."""
     return find_repeated_passages(read_documents(spark, data_dir)).select(

@@ -10,14 +10,13 @@ import numpy as np
 import pyarrow as pa
 
 from chatlens.llm.arrays import binary_array, byte_view, list_array, list_view
+from chatlens.llm.words import WHITE_SPACE
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Texts are encoded in slices of this size.
 ENCODE_BYTES = 4 * 1024 * 1024
 _CACHED_WORDS = 600_000
 _CACHED_BYTES = 16 * 1024 * 1024
-# The characters with the Unicode property White_Space.
-_WHITE_SPACE = (*b"\t\n\v\f\r ", 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -72,7 +71,7 @@ def word_borders(special_tokens: Iterable[str]) -> np.ndarray:
     letters = list(string.ascii_letters.encode())
     borders = np.zeros((256, 256), bool)
     borders[:, list(string.whitespace.encode())] = True
-    borders[[chr(space).encode()[-1] for space in _WHITE_SPACE]] = False
+    borders[[chr(space).encode()[-1] for space in WHITE_SPACE]] = False
     borders[np.ix_(letters, np.setdiff1d(np.arange(128), letters))] = True
     return borders & ~pairs_inside([token.encode() for token in special_tokens])
 

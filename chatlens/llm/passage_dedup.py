@@ -101,7 +101,7 @@ def cut_repeated_passages(documents: DataFrame, search: PassageSearch = PassageS
     if "n_chars" in documents.columns:
         shortened = shortened.withField("n_chars", F.length("kept").cast(documents.schema["n_chars"].dataType))
     untouched = F.size("spans") == 0
-    rows = rows.where(untouched | F.col("kept").rlike(r"[^\x00-\x20]"))
+    rows = rows.where(untouched | F.col("kept").rlike(r"[^\x00-\x20\p{IsWhite_Space}]"))
     return rows.select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
 
 

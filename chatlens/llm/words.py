@@ -11,6 +11,9 @@ import xxhash
 from chatlens.llm.arrays import bounds_of, byte_view, expand, mix, rolling_hashes, run_bounds
 
 SHINGLE_WORDS = 5
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (*b"\t\n\v\f\r ", 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WIDE_SPACES = [chr(space).encode() for space in WHITE_SPACE if space > 0x7F]
 # Longer words are rare, and are hashed one by one instead of eight bytes per pass.
 _SHORT_WORD_BYTES = 32
 
@@ -33,9 +36,9 @@ class Bags(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Cut texts at spaces, line breaks, tabs and the other ASCII control characters."""
+    """Cut texts at any Unicode white space, no-break spaces included, and at ASCII control characters."""
     data, text_bounds = byte_view(texts)
-    inked = data > ord(" ")
+    inked = _inked(data)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inked[1:] & inked[:-1]
     joined[text_bounds] = False
@@ -45,6 +48,19 @@ def split_words(texts: pa.Array) -> Words:
     return Words(_hash_words(data, begins, ends), begins - origins, ends - origins, bounds)
 
 
+def _inked(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to words."""
+    inked = data > ord(" ")
+    starts = np.flatnonzero(data >= _WIDE_SPACES[0][0])
+    starts = starts[np.isin(data[starts], [space[0] for space in _WIDE_SPACES])]
+    codes = data[starts].astype(np.int32)
+    for size in (2, 3) if len(starts) else ():
+        codes = codes << 8 | data.take(starts + size - 1, mode="clip")
+        spaces = starts[np.isin(codes, [int.from_bytes(space, "big") for space in _WIDE_SPACES])]
+        inked.put(spaces[:, None] + np.arange(size), False, mode="clip")
+    return inked
+
+
 def _hash_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     padded = np.append(data, np.zeros(8, np.uint8))
     eights = np.ndarray(len(data), "<u8", padded, strides=1)

@@ -128,7 +128,12 @@ def identify_languages(documents: DataFrame, model: LanguageIdentifier) -> DataF
 def keep_identified(
     documents: DataFrame, model: LanguageIdentifier, min_score: float = MIN_SCORE, wanted: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows, unchanged, whose language is found with at least ``min_score`` and is one of ``wanted``, if given."""
+    """The rows, unchanged, whose language is found with at least ``min_score`` and is one of ``wanted``, if given.
+
+    A model that has learned nothing has no ground to doubt a text, so without ``wanted`` all rows with a letter stay.
+    """
+    if not (model.families or wanted):
+        return documents.where(_has_letter("text"))
     prediction = once(model.predict(documents.sparkSession, "text")).alias("prediction")
     rows = documents.select(F.struct("*").alias("row"), prediction)
     found = F.col("prediction.lang_pred")

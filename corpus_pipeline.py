@@ -22,6 +22,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that have no letters or are in no language that the corpus's tags teach.
 
     So null and empty texts go. A row's own tag or id, even if null or repeated, doesn't decide whether it stays.
+    In a corpus without any tag to learn from, all documents with a letter stay.
     """
     return language_id.keep_identified(docs, language_id.fit_language_identifier(docs.where(~held_out())))
 

@@ -44,6 +44,13 @@ def test_a_corpus_of_nothing(spark, tmp_path, texts):
     assert tokens.isEmpty() and tokens.columns == ["doc_id", "token_ids", "n_tokens", "round_trip"]
 
 
+def test_a_corpus_without_tags_is_not_emptied(spark):
+    rows = [(1, Writer(25).prose(80), None), (2, "404", None), (3, None, None), (None, "word", None)]
+    docs = documents(spark, rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.dtypes == docs.dtypes and rows_of(kept.select("doc_id")) == [(None,), (1,)]
+
+
 def test_a_resumed_run_repeats_only_the_unfinished_stages(spark, tmp_path, monkeypatch):
     started, output = [], str(tmp_path / "stages")
 

@@ -8,8 +8,8 @@ with a smaller id, or further up in the same document.
    shares gives one pair per occurrence.
 3. An interval join of these pairs, across the hash functions, finds passages that agree in enough min-hashes.
 4. Both passages are fetched and their exact Jaccard similarity decides.
-5. A min-hash may first occur in a short quotation, which hides the passage's real source. Passages that may be
-   hidden in this way, and that are still there, are at last checked for equality among themselves.
+5. The earliest window may be a short quotation or an older revision, which hides the real source. So windows that
+   are still not cut whole are joined with all distinct earlier windows of their min-hash, in bounded blocks.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm import spans
 from chatlens.llm.arrays import (
     SLICE_BYTES,
-    byte_view,
+    bounds_of,
     expand,
     list_array,
     list_view,
@@ -34,13 +34,19 @@ from chatlens.llm.arrays import (
     rolling_hashes,
     text_portions,
     union_starts,
+    whole_groups,
 )
 from chatlens.llm.compact_windows import Windows, agreeing, compact_windows, compare_passages, overlay
 from chatlens.llm.spans import DOC_TYPE
+from chatlens.llm.window_matches import Blocks, WindowJoin
 from chatlens.llm.words import SHINGLE_WORDS, split_words
+from chatlens.operators.joins import broadcast_if_small
+from chatlens.operators.ordering import shuffle_partitions
 from chatlens.workspace import Scratch, store
 
 _PLACE = ("centre", "first", "last", "begin", "end")
+# The words ``first`` up to ``stop`` are the bytes ``begin`` up to ``end``.
+_REPEAT = "first bigint, stop bigint, begin bigint, end bigint, source_id bigint, similarity double"
 # The interval join takes this many windows at a time.
 _JOIN_WINDOWS = 64 * 1024
 # A long match is verified in pieces of about this many words.
@@ -52,7 +58,7 @@ class PassageSearch:
     """Two passages are candidates if ``votes`` of their ``functions`` min-hashes are equal.
 
     Equal passages always are. By default a lone pair at the threshold is with a chance of 97%, and a longer
-    match holds many such pairs.
+    match holds many such pairs. A task joins about ``block_windows`` windows with as many others at a time.
     """
 
     min_words: int = 50
@@ -60,10 +66,11 @@ class PassageSearch:
     threshold: float = 0.8
     functions: int = 4
     votes: int = 2
+    block_windows: int = 4096
 
     def __post_init__(self) -> None:
         ordered = 0 < self.shingle_words <= self.min_words and 0 < self.votes <= self.functions
-        if not (ordered and 0 < self.threshold <= 1):
+        if not (ordered and 0 < self.threshold <= 1 and self.block_windows > 0):
             raise ValueError(f"Settings out of range: {self}")
 
     @property
@@ -76,7 +83,7 @@ def find_repeated_passages(documents: DataFrame, search: PassageSearch = Passage
     """A row per input row: ``doc_id``, the ``passages`` that repeat earlier text, and the ``text`` without them.
 
     Passages are merged and trimmed to the words that match, and none is shorter than ``min_words``. Each has
-    ``begin`` and ``end`` in UTF-8 bytes, the earliest ``source_id`` found, and the best ``similarity``. The first
+    ``begin`` and ``end`` in UTF-8 bytes, and the earliest ``source_id`` and best ``similarity`` found. The first
     occurrence stays, and no passage of the input stays whole in two places that don't overlap.
 
     Words are cut at white space and keep their case. A null text stays null, and short texts stay as they are.
@@ -114,9 +121,26 @@ def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
             shared = scratch.store(windows.drop("nodes").join(brief.store(counts), "min_hash"))
         origins = scratch.store(shared.groupBy("min_hash").agg(F.min(F.struct("doc", *_PLACE)).alias("origin")))
         claims = scratch.store(_join_intervals(shared.join(origins, "min_hash"), search))
-        findings = scratch.store(_verify(claims, texts, search, scratch))
-        found = findings.select("doc", F.inline("repeats")).unionByName(_equal_passages(findings, scratch))
-        return store(spans.merged_spans(found, source_id=F.min("source_id"), similarity=F.max("similarity")))
+        findings = scratch.store(_verify(claims.where("source IS NOT NULL"), texts, search, scratch))
+        unsettled = _unsettled(claims.where("source IS NULL"), findings, texts, search, scratch)
+        hidden = scratch.store(_compare_blocks(_seats(unsettled, search, scratch), search))
+        return store(_merged(findings.select("doc", F.inline("repeats")).unionByName(hidden), search))
+
+
+def _merged(repeats: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per document, the byte ``spans`` of those unions of its repeats that have ``min_words`` words."""
+    in_words = repeats.withColumnsRenamed({"begin": "first_byte", "end": "stop_byte"})
+    unions = spans.merged_spans(
+        in_words.withColumnsRenamed({"first": "begin", "stop": "end"}),
+        span=F.struct(
+            F.min("first_byte").alias("begin"),
+            F.max("stop_byte").alias("end"),
+            F.min("source_id").alias("source_id"),
+            F.max("similarity").alias("similarity"),
+        ),
+    )
+    long = F.filter("spans", lambda union: union.end - union.begin >= search.min_words)
+    return unions.select("doc", long["span"].alias("spans")).where(F.size("spans") > 0)
 
 
 def _list_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -149,11 +173,15 @@ def _field(structs: pa.Array, *path: str) -> np.ndarray:
     return pc.struct_field(structs, list(path)).fill_null(0).to_numpy().astype(np.int64)
 
 
+def _text_numbers(docs: pa.Array) -> np.ndarray:
+    return mix(_field(docs, "doc_id").view(np.uint64)).view(np.int64) ^ _field(docs, "version")
+
+
 def _join_intervals(pairs: DataFrame, search: PassageSearch) -> DataFrame:
     """Claims that the passages ``first`` to ``last`` of a document repeat something.
 
     A claim names the bytes ``begin`` up to ``end`` of a ``source``, where the match starts after ``skip`` words.
-    One without a source is for passages whose source may be hidden.
+    A row without a source is one of the document's own ``_contenders``.
     """
 
     def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,13 +193,13 @@ def _join_intervals(pairs: DataFrame, search: PassageSearch) -> DataFrame:
                 first, last = (owners << 32 | _field(windows, name) for name in ("first", "last"))
                 covering = overlay(first, last, _field(windows, "function"), search.functions)
                 candidates = _candidates(docs, owners, windows, covering, search)
-                yield candidates
-                yield _hidden(docs, owners, windows, covering, candidates.schema)
+                both = map(pa.table, (candidates, _contenders(docs, windows, covering, search)))
+                yield from pa.concat_tables(both, promote_options="default").to_batches()
 
-    window = F.struct("function", "centre", "first", "last", "occurrences", "origin")
+    window = F.struct("function", "min_hash", *_PLACE, "occurrences", "origin")
     per_document = pairs.groupBy("doc").agg(F.collect_list(window).alias("windows"))
     schema = f"doc {DOC_TYPE}, first bigint, last bigint, source {DOC_TYPE}, begin bigint, end bigint, skip bigint"
-    return per_document.mapInArrow(join_intervals, schema)
+    return per_document.mapInArrow(join_intervals, f"{schema}, min_hash bigint, asks boolean")
 
 
 def _candidates(
@@ -181,9 +209,7 @@ def _candidates(
     ours = Windows(*(_field(windows, name) for name in Windows._fields))
     theirs = Windows(*(_field(windows, "origin", name) for name in Windows._fields))
     sources = pc.struct_field(windows, ["origin", "doc"])
-    source, itself = (
-        mix(_field(keys, "doc_id").view(np.uint64)).view(np.int64) ^ _field(keys, "version") for keys in (sources, docs)
-    )
+    source, itself = _text_numbers(sources), _text_numbers(docs)
     shift = theirs.centre - ours.centre
     chosen = agreeing(covering, (source != itself) | (shift <= -search.min_words), source, theirs, search.votes)
 
@@ -213,25 +239,27 @@ def _candidates(
     return pa.record_batch(claims).filter(pa.array(first <= last))
 
 
-def _hidden(
-    docs: pa.Array, owners: np.ndarray, windows: pa.Array, covering: np.ndarray, schema: pa.Schema
-) -> pa.RecordBatch:
-    """Passages whose min-hashes all occur elsewhere, one of them in more than one other place."""
-    covering = covering[:, (covering >= 0).all(axis=0)]
-    covering = covering[:, _field(windows, "occurrences")[covering].max(axis=0) > 2]
-    first, last = _field(windows, "first")[covering].max(axis=0), _field(windows, "last")[covering].min(axis=0)
-    unions = union_starts(first, last + 1, owners[covering[0]])
-    claims = [docs.take(covering[0, unions]), first[unions], np.maximum.reduceat(last, unions)]
-    return pa.record_batch([*claims, *(pa.nulls(len(unions), kind) for kind in schema.types[3:])], schema=schema)
+def _contenders(docs: pa.Array, windows: pa.Array, covering: np.ndarray, search: PassageSearch) -> pa.RecordBatch:
+    """The windows of passages with enough shared min-hashes to be a candidate, and whether each ``asks`` for sources.
+
+    A source shares ``votes`` of a passage's min-hashes, so it is found without asking the ``votes - 1`` commonest.
+    """
+    present = covering >= 0
+    chosen = np.unique(covering[present & (present.sum(axis=0) >= search.votes)])
+    elsewhere = _text_numbers(pc.struct_field(windows, ["origin", "doc"])) != _text_numbers(docs)
+    preceded = elsewhere | (_field(windows, "origin", "first") <= _field(windows, "last") - search.min_words)
+    occurrences = np.where(present & preceded[covering], _field(windows, "occurrences")[covering], 0)
+    rarer = np.argsort(-occurrences, axis=0, kind="stable")[search.votes - 1 :]
+    asking = np.take_along_axis(np.where(occurrences > 0, covering, -1), rarer, axis=0)
+    fields = {name: _field(windows, name)[chosen] for name in ("first", "last", "begin", "end", "min_hash")}
+    return pa.record_batch({"doc": docs.take(chosen), **fields, "asks": np.isin(chosen, asking)})
 
 
 def _verify(claims: DataFrame, texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """Per document, its verified ``repeats``, and the possibly hidden passages outside them as ``unsettled``."""
-    sourced = claims.where("source IS NOT NULL")
-    wanted = sourced.select(F.col("source").alias("doc"), "begin", "end").distinct()
+    """Per document, the unions of its verified claims as ``repeats``."""
+    wanted = claims.select(F.col("source").alias("doc"), "begin", "end").distinct()
     excerpts = scratch.store(spans.with_excerpts(wanted, texts)).withColumnRenamed("doc", "source")
-    complete = sourced.join(excerpts, ["source", "begin", "end"])
-    complete = complete.unionByName(claims.where("source IS NULL"), allowMissingColumns=True)
+    complete = claims.join(excerpts, ["source", "begin", "end"])
     claim = F.struct("first", "last", "skip", F.col("source.doc_id").alias("source_id"), "excerpt")
     per_document = complete.groupBy("doc").agg(F.collect_list(claim).alias("claims"))
 
@@ -241,9 +269,7 @@ def _verify(claims: DataFrame, texts: DataFrame, search: PassageSearch, scratch:
                 yield _verify_claims(batch[part], search)
 
     return per_document.join(spans.contents_for(claims, texts), "doc").mapInArrow(
-        verify,
-        f"doc {DOC_TYPE}, repeats array<struct<begin: bigint, end: bigint, source_id: bigint, similarity: double>>,"
-        " unsettled array<struct<begin: bigint, end: bigint, digest: bigint>>",
+        verify, f"doc {DOC_TYPE}, repeats array<struct<{_REPEAT}>>"
     )
 
 
@@ -255,45 +281,108 @@ def _verify_claims(rows: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
     owner = expand(np.diff(bounds))[0][claim]
     start = ours.bounds[owner] + _field(claims, "first")[claim] + step
     their_start = (theirs.bounds[:-1] + _field(claims, "skip"))[claim] + step
-    sourced = (np.diff(byte_view(claims.field("excerpt"))[1]) > 0)[claim]
 
     similarity, head, tail = compare_passages(
-        our_tokens, start[sourced], their_tokens, their_start[sourced], search.width, search.threshold
+        our_tokens, start, their_tokens, their_start, search.width, search.threshold
     )
-    first, stop = start[sourced] + head, start[sourced] + search.min_words - tail
-    source, owner = _field(claims, "source_id")[claim[sourced]], owner[sourced]
-    order = np.lexsort([first, source, owner])
+    first, stop = start + head, start + search.min_words - tail
+    source = _field(claims, "source_id")[claim]
+    order = np.argsort(first)
     order = order[similarity[order] >= search.threshold]
-    unions = union_starts(first[order], stop[order], source[order], owner[order])
-    first, source = first[order][unions], source[order][unions]
+    unions = union_starts(first[order], stop[order], owner[order])
+    first, source = first[order][unions], np.minimum.reduceat(source[order], unions)
     stop, similarity = (np.maximum.reduceat(values[order], unions) for values in (stop, similarity))
-    long = np.flatnonzero(stop - first >= search.min_words)
-    long = long[np.argsort(first[long])]
-
-    hidden = np.unique(start[~sourced])
-    cut_until = np.append(0, np.maximum.accumulate(stop[long]))[np.searchsorted(first[long], hidden, "right")]
-    hidden = hidden[cut_until < hidden + search.min_words]
-    digests = rolling_hashes(our_tokens, search.width)[hidden].view(np.int64)
-
-    def per_document(firsts: np.ndarray, stops: np.ndarray, **details: np.ndarray) -> pa.Array:
-        fields = {"begin": ours.begins[firsts], "end": ours.ends[stops - 1], **details}
-        return list_array(pa.record_batch(fields).to_struct_array(), np.searchsorted(firsts, ours.bounds))
-
-    return pa.record_batch(
-        {
-            "doc": rows["doc"],
-            "repeats": per_document(first[long], stop[long], source_id=source[long], similarity=similarity[long]),
-            "unsettled": per_document(hidden, hidden + search.min_words, digest=digests),
-        }
-    )
 
+    opening = ours.bounds[owner[order][unions]]
+    repeats = {
+        "first": first - opening,
+        "stop": stop - opening,
+        "begin": ours.begins[first],
+        "end": ours.ends[stop - 1],
+        "source_id": source,
+        "similarity": similarity,
+    }
+    lists = list_array(pa.record_batch(repeats).to_struct_array(), np.searchsorted(first, ours.bounds))
+    return pa.record_batch({"doc": rows["doc"], "repeats": lists})
+
+
+def _unsettled(
+    contenders: DataFrame, findings: DataFrame, texts: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
+    """The askers that still have ``uncut`` words, and the earlier windows of their min-hashes, with their excerpts."""
+    stop = F.col("last") + search.min_words
+    over_first = F.filter("repeats", lambda repeat: repeat.first <= F.col("first"))
+    over_stop = F.filter("repeats", lambda repeat: repeat.stop >= stop)
+    uncut = F.struct(
+        F.greatest(F.array_max(over_first["stop"]), "first").alias("first"),
+        F.least(F.array_min(over_stop["first"]), stop).alias("stop"),
+    )
+    fields = ("doc", "min_hash", "first", "begin", "end")
+    # An asker's turn comes after just those windows of its own document that start early enough to be its source.
+    turn = (F.col("last") - search.min_words).alias("turn")
+    askers = contenders.where("asks").join(broadcast_if_small(findings), "doc", "left")
+    askers = scratch.store(askers.where(uncut["first"] < stop).select(*fields, "asks", turn, uncut.alias("uncut")))
+    asked = scratch.store(askers.groupBy("min_hash").agg(F.max(F.struct("doc", "turn")).alias("latest")))
+    holders = contenders.select(*fields, F.lit(False).alias("asks"), F.col("first").alias("turn"))
+    holders = holders.join(broadcast_if_small(asked), "min_hash").where(F.struct("doc", "turn") <= F.col("latest"))
+    windows = askers.unionByName(scratch.store(holders.drop("latest")), allowMissingColumns=True)
+    return scratch.store(spans.with_excerpts(windows, texts))
+
+
+def _seats(windows: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """Seat each block of a min-hash's askers with each block of its holders. Of equal holders, the earliest will do."""
+    earliest = F.min(F.struct("doc", "turn", "first", "begin", "end")).alias("earliest")
+    holders = windows.where("NOT asks").groupBy("min_hash", "asks", "excerpt").agg(earliest)
+    holders = scratch.store(holders.select("min_hash", "asks", "excerpt", "earliest.*"))
+    members = windows.where("asks").unionByName(holders, allowMissingColumns=True)
+
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.count_if(side) / search.block_windows)
+
+    def lines(count: str, dealt: Column) -> Column:
+        size = F.coalesce(count, F.lit(1))
+        own = F.array(F.pmod(F.xxhash64("doc", "first"), size))
+        return F.explode(F.when(dealt, own).otherwise(F.sequence(F.lit(0), size - 1)))
+
+    asks = F.col("asks")
+    grids = members.groupBy("min_hash").agg(blocks(asks).alias("rows"), blocks(~asks).alias("columns"))
+    grids = scratch.store(grids.where("rows > 1 OR columns > 1"))
+    seats = members.join(broadcast_if_small(grids), "min_hash", "left")
+    seats = seats.withColumn("row", lines("rows", asks)).withColumn("column", lines("columns", ~asks))
+    block = F.xxhash64("min_hash", "row", "column").alias("block")
+    return seats.select(block, "asks", "doc", "turn", "first", "begin", "uncut", "excerpt")
+
+
+def _compare_blocks(seats: DataFrame, search: PassageSearch) -> DataFrame:
+    """The repeats that the askers of each block have in its holders."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "block", "excerpt"):
+            words = split_words(rows["excerpt"])
+            sizes = np.diff(words.bounds) - search.shingle_words + 1
+            window, place = expand(sizes)
+            tokens = rolling_hashes(words.hashes, search.shingle_words)[words.bounds[window] + place]
+            block, first, begin = (rows[name].to_numpy() for name in ("block", "first", "begin"))
+            asks, ids = rows["asks"].to_numpy(zero_copy_only=False), _field(rows["doc"], "doc_id")
+            head, tail = ((_field(rows["uncut"], name) - first)[window] for name in ("first", "stop"))
+            matched = (place + search.shingle_words <= head) | (place >= tail)
+            blocks = Blocks(tokens, bounds_of(sizes), block, asks, _text_numbers(rows["doc"]), first, matched)
+            for found in WindowJoin(blocks, search.width, search.min_words, search.threshold).matches():
+                asker, stop = found.asker, found.stop + search.shingle_words - 1
+                yield pa.record_batch(
+                    {
+                        "doc": rows["doc"].take(asker),
+                        "first": first[asker] + found.head,
+                        "stop": first[asker] + stop,
+                        "begin": begin[asker] + words.begins[words.bounds[asker] + found.head],
+                        "end": begin[asker] + words.ends[words.bounds[asker] + stop - 1],
+                        "source_id": ids[found.holder],
+                        "similarity": found.similarity,
+                    }
+                )
 
-def _equal_passages(findings: DataFrame, scratch: Scratch) -> DataFrame:
-    """The unsettled passages that equal an earlier one, without overlapping it."""
-    passages = findings.select("doc", F.inline("unsettled"))
-    earliest = passages.groupBy("digest").agg(F.min(F.struct("doc", "end")).alias("origin"), F.count("*").alias("n"))
     return (
-        passages.join(scratch.store(earliest.where("n > 1")), "digest")
-        .where("doc <> origin.doc OR begin >= origin.end")
-        .select("doc", "begin", "end", F.col("origin.doc.doc_id").alias("source_id"), F.lit(1.0).alias("similarity"))
+        seats.repartition(shuffle_partitions(seats.sparkSession), "block")
+        .sortWithinPartitions("block", "doc", "turn", "asks")
+        .mapInArrow(compare, f"doc {DOC_TYPE}, {_REPEAT}")
     )

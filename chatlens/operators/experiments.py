@@ -56,7 +56,7 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS, boosting: Boosting =
         balanced = others.where(balance(others, "label", LABELS, "post_id", boosting.seed).kept)
         return fit(balanced, boosting).export(spark, f"without fold {fold}")
 
-    models = fit_each(fit_without, range(1, folds + 1), folded, boosting.features.width)
+    models = fit_each(fit_without, range(1, folds + 1), folded)
     by_fold = [
         model.sentiment(F.when(F.col("fold") == fold, F.col("message")))
         for fold, model in enumerate(models, start=1)
@@ -82,7 +82,7 @@ def tune(
 
     with Scratch(spark, "tuning") as scratch:
         examples = scratch.materialize(examples)
-        fits, trains, validations = zip(*fit_each(attempt, grid, examples, sum(widths) // len(widths)))
+        fits, trains, validations = zip(*fit_each(attempt, grid, examples))
     best = min(range(len(grid)), key=lambda at: validations[at].wrong)
     rows = [
         (*point, train.examples, validation.examples, train.error, validation.error, point == grid[best])
@@ -115,7 +115,7 @@ def learning_curve(
     )
     with Scratch(spark, "learning-curve") as scratch:
         examples = scratch.materialize(examples)
-        return small_table(spark, fit_each(attempt, percents, examples, boosting.features.width), schema)
+        return small_table(spark, fit_each(attempt, percents, examples), schema)
 
 
 def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
@@ -133,21 +133,19 @@ def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOST
 
     with Scratch(spark, "ablation") as scratch:
         examples = scratch.materialize(examples)
-        outcomes = fit_each(attempt, list(variants), examples, boosting.features.width)
+        outcomes = fit_each(attempt, list(variants), examples)
     rows = [row for outcome in outcomes for row in outcome]
     schema = "trained_on string, tested_on string, validation_examples bigint, wrong bigint, error double"
     return small_table(spark, rows, schema)
 
 
-def fit_each(
-    attempt: Callable[[Setting], Outcome], settings: Sequence[Setting], examples: DataFrame, width: int
-) -> list[Outcome]:
+def fit_each(attempt: Callable[[Setting], Outcome], settings: Sequence[Setting], examples: DataFrame) -> list[Outcome]:
     """Run the attempts side by side as far as memory allows.
 
     A fit is a long chain of short jobs, and the cluster idles between them unless other fits run too.
     """
     spark = examples.sparkSession
-    with ThreadPoolExecutor(fits_at_once(examples, width)) as pool:
+    with ThreadPoolExecutor(fits_at_once(examples)) as pool:
         # Each call is wrapped on its own, so that the threads don't share one set of job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(attempt), setting) for setting in settings]
         return [future.result() for future in futures]

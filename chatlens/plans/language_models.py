@@ -71,7 +71,7 @@ def train_by_language(
             report = evaluation.recall_report(predicted, "split", corpus.SPLITS, "split_error")
             return model, [(lang, *row) for row in report.collect()]
 
-        trained = fit_each(train, trainable, examples, boosting.features.width)
+        trained = fit_each(train, trainable, examples)
     accuracy = "lang string, split string, label int, total bigint, correct bigint, recall double, split_error double"
     tables = {
         "models": model_table(spark, *(model for model, _ in trained)),

@@ -119,7 +119,7 @@ def fit_boosted_trees(
 def model_save_reload(
     spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = STANDARD_BOOSTING
 ) -> DataFrame:
-    """Each archived message's class from a model as MLlib fitted it, and as loaded from its saved files."""
+    """Each archived message's class from a model as it was fitted, and as loaded from its saved files."""
     output = output or new_folder(spark, "model")
     fitted = fit(corpus.train_part(_balanced(spark, data_dir, boosting)), boosting)
     save_model(spark, fitted.export(spark, "trained"), output)

@@ -10,12 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.functions.columns import once
 from chatlens.functions.draws import uniform
 from chatlens.operators.balancing import balance
-from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, Fit, fit, fits_at_once
+from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, fit, fits_at_once
 from chatlens.operators.corpus import LABELS, TRAIN, VALIDATION, train_part
 from chatlens.operators.literals import small_table
-from chatlens.operators.sentiment import SentimentModel
+from chatlens.operators.sentiment import SentimentModel, sentiment_of
 from chatlens.workspace import Scratch, materialize
 
 FOLDS = 3
@@ -73,16 +74,19 @@ def tune(
     """Try each hash width with each depth. The lowest validation error wins, and then the smaller model."""
     spark = examples.sparkSession
     grid = sorted(product(widths, depths))
+    variants = {width: replace(boosting.features, width=width) for width in widths}
 
-    def attempt(point: tuple[int, int]) -> tuple[Fit, Tally, Tally]:
+    def attempt(point: tuple[int, int]) -> tuple[SentimentModel, Tally, Tally]:
         width, depth = point
-        settings = replace(boosting, depth=depth, features=replace(boosting.features, width=width))
-        fitted = fit(train_part(examples), settings)
-        return fitted, *tally_splits(fitted.predict(examples))
+        own = hashed.withColumn("buckets", F.col(f"buckets_{width}"))
+        model = fit(train_part(own), replace(boosting, depth=depth, features=variants[width])).export(spark, "tuned")
+        return model, *tally_splits(own.withColumn("prediction", sentiment_of(model.bucket_margin("buckets"))))
 
     with Scratch(spark, "tuning") as scratch:
-        examples = scratch.materialize(examples)
-        fits, trains, validations = zip(*fit_each(attempt, grid, examples))
+        tokenized = examples.withColumn("tokens", once(boosting.features.tokens("message")))
+        buckets = {f"buckets_{width}": features.hashed("tokens") for width, features in variants.items()}
+        hashed = scratch.store(tokenized.withColumns(buckets).drop("tokens"))
+        models, trains, validations = zip(*fit_each(attempt, grid, hashed))
     best = min(range(len(grid)), key=lambda at: validations[at].wrong)
     rows = [
         (*point, train.examples, validation.examples, train.error, validation.error, point == grid[best])
@@ -92,7 +96,7 @@ def tune(
         "width int, depth int, train_examples bigint, validation_examples bigint, train_error double,"
         " validation_error double, chosen boolean"
     )
-    return Tuning(small_table(spark, rows, schema), fits[best].export(spark, "tuned"))
+    return Tuning(small_table(spark, rows, schema), models[best])
 
 
 def learning_curve(

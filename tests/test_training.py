@@ -9,6 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark import SparkContext
 
+from chatlens.functions.text import Featurizer
 from chatlens.operators import boosting, corpus, experiments
 from chatlens.operators.boosting import Boosting, NotEnoughExamples
 from chatlens.operators.language import LanguageDetector
@@ -205,6 +206,14 @@ def test_tuning_prefers_the_smallest_of_the_best(spark, data_dir):
     assert tuning.chosen.features.width == 500
 
 
+def test_tuning_cuts_the_texts_into_tokens_once(spark, data_dir, monkeypatch):
+    examples, calls = corpus.balanced_examples(read_table(spark, data_dir, "labelled_posts")), []
+    tokens = Featurizer.tokens
+    monkeypatch.setattr(Featurizer, "tokens", lambda self, text: calls.append(text) or tokens(self, text))
+    experiments.tune(examples, (500, 2_000), (1,), Boosting(trees=1))
+    assert calls == ["message"]
+
+
 def test_the_learning_curve_grows_to_the_whole_train_split(spark, data_dir):
     examples = corpus.balanced_examples(read_table(spark, data_dir, "labelled_posts"))
     size = corpus.train_part(examples).count()

@@ -3,6 +3,7 @@
 Examples are rows of ``post_id, label, message``, and messages are archive rows.
 """
 
+import math
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +16,13 @@ from chatlens.functions.times import week_of
 from chatlens.operators.corpus import LABELS
 from chatlens.operators.joins import lookup
 from chatlens.operators.literals import small_table
-from chatlens.operators.ordering import top_rows
+from chatlens.operators.ordering import shuffle_partitions, top_rows
 from chatlens.operators.sentiment import SentimentModel, count_negatives, count_positives, sentiment_of
 
 # Sketches of frequent tokens are merged in this many groups before the last merge.
 _SKETCH_GROUPS = 64
+# A task joins and counts the tokens of at most about this much text.
+_TASK_TEXT_BYTES = 8 * 1024 * 1024
 
 
 def _non_empty_tokens(features: Featurizer) -> Column:
@@ -137,13 +140,14 @@ def weekly_drift(messages: DataFrame, examples: DataFrame, features: Featurizer
 def unseen_tokens(labelled: DataFrame, examples: DataFrame, features: Featurizer = STANDARD_FEATURES) -> DataFrame:
     """Per ``lang`` of the messages with text, how many of their tokens no example has."""
     vocabulary = examples.select(F.explode(_non_empty_tokens(features)).alias("token")).distinct()
-    tokens = labelled.where(F.col("message").isNotNull()).select(
-        "archive_id", "lang", F.explode_outer(_non_empty_tokens(features)).alias("token")
-    )
+    texts = labelled.where(F.col("message").isNotNull())
+    size = sum(rows.agg(total(F.octet_length("message") + 1)).first()[0] for rows in (texts, examples))
+    tasks = max(shuffle_partitions(labelled.sparkSession), math.ceil(size / _TASK_TEXT_BYTES))
+    tokens = texts.select("archive_id", "lang", F.explode_outer(_non_empty_tokens(features)).alias("token"))
     # If the join must be salted, neighbouring rows share a salt, so each task asks for a token only a few times.
     neighbourhood = F.shiftright("archive_id", 14)
-    marked = lookup(tokens, vocabulary.withColumn("known", F.lit(True)), "token", neighbourhood)
-    per_message = marked.groupBy("lang", "archive_id").agg(
+    marked = lookup(tokens, vocabulary.withColumn("known", F.lit(True)), "token", neighbourhood, tasks)
+    per_message = marked.repartition(tasks, "archive_id").groupBy("lang", "archive_id").agg(
         F.count("token").alias("tokens"), F.count("known").alias("known")
     )
     unseen = F.sum(F.col("tokens") - F.col("known"))

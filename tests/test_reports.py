@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from itertools import groupby
 
 import numpy as np
@@ -101,6 +102,16 @@ def test_unseen_tokens_with_a_dominant_token(spark, either_join):
     assert rows_of(report) == [("xa", 203, 603, 202, 202 / 603, 2)]
 
 
+def test_more_text_gets_more_tasks_for_its_unseen_tokens(spark, either_join, monkeypatch, capsys):
+    monkeypatch.setattr(vocabulary, "_TASK_TEXT_BYTES", 80)
+    messages = made_up.table(spark, "chat_messages", [archived(at, "hot new") for at in range(199)])
+    report = vocabulary.unseen_tokens(messages.withColumn("lang", F.lit("xa")), examples(spark, "hot tea"))
+    report.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*(?:token|archive_id)#.*, (\d+)\)", capsys.readouterr().out)
+    assert set(shuffles) == {"20"}
+    assert rows_of(report) == [("xa", 199, 398, 199, 0.5, 0)]
+
+
 def test_drift_ties_go_to_the_lowest_bucket_and_need_training_tokens(spark):
     messages = made_up.table(spark, "chat_messages", [archived(1, "a a the"), archived(2, " ", arrived=10**6)])
     drift = vocabulary.weekly_drift(messages, examples(spark, "a good the"))

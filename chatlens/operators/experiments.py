@@ -128,16 +128,18 @@ def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOST
     variants = {"removed": boosting.features, "kept": replace(boosting.features, label_words=())}
 
     def attempt(trained_on: str) -> list[tuple]:
-        fitted = fit(train_part(examples), replace(boosting, features=variants[trained_on]))
-        held_out, rows = examples.where(F.col("split") == VALIDATION), []
-        for tested_on, features in variants.items():
-            _, validation = tally_splits(replace(fitted, features=features).predict(held_out))
+        own = hashed.withColumnRenamed(trained_on, "buckets")
+        fitted = fit(train_part(own), replace(boosting, features=variants[trained_on]))
+        held_out, rows = hashed.where(F.col("split") == VALIDATION), []
+        for tested_on in variants:
+            _, validation = tally_splits(fitted.predict_hashed(held_out, tested_on))
             rows.append((trained_on, tested_on, validation.examples, validation.wrong, validation.error))
         return rows
 
     with Scratch(spark, "ablation") as scratch:
-        examples = scratch.materialize(examples)
-        outcomes = fit_each(attempt, list(variants), examples)
+        buckets = [features.buckets("message").alias(name) for name, features in variants.items()]
+        hashed = scratch.store(examples.select("post_id", "label", "split", *buckets))
+        outcomes = fit_each(attempt, list(variants), hashed.withColumnRenamed("kept", "buckets"))
     rows = [row for outcome in outcomes for row in outcome]
     schema = "trained_on string, tested_on string, validation_examples bigint, wrong bigint, error double"
     return small_table(spark, rows, schema)

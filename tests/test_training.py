@@ -51,6 +51,14 @@ def data_dir(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def tokenizations(monkeypatch):
+    """The text settings of each plan step that cuts texts into tokens."""
+    calls, tokens = [], Featurizer.tokens
+    monkeypatch.setattr(Featurizer, "tokens", lambda self, text: calls.append(self) or tokens(self, text))
+    return calls
+
+
 def test_the_trainer_accounts_for_every_line_and_ignores_their_layout(spark, tmp_path):
     posts = made_up_posts()
     one_file = write_lines(tmp_path / "all.json", posts, extra=["{cut off", " "])
@@ -228,6 +236,11 @@ def test_label_words_fake_accuracy(spark, data_dir):
     assert errors["kept", "kept"] < 0.03 < errors["removed", "removed"] < 0.2 < errors["kept", "removed"]
 
 
+def test_the_ablation_cuts_the_texts_once_per_variant(spark, data_dir, tokenizations):
+    training.label_word_ablation(spark, data_dir, Boosting(trees=1, depth=1))
+    assert tokenizations == [Featurizer(), Featurizer(label_words=())]
+
+
 def test_a_model_trained_at_start_up_mostly_agrees_with_the_shipped_one(spark, tmp_path):
     data_dir = data_folder("sf0.01")
     fresh = rows_of(replays.train_then_score_stream(spark, data_dir, str(tmp_path)))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from chatlens.functions.columns import once
 from chatlens.functions.draws import uniform
 from chatlens.operators.balancing import balance
-from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, fit, fits_at_once
+from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, fit, fits_at_once, hashed_examples
 from chatlens.operators.corpus import LABELS, TRAIN, VALIDATION, train_part
 from chatlens.operators.literals import small_table
 from chatlens.operators.sentiment import SentimentModel, sentiment_of
-from chatlens.workspace import Scratch, materialize
+from chatlens.workspace import Scratch, store
 
 FOLDS = 3
 
@@ -50,7 +50,7 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS, boosting: Boosting =
     """Predict every example, which needs no split, by a model fitted on the other folds after balancing."""
     spark = examples.sparkSession
     fold_of = F.floor(uniform("post_id", "fold", boosting.seed) * folds).cast("int") + 1
-    folded = materialize(examples.withColumn("fold", fold_of))
+    folded = store(hashed_examples(examples, boosting.features).withColumn("fold", fold_of))
 
     def fit_without(fold: int) -> SentimentModel:
         others = folded.where(F.col("fold") != fold)
@@ -59,7 +59,7 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS, boosting: Boosting =
 
     models = fit_each(fit_without, range(1, folds + 1), folded)
     by_fold = [
-        model.sentiment(F.when(F.col("fold") == fold, F.col("message")))
+        sentiment_of(model.bucket_margin(F.when(F.col("fold") == fold, F.col("buckets"))))
         for fold, model in enumerate(models, start=1)
     ]
     return folded.select("post_id", "label", "fold", F.coalesce(*by_fold).alias("prediction"))

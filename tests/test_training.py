@@ -204,6 +204,11 @@ def test_cross_validation_predicts_each_example_once(spark, data_dir, tmp_path):
     assert all(row.fold_error < 0.2 and row.recall > 0.75 for row in report)
 
 
+def test_cross_validation_cuts_the_texts_once_for_all_folds(spark, data_dir, tokenizations):
+    training.cross_validate_sentiment(spark, data_dir, boosting=Boosting(trees=1, depth=1))
+    assert tokenizations == [Featurizer()]
+
+
 def test_tuning_prefers_the_smallest_of_the_best(spark, data_dir):
     examples = corpus.balanced_examples(read_table(spark, data_dir, "labelled_posts"))
     tuning = experiments.tune(examples, (2_000, 500), (2, 1), Boosting(trees=1))

@@ -14,6 +14,7 @@ from chatlens.operators.boosting import (
     NotEnoughExamples,
     fit,
     fit_while_improving,
+    hashed_examples,
     require_both_labels,
 )
 from chatlens.operators.features import previews
@@ -159,7 +160,7 @@ def boosting_early_stop(
 ) -> DataFrame:
     """Add trees only while they help on held-out posts, save those up to the best, and list the losses."""
     with Scratch(spark, "early-stop") as scratch:
-        examples = scratch.materialize(_balanced(spark, data_dir, boosting))
+        examples = scratch.store(hashed_examples(_balanced(spark, data_dir, boosting), boosting.features))
         model, losses = fit_while_improving(examples, "stopped early", boosting, min_gain)
     best = 1 + min(range(len(losses)), key=lambda at: losses[at].validation)
     save_model(spark, model.first_trees(best), output or new_folder(spark, "model"))

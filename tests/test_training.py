@@ -195,6 +195,14 @@ def test_boosting_stops_at_the_first_small_gain_or_at_its_limit(spark, data_dir,
     assert len(load_model(spark, str(tmp_path / "model")).trees) == best[0]
 
 
+def test_early_stopping_cuts_the_texts_once_and_reports_their_losses(spark, data_dir, tmp_path, tokenizations):
+    rows = rows_of(training.boosting_early_stop(spark, data_dir, str(tmp_path / "model"), Boosting(trees=2, depth=1)))
+    assert tokenizations == [Featurizer()]
+    examples = corpus.balanced_examples(read_table(spark, data_dir, "labelled_posts"))
+    from_texts = boosting.staged_losses(examples, load_model(spark, str(tmp_path / "model")))
+    assert [row[1:3] for row in rows] == [pytest.approx(tuple(losses)) for losses in from_texts]
+
+
 def test_cross_validation_predicts_each_example_once(spark, data_dir, tmp_path):
     rows = training.cross_validate_sentiment(spark, data_dir, str(tmp_path), SMALL).collect()
     examples = corpus.examples(read_table(spark, data_dir, "labelled_posts"))

@@ -20,6 +20,8 @@ from chatlens.operators.sentiment import SentimentModel, sentiment_of
 from chatlens.workspace import Scratch, store
 
 FOLDS = 3
+# Each running fit takes a thread.
+_MAX_DISJOINT_FITS = 32
 
 Setting = TypeVar("Setting")
 Outcome = TypeVar("Outcome")
@@ -145,13 +147,16 @@ def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOST
     return small_table(spark, rows, schema)
 
 
-def fit_each(attempt: Callable[[Setting], Outcome], settings: Sequence[Setting], examples: DataFrame) -> list[Outcome]:
+def fit_each(
+    attempt: Callable[[Setting], Outcome], settings: Sequence[Setting], examples: DataFrame, disjoint: bool = False
+) -> list[Outcome]:
     """Run the attempts side by side as far as memory allows.
 
-    A fit is a long chain of short jobs, and the cluster idles between them unless other fits run too.
+    A fit is a long chain of short jobs, and the cluster idles between them unless other fits run too. Attempts on
+    ``disjoint`` parts of the examples together cache no more than one fit on all, so they needn't wait for room.
     """
     spark = examples.sparkSession
-    with ThreadPoolExecutor(fits_at_once(examples)) as pool:
+    with ThreadPoolExecutor(_MAX_DISJOINT_FITS if disjoint else fits_at_once(examples)) as pool:
         # Each call is wrapped on its own, so that the threads don't share one set of job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(attempt), setting) for setting in settings]
         return [future.result() for future in futures]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.columns import once
 from chatlens.operators import corpus, evaluation
 from chatlens.operators.balancing import balance
-from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, fit
+from chatlens.operators.boosting import STANDARD_BOOSTING, Boosting, fit, hashed_examples
 from chatlens.operators.experiments import fit_each
 from chatlens.operators.features import previews
 from chatlens.operators.language import UNKNOWN, LanguageDetector
@@ -54,7 +54,8 @@ def train_by_language(
     print(f"Rejected posts: {corpus.rejects(posts).count():,}")
     with Scratch(spark, "language-models") as scratch:
         detected = corpus.with_split(detector.label(corpus.examples(posts)), seed=boosting.seed)
-        examples = write_and_read(detected.hint("rebalance", "lang"), scratch.folder(), partition_by="lang")
+        hashed = hashed_examples(detected, boosting.features)
+        examples = write_and_read(hashed.hint("rebalance", "lang"), scratch.folder(), partition_by="lang")
         counts = defaultdict(lambda: dict.fromkeys(corpus.LABELS, 0))
         for lang, label, count in examples.where(F.col("lang") != UNKNOWN).groupBy("lang", "label").count().collect():
             counts[lang][label] = count
@@ -66,12 +67,11 @@ def train_by_language(
         def train(lang: str) -> tuple[SentimentModel, list[tuple]]:
             own = examples.where(F.col("lang") == lang).drop("lang")
             own = own.where(balance(own, "label", corpus.LABELS, "post_id", boosting.seed).kept)
-            model = fit(corpus.train_part(own), boosting).export(spark, lang)
-            predicted = own.withColumn("prediction", model.sentiment("message"))
-            report = evaluation.recall_report(predicted, "split", corpus.SPLITS, "split_error")
-            return model, [(lang, *row) for row in report.collect()]
+            fitted = fit(corpus.train_part(own), boosting)
+            report = evaluation.recall_report(fitted.predict_hashed(own), "split", corpus.SPLITS, "split_error")
+            return fitted.export(spark, lang), [(lang, *row) for row in report.collect()]
 
-        trained = fit_each(train, trainable, examples)
+        trained = fit_each(train, trainable, examples, disjoint=True)
     accuracy = "lang string, split string, label int, total bigint, correct bigint, recall double, split_error double"
     tables = {
         "models": model_table(spark, *(model for model, _ in trained)),

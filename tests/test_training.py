@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import threading
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -138,6 +139,21 @@ def test_each_language_with_enough_posts_gets_its_own_model(spark, tmp_path, cap
     assert scored(31) == [("xa", 30, None), ("xb", 20, None), *unknown]
 
 
+def test_languages_are_fitted_side_by_side_however_large_the_corpus(spark, tmp_path, monkeypatch):
+    posts = [("ab 7", "true"), ("ab", "false"), ("cd", "true"), ("cd 7", "false")] * 10
+    both_started = threading.Barrier(2, timeout=60)
+
+    def fit_together(examples, settings):
+        both_started.wait()
+        return boosting.fit(examples, settings)
+
+    monkeypatch.setattr(boosting, "MAX_TASK_TOKENS", 0)
+    monkeypatch.setattr(language_models, "fit", fit_together)
+    posts, detector = made_up.numbered(spark, "labelled_posts", posts), LanguageDetector(made_up.profiles(spark))
+    language_models.train_by_language(posts, detector, str(tmp_path), Boosting(trees=1, depth=1), 10)
+    assert [model.name for model in load_models(spark, f"{tmp_path}/models")] == ["xa", "xb"]
+
+
 def test_the_job_by_language_scores_exactly_the_languages_with_a_model(spark):
     folder = data_folder("sf0.01")
     scored = language_models.train_and_score_by_language(spark, folder, boosting=SMALL)

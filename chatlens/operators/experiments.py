@@ -109,10 +109,10 @@ def learning_curve(
 
     def attempt(percent: int) -> tuple:
         drawn = uniform("post_id", "learning curve", boosting.seed) < percent / 100
-        used = examples.where((F.col("split") == VALIDATION) | drawn)
+        used = hashed.where((F.col("split") == VALIDATION) | drawn)
         if train_part(used).isEmpty():
             return percent, 0, used.count(), None, None
-        train, validation = tally_splits(fit(train_part(used), boosting).predict(used))
+        train, validation = tally_splits(fit(train_part(used), boosting).predict_hashed(used))
         return percent, train.examples, validation.examples, train.error, validation.error
 
     schema = (
@@ -120,8 +120,8 @@ def learning_curve(
         " validation_error double"
     )
     with Scratch(spark, "learning-curve") as scratch:
-        examples = scratch.materialize(examples)
-        return small_table(spark, fit_each(attempt, percents, examples), schema)
+        hashed = scratch.store(hashed_examples(examples, boosting.features))
+        return small_table(spark, fit_each(attempt, percents, hashed), schema)
 
 
 def label_word_ablation(examples: DataFrame, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:

@@ -260,6 +260,11 @@ def test_the_learning_curve_grows_to_the_whole_train_split(spark, data_dir):
     assert part[2] == whole[2] == nothing[2] and whole[4] < 0.2
 
 
+def test_the_learning_curve_cuts_the_texts_once_for_all_parts(spark, data_dir, tokenizations):
+    training.learning_curve(spark, data_dir, Boosting(trees=1, depth=1))
+    assert tokenizations == [Featurizer()]
+
+
 def test_label_words_fake_accuracy(spark, data_dir):
     errors = {row[:2]: row.error for row in training.label_word_ablation(spark, data_dir, SMALL).collect()}
     assert errors["kept", "kept"] < 0.03 < errors["removed", "removed"] < 0.2 < errors["kept", "removed"]

@@ -41,7 +41,8 @@ def start_first_sends(
             kept = keyed.unionByName(arrived.where(F.col("key").isNull()))
             tables.add(batch_id, label(usable_envelopes(kept)))
 
-    both = envelopes.decode(records).unionByName(histories, allowMissingColumns=True)
+    decoded = envelopes.without_spare_bytes(envelopes.decode(records), "value")
+    both = decoded.unionByName(histories, allowMissingColumns=True)
     return start_batches(both, keep_firsts, output, follow, mode="update")
 
 

@@ -151,6 +151,26 @@ def test_a_replayed_batch_doubles_nothing(spark, feed, enrich, start):
     assert rows_of(quarantined) == [(2, "malformed", b"{bad"), (5, "empty", None)]
 
 
+@pytest.mark.parametrize("start", [scorer.start_scorer, start_first_sends])
+def test_a_cached_batch_holds_each_text_once(spark, feed, start):
+    def cached_bytes():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {info.id(): info.memSize() + info.diskSize() for info in spark._jsc.sc().getRDDStorageInfo()}
+
+    def measure(*_):
+        sizes.extend(size for rdd_id, size in cached_bytes().items() if rdd_id not in earlier)
+
+    rng, earlier, sizes = random.Random(3), cached_bytes(), []
+    texts = [rng.randbytes(5_000).hex() for _ in range(100)]
+    sound = [record(offset, {"message": text}) for offset, text in enumerate(texts)]
+    records = feed.records(*sound, record(100, b"{bad", b"k"))
+    start(records, lambda envelopes: envelopes, feed.output, measure).awaitTermination()
+    assert 1 <= sum(sizes) / sum(map(len, texts)) < 1.2
+    stored = scorer.messages_table(spark, feed.output).read().select("log_offset", "message")
+    assert rows_of(stored) == list(enumerate(texts))
+    assert rows_of(scorer.quarantine_table(spark, feed.output).read().select("key", "value")) == [(b"k", b"{bad")]
+
+
 def test_a_state_store_that_the_session_names_is_kept(spark, feed, configure):
     configure(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
     stream = aggregates.start_scoreboard(feed.messages(archived(1, "good")), made_up.MODEL, feed.output)

@@ -19,7 +19,8 @@ from chatlens.plans.languages_sql import DETECT_LANGUAGE_SQL
 from chatlens.plans.scoring_sql import ENRICH_TOPIC_RECORDS_SQL
 from chatlens.sources.models import load_model, load_models
 from chatlens.sources.tables import read_table, table_path
-from chatlens.streaming import replays
+from chatlens.sources.topics import batch_limit_for, open_topic
+from chatlens.streaming import replays, scorer, service
 from chatlens.streaming.replays_sql import UPDATES_TO_ENRICHED_STREAM_SQL
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
@@ -300,3 +301,25 @@ def test_streams_with_fresh_models_label_every_message_once(spark, replay, sql):
     assert result.where("(text IS NULL) <> (sentiment IS NULL)").isEmpty()
     unscored = result.drop("sentiment", "model_name")
     assert_same_rows(unscored, run_sql(sql, data_dir).select(unscored.columns))
+
+
+def test_the_live_service_takes_a_burst_in_bounded_batches(spark, tmp_path, monkeypatch):
+    def start_after_burst(*arguments):
+        read_table(spark, data_dir, "chat_updates").repartition(3).write.json(f"{output}/landing", "append")
+        return start_service(*arguments)
+
+    data_dir, output, start_service = data_folder("sf0.001"), str(tmp_path), service.start_service
+    monkeypatch.setattr(service, "start_service", start_after_burst)
+    monkeypatch.setattr(replays, "files_per_batch", lambda _: 1)
+    result = replays.live_broker_scoring(spark, data_dir, output, SMALL).drop("sentiment")
+    expected = rows_of(run_sql(UPDATES_TO_ENRICHED_STREAM_SQL, data_dir).select(result.columns))
+    assert Counter(rows_of(result)) == Counter(2 * expected)
+    landed, published = (len(list(tmp_path.glob(pattern))) for pattern in ("landing/*.json", "topic/*/*.parquet"))
+    assert len(list(tmp_path.glob("ingest/checkpoint/commits/[0-9]*"))) == landed == 4
+    assert len(scorer.messages_table(spark, service.scorer_output(output)).loads) == published >= landed
+
+
+def test_a_batch_limit_counts_files_in_a_folder_and_records_on_a_broker():
+    folder, broker = (open_topic(at, batch_limit=batch_limit_for(at, 8)) for at in ("topic", "kafka://made.up:9092"))
+    options = broker.source_options()
+    assert folder.files_per_batch == int(options["maxOffsetsPerTrigger"]) / int(options["maxRecordsPerPartition"]) == 8
